@@ -39,7 +39,7 @@ ABBREVIATIONS = {
 TYPED_TABLE_SQL = "typed_{name} AS (SELECT * REPLACE ({columns}) FROM {name})"
 TABLE_CELLS_SQL = """SELECT '{name}' AS table_name, column_name, row_pos, @text(cell) AS value
     FROM {name} UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (row_pos))))"""
-SOURCE_COLUMNS_SQL = "source_columns(table_name, column_name, kind) AS (VALUES {rows})"
+SOURCE_COLUMNS_SQL = "source_columns(table_name, column_name, kind, place) AS (VALUES {rows})"
 
 
 def crosscheck_sql(name: str) -> str:
@@ -62,7 +62,11 @@ def _common_tables() -> str:
         columns = ", ".join(f"@{reader}({column}) AS {column}" for column, reader in readers.items())
         tables.append(TYPED_TABLE_SQL.format(name=name, columns=columns))
     tables.append(f"cells AS ({' UNION ALL '.join(TABLE_CELLS_SQL.format(name=name) for name in EXPORTS)})")
-    listed = (f"('{name}', '{column}', '{kind}')" for name in EXPORTS for column, kind in EXPORTS[name].items())
+    listed = (
+        f"('{name}', '{column}', '{kind}', {place})"
+        for name, kinds in EXPORTS.items()
+        for place, (column, kind) in enumerate(kinds.items())
+    )
     tables.append(SOURCE_COLUMNS_SQL.format(rows=", ".join(listed)))
     tables.append(_statement_files()["common_tables"].read_text(encoding="utf-8"))
     return ",\n".join(tables)

@@ -1,6 +1,6 @@
 """Row-by-row cleaning of whole tables."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -9,8 +9,12 @@ from vouchline.functions.parsing import MISSING_TOKENS, PARSERS
 from vouchline.schema import Kind
 
 
-def normalize_nulls(df: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
-    """In every text column, turn the cells that are exactly one of ``tokens`` into null."""
+def normalize_nulls(
+    df: DataFrame, tokens: Iterable[str] = MISSING_TOKENS, columns: Collection[str] | None = None
+) -> DataFrame:
+    """In ``columns``, or in every text column, turn the cells that are exactly one of ``tokens`` into null."""
+    if columns is None:
+        columns = [name for name, dtype in df.dtypes if dtype == "string"]
     tokens = list(tokens)
     if not tokens:
         return df
@@ -21,9 +25,7 @@ def normalize_nulls(df: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> Da
         # Most cells are longer than any token, and the length test spares hashing them.
         return f"if(octet_length({column}) <= {longest} AND {column} IN ({listed}), NULL, {column}) AS {column}"
 
-    return df.selectExpr(
-        *(cleaned(quote_name(name)) if dtype == "string" else quote_name(name) for name, dtype in df.dtypes)
-    )
+    return df.selectExpr(*(cleaned(quote_name(name)) if name in columns else quote_name(name) for name in df.columns))
 
 
 def apply_types(df: DataFrame, kinds: Mapping[str, Kind]) -> DataFrame:

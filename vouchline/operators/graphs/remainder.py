@@ -1,0 +1,63 @@
+"""Finishing a graph that the distributed passes have shrunk to a counted, small number of edges.
+
+On so few edges a further pass would cost far more in scheduling than in work.
+"""
+
+import sys
+from collections import defaultdict
+from collections.abc import Hashable, Iterable, Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+MAX_TASK_EDGES = 200_000
+
+# Send these few functions along with the task, so that executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def label_remainder(edges: DataFrame, directed: bool) -> DataFrame:
+    """``node`` and ``component`` for the ends of ``edges`` (``tail``, ``head``), which must have been counted."""
+    node_type = edges.schema["tail"].dataType.simpleString()
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        pairs = [pair for batch in batches for pair in zip(batch["tail"].to_pylist(), batch["head"].to_pylist())]
+        if not pairs:
+            return
+        components = _strong_components(pairs if directed else pairs + [(head, tail) for tail, head in pairs])
+        columns = [pa.array(list(side), batches[0]["tail"].type) for side in (components, components.values())]
+        yield pa.record_batch(columns, names=["node", "component"])
+
+    return edges.coalesce(1).mapInArrow(label, f"node {node_type}, component {node_type}")
+
+
+def _strong_components(arrows: Iterable[tuple[Hashable, Hashable]]) -> dict[Hashable, Hashable]:
+    """Kosaraju's algorithm. Sorting makes the labels the same if the task has to be run again."""
+    heads, tails = defaultdict(list), defaultdict(list)
+    for tail, head in sorted(arrows):
+        heads[tail].append(head)
+        tails[head].append(tail)
+
+    seen: set[Hashable] = set()
+    finished = [node for start in list(heads) for node in _depth_first(start, heads, seen)]
+    seen = set()
+    return {node: start for start in reversed(finished) for node in _depth_first(start, tails, seen)}
+
+
+def _depth_first(start: Hashable, neighbours: dict[Hashable, list], seen: set[Hashable]) -> Iterator[Hashable]:
+    """The unseen nodes that ``start`` reaches, each after all that it leads to."""
+    if start in seen:
+        return
+    seen.add(start)
+    path = [(start, iter(neighbours[start]))]
+    while path:
+        node, pending = path[-1]
+        step = next((other for other in pending if other not in seen), None)
+        if step is None:
+            path.pop()
+            yield node
+        else:
+            seen.add(step)
+            path.append((step, iter(neighbours[step])))

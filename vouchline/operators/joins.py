@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchline.functions.columns import quote_name, quote_names
-from vouchline.operators.distribution import HotKeys, Key, key_columns
+from vouchline.operators.distribution import HotKeys, Key, hot_keys, key_columns
 from vouchline.schema import ROW_POS
 
 _LEFT_PART = "_left_part"
@@ -50,6 +50,13 @@ def lookup_join(
     return joined.selectExpr(*map(quote_name, columns))
 
 
+def balanced_join(
+    left: DataFrame, right: DataFrame, on: Key, row_id: Key = ROW_POS, rows: int | None = None
+) -> DataFrame:
+    """``lookup_join`` after finding the hot keys of ``left``, which should be cheap to read more than once."""
+    return lookup_join(left, right, on, hot=hot_keys(left, on, rows), row_id=row_id)
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, on: Key, how: str, also: Column | None = None) -> DataFrame:
     """A hash or merge join in which null keys match each other. ``also`` is a further join condition."""
     renamed = {name: f"_right_{name}" for name in key_columns(on)}

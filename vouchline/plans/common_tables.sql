@@ -105,4 +105,34 @@ validated AS (SELECT * FROM validated_versions WHERE batch_no = 0 AND NOT fallba
 report AS (
     SELECT * EXCLUDE (batch_no, fallback, row_pos, passes_all_options)
     FROM printed_versions WHERE batch_no = 0 AND NOT fallback
+),
+column_counts AS (
+    SELECT table_name, column_name, count(row_pos) AS total_rows, count(row_pos) - count(value) AS null_count,
+        count(DISTINCT value) AS distinct_count, min(value) AS min_value, max(value) AS max_value,
+        arg_min(value, row_pos) AS sample_value
+    FROM source_columns LEFT JOIN cells USING (table_name, column_name)
+    GROUP BY ALL
+),
+profile AS (
+    SELECT table_name, column_name, 'string (raw CSV)' AS data_type, total_rows, null_count,
+        coalesce(round_even(10000 * null_count / nullif(total_rows, 0), 0) / 100, 0) AS null_percentage,
+        coalesce(round_even(10000 * (total_rows - null_count) / nullif(total_rows, 0), 0) / 100, 0) AS populated_pct,
+        distinct_count, min_value, max_value, sample_value
+    FROM column_counts
+),
+split_lines AS (
+    SELECT *, min(row_pos) OVER same_file AS header_pos,
+        string_split(regexp_replace(arg_min(line_text, row_pos) OVER same_file, '^\x{FEFF}', ''), ',') AS names,
+        list_transform(
+            regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1),
+            lambda field: CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END
+        ) AS fields
+    FROM referral_csv_lines WINDOW same_file AS (PARTITION BY file_name)
+),
+delivered_lines AS (
+    SELECT *, CASE WHEN row_pos = header_pos THEN 'header' WHEN line_text = '' THEN 'empty'
+        WHEN NOT regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),)*') THEN 'bad_quotes'
+        WHEN len(fields) > len(names) THEN 'too_long' WHEN len(fields) < len(names) THEN 'short'
+        ELSE 'ok' END AS outcome
+    FROM split_lines
 )

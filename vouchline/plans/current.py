@@ -6,6 +6,9 @@ from vouchline.operators.reduction import latest_per_key
 from vouchline.schema import REFERRALS
 from vouchline.sources.exports import Exports
 
+# Which of several referrals came first: the earliest, undated ones last, and on ties the smallest id.
+CLAIM_ORDER = "struct(referral_at IS NULL AS undated, referral_at, referral_id)"
+
 
 def latest_user(user_logs: DataFrame, count_as: str | None = None) -> DataFrame:
     """Each member's save with the highest numeric id."""

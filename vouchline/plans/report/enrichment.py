@@ -5,6 +5,7 @@ three tables are taken as delivered, and a key that repeats in them multiplies t
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -43,6 +44,17 @@ _INPUT_COLUMNS = {
     REFERRALS: REFERRAL_COLUMNS,
 }
 
+# What a member's columns are called when the member is a referrer.
+REFERRER_NAMES = {
+    "user_id": "referrer_id",
+    "name": "referrer_name",
+    "phone_number": "referrer_phone_number",
+    "homeclub": "referrer_homeclub",
+    "timezone_homeclub": "timezone_referrer",
+    "membership_expired_date": "referrer_membership_expired",
+    "is_deleted": "referrer_is_deleted",
+}
+
 type Tables = dict[str, DataFrame]
 
 
@@ -54,8 +66,12 @@ class Skew:
     transactions: HotKeys
 
     @classmethod
-    def of(cls, referrals: DataFrame, transactions: DataFrame) -> "Skew":
-        measurements = [lambda: measure_referrals(referrals), lambda: measure_transactions(transactions)]
+    def of(cls, tables: Tables) -> "Skew":
+        """Measure the referrals among ``tables``, and the payments if they are there."""
+        referrals = tables[REFERRALS]
+        if TRANSACTIONS not in tables:
+            return cls(measure_referrals(referrals), HotKeys())
+        measurements = [partial(measure_referrals, referrals), partial(measure_transactions, tables[TRANSACTIONS])]
         return cls(*concurrently(referrals.sparkSession, measurements))
 
 
@@ -111,16 +127,7 @@ def join_referral_log(referrals: DataFrame, current_logs: DataFrame, hot: HotKey
 
 
 def join_referrer(referrals: DataFrame, current_users: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    names = {
-        "user_id": "referrer_id",
-        "name": "referrer_name",
-        "phone_number": "referrer_phone_number",
-        "homeclub": "referrer_homeclub",
-        "timezone_homeclub": "timezone_referrer",
-        "membership_expired_date": "referrer_membership_expired",
-        "is_deleted": "referrer_is_deleted",
-    }
-    return _join_current(referrals, select_rename(current_users, names), "referrer_id", hot)
+    return _join_current(referrals, select_rename(current_users, REFERRER_NAMES), "referrer_id", hot)
 
 
 def join_lead(referrals: DataFrame, current_leads: DataFrame, hot: HotKeys | None = None) -> DataFrame:
@@ -138,20 +145,22 @@ def _join_current(referrals: DataFrame, current: DataFrame, key: str, hot: HotKe
 
 
 def join_multiplying(referrals: DataFrame, tables: Tables, skew: Skew) -> DataFrame:
-    """The three joins that can multiply a referral, and so decide which rows the report has."""
-    hot = skew.referrals.hot["transaction_id"]
-    return (
-        referrals.transform(join_transaction, tables[TRANSACTIONS], hot, skew.transactions)
-        .transform(join_status, tables[STATUSES])
-        .transform(join_reward, tables[REWARDS])
-    )
+    """Those joins with ``tables`` that can multiply a referral, and so decide which rows the report has."""
+    joined = referrals
+    if TRANSACTIONS in tables:
+        joined = join_transaction(joined, tables[TRANSACTIONS], skew.referrals.hot["transaction_id"], skew.transactions)
+    for name, join in ((STATUSES, join_status), (REWARDS, join_reward)):
+        if name in tables:
+            joined = join(joined, tables[name])
+    return joined
 
 
 def enrich(referrals: DataFrame, tables: Tables, skew: Skew) -> DataFrame:
-    """Typed referrals joined with ``tables``, whose histories are reduced. An absent history is left out."""
+    """Typed referrals joined with each of ``tables``, whose histories are reduced."""
     # Payments grow with the referrals, so they are never broadcast. The shuffle also spreads the referrals of
     # a single unsplittable file over all cores.
-    joined = join_multiplying(referrals, tables | {TRANSACTIONS: tables[TRANSACTIONS].hint("merge")}, skew)
+    shuffled = {name: table.hint("merge") if name == TRANSACTIONS else table for name, table in tables.items()}
+    joined = join_multiplying(referrals, shuffled, skew)
     # The referrer adds the widest columns, so it comes last and they are shuffled least.
     for name, join, key in (
         (REWARD_LOGS, join_referral_log, "referral_id"),

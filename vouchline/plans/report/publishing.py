@@ -31,11 +31,6 @@ def referral_report(spark: SparkSession, source: Source, options: ReportOptions
     return Validation(spark, source, options).report()
 
 
-def strict_referral_report(spark: SparkSession, source: Source) -> DataFrame:
-    """Build the report with every option on: zone fallback, payment order, fraud patterns, no duplicates."""
-    return referral_report(spark, source, STRICT)
-
-
 def deduplicated_report(spark: SparkSession, source: Source) -> DataFrame:
     """Collapse the report rows that resends and repeated lookup keys leave alike, and count their ``copies``."""
     return Validation(spark, source, ReportOptions(drop_duplicates=True)).report(count_as="copies")
@@ -58,6 +53,11 @@ def run_report(spark: SparkSession, source: Source, path: str, options: ReportOp
     return ReportRun(read_csv(spark, path, report.schema), counts)
 
 
+def strict_referral_report(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Write the report with every option on: zone fallback, payment order, fraud patterns, no duplicates."""
+    return run_report(spark, source, target or scratch_folder(spark, "strict-report"), STRICT).report
+
+
 def publish_by_month(report: DataFrame, path: str, month: str | None = None) -> None:
     """Store the report with one folder per local referral month.
 

@@ -1,7 +1,7 @@
 """From joined referrals to verdicts, and from verdicts to the numbered report."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,18 +54,18 @@ REPORT_TIMES = {
 }
 
 
+def _option(effect: str) -> bool:
+    return field(default=False, metadata={"help": effect})
+
+
 @dataclass(frozen=True)
 class ReportOptions:
     """Stricter readings of the programme's terms. Each can change the report, so all are off by default."""
 
-    # Without a zone of the referrer, borrow that of the payment or the lead.
-    zone_fallback: bool = False
-    # A rewarded referral's payment must follow it.
-    payment_after_referral: bool = False
-    # A row that shows any of ``rules.FRAUD_PATTERNS`` is invalid.
-    fraud_patterns: bool = False
-    # Rows that print alike collapse into the first.
-    drop_duplicates: bool = False
+    zone_fallback: bool = _option("without a zone of the referrer, borrow that of the payment or the lead")
+    payment_after_referral: bool = _option("a rewarded referral's payment must follow it")
+    fraud_patterns: bool = _option("a row that shows any of the five fraud patterns is invalid")
+    drop_duplicates: bool = _option("rows that print alike collapse into the first")
 
 
 DEFAULT = ReportOptions()
@@ -128,7 +128,7 @@ class Validation:
         self.options = options
         exports = Exports(spark, source, *(name for name in EXPORTS if with_leads or name != LEADS))
         self._inputs = typed_inputs(exports)
-        self._skew = Skew.of(self._inputs[REFERRALS], self._inputs[TRANSACTIONS])
+        self._skew = Skew.of(self._inputs)
 
         tables = reduce_histories({name: watch("loaded", name, rows) for name, rows in self._inputs.items()})
         tables |= {name: watch("current", name, tables[name]) for name in HISTORIES if name in tables}

@@ -84,23 +84,19 @@ class KeyedTable(BatchTable):
         if len(self._since_snapshot()) >= self._snapshot_every:
             self._snapshots.append(self.batches[-1], self.read())
 
-    def upsert(
-        self, batch: int, rows: DataFrame, order_by: Sequence[str], tie_break: Sequence[str] = (ROW_POS,)
-    ) -> None:
-        """Store, for each key, the batch's latest row if it is later than the stored one.
+    def newer(self, rows: DataFrame, order_by: Sequence[str], tie_break: Sequence[str] = (ROW_POS,)) -> DataFrame:
+        """Each key's latest row among ``rows``, if it is later than the stored one: what an upsert appends.
 
-        "Latest" is meant as in ``latest_per_key``. Stale and resent rows change nothing.
+        "Latest" is meant as in ``latest_per_key``, so stale and resent rows drop out.
         """
-        if batch in self.batches:
-            return
-        winners = latest_per_key(rows, self.keys, order_by, tie_break)
-        if self.batches:
-            terms = [*map(quote_name, order_by), *(f"~{quote_name(name)}" for name in tie_break)]
-            rank = f"struct({', '.join(terms)})"
-            # Replaced rows rank below those that replaced them, so they need not be sorted out first.
-            stored = self._versions().selectExpr(*map(quote_name, self.keys), f"{rank} AS _stored_rank")
-            winners = null_safe_join(winners, stored, self.keys, "left_anti", F.expr(f"_stored_rank >= {rank}"))
-        self.append(batch, winners)
+        latest = latest_per_key(rows, self.keys, order_by, tie_break)
+        if not self.batches:
+            return latest
+        terms = [*map(quote_name, order_by), *(f"~{quote_name(name)}" for name in tie_break)]
+        rank = f"struct({', '.join(terms)})"
+        # Replaced rows rank below those that replaced them, so they need not be sorted out first.
+        stored = self._versions().selectExpr(*map(quote_name, self.keys), f"{rank} AS _stored_rank")
+        return null_safe_join(latest, stored, self.keys, "left_anti", F.expr(f"_stored_rank >= {rank}"))
 
     def read(self) -> DataFrame:
         """The rows that no later batch has replaced."""
