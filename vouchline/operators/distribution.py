@@ -22,8 +22,9 @@ MAX_SLICE_ROWS = 4_000_000
 MAX_SLICES = 2**15
 SAMPLE_ROWS_PER_SLICE = 32
 MIN_SAMPLE_ROWS = 1_000
-# A hot key is split into parts smaller than a slice, so that they even out when hashed to tasks.
-PARTS_PER_SLICE = 4
+# A key is hot when it would fill half a slice. Its parts are much smaller than that, so that they even out
+# when they are hashed to tasks.
+PARTS_PER_SLICE = 16
 MIN_PART_ROWS = 250
 
 # One column, or several that form a key together.
@@ -64,6 +65,7 @@ class HotKeys:
 class Distribution:
     """What ``measure`` found. ``cuts`` are JSON values of the ``order_by`` columns, in rising order."""
 
+    rows: int
     hot: Mapping[Key, HotKeys]
     order_by: Sequence[str]
     cuts: Sequence[object]
@@ -73,19 +75,19 @@ class Distribution:
         return len(self.cuts) + 1
 
 
-def slice_count(df: DataFrame, rows: int) -> int:
+def _slice_count(df: DataFrame, rows: int, at_least: int) -> int:
     """A power of two that fills the session's shuffle partitions, with slices of a workable size."""
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = max(2, min(partitions, rows // MIN_SLICE_ROWS), rows // MAX_SLICE_ROWS)
+    wanted = max(at_least, min(partitions, rows // MIN_SLICE_ROWS), rows // MAX_SLICE_ROWS)
     return min(1 << (wanted - 1).bit_length(), MAX_SLICES)
 
 
 def measure(
-    df: DataFrame, keys: Sequence[Key] = (), order_by: Sequence[str] = (), rows: int | None = None
+    df: DataFrame, keys: Sequence[Key] = (), order_by: Sequence[str] = (), rows: int | None = None, min_slices: int = 2
 ) -> Distribution:
     """Find the hot values of each of ``keys`` and the cuts of ``order_by``. Pass ``rows`` if it is known."""
     rows = df.count() if rows is None else rows
-    slices = slice_count(df, rows)
+    slices = _slice_count(df, rows, min_slices)
     wanted = max(MIN_SAMPLE_ROWS, SAMPLE_ROWS_PER_SLICE * slices)
 
     sampled = df.sample(min(1.0, wanted / max(rows, 1)), seed=1)
@@ -95,12 +97,10 @@ def measure(
         columns.append(f"to_json(struct({quote_names(order_by)})) AS place")
     sample = sampled.selectExpr(*columns).collect()
 
-    part_rows = max(MIN_PART_ROWS, rows / (PARTS_PER_SLICE * slices))
-    parts_per_hit = rows / max(len(sample), 1) / part_rows
-    hot = {key: _hot_keys([row[index] for row in sample], parts_per_hit) for index, key in enumerate(keys)}
+    hot = {key: _hot_keys([row[index] for row in sample], rows, slices) for index, key in enumerate(keys)}
     places = range(1, slices) if order_by and sample else ()
     cuts = [json.loads(sample[len(sample) * place // slices].place) for place in places]
-    return Distribution(hot, order_by, cuts)
+    return Distribution(rows, hot, order_by, cuts)
 
 
 def hot_keys(df: DataFrame, key: Key, rows: int | None = None) -> HotKeys:
@@ -108,19 +108,22 @@ def hot_keys(df: DataFrame, key: Key, rows: int | None = None) -> HotKeys:
     return measure(df, [key], rows=rows).hot[key]
 
 
-def _hot_keys(hashes: Sequence[int], parts_per_hit: float) -> HotKeys:
-    parts = ((value, int(hits * parts_per_hit)) for value, hits in Counter(hashes).most_common())
-    return HotKeys({value: count for value, count in parts if count > 1})
+def _hot_keys(sampled_hashes: Sequence[int], rows: int, slices: int) -> HotKeys:
+    part_rows = max(MIN_PART_ROWS, rows / slices / PARTS_PER_SLICE)
+    hot_rows = max(2 * part_rows, rows / slices / 2)
+    sizes = ((value, rows * hits / len(sampled_hashes)) for value, hits in Counter(sampled_hashes).most_common())
+    return HotKeys({value: int(size / part_rows) for value, size in sizes if size >= hot_rows})
 
 
-def with_slice(df: DataFrame, distribution: Distribution) -> DataFrame:
-    """Add ``SLICE``, which never falls as the order rises.
+def with_slice(df: DataFrame, distribution: Distribution, place: Column | None = None) -> DataFrame:
+    """Add ``SLICE``, which never falls as the order rises. ``place`` overrides the struct of the order's columns.
 
     It is a pure function of the row, so separate passes and retried tasks agree on it. That is not true of
     the partition ids of a range shuffle, which samples anew each time.
     """
     cuts = distribution.cuts
-    place = F.expr(f"struct({quote_names(distribution.order_by)})")
+    if place is None:
+        place = F.expr(f"struct({quote_names(distribution.order_by)})")
     cut_type = ArrayType(StructType([df.schema[name] for name in distribution.order_by]))
     df = df.withColumn(SLICE, F.lit(0))
     # A binary search: each projection halves the candidates and appends one bit to the slice number.

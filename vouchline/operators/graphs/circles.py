@@ -10,7 +10,7 @@ from vouchline.operators.frames import union_all
 from vouchline.operators.graphs.components import ENDS, at_both_ends
 from vouchline.operators.graphs.remainder import MAX_TASK_EDGES, label_remainder
 from vouchline.operators.joins import balanced_join, lookup_join
-from vouchline.workspace import materialize_counted, store_iteration
+from vouchline.workspace import materialize_counted, store_counted
 
 # Trimming is repeated as long as it leaves no more than this share of the arrows.
 _WORTHWHILE_TRIM = 0.75
@@ -30,14 +30,14 @@ def strong_components(arrows: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -
     settled = []
     for seed in count():
         untrimmed = rows
-        arrows, rows = store_iteration(_trimmed(arrows, rows))
+        arrows, rows = store_counted(_trimmed(arrows, rows))
         if rows <= max_task_edges:
             break
         if rows > _WORTHWHILE_TRIM * untrimmed:
             reach = _lowest_in_reach(arrows, rows, seed)
             settled.append(reach.where("reach.up = reach.down").selectExpr("node", "reach.up AS component"))
             inside = at_both_ends(arrows, reach, "reach", rows).where("tail_reach = head_reach")
-            arrows, rows = store_iteration(inside.where("tail_reach.up <> tail_reach.down").select(*ENDS))
+            arrows, rows = store_counted(inside.where("tail_reach.up <> tail_reach.down").select(*ENDS))
     return union_all([*settled, label_remainder(arrows, directed=True)])
 
 
@@ -55,7 +55,7 @@ def _lowest_in_reach(arrows: DataFrame, rows: int, seed: int) -> DataFrame:
     # A node's rank, with the node itself to make it unique.
     own = f"struct(xxhash64({seed}, node) AS rank, node) AS lowest"
     nodes = arrows.selectExpr("explode(array(tail, head)) AS node").distinct()
-    state, size = store_iteration(nodes.selectExpr("explode(array(true, false)) AS upstream", "node", own))
+    state, size = store_counted(nodes.selectExpr("explode(array(true, false)) AS upstream", "node", own))
 
     changed = size
     while changed:
@@ -71,7 +71,7 @@ def _lowest_in_reach(arrows: DataFrame, rows: int, seed: int) -> DataFrame:
         improved = candidates.groupBy(*key).agg(
             F.expr("min(lowest) AS lowest"), F.expr("min(lowest) < min(lowest) FILTER (WHERE held) AS changed")
         )
-        state, changed = store_iteration(improved, counting="changed")
+        state, changed = store_counted(improved, counting="changed")
 
     up, down = "max(lowest.node) FILTER (WHERE upstream)", "max(lowest.node) FILTER (WHERE NOT upstream)"
     return state.groupBy("node").agg(F.expr(f"struct({up} AS up, {down} AS down) AS reach"))

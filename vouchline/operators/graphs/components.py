@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vouchline.operators.distribution import measure
 from vouchline.operators.graphs.remainder import MAX_TASK_EDGES, label_remainder
 from vouchline.operators.joins import balanced_join, lookup_join
-from vouchline.workspace import materialize_counted, store_iteration
+from vouchline.workspace import materialize_counted, store_counted
 
 ENDS = ("tail", "head")
 
@@ -46,16 +46,16 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     edges, rows = materialize_counted(_simplified(edges, *ENDS))
     mergers = []
     while rows > max_task_edges:
-        leaders, nodes = store_iteration(_lowest_neighbours(edges, seed=len(mergers)))
+        leaders, nodes = store_counted(_lowest_neighbours(edges, seed=len(mergers)))
         mergers.append((leaders, nodes))
         contracted = at_both_ends(edges, leaders, "leader", rows)
-        edges, rows = store_iteration(_simplified(contracted, "tail_leader", "head_leader"))
+        edges, rows = store_counted(_simplified(contracted, "tail_leader", "head_leader"))
 
     labels = label_remainder(edges, directed=False)
     for leaders, nodes in reversed(mergers):
         labelled = balanced_join(leaders, labels.withColumnRenamed("node", "leader"), "leader", "node", nodes)
         # A leader that had no edge left stands for its whole component.
-        labels, _ = store_iteration(labelled.selectExpr("node", "coalesce(component, leader) AS component"))
+        labels, _ = store_counted(labelled.selectExpr("node", "coalesce(component, leader) AS component"))
     return labels
 
 

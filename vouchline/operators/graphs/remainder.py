@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-MAX_TASK_EDGES = 200_000
+MAX_TASK_EDGES = 50_000
 
 # Send these few functions along with the task, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

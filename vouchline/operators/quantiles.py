@@ -5,15 +5,19 @@ from pyspark.sql import functions as F
 
 from vouchline.operators.distribution import SLICE, measure, with_slice
 
+# Enough slices that those holding a median are a small part of all rows.
+_MIN_SLICES = 128
 
-def exact_medians(df: DataFrame, key: str, value: str) -> DataFrame:
+
+def exact_medians(df: DataFrame, key: str, value: str, rows: int | None = None) -> DataFrame:
     """Per ``key``, the ``median``: of its n non-null values in rising order, the one at ceil(n / 2).
 
     Counting the slices of the order shows which slice holds a median, and only that slice is looked into.
-    ``df`` is read several times. One row per key is broadcast, so keys must be few, such as column numbers.
+    ``df`` is read several times; pass its ``rows`` if they are known. One row per key is broadcast, so keys
+    must be few, such as column numbers.
     """
     values = df.select(key, value).where(F.isnotnull(value))
-    sliced = with_slice(values, measure(values, order_by=[key, value]))
+    sliced = with_slice(values, measure(values, order_by=[key, value], rows=rows, min_slices=_MIN_SLICES))
 
     sizes = sliced.groupBy(key, SLICE).agg(F.expr("count(*) AS rows"))
     sizes = sizes.selectExpr("*", f"(sum(rows) OVER (PARTITION BY {key}) + 1) DIV 2 AS wanted")

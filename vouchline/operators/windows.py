@@ -76,6 +76,9 @@ class Neighbour:
         return f"named_struct('value', {self.value})"
 
 
+type Measure = Cumulative | Neighbour
+
+
 def running(function: str, value: str) -> Cumulative:
     return Cumulative(function, value)
 
@@ -92,9 +95,7 @@ def following(value: str) -> Neighbour:
     return Neighbour(value, forward=True)
 
 
-def over_groups(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[str], **measures: Cumulative | Neighbour
-) -> DataFrame:
+def over_groups(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], **measures: Measure) -> DataFrame:
     """Add each of ``measures`` as a column, computed per group of ``keys`` in rising ``order_by``.
 
     Nulls sort first. ``order_by`` must be unique within a group, as equal rows cannot be cut apart.
@@ -104,28 +105,35 @@ def over_groups(
     distribution = measure(df, [_GROUP], [_GROUP, *order_by], rows)
     hot = distribution.hot[_GROUP]
 
-    partition = list(keys)
-    carried = dict.fromkeys(measures, "NULL")
-    if hot:
-        partition.append(SLICE)
-        carried = {name: f"_carried_{name}" for name in measures}
-        is_hot = f"{hot.parts(_GROUP)} > 1"
-        df = with_slice(df, distribution).withColumn(SLICE, F.expr(f"if({is_hot}, {SLICE}, 0)"))
-        # At most one row per slice and one more per hot group, however large the table.
-        carries = _carries(df.where(is_hot), keys, order_by, measures)
-        df = null_safe_join(df, F.broadcast(carries), tuple(partition), "left")
-
+    # The hash comes first because it sorts faster than the keys.
+    group = [_GROUP, *keys]
+    if not hot:
+        results = (f"{each.combined(f'_local_{name}', 'NULL')} AS {name}" for name, each in measures.items())
+        return _within(df, group, order_by, measures).selectExpr(*columns, *results)
+
+    # Only the rows of hot groups are placed by their order, so every other group stays in one slice.
+    is_hot = f"{hot.parts(_GROUP)} > 1"
+    place = ", ".join([_GROUP, *(f"if({is_hot}, {name}, NULL) AS {name}" for name in map(quote_name, order_by))])
+    sliced = with_slice(df.selectExpr("*", f"struct({place}) AS _place"), distribution, F.col("_place"))
+    local = _within(sliced.repartitionById(distribution.slices, SLICE), [*group, SLICE], order_by, measures)
+    # At most one row per slice and one more per hot group, however large the table.
+    carries = F.broadcast(_carries(sliced.where(is_hot), keys, order_by, measures))
+    results = (f"{each.combined(f'_local_{name}', f'_carried_{name}')} AS {name}" for name, each in measures.items())
+    return null_safe_join(local, carries, (*keys, SLICE), "left").selectExpr(*columns, *results)
+
+
+def _within(
+    df: DataFrame, partition: Sequence[str], order_by: Sequence[str], measures: dict[str, Measure]
+) -> DataFrame:
+    """Every measure as far as each window partition can tell by itself."""
     local = (
         f"{each.within_slice(_window(partition, order_by, each.descending))} AS _local_{name}"
         for name, each in measures.items()
     )
-    results = (f"{each.combined(f'_local_{name}', carried[name])} AS {name}" for name, each in measures.items())
-    return df.selectExpr("*", *local).selectExpr(*columns, *results)
+    return df.selectExpr("*", *local)
 
 
-def _carries(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[str], measures: dict[str, Cumulative | Neighbour]
-) -> DataFrame:
+def _carries(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
     """For each slice of each group, what every measure takes over from the group's other slices."""
     order = quote_names(order_by)
     summaries = df.groupBy(*map(quote_name, keys), SLICE).agg(

@@ -3,7 +3,8 @@
 A referral's newest version is that with the latest ``updated_at``; on a tie the one delivered first stays.
 """
 
-from functools import partial
+from functools import cache, partial
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from vouchline.functions.columns import names_where
 from vouchline.operators.cleaning import apply_types
 from vouchline.operators.reduction import latest_per_key
 from vouchline.plans.current import current_referrals
-from vouchline.plans.report.validation import VERDICT, BatchValidator, report_projection
+from vouchline.plans.report.batches import BatchValidator
+from vouchline.plans.report.validation import VERDICT, report_projection
 from vouchline.schema import EXPORTS, REFERRAL_COLUMNS, REFERRAL_UPDATES, REFERRALS, ROW_POS
 from vouchline.session import concurrently
 from vouchline.sources.exports import Exports, Source
@@ -74,11 +76,18 @@ def report_incremental_refresh(spark: SparkSession, source: Source, target: str
     target = target or scratch_folder(spark, "report-store")
     store = ReferralStore(spark, target)
     report = KeyedTable(spark, f"{target}/report", ["referral_id"])
-    validator = BatchValidator(spark, source)
-    for batch, delivery in referral_deliveries(spark, source).items():
-        if batch not in report.batches:
-            store.merge(batch, delivery)
-            report.append(batch, report_projection(validator(store.versions.read_batches([batch])), BATCH_NO))
+    deliveries = referral_deliveries(spark, source)
+    pending = [batch for batch in deliveries if batch not in report.batches]
+    validator = cache(partial(BatchValidator, spark, source))
+
+    def publish(batch: int) -> None:
+        report.append(batch, report_projection(validator()(store.versions.read_batches([batch])), BATCH_NO))
+
+    # Each delivery is merged while the one before it is validated.
+    merges = [partial(store.merge, batch, deliveries[batch]) for batch in pending]
+    follow_ups = [validator, *(partial(publish, batch) for batch in pending)] if pending else []
+    for step in zip_longest(merges, follow_ups):
+        concurrently(spark, filter(None, step))
     return report.read().selectExpr(f"* EXCEPT ({BATCH_NO})", BATCH_NO)
 
 

@@ -61,7 +61,7 @@ class OutcomeModel:
 
         vectors = _vectors(folded, features, records).selectExpr("features", f"double({LABEL}) AS {LABEL}")
         # A fixed prior on the weights, which more examples outweigh.
-        learner = LogisticRegression(regParam=10 / rows, standardization=False, maxIter=40, tol=1e-4)
+        learner = LogisticRegression(regParam=10 / rows, standardization=False, maxIter=25, tol=1e-3)
         learner.fit(materialize(vectors)).write().overwrite().save(f"{folder}/regression")
         # A freshly fitted model drags its training summary, and with it the session, into every scoring task.
         return cls(features, LogisticRegressionModel.load(f"{folder}/regression"), records)

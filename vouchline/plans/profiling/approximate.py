@@ -1,12 +1,14 @@
 """Cheap profiles for very large exports: one scan each, and only sketches of a fixed size are shuffled."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchline.operators.cells import COLUMN, Cells
 from vouchline.operators.profiles import raw_cells
 from vouchline.operators.sketches import distinct_estimate, distinct_sketch, merge_group
-from vouchline.schema import LEADS, REFERRALS, REWARD_LOGS, TRANSACTIONS, USERS
+from vouchline.schema import EXPORTS, LEADS, REFERRALS, REWARD_LOGS, TRANSACTIONS, USERS
 from vouchline.sources.exports import Exports, Source, load_tables
 
 # The keys on which the report joins or reduces a growing table.
@@ -24,9 +26,9 @@ _HOT_SHARE = 0.0075
 _MOST_HOT_VALUES = 200
 
 
-def approx_dataset_profile(spark: SparkSession, source: Source) -> DataFrame:
+def approx_dataset_profile(spark: SparkSession, source: Source, tables: Iterable[str] = EXPORTS) -> DataFrame:
     """Profile every column with exact counts and bounds, and a distinct count within a few percent."""
-    cells = raw_cells(load_tables(spark, source))
+    cells = raw_cells(load_tables(spark, source, tables))
     partials = cells.rows.groupBy(merge_group(), COLUMN).agg(
         F.expr("count(*) AS rows"),
         F.expr("count(value) AS filled"),

@@ -11,20 +11,20 @@ from vouchline.operators.cells import COLUMN
 from vouchline.operators.cleaning import normalize_nulls
 from vouchline.operators.frames import literal_rows, union_all
 from vouchline.operators.profiles import raw_cells
-from vouchline.schema import LEADS, ROW_POS, TRANSACTIONS, USERS
+from vouchline.schema import EXPORTS, LEADS, ROW_POS, TRANSACTIONS, USERS
 from vouchline.sources.exports import Source, load_tables
 from vouchline.workspace import materialize
 
 _WORD_BITS = 64
 
 
-def foreign_key_discovery(spark: SparkSession, source: Source) -> DataFrame:
+def foreign_key_discovery(spark: SparkSession, source: Source, tables: Iterable[str] = EXPORTS) -> DataFrame:
     """Find joinable columns of different exports, by how far one's distinct values are contained in the other's.
 
     Values are shuffled once, each gathering a bit set of the columns that hold it. Only the distinct bit sets
     are then unfolded into pairs of columns, so that step follows the schema and not the data.
     """
-    cells = raw_cells(load_tables(spark, source))
+    cells = raw_cells(load_tables(spark, source, tables))
     words = ", ".join(
         f"bit_or(if({COLUMN} DIV {_WORD_BITS} = {word}, shiftleft(1L, {COLUMN} % {_WORD_BITS}), 0L))"
         for word in range(-(-len(cells.columns) // _WORD_BITS))

@@ -1,5 +1,6 @@
 """Profiles that respect types: inferring them, and ordering numbers and times by value and not as text."""
 
+from collections import defaultdict
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,24 +11,25 @@ from vouchline.functions.columns import as_column
 from vouchline.functions.parsing import PARSERS, missing_to_null
 from vouchline.functions.times import epoch_micros, format_timestamp, from_epoch_micros
 from vouchline.operators.cells import COLUMN, Cells, pick
-from vouchline.operators.profiles import raw_cells
+from vouchline.operators.frames import union_all
+from vouchline.operators.profiles import raw_cells, statistics
 from vouchline.operators.quantiles import exact_medians
 from vouchline.schema import EXPORTS, Kind
 from vouchline.sources.exports import Exports, Source, load_tables
-from vouchline.workspace import materialize
+from vouchline.workspace import store_counted
 
 WAREHOUSE_TABLES = ("customer", "orders", "lineitem", "events")
 
 # The types that a text column may turn out to have, narrowest first.
 _CANDIDATE_TYPES = {Kind.FLAG: "boolean", Kind.NUMBER: "bigint", Kind.DATE: "date", Kind.INSTANT: "timestamp"}
 
-# A value of any stored type. ``whole`` or ``text`` also tells apart numbers that a double cannot.
-_TYPED_VALUE = "struct<number: double, whole: bigint, time: timestamp_ntz, text: string>"
+# The type in which the bounds of each kind of stored column are reported.
+_BOUND_TYPES = {"number": "double", "time": "timestamp_ntz", "text": "string"}
 
 
-def profile_data_types(spark: SparkSession, source: Source) -> DataFrame:
+def profile_data_types(spark: SparkSession, source: Source, tables: Iterable[str] = EXPORTS) -> DataFrame:
     """Infer each raw column's type: ``data_type`` fits all its values, ``likely_type`` more than half."""
-    cells = raw_cells(load_tables(spark, source))
+    cells = raw_cells(load_tables(spark, source, tables))
     counts = (
         cells.padded(cells.rows.where("value IS NOT NULL"))
         .groupBy(COLUMN)
@@ -57,7 +59,7 @@ def profile_typed_ranges(spark: SparkSession, source: Source) -> DataFrame:
         for table, kinds in ordered.items()
     }
     cells = Cells(readings, keep=(), as_type="struct<filled: boolean, ordinal: bigint>")
-    ordinals = materialize(cells.rows.where("value.filled").selectExpr(COLUMN, "value.*"))
+    ordinals, rows = store_counted(cells.rows.where("value.filled").selectExpr(COLUMN, "value.*"))
 
     ranges = (
         cells.padded(ordinals)
@@ -68,7 +70,7 @@ def profile_typed_ranges(spark: SparkSession, source: Source) -> DataFrame:
             F.expr("min(ordinal) AS min"),
             F.expr("max(ordinal) AS max"),
         )
-        .join(exact_medians(ordinals, COLUMN, "ordinal"), COLUMN, "left")
+        .join(exact_medians(ordinals, COLUMN, "ordinal", rows), COLUMN, "left")
         .withColumn("kind", pick([ordered[table][name] for table, name in cells.columns], COLUMN))
     )
     printed = (_printed(bound).alias(f"{bound}_value") for bound in ("min", "median", "max"))
@@ -93,55 +95,47 @@ def _printed(ordinal: str) -> Column:
 
 def profile_typed_tables(spark: SparkSession, source: Source, tables: Iterable[str] = WAREHOUSE_TABLES) -> DataFrame:
     """Profile ordinary typed tables, whatever their columns, keeping numeric and time order."""
+    # Columns that compare in the same type share a plan. Each column is still read only once.
+    alike: dict[tuple[str, str], dict[str, list[Column]]] = defaultdict(lambda: defaultdict(list))
     loaded = load_tables(spark, source, tables)
-    kinds = [_stored_kind(field.dataType) for table in loaded.values() for field in table.schema]
-    boxed = {name: table.select(*map(_typed_value, table.schema)) for name, table in loaded.items()}
-    cells = Cells(boxed, keep=(), as_type=_TYPED_VALUE)
-
-    counts = (
-        cells.rows.groupBy(COLUMN, "value.number", "value.whole", "value.time", "value.text")
-        .agg(F.expr("count(*) AS rows"))
-        .selectExpr("*", "number IS NULL AND time IS NULL AND text IS NULL AS is_null")
+    for name, table in loaded.items():
+        for field in table.schema:
+            kind, compared_as, value = _comparable(field)
+            alike[kind, compared_as][name].append(value.alias(field.name))
+    return union_all(
+        _typed_profile({name: loaded[name].select(values) for name, values in columns.items()}, kind, compared_as)
+        for (kind, compared_as), columns in alike.items()
     )
-    bounds = [(bound, kind) for kind in ("number", "time", "text") for bound in ("min", "max")]
-    profile = (
-        cells.padded(counts)
-        .groupBy(COLUMN)
-        .agg(
-            F.expr("coalesce(sum(rows), 0) AS total_rows"),
-            F.expr("coalesce(sum(rows) FILTER (WHERE is_null), 0) AS null_count"),
-            F.expr("count_if(NOT is_null) AS distinct_count"),
-            *(F.expr(f"{bound}({kind}) AS {bound}_{kind}") for bound, kind in bounds),
-        )
-        .withColumn("kind", pick(kinds, COLUMN))
-    )
-    shown = (f"if(kind = '{kind}', {bound}_{kind}, NULL) AS {bound}_{kind}" for bound, kind in bounds)
-    return cells.named(profile.selectExpr(COLUMN, "kind", "total_rows", "null_count", "distinct_count", *shown))
-
 
-def _stored_kind(stored: T.DataType) -> str:
-    if isinstance(stored, T.NumericType):
-        return "number"
-    return "time" if isinstance(stored, T.DateType | T.TimestampType | T.TimestampNTZType) else "text"
 
-
-def _typed_value(field: T.StructField) -> Column:
+def _comparable(field: T.StructField) -> tuple[str, str, Column]:
+    """A stored column's kind, a type that holds its values exactly, and the values with missing ones as null."""
     column = as_column(field.name)
     match field.dataType:
         case T.IntegralType():
-            slots = {"number": column, "whole": column}
+            return "number", "bigint", column
         case T.DecimalType():
-            slots = {"number": column, "text": column}
+            return "number", field.dataType.simpleString(), column
         case T.FloatType() | T.DoubleType():
-            slots = {"number": F.nanvl(column, F.lit(None))}
+            return "number", "double", F.when(~F.isnan(column), column)
         case T.TimestampType():
-            slots = {"time": from_epoch_micros(F.unix_micros(column))}
+            return "time", "timestamp_ntz", from_epoch_micros(F.unix_micros(column))
         case T.DateType() | T.TimestampNTZType():
-            slots = {"time": column}
+            return "time", "timestamp_ntz", column
         case T.StringType():
-            slots = {"text": missing_to_null(field.name)}
+            return "text", "string", missing_to_null(field.name)
         case _:
-            slots = {"text": column}
-    empty = F.lit(None)
-    filled = (slots.get(slot, empty).alias(slot) for slot in ("number", "whole", "time", "text"))
-    return F.struct(*filled).alias(field.name)
+            return "text", "string", column
+
+
+def _typed_profile(tables: dict[str, DataFrame], kind: str, compared_as: str) -> DataFrame:
+    cells = Cells(tables, keep=(), as_type=compared_as)
+    counted = ("total_rows", "null_count", "distinct_count")
+    counts = cells.rows.groupBy(COLUMN, "value").agg(F.expr("count(*) AS rows"))
+    profile = cells.padded(counts).groupBy(COLUMN).agg(*statistics(*counted, "min_value", "max_value"))
+    bounds = (
+        f"cast({f'{bound}_value' if other == kind else 'NULL'} AS {bound_type}) AS {bound}_{other}"
+        for other, bound_type in _BOUND_TYPES.items()
+        for bound in ("min", "max")
+    )
+    return cells.named(profile.selectExpr(COLUMN, f"'{kind}' AS kind", *counted, *bounds))

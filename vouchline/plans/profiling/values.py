@@ -1,5 +1,7 @@
 """A closer look at the values of each column: the frequent ones, their patterns, and their drift."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +13,15 @@ from vouchline.operators.profiles import raw_cells, statistics
 from vouchline.operators.reduction import top_per_group
 from vouchline.plans.report.publishing import referral_report
 from vouchline.plans.report.validation import REPORT_ID, VERDICT
-from vouchline.schema import REFERRALS, ROW_POS
+from vouchline.schema import EXPORTS, REFERRALS, ROW_POS
 from vouchline.sources.exports import Exports, Source, load_tables
 
 
-def profile_top_values(spark: SparkSession, source: Source, places: int = 10) -> DataFrame:
+def profile_top_values(
+    spark: SparkSession, source: Source, tables: Iterable[str] = EXPORTS, places: int = 10
+) -> DataFrame:
     """List each column's most frequent values, which exposes placeholders, label variants and hot keys."""
-    cells = raw_cells(load_tables(spark, source))
+    cells = raw_cells(load_tables(spark, source, tables))
     counts = cells.value_counts().where("value IS NOT NULL")
     leaders = top_per_group(counts, [COLUMN], [F.desc("rows"), "value"], places, "value_rank")
     # One row per column.
@@ -34,9 +38,9 @@ def value_shape(value: ColumnOrName) -> Column:
     return F.when(value.rlike(r"\A[0-9a-f]{32}\z"), "HEX").otherwise(pattern)
 
 
-def profile_value_shapes(spark: SparkSession, source: Source) -> DataFrame:
+def profile_value_shapes(spark: SparkSession, source: Source, tables: Iterable[str] = EXPORTS) -> DataFrame:
     """Group each column's values by character pattern, to reveal mixed layouts, padding and unmasked names."""
-    cells = raw_cells(load_tables(spark, source))
+    cells = raw_cells(load_tables(spark, source, tables))
     shapes = cells.rows.where("value IS NOT NULL").groupBy(COLUMN, value_shape("value").alias("shape"))
     return cells.named(
         shapes.agg(

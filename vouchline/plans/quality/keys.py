@@ -6,18 +6,29 @@ from pyspark.sql import functions as F
 from vouchline.functions.columns import names_where
 from vouchline.operators.cleaning import apply_types
 from vouchline.operators.frames import literal_rows, union_all
+from vouchline.operators.key_filter import KeyFilter
 from vouchline.plans.report.enrichment import HISTORIES
-from vouchline.schema import EXPORTS, LEADS, REFERRALS, REWARD_LOGS, REWARDS, ROW_POS, STATUSES, TRANSACTIONS, USERS
+from vouchline.schema import (
+    EXPORTS,
+    LEADS,
+    LINKS,
+    REFERRALS,
+    REWARD_LOGS,
+    REWARDS,
+    ROW_POS,
+    STATUSES,
+    TRANSACTIONS,
+    USERS,
+)
 from vouchline.sources.exports import Exports, Source
 
-# The report's joins: the referral's column, and the table and column that it leads to.
 JOINS = {
-    "status": ("user_referral_status_id", STATUSES, "id"),
-    "reward": ("referral_reward_id", REWARDS, "id"),
-    "log": ("referral_id", REWARD_LOGS, "user_referral_id"),
-    "transaction": ("transaction_id", TRANSACTIONS, "transaction_id"),
-    "referrer": ("referrer_id", USERS, "user_id"),
-    "lead": ("referee_id", LEADS, "lead_id"),
+    "status": STATUSES,
+    "reward": REWARDS,
+    "log": REWARD_LOGS,
+    "transaction": TRANSACTIONS,
+    "referrer": USERS,
+    "lead": LEADS,
 }
 
 UNIQUE_KEYS = dict.fromkeys(EXPORTS, "id") | {REFERRALS: "referral_id", TRANSACTIONS: "transaction_id"}
@@ -29,19 +40,20 @@ def join_coverage(spark: SparkSession, source: Source) -> DataFrame:
     No join is run: both sides are counted per key in one aggregation, which hot keys do not burden.
     """
     exports = Exports(spark, source)
-    columns = [column for column, _, _ in JOINS.values()]
+    columns = [LINKS[table].column for table in JOINS.values()]
     keys = ", ".join(f"string({column})" for column in columns)
     sides = [
         exports.typed(REFERRALS, *columns).selectExpr(
             f"posexplode(array({keys})) AS (join_no, key)", "1 AS asked", "0 AS offered"
         )
     ]
-    for number, (_, table, key) in enumerate(JOINS.values()):
+    for number, table in enumerate(JOINS.values()):
+        key = LINKS[table].key
         offers = exports.typed(table, key).where(f"{key} IS NOT NULL")
         sides.append(offers.selectExpr(f"{number} AS join_no", f"string({key}) AS key", "0 AS asked", "1 AS offered"))
 
     # A history offers only its current row, however many it has.
-    multiplying = ", ".join(str(number) for number, join in enumerate(JOINS.values()) if join[1] not in HISTORIES)
+    multiplying = ", ".join(str(number) for number, table in enumerate(JOINS.values()) if table not in HISTORIES)
     coverage = (
         union_all(sides)
         .groupBy("join_no", "key")
@@ -64,13 +76,18 @@ def join_coverage(spark: SparkSession, source: Source) -> DataFrame:
 def duplicate_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     """List the keys that should be unique but repeat. One variant is a harmless resend; more are in conflict."""
     exports = Exports(spark, source)
-    return union_all(_repeated_keys(exports, table, key) for table, key in UNIQUE_KEYS.items())
+    tables = {name: apply_types(exports.raw(name), {key: EXPORTS[name][key]}) for name, key in UNIQUE_KEYS.items()}
+    # Few keys repeat. Counting their hashes first leaves only those keys' whole rows to be shuffled.
+    hashed = {name: tables[name].selectExpr("*", f"xxhash64('{name}', {key}) AS hash") for name, key in UNIQUE_KEYS.items()}
+    hashes = union_all(table.select("hash") for table in hashed.values())
+    suspects = KeyFilter(hashes.groupBy("hash").count().where("count > 1"), "hash")
+    return union_all(_repeated_keys(suspects(hashed[name], "hash"), name, key) for name, key in UNIQUE_KEYS.items())
 
 
-def _repeated_keys(exports: Exports, table: str, key: str) -> DataFrame:
+def _repeated_keys(rows: DataFrame, table: str, key: str) -> DataFrame:
     others = [name for name in EXPORTS[table] if name != key]
     # The empty string is itself a missing value, so it can stand for them all in ``min`` and ``max``.
-    rows = apply_types(exports.raw(table), {key: EXPORTS[table][key]}).fillna("", others)
+    rows = rows.fillna("", others)
     variants = rows.groupBy(key, *others).agg(F.expr("count(*) AS rows"), F.expr(f"min({ROW_POS}) AS first_pos"))
     return (
         variants.groupBy(key)

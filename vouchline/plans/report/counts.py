@@ -1,5 +1,6 @@
 """The run log of the validation job: rows loaded, kept and joined, and the verdict totals."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,8 +64,11 @@ class RunLog:
         """Row counts by stage and subject. Call this after the write."""
         counts = {}
         for stage, rows, measures, observation in self._watched:
-            # Spark drops a join with an empty table from the plan, and the counters with it.
-            observed = observation.get or rows.selectExpr(*measures).first().asDict()
+            try:
+                observed = observation.get
+            except Py4JJavaError:
+                # Spark has dropped a join with an empty table from the plan, and this counter with it.
+                observed = rows.selectExpr(*measures).first().asDict()
             counts |= {(stage, subject): count for subject, count in observed.items()}
         return counts
 

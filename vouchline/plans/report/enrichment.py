@@ -16,6 +16,7 @@ from vouchline.operators.joins import lookup_join
 from vouchline.plans.current import latest_lead, latest_referral_log, latest_user
 from vouchline.schema import (
     LEADS,
+    LINKS,
     REFERRAL_COLUMNS,
     REFERRALS,
     REWARD_LOGS,
@@ -32,6 +33,7 @@ from vouchline.sources.exports import Exports
 JOINED_ORDER = (ROW_POS, "status_pos", "reward_pos", "transaction_pos")
 
 HISTORIES = {USERS: latest_user, LEADS: latest_lead, REWARD_LOGS: latest_referral_log}
+GROWING_LOOKUPS = (TRANSACTIONS, *HISTORIES)
 
 # The columns that validation reads from each table; none listed means all.
 _INPUT_COLUMNS = {
@@ -76,7 +78,7 @@ class Skew:
 
 
 def measure_referrals(referrals: DataFrame) -> Distribution:
-    return measure(referrals, ["transaction_id", "referral_id", "referrer_id", "referee_id"], [ROW_POS])
+    return measure(referrals, [LINKS[name].column for name in GROWING_LOOKUPS], [ROW_POS])
 
 
 def measure_transactions(transactions: DataFrame) -> HotKeys:
@@ -86,9 +88,9 @@ def measure_transactions(transactions: DataFrame) -> HotKeys:
 
 def typed_inputs(exports: Exports) -> Tables:
     """What validation reads from each of the opened exports."""
-    return {
-        name: exports.typed(name, *columns) for name, columns in _INPUT_COLUMNS.items() if name in exports.tables
-    }
+    names = [name for name in _INPUT_COLUMNS if name in exports.tables]
+    typed = concurrently(exports.spark, (partial(exports.typed, name, *_INPUT_COLUMNS[name]) for name in names))
+    return dict(zip(names, typed))
 
 
 def reduce_histories(tables: Tables) -> Tables:
@@ -162,11 +164,7 @@ def enrich(referrals: DataFrame, tables: Tables, skew: Skew) -> DataFrame:
     shuffled = {name: table.hint("merge") if name == TRANSACTIONS else table for name, table in tables.items()}
     joined = join_multiplying(referrals, shuffled, skew)
     # The referrer adds the widest columns, so it comes last and they are shuffled least.
-    for name, join, key in (
-        (REWARD_LOGS, join_referral_log, "referral_id"),
-        (LEADS, join_lead, "referee_id"),
-        (USERS, join_referrer, "referrer_id"),
-    ):
+    for name, join in ((REWARD_LOGS, join_referral_log), (LEADS, join_lead), (USERS, join_referrer)):
         if name in tables:
-            joined = join(joined, tables[name], skew.referrals.hot[key])
+            joined = join(joined, tables[name], skew.referrals.hot[LINKS[name].column])
     return joined

@@ -1,6 +1,7 @@
 """Building the report and writing it out, as CSV or as a table split by month."""
 
 import logging
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +64,8 @@ def publish_by_month(report: DataFrame, path: str, month: str | None = None) ->
 
     With ``month``, only that month's folder is replaced and the others stay untouched.
     """
+    if month is not None and not re.fullmatch(rf"[0-9]{{4}}-[0-9]{{2}}|{UNKNOWN_PERIOD}", month):
+        raise ValueError(f"A month is yyyy-MM or {UNKNOWN_PERIOD}, not {month!r}")
     rows = report.withColumn(MONTH, F.expr(f"coalesce(left(referral_at, 7), '{UNKNOWN_PERIOD}')"))
     if month is None:
         # Rebalancing gives small months one file each and splits large ones, such as the unknown month.
@@ -70,9 +73,8 @@ def publish_by_month(report: DataFrame, path: str, month: str | None = None) ->
             path, mode="overwrite", partitionBy=MONTH
         )
     else:
-        rows.where(F.col(MONTH) == month).write.option("partitionOverwriteMode", "dynamic").parquet(
-            path, mode="overwrite", partitionBy=MONTH
-        )
+        # Written straight into its folder, so that a month which has lost all its rows is emptied too.
+        rows.where(F.col(MONTH) == month).drop(MONTH).write.parquet(f"{path}/{MONTH}={month}", mode="overwrite")
 
 
 def report_monthly_partitions(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

@@ -19,15 +19,11 @@ from vouchline.plans.report.enrichment import (
     Skew,
     enrich,
     join_multiplying,
-    measure_referrals,
-    measure_transactions,
     reduce_histories,
     typed_inputs,
 )
-from vouchline.schema import EXPORTS, LEADS, REFERRALS, TRANSACTIONS
-from vouchline.session import concurrently
+from vouchline.schema import EXPORTS, LEADS, REFERRALS
 from vouchline.sources.exports import Exports, Source
-from vouchline.workspace import materialize
 
 REPORT_ID = "referral_details_id"
 FIRST_REPORT_ID = 101
@@ -163,22 +159,3 @@ class Validation:
 def verdicts(spark: SparkSession, source: Source) -> DataFrame:
     """``Validation.rows`` under the default rules, for analyses that need neither ids nor categories."""
     return Validation(spark, source, with_leads=False).rows()
-
-
-class BatchValidator:
-    """Validates referrals a batch at a time against the other six exports, which it prepares only once."""
-
-    def __init__(self, spark: SparkSession, source: Source, options: ReportOptions = DEFAULT):
-        self.options = options
-        exports = Exports(spark, source, *(name for name in EXPORTS if name != REFERRALS))
-        tables = reduce_histories(typed_inputs(exports))
-        large = [*HISTORIES, TRANSACTIONS]
-        preparations = [lambda name=name: materialize(tables[name]) for name in large]
-        preparations.append(lambda: measure_transactions(tables[TRANSACTIONS]))
-        *stored, self._repeated_payments = concurrently(spark, preparations)
-        self._tables = {**tables, **dict(zip(large, stored))}
-
-    def __call__(self, referrals: DataFrame) -> DataFrame:
-        """The validated rows of a batch of typed referrals."""
-        skew = Skew(measure_referrals(referrals), self._repeated_payments)
-        return validate(codegen_boundary(enrich(referrals, self._tables, skew)), self.options)

@@ -1,6 +1,7 @@
 """The exports of a referral programme: their columns, and what the text in each column stands for."""
 
 from enum import StrEnum
+from typing import NamedTuple
 
 
 class Kind(StrEnum):
@@ -14,6 +15,13 @@ class Kind(StrEnum):
     ZONE = "zone"
 
 
+class Link(NamedTuple):
+    """A ``column`` of the referrals that leads to the ``key`` of another export."""
+
+    column: str
+    key: str
+
+
 # A row's place in its delivery: unique and rising, with gaps. It is the only row order.
 ROW_POS = "row_pos"
 
@@ -94,6 +102,15 @@ EXPORTS: dict[str, dict[str, Kind]] = {
 
 REFERRAL_COLUMNS = list(EXPORTS[REFERRALS])
 
+LINKS = {
+    STATUSES: Link("user_referral_status_id", "id"),
+    REWARDS: Link("referral_reward_id", "id"),
+    TRANSACTIONS: Link("transaction_id", "transaction_id"),
+    REWARD_LOGS: Link("referral_id", "user_referral_id"),
+    USERS: Link("referrer_id", "user_id"),
+    LEADS: Link("referee_id", "lead_id"),
+}
+
 # Status labels, which the programme keeps in Indonesian.
 PENDING = "Menunggu"
 SUCCESSFUL = "Berhasil"

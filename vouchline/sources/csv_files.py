@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from vouchline.functions.columns import quote_name
 from vouchline.operators.frames import literal_rows
 from vouchline.schema import ROW_POS
-from vouchline.sources.filesystem import list_sizes
+from vouchline.sources.filesystem import list_sizes, literal_path
 
 # A file up to this size is one task's work anyway, so nothing is lost by parsing it in one piece.
 WHOLE_FILE_BYTES = 32 * 2**20
@@ -20,6 +20,8 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 _TASK_ROWS = 2**33
 # Positions set aside per byte of a file: room for all rows of a split, even a compressed one.
 _POSITIONS_PER_BYTE = 1024
+# Spark gives the name as it stands in a URI, where a plus sign is not a space.
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
 
 def scan_csv_raw(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
@@ -33,14 +35,12 @@ def scan_csv_raw(spark: SparkSession, path: str, multiline: bool | None = None)
         raise FileNotFoundError(f"There is no CSV input at {path}")
     if multiline is None:
         multiline = _parse_whole_files(spark, path, sizes)
-    rows = spark.read.csv(path, multiLine=multiline, enforceSchema=False, **_DIALECT)
-    return _with_position(rows, sizes)
+    return _with_position(_read(spark, path, multiline, enforceSchema=False), sizes)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read back what ``write_csv`` wrote, as text or typed by ``schema``. Only empty fields are null."""
-    multiline = _parse_whole_files(spark, path, list_sizes(spark, path))
-    return spark.read.csv(path, schema=schema, multiLine=multiline, **_DIALECT)
+    return _read(spark, path, _parse_whole_files(spark, path, list_sizes(spark, path)), schema)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -55,15 +55,26 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.selectExpr(*columns).write.csv(path, mode="overwrite", emptyValue="", **_DIALECT)
 
 
+def _read(
+    spark: SparkSession, path: str, multiline: bool, schema: StructType | None = None, **options: bool
+) -> DataFrame:
+    escaped = literal_path(path)
+    if schema is None and escaped != path:
+        # Looking for the header of whole files, Spark takes even an escaped path for a pattern.
+        schema = spark.read.csv(escaped, **_DIALECT).schema
+    return spark.read.csv(escaped, schema=schema, multiLine=multiline, **_DIALECT, **options)
+
+
 def _parse_whole_files(spark: SparkSession, path: str, sizes: Mapping[str, int]) -> bool:
     if max(sizes.values(), default=0) <= WHOLE_FILE_BYTES:
         return True
     quotes = "octet_length(value) - octet_length(replace(value, '\"', ''))"
-    return spark.read.text(path).where(f"({quotes}) % 2 = 1").count() > 0
+    return spark.read.text(literal_path(path)).where(f"({quotes}) % 2 = 1").count() > 0
 
 
 def _with_position(rows: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     """Order rows by file, by the split's place in the file, and by the order in which the task read them."""
+    rows = rows.withColumnRenamed(ROW_POS, f"source_{ROW_POS}") if ROW_POS in rows.columns else rows
     columns = list(map(quote_name, rows.columns))
     in_file = f"_metadata.file_block_start * {_POSITIONS_PER_BYTE} + monotonically_increasing_id() % {_TASK_ROWS}"
     if len(sizes) == 1:
@@ -74,7 +85,7 @@ def _with_position(rows: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     # One row per file: smaller than the listing that Spark already holds in order to plan the scan.
     files = F.broadcast(literal_rows(rows.sparkSession, listing, "_file string, _file_start bigint"))
     return (
-        rows.selectExpr("_metadata.file_name AS _file", f"{in_file} AS _in_file", *columns)
+        rows.selectExpr(f"{_FILE_NAME} AS _file", f"{in_file} AS _in_file", *columns)
         .join(files, "_file", "left")
         .selectExpr(f"_file_start + _in_file AS {ROW_POS}", *columns)
     )

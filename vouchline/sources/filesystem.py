@@ -13,6 +13,11 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def literal_path(path: str) -> str:
+    """``path`` for Spark's readers, which would take brackets and the like for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, location = _resolve(spark, path)
     return filesystem.exists(location)

@@ -7,8 +7,9 @@ from vouchline.operators.distribution import hot_keys
 from vouchline.operators.frames import literal_rows
 from vouchline.operators.joins import lookup_join
 from vouchline.plans.current import latest_referral_log
+from vouchline.plans.report.batches import BatchValidator
 from vouchline.plans.report.rules import REWARD_RULES
-from vouchline.plans.report.validation import REPORT_ID, VERDICT, BatchValidator, Validation, report_projection
+from vouchline.plans.report.validation import REPORT_ID, VERDICT, Validation, report_projection
 from vouchline.schema import EXPORTS, LEADS, REFERRALS, REWARD_LOGS, ROW_POS
 from vouchline.sources.exports import Source, load_tables
 from vouchline.sources.tables import BatchTable, KeyedTable

@@ -40,14 +40,14 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return stored, counter.get["rows"]
 
 
-def store_iteration(df: DataFrame, counting: str = "true") -> tuple[DataFrame, int]:
-    """Write one pass of a loop as a table; return it with its number of rows that satisfy ``counting``.
+def store_counted(df: DataFrame, counting: str = "true") -> tuple[DataFrame, int]:
+    """Write ``df`` as a Parquet table; return it with its number of rows that satisfy ``counting``.
 
-    A checkpoint would inherit the size estimate of its plan, which repeated self-joins inflate without
-    bound. A written table has its true size, so the next pass is planned on facts.
+    This is slower to write than a checkpoint but faster to read, and Spark knows its true size. Loops need
+    that: a checkpoint inherits the size estimate of its plan, which repeated self-joins inflate without bound.
     """
     spark = df.sparkSession
-    folder = scratch_folder(spark, "iteration")
+    folder = scratch_folder(spark, "interim")
     counter = Observation()
     df.observe(counter, F.expr(f"count_if({counting}) AS rows")).write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder), counter.get["rows"]
