@@ -49,6 +49,12 @@ def empty(tmp_path_factory) -> str:
     return write_parquet(empty_tables(), tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def as_if_tables_were_large(monkeypatch):
+    """Makes jobs filter their stored tables by each batch's keys, as they do at scale."""
+    monkeypatch.setattr("vouchline.sources.tables.MIN_NARROWED_BYTES", 0)
+
+
 @contextmanager
 def _stopping(table: str, batch: int, written: bool):
     append = BatchTable.append

@@ -32,7 +32,8 @@ CASES = {
     V.parse_boolean: {"true": True, "FALSE": False, "tRuE": True, **dict.fromkeys(["yes", "1", "t", "true ", None])},
     V.parse_numeric: {
         **dict.fromkeys(["7", "007", "+7", "7.0", "7e0", " 7 ", "70e-1", ".7E+1", "7." + "0" * 50], 7),
-        **dict.fromkeys(["7.5", "7,0", "0x7", "7d", "٧", "7\n", "", ".", "1e-50", "1e-999999999", "7." + "0" * 40 + "1"]),
+        **dict.fromkeys(["7.5", "7,0", "0x7", "7d", "٧", "7\n", "", "."]),
+        **dict.fromkeys(["1e-50", "1e-999999999", "7." + "0" * 40 + "1"]),
         "-0.0": 0,
         "1e18": 10**18,
         "9223372036854775807": 2**63 - 1,
@@ -52,7 +53,14 @@ CASES = {
         **dict.fromkeys(["10:15:00", "2025-03-09T24:00:00Z", "2025-02-30", "2025-03-09T02:30", "2025-03-09Z", "now"]),
     },
     V.extract_int: {"10 days": 10, "-5 days": 5, "1.5 days": 1, "a 045 b 2": 45, "towel": None, "9" * 30: None},
-    V.title_case: {"PAID": "Paid", "RE-JOIN": "Re-Join", "o'neil": "O'Neil", "a1b": "A1B", " éTÉ\t": " Été\t", None: None},
+    V.title_case: {
+        "PAID": "Paid",
+        "RE-JOIN": "Re-Join",
+        "o'neil": "O'Neil",
+        "a1b": "A1B",
+        " éTÉ\t": " Été\t",
+        None: None,
+    },
     V.tidy: {" TIDAK berhasil\t": "Tidak Berhasil", "\N{NO-BREAK SPACE}new\n": "New", " ": "", None: None},
     V.strip_or_empty: {"\t a b ": "a b", None: ""},
     V.is_known_zone: {

@@ -102,7 +102,8 @@ def test_smooth_scores_around_a_hub(spark):
             neighbours[b].add(a)
     scores = own
     for _ in range(6):
-        scores = own | {n: 0.25 * own[n] + 0.75 * sum(map(scores.get, near)) / len(near) for n, near in neighbours.items()}
+        around = {node: sum(map(scores.get, near)) / len(near) for node, near in neighbours.items()}
+        scores = own | {node: 0.25 * own[node] + 0.75 * mean for node, mean in around.items()}
 
     smoothed = smooth_scores(frame(spark, own.items(), "node bigint, own double"), frame(spark, edges, EDGES), 6, 0.25)
     assert_same_rows(smoothed.collect(), [(node, own[node], len(neighbours[node]), scores[node]) for node in own])

@@ -57,7 +57,8 @@ def test_a_saved_model_scores_new_rows_by_trait_and_by_track_record(spark, tmp_p
     examples = spark.range(600).selectExpr(
         "id AS referral_id", "string(id % 2) AS colour", "id % 3 AS member", "id % 2 = 0 OR id % 3 = 0 AS label"
     )
-    new = frame(spark, [(1, "0", 1), (2, "1", 0), (3, "1", 1), (4, None, None)], "referral_id int, colour string, member int")
+    rows = [(1, "0", 1), (2, "1", 0), (3, "1", 1), (4, None, None)]
+    new = frame(spark, rows, "referral_id int, colour string, member int")
     scored = OutcomeModel.train(examples, features, str(tmp_path)).score(new).collect()
     scores = [row.score for row in sorted(scored)]
     assert min(scores[:2]) > 0.5 > scores[2] and 0 < scores[3] < 1
@@ -65,7 +66,8 @@ def test_a_saved_model_scores_new_rows_by_trait_and_by_track_record(spark, tmp_p
 
 
 def test_area_under_roc_counts_ties_as_half(spark):
-    scored = frame(spark, [(True, 0.9), (True, 0.5), (False, 0.5), (False, 0.1), (None, 1.0)], "label boolean, score double")
+    rows = [(True, 0.9), (True, 0.5), (False, 0.5), (False, 0.1), (None, 1.0)]
+    scored = frame(spark, rows, "label boolean, score double")
     assert area_under_roc(scored) == 3.5 / 4
     assert area_under_roc(scored.where("label")) is None
 
@@ -80,7 +82,8 @@ def test_segments_are_compact(spark, medium):
     segments = referrer_segments(spark, medium)
     assert_matches_sql(segments.drop("segment"), crosscheck_sql("referrer_behaviour"), medium)
     rows = segments.collect()
-    points, labels = np.array([[row[name] for name in BEHAVIOUR] for row in rows]), np.array([row.segment for row in rows])
+    labels = np.array([row.segment for row in rows])
+    points = np.array([[row[name] for name in BEHAVIOUR] for row in rows])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(labels) == set(range(5))
 
@@ -107,10 +110,11 @@ def test_planted_cheats_outscore_everyone_honest(spark):
             shows = set(cheats) if who == "desk" and number < 12 else {who}
             day = 0 if "rapid" in shows else number
             at = f"2025-{1 + day // 28:02}-{1 + day % 28:02}T{2 if 'night' in shows else 14:02}:00:00Z"
-            phone = who if "reused_phone" in shows else f"{who}-{number}"
-            referrals.append({"referral_id": f"{who}-{number}", "referrer_id": who, "referral_at": at, "referee_phone": phone})
+            referral = f"{who}-{number}"
+            phone = who if "reused_phone" in shows else referral
+            referrals.append({"referral_id": referral, "referrer_id": who, "referral_at": at, "referee_phone": phone})
             logs += [
-                {"user_referral_id": f"{who}-{number}", "created_at": f"2026-01-0{grant}", "is_reward_granted": "true"}
+                {"user_referral_id": referral, "created_at": f"2026-01-0{grant}", "is_reward_granted": "true"}
                 for grant in ((1, 2) if "irregular_grant" in shows else (1, 1))
             ]
     users = [{"user_id": who, "timezone_homeclub": "UTC"} for who in (*sizes, *cheats)]

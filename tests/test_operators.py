@@ -18,7 +18,7 @@ from vouchline.operators.quantiles import exact_medians
 from vouchline.operators.reduction import drop_duplicate_rows, latest_per_key
 from vouchline.operators.trailing import trailing_counts
 from vouchline.operators.windows import following, over_groups, previous, remaining, running
-from vouchline.session import session_defaults
+from vouchline.session import temporary_settings
 from vouchline.workspace import materialize_counted, scratch_folder, shared_folder, store_counted
 
 ROWS = 24_000
@@ -91,14 +91,14 @@ def test_salted_join_equals_a_plain_join(spark, skewed, null_safe):
 
 def test_salted_join_spreads_a_hot_left_key(spark, skewed):
     lookup = skewed.groupBy("key").agg(F.max("value").alias("found"))
-    with session_defaults(spark, AS_AT_SCALE):
+    with temporary_settings(spark, AS_AT_SCALE):
         assert largest_task_share(lookup_join(skewed, lookup, "key").where("found <=> value OR row_pos > 0")) > 0.33
         assert largest_task_share(balanced_join(skewed, lookup, "key")) < 0.25
 
 
 def test_salted_join_spreads_a_hot_right_key(spark, skewed):
     left = frame(spark, [(1, "hot"), (2, "absent"), (3, None), (4, "4")], "id bigint, key string")
-    with session_defaults(spark, AS_AT_SCALE):
+    with temporary_settings(spark, AS_AT_SCALE):
         joined = lookup_join(left, skewed, "key", right_hot=hot_keys(skewed, "key"))
         assert largest_task_share(joined) < 0.5
         assert_same_rows(joined.collect(), left.join(skewed, "key", "left").select(joined.columns).collect())
@@ -163,8 +163,8 @@ def test_exact_medians(skewed):
 
 def test_trailing_counts_equal_counting_each_window(spark):
     chance = random.Random(1)
-    span = 10
-    events = [(n, chance.randrange(3), chance.randrange(-60, 60), chance.choice([None, *"abcdefgh"])) for n in range(300)]
+    span, values = 10, [None, *"abcdefgh"]
+    events = [(n, chance.randrange(3), chance.randrange(-60, 60), chance.choice(values)) for n in range(300)]
     table = frame(spark, events, "id int, who int, micros bigint, what string").selectExpr(
         "*", "timestampadd(MICROSECOND, micros, TIMESTAMP_NTZ '1970-01-01') AS moment"
     )

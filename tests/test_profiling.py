@@ -48,7 +48,8 @@ def test_csv_exports_become_one_ordered_csv_profile_with_a_summary(spark, awkwar
 
     assert_matches_crosscheck(written, "dataset_profile", awkward)
     assert len(list(target.glob("part-*"))) == 1
-    assert [row[:2] for row in written.collect()] == [(name, column) for name in sorted(EXPORTS) for column in EXPORTS[name]]
+    in_order = [(name, column) for name in sorted(EXPORTS) for column in EXPORTS[name]]
+    assert [row[:2] for row in written.collect()] == in_order
     assert "referral_rewards: 6 rows\n  id: null_count=0, distinct_count=6, populated_pct=100.0" in caplog.text
 
 

@@ -13,7 +13,9 @@ from vouchline.crosscheck import crosscheck_sql
 from vouchline.plans.nightly import profile_then_report
 from vouchline.plans.report.publishing import publish_by_month, referral_report, run_report, write_report_csv
 from vouchline.plans.report.validation import ReportOptions
-from vouchline.schema import EXPORTS, LEADS
+from vouchline.schema import EXPORTS, LEADS, REFERRAL_COLUMNS, REFERRALS
+from vouchline.session import temporary_settings
+from vouchline.sources.csv_files import scan_csv_raw, write_csv
 
 # A rewarded referral that passes every rule, with the cells of all its tables side by side.
 SOUND = {
@@ -133,6 +135,15 @@ def test_csv_exports_become_an_ordered_csv_report_with_a_run_log(spark, awkward,
     assert f"joined rows: {len(ids)}" in caplog.text
 
 
+def test_ids_hold_when_the_files_are_dealt_differently_between_passes(spark, tmp_path):
+    # Executors that come or go change how many tasks share the files.
+    write_csv(spark.range(0, 9000, 1, 6).selectExpr(*(f"id AS {name}" for name in REFERRAL_COLUMNS)), str(tmp_path))
+    source = as_source(spark, exports()) | {REFERRALS: scan_csv_raw(spark, str(tmp_path))}
+    report = referral_report(spark, source).select("referral_details_id", "referral_id")
+    with temporary_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        assert list(map(tuple, report.collect())) == [(101 + number, str(number)) for number in range(9000)]
+
+
 def test_empty_lookups_lose_no_referral(spark, tmp_path):
     source = as_source(spark, exports(user_referrals=[{"referral_id": "a"}, {}]))
     run = run_report(spark, source, str(tmp_path))
@@ -163,7 +174,8 @@ def test_a_shuffled_report_is_written_in_id_order(spark, tmp_path):
 
 
 def test_republishing_a_month_leaves_the_others_untouched(spark, tmp_path):
-    report = spark.range(6).selectExpr("id", "array('2025-01-31 10:00:00', '2025-02-01', NULL)[int(id % 3)] AS referral_at")
+    times = "array('2025-01-31 10:00:00', '2025-02-01', NULL)"
+    report = spark.range(6).selectExpr("id", f"{times}[int(id % 3)] AS referral_at")
     publish_by_month(report, str(tmp_path))
     before = set(tmp_path.glob("*/part-*"))
     publish_by_month(report.where("id > 2"), str(tmp_path), "2025-02")

@@ -10,7 +10,7 @@ import pytest
 from tests.comparison import assert_same_rows
 from tests.sample_data import NAMES, as_source, exports, frame, write_csv_files
 from vouchline.schema import LEADS, ROW_POS, USERS
-from vouchline.session import session_defaults
+from vouchline.session import temporary_settings
 from vouchline.sources import csv_files
 from vouchline.sources.csv_files import read_csv, scan_csv_raw, write_csv
 from vouchline.sources.csv_lines import split_fields
@@ -56,7 +56,7 @@ def test_row_order_holds_across_splits_and_files(spark, tmp_path):
     for name, rows in (("part 9.csv", 4000), ("part 10.csv", 3), ("part 11.csv.gz", 3000), ("part 12 é%.csv", 2997)):
         with (gzip.open if name.endswith(".gz") else open)(tmp_path / name, "wt") as file:
             file.write("n\n" + "".join(f"{next(numbers)}\n" for _ in range(rows)))
-    with session_defaults(spark, SMALL_SPLITS):
+    with temporary_settings(spark, SMALL_SPLITS):
         table = scan_csv_raw(spark, str(tmp_path), multiline=False)
         assert table.rdd.getNumPartitions() > 6
         assert in_file_order(table.repartition(3)) == [(str(number),) for number in range(10_000)]
@@ -68,7 +68,7 @@ def test_a_large_file_is_split_unless_it_has_quoted_line_breaks(spark, tmp_path,
     rows = [(str(number), text if number == 1500 else 'say "hi"') for number in range(2000)]
     with open(tmp_path / "large.csv", "w", newline="") as file:
         csv.writer(file, lineterminator="\n").writerows([("n", "text"), *rows])
-    with session_defaults(spark, SMALL_SPLITS):
+    with temporary_settings(spark, SMALL_SPLITS):
         table = scan_csv_raw(spark, str(tmp_path / "large.csv"))
         assert (table.rdd.getNumPartitions() > 1) == (text == "one line")
         assert in_file_order(table) == rows

@@ -16,6 +16,8 @@ from vouchline.schema import EXPORTS, LEADS, REFERRAL_LINES, REFERRAL_UPDATES, R
 from vouchline.sources.exports import Exports, load_tables
 from vouchline.sources.tables import BatchTable
 
+pytestmark = pytest.mark.usefixtures("as_if_tables_were_large")
+
 
 def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
@@ -41,7 +43,8 @@ def test_a_job_resumes_after_a_stop_and_can_be_repeated(spark, awkward, tmp_path
 def test_referrals_without_an_id_are_quarantined(spark, awkward, tmp_path):
     referrals_upsert(spark, awkward, str(tmp_path))
     delivered = Exports(spark, awkward, REFERRALS, REFERRAL_UPDATES)
-    without_id = sum(delivered.text(name, "referral_id").where("referral_id IS NULL").count() for name in delivered.tables)
+    ids = [delivered.text(name, "referral_id") for name in delivered.tables]
+    without_id = sum(table.where("referral_id IS NULL").count() for table in ids)
     assert BatchTable(spark, str(tmp_path / "quarantine")).read().count() == without_id > 0
 
 
@@ -72,7 +75,8 @@ def test_a_second_typed_load_replaces_the_first(spark, small, awkward, tmp_path)
     typed_tables_load(spark, awkward, str(tmp_path))
     stored = {name: spark.read.parquet(str(tmp_path / name)) for name in EXPORTS}
     assert all(table.count() == len(awkward_tables()[name]) for name, table in stored.items())
-    assert {("id", "bigint"), ("membership_expired_date", "date"), ("is_deleted", "boolean")} < set(stored[USERS].dtypes)
+    typed_columns = {("id", "bigint"), ("membership_expired_date", "date"), ("is_deleted", "boolean")}
+    assert typed_columns < set(stored[USERS].dtypes)
 
 
 def test_a_typed_load_writes_nothing_when_a_column_is_absent(spark, tmp_path):

@@ -15,6 +15,8 @@ from vouchline.streaming.inbox import Inbox
 from vouchline.streaming.payments import stream_column_profile, stream_dedup_transactions, stream_referral_payment_match
 from vouchline.streaming.verdicts import stream_referral_verdicts, stream_verdict_revisions
 
+pytestmark = pytest.mark.usefixtures("as_if_tables_were_large")
+
 
 @pytest.fixture
 def inbox(tmp_path) -> Inbox:
@@ -30,7 +32,9 @@ def target(tmp_path) -> str:
     return str(tmp_path / "target")
 
 
-@pytest.mark.parametrize(("job", "table"), [(stream_referral_payment_match, "pairs"), (stream_reward_retry_storms, "storms")])
+@pytest.mark.parametrize(
+    ("job", "table"), [(stream_referral_payment_match, "pairs"), (stream_reward_retry_storms, "storms")]
+)
 def test_a_failure_between_two_writes_loses_nothing(spark, awkward, inbox, target, stop_before, job, table):
     with stop_before(table, batch=1):
         job(spark, inbox, target)
@@ -70,7 +74,8 @@ def test_copies_are_dropped_after_a_restart(spark, awkward, tmp_path, target):
 
     typed = Exports(spark, awkward, TRANSACTIONS).typed(TRANSACTIONS)
     unusable = typed.where("transaction_id IS NULL OR transaction_at IS NULL").select(ROW_POS)
-    assert_same_rows(spark.read.parquet(f"{target}/quarantine").select(ROW_POS).distinct().collect(), unusable.collect())
+    quarantine = spark.read.parquet(f"{target}/quarantine")
+    assert_same_rows(quarantine.select(ROW_POS).distinct().collect(), unusable.collect())
 
 
 def test_a_late_row_joins_two_storms(spark, tmp_path, target):

@@ -66,7 +66,8 @@ def _parser() -> argparse.ArgumentParser:
     for command in (nightly, report):
         command.add_argument("--strict", action="store_true", help="switch on all of the following")
         for option in fields(ReportOptions):
-            command.add_argument(f"--{option.name.replace('_', '-')}", action="store_true", help=option.metadata["help"])
+            flag = f"--{option.name.replace('_', '-')}"
+            command.add_argument(flag, action="store_true", help=option.metadata["help"])
 
     analyse = commands.add_parser("analyse", help="run one analysis")
     analyse.add_argument("name", choices=ANALYSES, metavar="name", help="as shown by the list command")

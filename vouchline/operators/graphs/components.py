@@ -66,8 +66,6 @@ def _simplified(edges: DataFrame, a: str, b: str) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str) -> str:
-        return f"struct(xxhash64({seed}, {end}) AS rank, {end} AS node)"
-
-    offers = edges.selectExpr("explode(array(tail, head)) AS node", f"least({ranked('tail')}, {ranked('head')}) AS offer")
+    ranked = ", ".join(f"struct(xxhash64({seed}, {end}) AS rank, {end} AS node)" for end in ENDS)
+    offers = edges.selectExpr("explode(array(tail, head)) AS node", f"least({ranked}) AS offer")
     return offers.groupBy("node").agg(F.expr("min(offer).node AS leader"))

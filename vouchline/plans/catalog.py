@@ -12,7 +12,7 @@ from vouchline.plans.network import groups, sponsorship
 from vouchline.plans.profiling import approximate, dataset, relations, typed, values
 from vouchline.plans.programme import conversion, outcomes, reach
 from vouchline.plans.quality import deliveries, keys, loading, reconciliation, timing
-from vouchline.plans.report import counts, explanations, publishing
+from vouchline.plans.report import counts, explanations, local_times, publishing
 from vouchline.plans.steps import joining, measuring, reading, ruling
 
 type Analysis = Callable[..., DataFrame]
@@ -28,9 +28,11 @@ TOPICS: dict[str, tuple[Analysis, ...]] = {
         explanations.referral_rule_flags,
         explanations.transaction_after_referral,
         explanations.violation_flags,
-        explanations.timezone_fallback_times,
         explanations.rule_option_impact,
         explanations.review_sample,
+        local_times.timezone_fallback_times,
+        local_times.blank_time_causes,
+        local_times.month_boundary_verdicts,
     ),
     "Profiling": (
         dataset.dataset_profile,
@@ -53,6 +55,7 @@ TOPICS: dict[str, tuple[Analysis, ...]] = {
         deliveries.csv_delivery_audit,
         keys.join_coverage,
         keys.duplicate_key_audit,
+        keys.ambiguous_current_rows,
         timing.club_timezone_conflicts,
         timing.late_arrival_audit,
         reconciliation.grant_reconciliation,
@@ -79,6 +82,7 @@ TOPICS: dict[str, tuple[Analysis, ...]] = {
         claims.self_referrals,
         bursts.referral_bursts,
         grants.reward_grant_anomalies,
+        grants.reward_clawbacks,
     ),
     "Networks": (
         groups.fraud_rings,

@@ -3,29 +3,47 @@
 from pyspark.sql import DataFrame
 
 from vouchline.operators.reduction import latest_per_key
-from vouchline.schema import REFERRALS
+from vouchline.schema import LEADS, REFERRALS, REWARD_LOGS, USERS
 from vouchline.sources.exports import Exports
 
+# The key of each table that holds several versions of a thing, and the column that orders the versions.
+VERSION_ORDER = {
+    USERS: ("user_id", "id"),
+    LEADS: ("lead_id", "id"),
+    REWARD_LOGS: ("user_referral_id", "created_at"),
+    REFERRALS: ("referral_id", "updated_at"),
+}
+
 # Which of several referrals came first: the earliest, undated ones last, and on ties the smallest id.
 CLAIM_ORDER = "struct(referral_at IS NULL AS undated, referral_at, referral_id)"
 
 
 def latest_user(user_logs: DataFrame, count_as: str | None = None) -> DataFrame:
     """Each member's save with the highest numeric id."""
-    return latest_per_key(user_logs, ["user_id"], ["id"], count_as=count_as)
+    return _latest(user_logs, USERS, count_as)
 
 
 def latest_lead(lead_log: DataFrame, count_as: str | None = None) -> DataFrame:
     """Each lead's save with the highest numeric id; ``created_at`` does not change between saves."""
-    return latest_per_key(lead_log, ["lead_id"], ["id"], count_as=count_as)
+    return _latest(lead_log, LEADS, count_as)
 
 
 def latest_referral_log(reward_logs: DataFrame, count_as: str | None = None) -> DataFrame:
     """Each referral's most recent reward decision; the ids of this log are not chronological."""
-    return latest_per_key(reward_logs, ["user_referral_id"], ["created_at"], count_as=count_as)
+    return _latest(reward_logs, REWARD_LOGS, count_as)
 
 
 def current_referrals(exports: Exports, *columns: str) -> DataFrame:
     """The last updated version of each referral that has an id, with ``columns`` beside the id."""
-    versions = exports.typed(REFERRALS, "referral_id", "updated_at", *columns)
-    return latest_per_key(versions.where("referral_id IS NOT NULL"), ["referral_id"], ["updated_at"])
+    versions = exports.typed(REFERRALS, *VERSION_ORDER[REFERRALS], *columns)
+    return _latest(versions.where("referral_id IS NOT NULL"), REFERRALS)
+
+
+def reward_decisions(exports: Exports) -> DataFrame:
+    """The reward log as far as it says what was decided for which referral, and when."""
+    return exports.typed(REWARD_LOGS, *VERSION_ORDER[REWARD_LOGS], "is_reward_granted")
+
+
+def _latest(versions: DataFrame, table: str, count_as: str | None = None) -> DataFrame:
+    key, order_by = VERSION_ORDER[table]
+    return latest_per_key(versions, [key], [order_by], count_as=count_as)

@@ -7,7 +7,7 @@ from vouchline.functions.times import MICROS_PER_SECOND, micros_between
 from vouchline.operators.distribution import hot_keys
 from vouchline.operators.joins import lookup_join
 from vouchline.operators.windows import following, over_groups, previous, running
-from vouchline.plans.current import CLAIM_ORDER, current_referrals, latest_referral_log, latest_user
+from vouchline.plans.current import CLAIM_ORDER, current_referrals, latest_referral_log, latest_user, reward_decisions
 from vouchline.plans.report.enrichment import join_referral_log
 from vouchline.schema import REFERRALS, REWARD_LOGS, TRANSACTIONS, USERS
 from vouchline.sources.exports import Exports, Source
@@ -17,7 +17,7 @@ def shared_transactions(spark: SparkSession, source: Source) -> DataFrame:
     """Find the payments that more than one referral claims. A resent referral is no second claim."""
     exports = Exports(spark, source, REFERRALS, REWARD_LOGS, TRANSACTIONS)
     claims = current_referrals(exports, "transaction_id", "referrer_id", "referral_at")
-    logs = latest_referral_log(exports.typed(REWARD_LOGS, "user_referral_id", "created_at", "is_reward_granted"))
+    logs = latest_referral_log(reward_decisions(exports))
     shared = (
         join_referral_log(claims.where("transaction_id IS NOT NULL"), logs)
         .groupBy("transaction_id")

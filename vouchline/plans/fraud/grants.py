@@ -1,19 +1,27 @@
-"""Irregular histories of reward decisions, which keeping only the latest decision hides."""
+"""Grants that should not stand as they are, which looking only at the latest decision hides."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vouchline.functions.labels import label_is, tidy
+from vouchline.operators.distribution import hot_keys
+from vouchline.operators.reduction import latest_per_key
 from vouchline.operators.windows import over_groups, previous
-from vouchline.schema import REWARD_LOGS
+from vouchline.plans.current import current_referrals, latest_referral_log, reward_decisions
+from vouchline.plans.report.enrichment import join_referral_log, join_transaction
+from vouchline.schema import REFERRALS, REWARD_LOGS, TRANSACTIONS
 from vouchline.sources.exports import Exports, Source
 
+# The transaction statuses that undo a payment.
+REVERSALS = ("Refunded", "Void")
+
 
 def reward_grant_anomalies(spark: SparkSession, source: Source) -> DataFrame:
     """Find the referrals whose reward was granted twice, taken back, or granted and refused at one instant.
 
     Resent decisions count once. At one instant a refusal comes before a grant.
     """
-    logs = Exports(spark, source, REWARD_LOGS).typed(REWARD_LOGS, "user_referral_id", "created_at", "is_reward_granted")
+    logs = reward_decisions(Exports(spark, source, REWARD_LOGS))
     moments = (
         logs.dropna()
         .groupBy("user_referral_id", "created_at")
@@ -31,3 +39,32 @@ def reward_grant_anomalies(spark: SparkSession, source: Source) -> DataFrame:
         )
         .where("grants > 1 OR revocations > 0 OR conflicts > 0")
     )
+
+
+def reward_clawbacks(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the rewards that still stand granted although their payment ended up refunded or void.
+
+    The report misses these: a refund is a second row of the payment, so the first still validates the referral.
+    """
+    exports = Exports(spark, source, REFERRALS, REWARD_LOGS, TRANSACTIONS)
+    logs = latest_referral_log(reward_decisions(exports))
+    granted = join_referral_log(current_referrals(exports, "referrer_id", "transaction_id"), logs)
+
+    payments = exports.typed(TRANSACTIONS, "transaction_id", "transaction_status", "transaction_at")
+    # A reversal that carries the time of its payment still comes after it.
+    payments = payments.withColumn("is_reversal", label_is("transaction_status", *REVERSALS))
+    reversals = latest_per_key(payments, ["transaction_id"], ["transaction_at", "is_reversal"]).where("is_reversal")
+
+    hot = hot_keys(exports.text(REFERRALS, "transaction_id").dropna(), "transaction_id")
+    return (
+        join_transaction(granted, reversals, hot)
+        .where("is_reward_granted AND is_reversal")
+        .select(
+            "referral_id",
+            "referrer_id",
+            "transaction_id",
+            tidy("transaction_status").alias("transaction_status"),
+            F.expr("transaction_at AS reversed_at"),
+            "reward_granted_at",
+        )
+    )

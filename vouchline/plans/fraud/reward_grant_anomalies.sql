@@ -3,7 +3,8 @@ WITH decisions AS (
     WHERE user_referral_id IS NOT NULL AND created_at IS NOT NULL AND is_reward_granted IS NOT NULL
 ),
 paired AS (
-    SELECT *, lag(is_reward_granted) OVER (PARTITION BY user_referral_id ORDER BY created_at, is_reward_granted) AS earlier
+    SELECT *,
+        lag(is_reward_granted) OVER (PARTITION BY user_referral_id ORDER BY created_at, is_reward_granted) AS earlier
     FROM decisions
 )
 SELECT user_referral_id, count(*) FILTER (is_reward_granted) AS grants,

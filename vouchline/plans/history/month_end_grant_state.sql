@@ -5,7 +5,8 @@ WITH dated AS (
 states AS (
     SELECT m.logged_in, user_referral_id,
         first(is_reward_granted ORDER BY created_at DESC, row_pos) IS TRUE AS is_granted,
-        first(is_reward_granted ORDER BY created_at DESC, row_pos) FILTER (d.logged_in < m.logged_in) IS TRUE AS was_granted
+        first(is_reward_granted ORDER BY created_at DESC, row_pos) FILTER (d.logged_in < m.logged_in)
+            IS TRUE AS was_granted
     FROM (SELECT DISTINCT logged_in FROM dated) m JOIN dated d ON d.logged_in <= m.logged_in
     GROUP BY 1, 2
 )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vouchline.functions.times import month_of
 from vouchline.operators.reduction import latest_per_key
-from vouchline.plans.current import latest_referral_log
+from vouchline.plans.current import latest_referral_log, reward_decisions
 from vouchline.schema import REWARD_LOGS, ROW_POS
 from vouchline.sources.exports import Exports, Source
 
@@ -24,7 +24,7 @@ def month_end_grant_state(spark: SparkSession, source: Source) -> DataFrame:
     Only changes are counted and then added up, so no state is carried through the months without decisions.
     Both windows hold at most one row per calendar month.
     """
-    logs = Exports(spark, source, REWARD_LOGS).typed(REWARD_LOGS, "user_referral_id", "created_at", "is_reward_granted")
+    logs = reward_decisions(Exports(spark, source, REWARD_LOGS))
     dated = logs.withColumn("month", F.trunc("created_at", "month"))
     states = (
         latest_per_key(dated, ["user_referral_id", "month"], ["created_at"])

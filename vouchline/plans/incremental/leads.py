@@ -16,7 +16,7 @@ def current_leads_upsert(spark: SparkSession, deliveries: Mapping[int, DataFrame
     deliveries are not read again, and those that are already merged are skipped.
     """
     leads = KeyedTable(spark, target, ["lead_id"])
-    for batch in sorted(deliveries):
+    for batch in sorted(deliveries.keys() - set(leads.batches)):
         saves = apply_types(deliveries[batch].select(ROW_POS, *EXPORTS[LEADS]), EXPORTS[LEADS])
         leads.append(batch, leads.newer(saves, order_by=["id"]))
     return leads.read().selectExpr("lead_id", "* EXCEPT (lead_id)")

@@ -34,7 +34,8 @@ class CumulativeProfile:
         counts = cells.padded(cells.value_counts()).select(cells.column_name().alias("column_name"), "value", "rows")
         if not self.values.batches:
             return counts.selectExpr("*", "value IS NOT NULL AS is_new")
-        seen = self.values.read().where("is_new").selectExpr("column_name", "value", "true AS seen")
+        stored = self.values.read().transform(self.values.narrowing(cells.rows, "value"))
+        seen = stored.where("is_new").selectExpr("column_name", "value", "true AS seen")
         marked = counts.join(seen, ["column_name", "value"], "left")
         return marked.selectExpr(*counts.columns, "value IS NOT NULL AND seen IS NULL AS is_new")
 

@@ -24,13 +24,16 @@ from vouchline.workspace import materialize, scratch_folder
 BATCH_NO = "batch_no"
 FIRST_LOAD = 0
 
-_NEWEST = {"order_by": ["updated_at"], "tie_break": [BATCH_NO, ROW_POS]}
+
+def _updates(exports: Exports) -> DataFrame:
+    updates = exports.raw(REFERRAL_UPDATES, BATCH_NO, *REFERRAL_COLUMNS)
+    return updates.withColumn(BATCH_NO, F.col(BATCH_NO).cast("int"))
 
 
 def referral_deliveries(spark: SparkSession, source: Source) -> dict[int, DataFrame]:
     """The raw rows of the first load and of each later delivery, by rising batch number."""
     exports = Exports(spark, source, REFERRALS, REFERRAL_UPDATES)
-    updates = exports.raw(REFERRAL_UPDATES, BATCH_NO, *REFERRAL_COLUMNS)
+    updates = _updates(exports)
     numbers = sorted(row[0] for row in updates.select(BATCH_NO).distinct().collect())
     if numbers and numbers[0] <= FIRST_LOAD:
         raise ValueError(f"Deliveries are numbered from {FIRST_LOAD + 1}, but one has {BATCH_NO} {numbers[0]}")
@@ -48,19 +51,24 @@ class ReferralStore:
     def merge(self, batch: int, delivery: DataFrame) -> None:
         """Apply one raw delivery. A batch that is already merged is left alone."""
         rows = apply_types(delivery, EXPORTS[REFERRALS]).withColumn(BATCH_NO, F.lit(batch))
-        winners = self.versions.newer(rows.where("referral_id IS NOT NULL"), **_NEWEST)
         writes = [
-            partial(self.versions.append, batch, self._with_action(winners, batch)),
+            partial(self._store_versions, batch, rows.where("referral_id IS NOT NULL")),
             partial(self.quarantine.append, batch, rows.where("referral_id IS NULL")),
         ]
         concurrently(delivery.sparkSession, writes)
 
-    def _with_action(self, winners: DataFrame, batch: int) -> DataFrame:
-        """What has become of each referral since the first load."""
+    def _store_versions(self, batch: int, rows: DataFrame) -> None:
+        """Store the winners with their ``action``: what has become of each referral since the first load."""
+        if batch in self.versions.batches:
+            return
+        winners = self.versions.newer(rows, order_by=["updated_at"])
         if batch == FIRST_LOAD:
-            return winners.withColumn("action", F.lit("kept"))
-        loaded = self.versions.read_batches([FIRST_LOAD]).selectExpr("referral_id", "'updated' AS action")
-        return winners.join(loaded, "referral_id", "left").fillna("inserted", ["action"])
+            winners = winners.withColumn("action", F.lit("kept"))
+        else:
+            loaded = self.versions.read_batches([FIRST_LOAD]).transform(self.versions.narrowing(rows, "referral_id"))
+            known = loaded.selectExpr("referral_id", "'updated' AS action")
+            winners = winners.join(known, "referral_id", "left").fillna("inserted", ["action"])
+        self.versions.append(batch, winners)
 
 
 def referrals_upsert(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -97,10 +105,11 @@ def verdict_changes(spark: SparkSession, source: Source) -> DataFrame:
     Only referrals with a newer version are validated. A version is valid when all its report rows are.
     """
     exports = Exports(spark, source, REFERRALS, REFERRAL_UPDATES)
-    updates = exports.typed(REFERRAL_UPDATES, BATCH_NO, *REFERRAL_COLUMNS).where("referral_id IS NOT NULL")
+    updates = apply_types(_updates(exports), EXPORTS[REFERRALS]).where("referral_id IS NOT NULL")
     version = f"struct({ROW_POS}, {', '.join(REFERRAL_COLUMNS)})"
     old = current_referrals(exports, *REFERRAL_COLUMNS).selectExpr("referral_id", f"{version} AS old")
-    new = latest_per_key(updates, ["referral_id"], **_NEWEST).selectExpr("referral_id", BATCH_NO, f"{version} AS new")
+    newest = latest_per_key(updates, ["referral_id"], ["updated_at"], tie_break=[BATCH_NO, ROW_POS])
+    new = newest.selectExpr("referral_id", BATCH_NO, f"{version} AS new")
 
     differences = names_where({name: f"old.{name} IS DISTINCT FROM new.{name}" for name in REFERRAL_COLUMNS})
     both_versions = materialize(

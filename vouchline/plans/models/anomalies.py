@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from vouchline.functions.times import MICROS_PER_HOUR, period_start
 from vouchline.operators.joins import balanced_join
 from vouchline.operators.reduction import latest_per_key
+from vouchline.plans.current import reward_decisions
 from vouchline.plans.report.enrichment import JOINED_ORDER
 from vouchline.plans.report.validation import VERDICT, verdicts
-from vouchline.schema import EXPORTS, LEADS, REWARD_LOGS
+from vouchline.schema import EXPORTS, LEADS
 from vouchline.sources.exports import Exports, Source
 from vouchline.workspace import materialize, materialize_counted
 
@@ -78,8 +79,7 @@ def _evidence(share: Column, typical: float) -> Column:
 
 
 def _irregular_grants(exports: Exports) -> DataFrame:
-    logs = exports.typed(REWARD_LOGS, "user_referral_id", "created_at", "is_reward_granted")
-    spans = logs.groupBy(F.expr("user_referral_id AS referral_id")).agg(
+    spans = reward_decisions(exports).groupBy(F.expr("user_referral_id AS referral_id")).agg(
         F.expr("min(created_at) FILTER (WHERE is_reward_granted) AS first_grant"),
         F.expr("max(created_at) FILTER (WHERE is_reward_granted) AS last_grant"),
         F.expr("max(created_at) FILTER (WHERE NOT is_reward_granted) AS last_refusal"),

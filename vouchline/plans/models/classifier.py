@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +22,8 @@ _FOLDS = 5
 # A track record counts for as much as the overall rate once it has this many rows.
 _PRIOR_ROWS = 10
 _FEATURE_SLOTS = 2**13
+# Every step of the fit is a job, so tasks with fewer examples would spend their time being scheduled.
+_MIN_TASK_EXAMPLES = 100_000
 _SCORE_STEPS = 10_000
 
 
@@ -49,20 +51,14 @@ class OutcomeModel:
         An example's track record leaves out its own fold, and with it its own label and those of its resent
         copies. Otherwise the regression would learn to trust records far more than they deserve.
         """
-        rows, rate = examples.selectExpr("count(*)", f"avg(int({LABEL}))").first()
-        if not rows:
-            raise ValueError("There is no referral to learn from")
+        rows, rate = examples.selectExpr("count(*)", f"(count_if({LABEL}) + 1) / (count(*) + 2)").first()
         folded = examples.selectExpr("*", f"int(pmod(xxhash64(referral_id), {_FOLDS})) AS fold")
         writes = (
             partial(replace_table, _track_record(folded, key, rate), f"{folder}/track_records/{key}")
             for key in features.keys
         )
         records = dict(zip(features.keys, concurrently(examples.sparkSession, writes)))
-
-        vectors = _vectors(folded, features, records).selectExpr("features", f"double({LABEL}) AS {LABEL}")
-        # A fixed prior on the weights, which more examples outweigh.
-        learner = LogisticRegression(regParam=10 / rows, standardization=False, maxIter=25, tol=1e-3)
-        learner.fit(materialize(vectors)).write().overwrite().save(f"{folder}/regression")
+        _fit(_vectors(folded, features, records), rows).write().overwrite().save(f"{folder}/regression")
         # A freshly fitted model drags its training summary, and with it the session, into every scoring task.
         return cls(features, LogisticRegressionModel.load(f"{folder}/regression"), records)
 
@@ -78,6 +74,16 @@ class OutcomeModel:
         return self.regression.transform(vectors).select(*rows.columns, chance.alias("score"))
 
 
+def _fit(vectors: DataFrame, rows: int) -> LogisticRegressionModel:
+    # One true and one false row without features keep the model defined whatever the examples are.
+    blank = array_to_vector(F.array_repeat(F.lit(0.0), _FEATURE_SLOTS))
+    neutral = vectors.sparkSession.range(0, 2, 1, 1).select(blank.alias("features"), F.expr(f"id = 1 AS {LABEL}"))
+    training = vectors.select(neutral.columns).union(neutral).withColumn(LABEL, F.col(LABEL).cast("double"))
+    # The penalty is a fixed prior on the weights, which more examples outweigh.
+    learner = LogisticRegression(regParam=10 / (rows + 2), standardization=False, maxIter=25, tol=1e-3)
+    return learner.fit(materialize(training).coalesce(2 + rows // _MIN_TASK_EXAMPLES))
+
+
 def _track_record(examples: DataFrame, key: str, rate: float) -> DataFrame:
     """Per key, how far its rate lies from the overall ``rate``: without each fold in turn, and last with all."""
     records = ", ".join(

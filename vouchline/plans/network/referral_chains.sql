@@ -12,6 +12,8 @@ chains(person_id, chain) AS (
     UNION ALL
     SELECT s.person_id, list_append(chain, s.person_id) FROM chains c JOIN sponsored s ON s.sponsor_id = c.person_id
 ),
-downlines AS (SELECT person_id, count(*) - 1 AS downline FROM (SELECT unnest(chain) AS person_id FROM chains) GROUP BY 1)
+downlines AS (
+    SELECT person_id, count(*) - 1 AS downline FROM (SELECT unnest(chain) AS person_id FROM chains) GROUP BY 1
+)
 SELECT person_id, sponsor_id, chain[1] AS root_id, (len(chain) - 1)::INTEGER AS depth, downline
 FROM people LEFT JOIN chains USING (person_id) LEFT JOIN downlines USING (person_id)

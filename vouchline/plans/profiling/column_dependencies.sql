@@ -5,7 +5,8 @@ WITH directions AS (
 ),
 filled AS (SELECT * FROM cells WHERE value IS NOT NULL AND table_name IN (SELECT table_name FROM directions)),
 together AS (
-    SELECT table_name, a.column_name AS determinant, b.column_name AS dependent, a.value, b.value AS other, count(*) AS n
+    SELECT table_name, a.column_name AS determinant, b.column_name AS dependent, a.value, b.value AS other,
+        count(*) AS n
     FROM filled a JOIN filled b USING (table_name, row_pos) GROUP BY ALL
 ),
 per_value AS (

@@ -1,5 +1,6 @@
 WITH held AS (
-    SELECT table_name, column_name, value, count(*) OVER per_column AS size, max(count(*)) OVER per_column = 1 AS is_unique
+    SELECT table_name, column_name, value, count(*) OVER per_column AS size,
+        max(count(*)) OVER per_column = 1 AS is_unique
     FROM cells WHERE value IS NOT NULL GROUP BY table_name, column_name, value
     WINDOW per_column AS (PARTITION BY table_name, column_name)
 )

@@ -10,7 +10,8 @@ WITH stored AS (
 ),
 kinds AS (
     SELECT table_name, column_name,
-        CASE WHEN data_type = 'VARCHAR' THEN 'text' WHEN data_type LIKE 'TIMESTAMP%' THEN 'time' ELSE 'number' END AS kind
+        CASE WHEN data_type = 'VARCHAR' THEN 'text' WHEN data_type LIKE 'TIMESTAMP%' THEN 'time'
+            ELSE 'number' END AS kind
     FROM information_schema.columns WHERE table_name IN ('customer', 'orders', 'lineitem', 'events')
 ),
 typed AS (

@@ -75,7 +75,8 @@ def pending_referral_ageing(spark: SparkSession, source: Source) -> DataFrame:
     statuses = exports.typed(STATUSES, "id", "description").where(label_is("description", PENDING))
     pending = referrals.join(statuses.selectExpr("id AS user_referral_status_id"), "user_referral_status_id", "semi")
     paid = exports.text(TRANSACTIONS).where(is_paid()).selectExpr("transaction_id", "true AS is_paid").distinct()
-    clubs = latest_user(exports.typed(USERS, "id", "user_id", "homeclub")).selectExpr("user_id AS referrer_id", "homeclub")
+    members = latest_user(exports.typed(USERS, "id", "user_id", "homeclub"))
+    clubs = members.selectExpr("user_id AS referrer_id", "homeclub")
     for link, other in zip(links, (paid, clubs)):
         pending = lookup_join(pending, other, link, hot=hot[link])
 

@@ -10,6 +10,7 @@ from vouchline.operators.cleaning import normalize_nulls
 from vouchline.operators.joins import balanced_join
 from vouchline.schema import REFERRAL_COLUMNS, REFERRAL_LINES, ROW_POS
 from vouchline.session import concurrently
+from vouchline.sources.csv_files import pin_positions
 from vouchline.sources.csv_lines import BAD_QUOTES, EMPTY, OK, SHORT, TOO_LONG, file_headers, parse_lines
 from vouchline.sources.exports import Exports, Source
 from vouchline.sources.tables import BatchTable
@@ -21,7 +22,7 @@ _IS_REJECTED = f"outcome IN ('{BAD_QUOTES}', '{TOO_LONG}')"
 
 
 def _lines(spark: SparkSession, source: Source) -> DataFrame:
-    return Exports(spark, source, REFERRAL_LINES).raw(REFERRAL_LINES, "file_name", "line_text")
+    return pin_positions(Exports(spark, source, REFERRAL_LINES).raw(REFERRAL_LINES, "file_name", "line_text"))
 
 
 def referral_csv_ingest(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

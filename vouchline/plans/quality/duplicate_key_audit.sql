@@ -12,7 +12,8 @@ compared AS (SELECT * FROM keyed JOIN marked USING (table_name, row_pos) WHERE N
 contents AS (SELECT table_name, key_value, row_pos, list(value ORDER BY place) AS content FROM compared GROUP BY ALL),
 differing AS (
     SELECT table_name, key_value, string_agg(column_name, ',' ORDER BY place) AS names
-    FROM (SELECT table_name, key_value, column_name, place FROM compared GROUP BY ALL HAVING count(DISTINCT [value]) > 1)
+    FROM (SELECT table_name, key_value, column_name, place FROM compared
+        GROUP BY ALL HAVING count(DISTINCT [value]) > 1)
     GROUP BY ALL
 )
 SELECT table_name, key_value, count(*) AS row_count, count(DISTINCT content) AS variant_count,

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchline.functions.columns import names_where
+from vouchline.functions.times import epoch_micros
 from vouchline.operators.cleaning import apply_types
 from vouchline.operators.frames import literal_rows, union_all
 from vouchline.operators.key_filter import KeyFilter
+from vouchline.plans.current import VERSION_ORDER
 from vouchline.plans.report.enrichment import HISTORIES
 from vouchline.schema import (
     EXPORTS,
@@ -19,6 +21,7 @@ from vouchline.schema import (
     STATUSES,
     TRANSACTIONS,
     USERS,
+    Kind,
 )
 from vouchline.sources.exports import Exports, Source
 
@@ -76,9 +79,11 @@ def join_coverage(spark: SparkSession, source: Source) -> DataFrame:
 def duplicate_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     """List the keys that should be unique but repeat. One variant is a harmless resend; more are in conflict."""
     exports = Exports(spark, source)
-    tables = {name: apply_types(exports.raw(name), {key: EXPORTS[name][key]}) for name, key in UNIQUE_KEYS.items()}
+    hashed = {
+        name: apply_types(exports.raw(name), {key: EXPORTS[name][key]}).withColumn("hash", F.xxhash64(F.lit(name), key))
+        for name, key in UNIQUE_KEYS.items()
+    }
     # Few keys repeat. Counting their hashes first leaves only those keys' whole rows to be shuffled.
-    hashed = {name: tables[name].selectExpr("*", f"xxhash64('{name}', {key}) AS hash") for name, key in UNIQUE_KEYS.items()}
     hashes = union_all(table.select("hash") for table in hashed.values())
     suspects = KeyFilter(hashes.groupBy("hash").count().where("count > 1"), "hash")
     return union_all(_repeated_keys(suspects(hashed[name], "hash"), name, key) for name, key in UNIQUE_KEYS.items())
@@ -100,3 +105,30 @@ def _repeated_keys(rows: DataFrame, table: str, key: str) -> DataFrame:
         .where(f"row_count > 1 AND {key} IS NOT NULL")
         .selectExpr(f"'{table}' AS table_name", f"string({key}) AS key_value", f"* EXCEPT ({key})")
     )
+
+
+def ambiguous_current_rows(spark: SparkSession, source: Source) -> DataFrame:
+    """List the keys whose current row is decided by delivery order alone, because different rows tie for it.
+
+    Exporting the same data in another order could change these keys' verdicts. ``kept_pos`` is the row in use.
+    """
+    exports = Exports(spark, source, *VERSION_ORDER)
+    return union_all(_ambiguous_keys(exports, table, *order) for table, order in VERSION_ORDER.items())
+
+
+def _ambiguous_keys(exports: Exports, table: str, key: str, order_by: str) -> DataFrame:
+    rank = epoch_micros(order_by) if EXPORTS[table][order_by] is Kind.INSTANT else F.col(order_by)
+    content = f"struct({', '.join(name for name in EXPORTS[table] if name not in (key, order_by, 'id'))}) AS content"
+    # The latest rows differ if the greatest and the least of them do, which one pass can tell.
+    return (
+        exports.typed(table)
+        .withColumn("rank", rank)
+        .groupBy(key)
+        .agg(
+            F.expr(f"max(struct(rank, {content})).content AS greatest"),
+            F.expr(f"min(struct(rank IS NULL, ~rank, {content})).content AS least"),
+            F.expr(f"max_by({ROW_POS}, struct(rank, ~{ROW_POS})) AS kept_pos"),
+        )
+        .where(f"greatest <> least AND {key} IS NOT NULL")
+        .selectExpr(f"'{table}' AS table_name", f"{key} AS key_value", "kept_pos")
+    )

@@ -27,6 +27,7 @@ from vouchline.schema import (
     USERS,
 )
 from vouchline.session import concurrently
+from vouchline.sources.csv_files import pin_positions
 from vouchline.sources.exports import Exports
 
 # Identifies a joined row, and is the order of the report.
@@ -88,9 +89,14 @@ def measure_transactions(transactions: DataFrame) -> HotKeys:
 
 def typed_inputs(exports: Exports) -> Tables:
     """What validation reads from each of the opened exports."""
+
+    def read(name: str) -> DataFrame:
+        table = exports.typed(name, *_INPUT_COLUMNS[name])
+        # The histories are read once. The other tables are measured and counted before they are joined.
+        return table if name in HISTORIES else pin_positions(table)
+
     names = [name for name in _INPUT_COLUMNS if name in exports.tables]
-    typed = concurrently(exports.spark, (partial(exports.typed, name, *_INPUT_COLUMNS[name]) for name in names))
-    return dict(zip(names, typed))
+    return dict(zip(names, concurrently(exports.spark, (partial(read, name) for name in names))))
 
 
 def reduce_histories(tables: Tables) -> Tables:

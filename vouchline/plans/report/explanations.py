@@ -8,14 +8,7 @@ from vouchline.functions.times import micros_between
 from vouchline.operators.joins import null_safe_join
 from vouchline.operators.reduction import top_per_group
 from vouchline.plans.report import rules
-from vouchline.plans.report.validation import (
-    REPORT_ID,
-    REPORT_TIMES,
-    VERDICT,
-    ReportOptions,
-    Validation,
-    validate,
-)
+from vouchline.plans.report.validation import REPORT_ID, VERDICT, ReportOptions, Validation, validate
 from vouchline.sources.exports import Source
 from vouchline.workspace import materialize
 
@@ -60,16 +53,6 @@ def violation_flags(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def timezone_fallback_times(spark: SparkSession, source: Source) -> DataFrame:
-    """Recover the local times that the report leaves blank, with a zone borrowed from payment or lead."""
-    zone_source = """CASE WHEN timezone_referrer IS NOT NULL THEN 'referrer'
-        WHEN timezone_transaction IS NOT NULL THEN 'transaction'
-        WHEN timezone_lead IS NOT NULL THEN 'lead' END AS zone_source"""
-    return Validation(spark, source, ReportOptions(zone_fallback=True)).numbered(
-        F.expr(zone_source), "zone_name", *(F.expr(f"local_{time} AS {time}") for time in REPORT_TIMES)
-    )
-
-
 def rule_option_impact(spark: SparkSession, source: Source) -> DataFrame:
     """Count the verdicts that each optional rule would change, before anyone switches it on."""
     own_zones = Validation(spark, source).rows().withColumns(

@@ -101,6 +101,11 @@ def valid_rewarded() -> Column:
     return F.expr(" AND ".join(REWARD_RULES))
 
 
+def all_rules_but(exception: str) -> Column:
+    """The outcomes of the other eight rules are true."""
+    return F.expr(" AND ".join(rule for rule in REWARD_RULES if rule != exception))
+
+
 def valid_unrewarded(status: ColumnOrName = "referral_status", days: ColumnOrName = "num_reward_days") -> Column:
     """The second way to be valid: pending or failed, and rightly without a reward."""
     return label_is(status, PENDING, FAILED) & ~has_reward(days)

@@ -4,7 +4,6 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vouchline.functions.labels import title_case
 from vouchline.functions.times import coalesce_timezone, format_timestamp, in_known_zone, known_zone

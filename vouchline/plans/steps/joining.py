@@ -11,7 +11,8 @@ from vouchline.plans.current import latest_lead, latest_referral_log, latest_use
 from vouchline.plans.report.enrichment import REFERRER_NAMES, Skew, enrich, reduce_histories, typed_inputs
 from vouchline.plans.report.rules import source_category
 from vouchline.plans.report.validation import FIRST_REPORT_ID, REPORT_ID, Validation, localise, report_projection
-from vouchline.schema import LEADS, REFERRALS, REWARD_LOGS, REWARDS, ROW_POS, STATUSES, TRANSACTIONS, USERS
+from vouchline.schema import EXPORTS, LEADS, REFERRALS, REWARD_LOGS, REWARDS, ROW_POS, STATUSES, TRANSACTIONS, USERS
+from vouchline.sources.csv_files import pin_positions
 from vouchline.sources.exports import Exports, Source
 
 
@@ -58,8 +59,7 @@ def referrals_with_decision(spark: SparkSession, source: Source) -> DataFrame:
 
 def referrals_with_payment(spark: SparkSession, source: Source) -> DataFrame:
     """Show the payments that each referral's transaction id leads to."""
-    details = ("transaction_status", "transaction_at", "transaction_location", "timezone_transaction", "transaction_type")
-    return joined_with(spark, source, [TRANSACTIONS], "transaction_id", *details)
+    return joined_with(spark, source, [TRANSACTIONS], *EXPORTS[TRANSACTIONS])
 
 
 def referrals_with_referrer(spark: SparkSession, source: Source) -> DataFrame:
@@ -103,7 +103,7 @@ def borrowed_zones(spark: SparkSession, source: Source) -> DataFrame:
 
 def numbered_referrals(spark: SparkSession, source: Source) -> DataFrame:
     """Show the report id that each referral would have if no join multiplied any."""
-    referrals = Exports(spark, source, REFERRALS).text(REFERRALS, "referral_id")
+    referrals = pin_positions(Exports(spark, source, REFERRALS).text(REFERRALS, "referral_id"))
     cuts = measure(referrals, order_by=[ROW_POS])
     return surrogate_key(referrals, [ROW_POS], REPORT_ID, start=FIRST_REPORT_ID, distribution=cuts)
 

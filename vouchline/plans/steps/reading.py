@@ -10,7 +10,7 @@ from vouchline.functions.times import format_timestamp, to_local_time
 from vouchline.operators.cells import Cells
 from vouchline.operators.frames import union_all
 from vouchline.operators.reduction import drop_duplicate_rows
-from vouchline.schema import EXPORTS, LEADS, REFERRALS, STATUSES, TRANSACTIONS, Kind
+from vouchline.schema import EXPORTS, LEADS, REFERRALS, ROW_POS, STATUSES, TRANSACTIONS, Kind
 from vouchline.sources.exports import Exports, Source, load_available_tables, load_tables
 
 _LABEL_COLUMNS = {
@@ -36,10 +36,11 @@ def _readings(
 
 
 def _sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return union_all(
-        table.selectExpr(f"'{name}' AS table_name", f"{len(table.columns) - 1} AS column_count", "count(*) AS row_count")
-        for name, table in tables.items()
-    )
+    def size(name: str) -> DataFrame:
+        columns = len(tables[name].drop(ROW_POS).columns)
+        return tables[name].selectExpr(f"'{name}' AS table_name", f"{columns} AS column_count", "count(*) AS row_count")
+
+    return union_all(map(size, tables))
 
 
 def export_sizes(spark: SparkSession, source: Source) -> DataFrame:

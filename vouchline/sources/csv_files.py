@@ -11,11 +11,14 @@ from vouchline.functions.columns import quote_name
 from vouchline.operators.frames import literal_rows
 from vouchline.schema import ROW_POS
 from vouchline.sources.filesystem import list_sizes, literal_path
+from vouchline.workspace import materialize
 
 # A file up to this size is one task's work anyway, so nothing is lost by parsing it in one piece.
 WHOLE_FILE_BYTES = 32 * 2**20
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Marks, in the column's metadata, positions that the scan made up.
+_SCANNED = "assigned_by_scan"
 # ``monotonically_increasing_id`` counts a task's rows in its low 33 bits.
 _TASK_ROWS = 2**33
 # Positions set aside per byte of a file: room for all rows of a split, even a compressed one.
@@ -35,12 +38,23 @@ def scan_csv_raw(spark: SparkSession, path: str, multiline: bool | None = None)
         raise FileNotFoundError(f"There is no CSV input at {path}")
     if multiline is None:
         multiline = _parse_whole_files(spark, path, sizes)
-    return _with_position(_read(spark, path, multiline, enforceSchema=False), sizes)
+    rows = _with_position(_read(spark, path, multiline, enforceSchema=False), sizes)
+    return rows.withMetadata(ROW_POS, {_SCANNED: True})
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read back what ``write_csv`` wrote, as text or typed by ``schema``. Only empty fields are null."""
-    return _read(spark, path, _parse_whole_files(spark, path, list_sizes(spark, path)), schema)
+    # Each part was written by one task, so one task may as well read it whole.
+    return _read(spark, path, multiline=True, schema=schema)
+
+
+def pin_positions(table: DataFrame) -> DataFrame:
+    """Store a table that was scanned from CSV, for jobs that compare its positions between passes.
+
+    The order of scanned positions is fixed, but their values depend on how the files are dealt to tasks, and
+    that changes when executors come or go. Storing also spares parsing the text again in every pass.
+    """
+    return materialize(table) if _SCANNED in table.schema[ROW_POS].metadata else table
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from vouchline.operators.cleaning import apply_types, normalize_nulls
-from vouchline.schema import EXPORTS, REFERRAL_UPDATES, REFERRALS, ROW_POS
+from vouchline.schema import EXPORTS, ROW_POS
 from vouchline.session import concurrently
 from vouchline.sources.csv_files import scan_csv_raw
 from vouchline.sources.filesystem import exists
@@ -82,4 +82,4 @@ class Exports:
 
     def typed(self, name: str, *columns: str) -> DataFrame:
         """``text``, with numbers, flags, dates and instants read, and unreadable ones as null."""
-        return apply_types(self.raw(name, *columns), EXPORTS[REFERRALS if name == REFERRAL_UPDATES else name])
+        return apply_types(self.raw(name, *columns), EXPORTS[name])

@@ -28,6 +28,11 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    filesystem, location = _resolve(spark, folder)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def list_sizes(spark: SparkSession, path: str) -> dict[str, int]:
     """Name and size in bytes of a file, or of each visible entry of a folder; empty if there is no such path.
 

@@ -4,19 +4,23 @@ A batch is one folder, and counts once Spark has marked it complete. A job that
 nothing that a reader sees, and writes the batch afresh when it resumes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vouchline.functions.columns import quote_name
+from vouchline.functions.columns import quote_name, quote_names
 from vouchline.operators.joins import null_safe_join
+from vouchline.operators.key_filter import KeyFilter
 from vouchline.operators.reduction import latest_per_key
-from vouchline.schema import ROW_POS
-from vouchline.sources.filesystem import is_complete, list_sizes
+from vouchline.sources.filesystem import is_complete, list_sizes, total_bytes
 from vouchline.workspace import scratch_folder
 
+# Below this size, shuffling a table costs less than the two jobs that would filter it.
+MIN_NARROWED_BYTES = 32 * 2**20
+
 _BATCH = "batch"
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -57,6 +61,16 @@ class BatchTable:
         """The rows that ``batches`` brought."""
         return self._scan(batches).drop(_BATCH)
 
+    def narrowing(self, rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+        """A filter for reads of this table that are about to be joined with a batch of ``rows`` on ``key``.
+
+        Once the table is large, it drops rows of other keys at the scan, so that a small batch does not
+        shuffle all that was ever stored.
+        """
+        if total_bytes(self.spark, self.path) < MIN_NARROWED_BYTES:
+            return lambda stored: stored
+        return partial(KeyFilter(rows, key), key=key)
+
     def _scan(self, batches: Sequence[int]) -> DataFrame:
         if not batches:
             raise FileNotFoundError(f"No batch has been stored in {self.path}")
@@ -84,18 +98,18 @@ class KeyedTable(BatchTable):
         if len(self._since_snapshot()) >= self._snapshot_every:
             self._snapshots.append(self.batches[-1], self.read())
 
-    def newer(self, rows: DataFrame, order_by: Sequence[str], tie_break: Sequence[str] = (ROW_POS,)) -> DataFrame:
+    def newer(self, rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
         """Each key's latest row among ``rows``, if it is later than the stored one: what an upsert appends.
 
-        "Latest" is meant as in ``latest_per_key``, so stale and resent rows drop out.
+        "Latest" is meant as in ``latest_per_key``. On a tie the stored row stays, so resent rows drop out.
         """
-        latest = latest_per_key(rows, self.keys, order_by, tie_break)
+        latest = latest_per_key(rows, self.keys, order_by)
         if not self.batches:
             return latest
-        terms = [*map(quote_name, order_by), *(f"~{quote_name(name)}" for name in tie_break)]
-        rank = f"struct({', '.join(terms)})"
+        rank = f"struct({quote_names(order_by)})"
         # Replaced rows rank below those that replaced them, so they need not be sorted out first.
-        stored = self._versions().selectExpr(*map(quote_name, self.keys), f"{rank} AS _stored_rank")
+        stored = self._versions().transform(self.narrowing(rows, self.keys[0]))
+        stored = stored.selectExpr(*map(quote_name, self.keys), f"{rank} AS _stored_rank")
         return null_safe_join(latest, stored, self.keys, "left_anti", F.expr(f"_stored_rank >= {rank}"))
 
     def read(self) -> DataFrame:

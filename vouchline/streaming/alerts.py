@@ -52,7 +52,9 @@ def stream_reward_retry_storms(spark: SparkSession, inbox: Inbox, target: str, m
 
     def update_storms(rows: DataFrame, batch: int) -> None:
         periods.append(batch, _combined(rows, "period"))
-        touched = periods.read().join(periods.read_batches([batch]), "user_referral_id", "semi")
+        arrived = periods.read_batches([batch])
+        stored = periods.read().transform(periods.narrowing(arrived, "user_referral_id"))
+        touched = stored.join(arrived, "user_referral_id", "semi")
         storms.append(batch, _sessions(_combined(touched, "period")).where(f"log_rows >= {min_rows}"))
 
     logs = (

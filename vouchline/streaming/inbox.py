@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from vouchline.operators.cleaning import apply_types
 from vouchline.schema import EXPORTS, ROW_POS
-from vouchline.session import session_defaults
+from vouchline.session import temporary_settings
 from vouchline.sources.tables import KeyedTable
 
 # State is never evicted, so it belongs on disk and not on the heap.
@@ -31,6 +31,8 @@ class Inbox:
     files_per_batch: int | None = None
     # How often to look for new files, such as "1 minute". If None, a job ends when it has caught up.
     poll_interval: str | None = None
+    # How many ways a job's state is split, fixed at its first start; the session's shuffle partitions if None.
+    partitions: int | None = None
 
     def raw(self, spark: SparkSession, table: str) -> DataFrame:
         reader = spark.readStream.schema(raw_schema(table))
@@ -44,9 +46,13 @@ class Inbox:
     def run(self, spark: SparkSession, target: str, **writers: DataStreamWriter) -> None:
         """Run ``writers`` side by side, each with a checkpoint of its name, until all end or one fails."""
         trigger = {"processingTime": self.poll_interval} if self.poll_interval else {"availableNow": True}
+        settings = {name: value for name, value in _STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
         queries = []
         try:
-            with session_defaults(spark, _STATE_DEFAULTS):
+            # A query copies the session's settings when it starts.
+            with temporary_settings(spark, settings):
                 for name, writer in writers.items():
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{target}/checkpoints/{name}"))
             waiting = queries

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vouchline.functions.labels import tidy
 from vouchline.functions.parsing import missing_to_null, parse_utc_timestamp
-from vouchline.functions.times import MICROS_PER_DAY, UNKNOWN_PERIOD, epoch_micros
+from vouchline.functions.times import MICROS_PER_DAY, UNKNOWN_PERIOD, micros_between
 from vouchline.operators.cells import COLUMN, Cells
 from vouchline.operators.cleaning import normalize_nulls
 from vouchline.operators.distribution import measure
@@ -48,56 +48,48 @@ def stream_referral_payment_match(spark: SparkSession, inbox: Inbox, target: str
     and not in the state of a stream-stream join, where a hot id would be tied to one task for good. Each batch
     appends the pairs that its rows complete to ``pairs`` under ``target``, which is returned.
     """
-    referrals = inbox.typed(spark, REFERRALS).select(
-        F.expr(f"{ROW_POS} AS referral_pos"),
-        "transaction_id",
-        "referral_id",
-        "referrer_id",
-        epoch_micros("referral_at").alias("referred_at"),
-    )
-    payments = (
-        inbox.typed(spark, TRANSACTIONS)
-        .where(is_paid())
-        .select(F.expr(f"{ROW_POS} AS transaction_pos"), "transaction_id", epoch_micros("transaction_at").alias("paid_at"))
-    )
     arrivals, pairs = BatchTable(spark, f"{target}/arrivals"), BatchTable(spark, f"{target}/pairs")
 
     def pair_batch(rows: DataFrame, batch: int) -> None:
         arrivals.append(batch, rows.withColumn("arrived_in", F.lit(batch)))
-        seen = arrivals.read().selectExpr(
-            "*",
-            "if(referred_at IS NULL, NULL, transaction_id) AS claimed_id",
-            "if(paid_at IS NULL, NULL, transaction_id) AS paid_id",
-        )
-        hot = measure(seen, ["claimed_id", "paid_id"]).hot
-        new, earlier = f"arrived_in = {batch}", f"arrived_in < {batch}"
-        completed = union_all(
-            lookup_join(
-                seen.where(f"referred_at IS NOT NULL AND {claims}").select(*referrals.columns),
-                seen.where(f"paid_at IS NOT NULL AND {paid}").select(*payments.columns),
-                "transaction_id",
-                hot=hot["claimed_id"],
-                row_id="referral_pos",
-                right_hot=hot["paid_id"],
-                right_row_id="transaction_pos",
-            )
-            for claims, paid in (("true", new), (new, earlier))
-        )
-        lags = completed.selectExpr(
-            "referral_pos",
-            "transaction_pos",
-            "transaction_id",
-            "referral_id",
-            "referrer_id",
-            "paid_at - referred_at AS lag_micros",
-        )
-        pairs.append(batch, lags.where(f"lag_micros > 0 AND lag_micros <= {max_days * MICROS_PER_DAY}"))
+        seen = arrivals.read().transform(arrivals.narrowing(arrivals.read_batches([batch]), "transaction_id"))
+        in_time = f"lag_micros > 0 AND lag_micros <= {max_days * MICROS_PER_DAY}"
+        pairs.append(batch, _completed_pairs(seen, batch).where(in_time))
 
+    referrals = inbox.typed(spark, REFERRALS).selectExpr(
+        "false AS is_payment", ROW_POS, "transaction_id", "referral_at AS at", "referral_id", "referrer_id"
+    )
+    paid = inbox.typed(spark, TRANSACTIONS).where(is_paid())
+    payments = paid.selectExpr("true AS is_payment", ROW_POS, "transaction_id", "transaction_at AS at")
     both = referrals.unionByName(payments, allowMissingColumns=True).where("transaction_id IS NOT NULL")
     inbox.run(spark, target, pairs=for_each_batch(both, pair_batch))
     return pairs.read()
 
 
+def _completed_pairs(seen: DataFrame, batch: int) -> DataFrame:
+    """The pairs of a referral and a payment among ``seen`` whose later half arrived in ``batch``."""
+    sides = "if(is_payment, NULL, transaction_id) AS claimed", "if(is_payment, transaction_id, NULL) AS paid"
+    claimed, paid = measure(seen.selectExpr(*sides), ["claimed", "paid"]).hot.values()
+
+    def paired(referrals_arrived: str, payments_arrived: str) -> DataFrame:
+        referrals = seen.where(f"NOT is_payment AND arrived_in {referrals_arrived} {batch}")
+        payments = seen.where(f"is_payment AND arrived_in {payments_arrived} {batch}").selectExpr(
+            "transaction_id", f"{ROW_POS} AS transaction_pos", "at AS paid_at"
+        )
+        return lookup_join(
+            referrals, payments, "transaction_id", hot=claimed, right_hot=paid, right_row_id="transaction_pos"
+        )
+
+    return union_all([paired("<=", "="), paired("=", "<")]).select(
+        F.col(ROW_POS).alias("referral_pos"),
+        "transaction_pos",
+        "transaction_id",
+        "referral_id",
+        "referrer_id",
+        micros_between("at", "paid_at").alias("lag_micros"),
+    )
+
+
 def stream_column_profile(spark: SparkSession, inbox: Inbox, target: str) -> DataFrame:
     """Keep a profile of the arriving payments' raw text per UTC day and column, as ``profile`` under ``target``."""
     day = F.coalesce(parse_utc_timestamp("transaction_at").cast("date").cast("string"), F.lit(UNKNOWN_PERIOD))

@@ -8,7 +8,7 @@ from vouchline.operators.frames import literal_rows
 from vouchline.operators.joins import lookup_join
 from vouchline.plans.current import latest_referral_log
 from vouchline.plans.report.batches import BatchValidator
-from vouchline.plans.report.rules import REWARD_RULES
+from vouchline.plans.report.rules import all_rules_but
 from vouchline.plans.report.validation import REPORT_ID, VERDICT, Validation, report_projection
 from vouchline.schema import EXPORTS, LEADS, REFERRALS, REWARD_LOGS, ROW_POS
 from vouchline.sources.exports import Source, load_tables
@@ -51,8 +51,9 @@ def stream_verdict_revisions(spark: SparkSession, inbox: Inbox, source: Source,
         decisions = latest_referral_log(logs).selectExpr(
             "user_referral_id AS referral_id", f"struct({ROW_POS}, created_at, is_reward_granted) AS decision"
         )
+        stored = table.read().transform(table.narrowing(decisions, "referral_id"))
         revised = (
-            lookup_join(table.read(), decisions, "referral_id", hot=hot, row_id=REPORT_ID)
+            lookup_join(stored, decisions, "referral_id", hot=hot, row_id=REPORT_ID)
             .where("decision IS NOT NULL")
             .where(f"struct(decision.created_at, ~decision.{ROW_POS}) > struct(log_created_at, ~log_pos)")
             .withColumns(
@@ -74,7 +75,6 @@ def stream_verdict_revisions(spark: SparkSession, inbox: Inbox, source: Source,
 def _verdicts_without_logs(spark: SparkSession, source: Source) -> DataFrame:
     tables = load_tables(spark, source, (name for name in EXPORTS if name not in (REWARD_LOGS, LEADS)))
     tables[REWARD_LOGS] = literal_rows(spark, [], raw_schema(REWARD_LOGS)).limit(0)
-    other_rules = " AND ".join(rule for rule in REWARD_RULES if rule != "reward_granted")
     return Validation(spark, tables, with_leads=False).numbered(
         "referral_id",
         F.expr("bigint(NULL) AS log_pos"),
@@ -82,5 +82,5 @@ def _verdicts_without_logs(spark: SparkSession, source: Source) -> DataFrame:
         "is_reward_granted",
         VERDICT,
         "valid_unrewarded",
-        F.expr(f"{other_rules} AS valid_if_granted"),
+        all_rules_but("reward_granted").alias("valid_if_granted"),
     )
