@@ -57,7 +57,10 @@ def test_connected_components(spark, max_task_edges):
 def test_strong_components(spark, max_task_edges):
     figure_of_eight = [*circle(100, 3), *circle(102, 4)]
     one_way_bridge, dead_end = list(pairwise([5, 200, 201, 100])), list(pairwise([7, 300, 301, 302]))
+    chance = random.Random(4)
+    tangle = [(chance.randrange(500, 540), chance.randrange(500, 540)) for _ in range(80)]
     arrows = [*circle(0, 40), (3, 20), (3, 20), *figure_of_eight, *one_way_bridge, *dead_end, *circle(400, 2), (9, 9)]
+    arrows += tangle
     labels = strong_components(frame(spark, arrows, EDGES), max_task_edges)
     assert groups_of(labels) == mutually_reachable(arrows)
 

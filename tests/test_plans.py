@@ -4,12 +4,14 @@ import re
 
 import pytest
 
+from vouchline.operators.joins import broadcast_if_small
 from vouchline.plans.fraud.scorecard import rule_failure_breakdown
 from vouchline.plans.history.rewards import current_reward_logs
 from vouchline.plans.profiling.dataset import dataset_profile
 from vouchline.plans.report.explanations import referral_rule_flags
 from vouchline.plans.report.publishing import referral_report
 from vouchline.schema import EXPORTS
+from vouchline.session import temporary_settings
 
 LARGEST_METHOD_THE_JVM_COMPILES = 8000
 
@@ -26,6 +28,14 @@ def test_each_table_is_scanned_once_and_no_step_is_serial_or_in_python(spark, aw
     assert not re.search("Python|CartesianProduct|NestedLoop|SinglePartition", plan)
 
 
+def test_only_the_two_fixed_lookups_are_forced_into_broadcasts(spark, awkward, capsys):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = explained(referral_report(spark, awkward), capsys, "simple")
+        assert re.findall(r"BroadcastHashJoin \[(\w+)", plan) == ["referral_reward_id", "user_referral_status_id"]
+        beyond_the_bound = spark.range(9).join(broadcast_if_small(spark.range(9), max_bytes=50), "id")
+        assert "Broadcast" not in explained(beyond_the_bound, capsys)
+
+
 def test_only_the_columns_that_a_result_needs_are_read(spark, awkward, capsys):
     schemas = " ".join(re.findall("ReadSchema: .*", explained(referral_rule_flags(spark, awkward), capsys)))
     assert "referrer_id" in schemas

@@ -15,7 +15,7 @@ from vouchline.sources import csv_files
 from vouchline.sources.csv_files import read_csv, scan_csv_raw, write_csv
 from vouchline.sources.csv_lines import split_fields
 from vouchline.sources.exports import Exports, load_available_tables, load_tables
-from vouchline.sources.tables import BatchTable, KeyedTable
+from vouchline.sources.tables import BatchTable, KeyedTable, replace_table
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "0"}
 AWKWARD_TEXT = [*NAMES, '"', '\\"', ",", " ", "\t", "a\rb", "a\r\nb", "\n", "null", "x" * 30_000]
@@ -35,6 +35,18 @@ def test_any_text_survives_writing_and_reading(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path)).collect(), rows)
 
 
+@pytest.mark.parametrize("write", [write_csv, replace_table])
+def test_only_an_earlier_output_is_replaced(spark, tmp_path, write):
+    output, notes = tmp_path / "output", tmp_path / "notes.txt"
+    write(spark.range(3), str(output))
+    write(spark.range(2), str(output))
+    notes.write_text("keep")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), str(path))
+    assert notes.read_text() == "keep"
+
+
 def test_other_tools_can_read_what_is_written(spark, tmp_path):
     rows = [('a "b", c\\', True, 10, 0.0), (" d ", False, None, 82.29), (None, None, 7, 100.0)]
     write_csv(frame(spark, rows, "text string, flag boolean, days bigint, share double").coalesce(1), str(tmp_path))

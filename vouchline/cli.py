@@ -45,7 +45,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("vouchline").setLevel(logging.INFO)
     try:
         args.run(start_session(args.master), args)
-    except (FileNotFoundError, ValueError) as problem:
+    except (FileNotFoundError, FileExistsError, ValueError) as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")
 
 

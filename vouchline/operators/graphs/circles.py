@@ -1,6 +1,13 @@
-"""Strongly connected components: the largest sets of nodes that all reach one another along arrows."""
+"""Strongly connected components: the largest sets of nodes that all reach one another along arrows.
 
-from itertools import count
+Two cheap steps shrink a referral graph, which is nearly a forest, by a steady share in each pass. Trimming drops
+the nodes that no arrow enters or none leaves. Bypassing shortens chains, by joining the two arrows of nodes that
+have just one in and one out.
+
+Where those stall, each node finds the lowest-ranked node that reaches it and the lowest that it reaches. If the
+two are the same, that node is its label. Arrows between nodes whose pairs differ are on no circle, so the rest of
+the graph falls apart.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,33 +19,37 @@ from vouchline.operators.graphs.remainder import MAX_TASK_EDGES, label_remainder
 from vouchline.operators.joins import balanced_join, lookup_join
 from vouchline.workspace import materialize_counted, store_counted
 
-# Trimming is repeated as long as it leaves no more than this share of the arrows.
-_WORTHWHILE_TRIM = 0.75
+# The cheap steps have stalled when they leave more than this share of the arrows.
+_STALLED = 0.8
 
 
 def strong_components(arrows: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
     """Label each ``node`` on a circle of ``arrows`` (``tail``, ``head``) with one node of its ``component``.
 
     Nodes on no circle are absent, or alone in their component.
-
-    Trimming first drops the nodes that no arrow enters or none leaves, which are most of a referral graph.
-    When that stops paying, each node finds the lowest-ranked node that reaches it and the lowest that it
-    reaches. If the two are the same, that node is its label. Arrows between nodes whose pairs differ are on no
-    circle, so the rest of the graph falls apart for the next pass.
     """
     arrows, rows = materialize_counted(arrows.select(*ENDS).where("tail <> head").distinct())
-    settled = []
-    for seed in count():
-        untrimmed = rows
+    arrows, rows = store_counted(_trimmed(arrows, rows))
+    settled, bypasses = [], []
+    while rows > max_task_edges:
+        seed, before = len(bypasses), rows
+        bypassed, _ = store_counted(_chain_links(arrows, seed))
+        bypasses.append(bypassed)
+        arrows, rows = store_counted(_shortened(arrows, rows, bypassed))
         arrows, rows = store_counted(_trimmed(arrows, rows))
-        if rows <= max_task_edges:
-            break
-        if rows > _WORTHWHILE_TRIM * untrimmed:
+        if rows > max(max_task_edges, _STALLED * before):
             reach = _lowest_in_reach(arrows, rows, seed)
             settled.append(reach.where("reach.up = reach.down").selectExpr("node", "reach.up AS component"))
             inside = at_both_ends(arrows, reach, "reach", rows).where("tail_reach = head_reach")
             arrows, rows = store_counted(inside.where("tail_reach.up <> tail_reach.down").select(*ENDS))
-    return union_all([*settled, label_remainder(arrows, directed=True)])
+
+    labels = union_all([*settled, label_remainder(arrows, directed=True)])
+    for bypassed in reversed(bypasses):
+        labels, _ = store_counted(labels)
+        # A bypassed node is on a circle exactly if its bypass is.
+        on_a_circle = at_both_ends(bypassed, labels, "component").where("tail_component = head_component")
+        labels = labels.unionByName(on_a_circle.selectExpr("node", "tail_component AS component"))
+    return labels
 
 
 def _trimmed(arrows: DataFrame, rows: int) -> DataFrame:
@@ -47,6 +58,27 @@ def _trimmed(arrows: DataFrame, rows: int) -> DataFrame:
     return at_both_ends(arrows, passable, "passable", rows).where("tail_passable AND head_passable").select(*ENDS)
 
 
+def _chain_links(arrows: DataFrame, seed: int) -> DataFrame:
+    """About a third of the nodes that have one arrow in, from ``tail``, and one out, to another node ``head``.
+
+    Each has a lower hash than both its neighbours, so no two of them are next to each other.
+    """
+    return (
+        arrows.selectExpr("stack(2, head, tail, NULL, tail, NULL, head) AS (node, came_from, leads_to)")
+        .groupBy("node")
+        .agg(F.expr("count(*) AS arrows"), F.expr("min(came_from) AS tail"), F.expr("min(leads_to) AS head"))
+        .where("arrows = 2 AND tail <> head")
+        .where(f"xxhash64({seed}, node) < least(xxhash64({seed}, tail), xxhash64({seed}, head))")
+        .drop("arrows")
+    )
+
+
+def _shortened(arrows: DataFrame, rows: int, bypassed: DataFrame) -> DataFrame:
+    marked = at_both_ends(arrows, bypassed.selectExpr("node", "true AS gone"), "gone", rows)
+    kept = marked.where("tail_gone IS NULL AND head_gone IS NULL")
+    return kept.select(*ENDS).union(bypassed.select(*ENDS)).distinct()
+
+
 def _lowest_in_reach(arrows: DataFrame, rows: int, seed: int) -> DataFrame:
     """Per ``node``, ``reach.up`` and ``reach.down``: the lowest-ranked node upstream and downstream, or itself."""
     key = ("upstream", "node")

@@ -7,6 +7,8 @@ from vouchline.functions.columns import quote_name, quote_names
 from vouchline.operators.distribution import HotKeys, Key, hot_keys, key_columns
 from vouchline.schema import ROW_POS
 
+MAX_BROADCAST_BYTES = 8 * 2**20
+
 _LEFT_PART = "_left_part"
 _RIGHT_PART = "_right_part"
 _MATCHED = "_matched"
@@ -57,6 +59,16 @@ def balanced_join(
     return lookup_join(left, right, on, hot=hot_keys(left, on, rows), row_id=row_id)
 
 
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``lookup``, marked for broadcast if its content is measured to be small.
+
+    Spark's own estimate is missing or far too high for some sources, and it would then shuffle the large side
+    on a key that has only a handful of values. Beyond the bound, adaptive execution splits such keys.
+    """
+    size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return F.broadcast(lookup) if size <= max_bytes else lookup
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, on: Key, how: str, also: Column | None = None) -> DataFrame:
     """A hash or merge join in which null keys match each other. ``also`` is a further join condition."""
     renamed = {name: f"_right_{name}" for name in key_columns(on)}

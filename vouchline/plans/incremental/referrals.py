@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchline.functions.columns import names_where
+from vouchline.functions.parsing import missing_to_null
 from vouchline.operators.cleaning import apply_types
 from vouchline.operators.reduction import latest_per_key
 from vouchline.plans.current import current_referrals
@@ -53,7 +54,7 @@ class ReferralStore:
         rows = apply_types(delivery, EXPORTS[REFERRALS]).withColumn(BATCH_NO, F.lit(batch))
         writes = [
             partial(self._store_versions, batch, rows.where("referral_id IS NOT NULL")),
-            partial(self.quarantine.append, batch, rows.where("referral_id IS NULL")),
+            partial(self.quarantine.append, batch, delivery.where(F.isnull(missing_to_null("referral_id")))),
         ]
         concurrently(delivery.sparkSession, writes)
 

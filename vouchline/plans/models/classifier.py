@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,6 @@ _PRIOR_ROWS = 10
 _FEATURE_SLOTS = 2**13
 # Every step of the fit is a job, so tasks with fewer examples would spend their time being scheduled.
 _MIN_TASK_EXAMPLES = 100_000
-_SCORE_STEPS = 10_000
 
 
 @dataclass(frozen=True)
@@ -111,12 +111,8 @@ def _vectors(rows: DataFrame, features: Features, track_records: Mapping[str, Da
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
-    """The chance that a true row outscores a false one, on scores taken to four decimals; None without both."""
-    steps = scored.groupBy(F.expr(f"int(score * {_SCORE_STEPS}) AS step")).agg(
-        F.expr(f"count_if({LABEL})"), F.expr(f"count_if(NOT {LABEL})")
-    )
-    wins = trues = falses = 0
-    for _, true_rows, false_rows in sorted(steps.collect()):
-        wins += true_rows * (falses + false_rows / 2)
-        trues, falses = trues + true_rows, falses + false_rows
-    return wins / (trues * falses) if trues and falses else None
+    """The chance that a true row outscores a false one; None unless both occur. Unlabelled rows do not count."""
+    labelled = scored.where(F.isnotnull(LABEL)).selectExpr(f"double({LABEL}) AS {LABEL}", "score")
+    if not labelled.selectExpr(f"min({LABEL}) < max({LABEL})").first()[0]:
+        return None
+    return BinaryClassificationEvaluator(rawPredictionCol="score", labelCol=LABEL, numBins=0).evaluate(labelled)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from vouchline.functions.labels import tidy
 from vouchline.functions.times import is_known_zone
 from vouchline.operators.frames import literal_rows
+from vouchline.operators.joins import broadcast_if_small
 from vouchline.operators.reduction import drop_duplicate_rows
 from vouchline.plans.current import current_referrals, latest_lead, latest_user
 from vouchline.plans.models.classifier import LABEL, Features, OutcomeModel, area_under_roc
@@ -77,9 +78,10 @@ def referral_success_model(
     exports = Exports(spark, source, REFERRALS, STATUSES, USERS, LEADS)
     hot = measure_referrals(exports.text(REFERRALS)).hot
     columns = ("referral_at", "referral_source", "referrer_id", "referee_id", "user_referral_status_id")
+    statuses = drop_duplicate_rows(exports.typed(STATUSES, "id", "description"), ["id"])
     rows = (
         current_referrals(exports, *columns)
-        .transform(join_status, drop_duplicate_rows(exports.typed(STATUSES, "id", "description"), ["id"]))
+        .transform(join_status, broadcast_if_small(statuses))
         .withColumn("status", tidy("referral_status"))
         .where(f"referral_at IS NOT NULL AND status IN ('{PENDING}', '{SUCCESSFUL}', '{FAILED}')")
         .transform(join_lead, latest_lead(exports.typed(LEADS)), hot["referee_id"])

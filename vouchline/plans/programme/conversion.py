@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vouchline.functions.labels import label_is, tidy
 from vouchline.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, micros_between, month_number, month_of
 from vouchline.operators.distribution import hot_keys, measure
-from vouchline.operators.joins import lookup_join
+from vouchline.operators.joins import broadcast_if_small, lookup_join
 from vouchline.operators.windows import over_groups, remaining
 from vouchline.plans.current import current_referrals, latest_user
 from vouchline.plans.report.rules import is_new_transaction, is_paid
@@ -73,7 +73,7 @@ def pending_referral_ageing(spark: SparkSession, source: Source) -> DataFrame:
     hot = measure(referrals, links, rows=rows).hot
 
     statuses = exports.typed(STATUSES, "id", "description").where(label_is("description", PENDING))
-    pending = referrals.join(statuses.selectExpr("id AS user_referral_status_id"), "user_referral_status_id", "semi")
+    pending = referrals.join(broadcast_if_small(statuses), F.expr("user_referral_status_id = id"), "semi")
     paid = exports.text(TRANSACTIONS).where(is_paid()).selectExpr("transaction_id", "true AS is_paid").distinct()
     members = latest_user(exports.typed(USERS, "id", "user_id", "homeclub"))
     clubs = members.selectExpr("user_id AS referrer_id", "homeclub")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from vouchline.functions.parsing import extract_int
 from vouchline.operators.cleaning import select_rename
 from vouchline.operators.distribution import Distribution, HotKeys, hot_keys, measure
-from vouchline.operators.joins import lookup_join
+from vouchline.operators.joins import broadcast_if_small, lookup_join
 from vouchline.plans.current import latest_lead, latest_referral_log, latest_user
 from vouchline.schema import (
     LEADS,
@@ -92,8 +92,11 @@ def typed_inputs(exports: Exports) -> Tables:
 
     def read(name: str) -> DataFrame:
         table = exports.typed(name, *_INPUT_COLUMNS[name])
-        # The histories are read once. The other tables are measured and counted before they are joined.
-        return table if name in HISTORIES else pin_positions(table)
+        if name in HISTORIES:
+            return table
+        # These tables give the report its order, and are read to measure and count it before they are joined.
+        table = pin_positions(table)
+        return broadcast_if_small(table) if name in (STATUSES, REWARDS) else table
 
     names = [name for name in _INPUT_COLUMNS if name in exports.tables]
     return dict(zip(names, concurrently(exports.spark, (partial(read, name) for name in names))))

@@ -12,6 +12,7 @@ from vouchline.plans.report.counts import RunLog
 from vouchline.plans.report.validation import DEFAULT, REPORT_ID, STRICT, VERDICT, ReportOptions, Validation
 from vouchline.sources.csv_files import read_csv, write_csv
 from vouchline.sources.exports import Source
+from vouchline.sources.filesystem import check_replaceable
 from vouchline.workspace import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -66,6 +67,7 @@ def publish_by_month(report: DataFrame, path: str, month: str | None = None) ->
     """
     if month is not None and not re.fullmatch(rf"[0-9]{{4}}-[0-9]{{2}}|{UNKNOWN_PERIOD}", month):
         raise ValueError(f"A month is yyyy-MM or {UNKNOWN_PERIOD}, not {month!r}")
+    check_replaceable(report.sparkSession, path)
     rows = report.withColumn(MONTH, F.expr(f"coalesce(left(referral_at, 7), '{UNKNOWN_PERIOD}')"))
     if month is None:
         # Rebalancing gives small months one file each and splits large ones, such as the unknown month.

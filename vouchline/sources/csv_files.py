@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from vouchline.functions.columns import quote_name
 from vouchline.operators.frames import literal_rows
 from vouchline.schema import ROW_POS
-from vouchline.sources.filesystem import list_sizes, literal_path
+from vouchline.sources.filesystem import check_replaceable, list_sizes, literal_path
 from vouchline.workspace import materialize
 
 # A file up to this size is one task's work anyway, so nothing is lost by parsing it in one piece.
@@ -66,6 +66,7 @@ def write_csv(df: DataFrame, path: str) -> None:
         f"initcap(string({quote_name(name)})) AS {quote_name(name)}" if dtype == "boolean" else quote_name(name)
         for name, dtype in df.dtypes
     ]
+    check_replaceable(df.sparkSession, path)
     df.selectExpr(*columns).write.csv(path, mode="overwrite", emptyValue="", **_DIALECT)
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 # Written last by Spark, once every file of an output is in place.
 SUCCESS_MARKER = "_SUCCESS"
+# What Spark leaves in an output folder: part files, partition folders, markers, work folders and checksums.
+_OUTPUT_ENTRIES = "{part-*,*=*,_*,.*.crc}"
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -28,6 +30,16 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse an output path that holds anything but an earlier output, as Spark would replace all of it."""
+    filesystem, location = _resolve(spark, path)
+    if not filesystem.exists(location):
+        return
+    _, own_entries = _resolve(spark, f"{literal_path(path)}/{_OUTPUT_ENTRIES}")
+    if len(filesystem.listStatus(location)) > len(filesystem.globStatus(own_entries) or ()):
+        raise FileExistsError(f"{path} holds files that are not an earlier output; choose another path")
+
+
 def total_bytes(spark: SparkSession, folder: str) -> int:
     filesystem, location = _resolve(spark, folder)
     return filesystem.getContentSummary(location).getLength()
