@@ -53,6 +53,18 @@ def test_csv_exports_become_one_ordered_csv_profile_with_a_summary(spark, awkwar
     assert "referral_rewards: 6 rows\n  id: null_count=0, distinct_count=6, populated_pct=100.0" in caplog.text
 
 
+def test_any_csv_file_can_be_profiled(spark, tmp_path):
+    (tmp_path / "odd.csv").write_text(",a,a,it's `x`.y\n0,1,2,3\n")
+    (tmp_path / "void.csv").touch()
+    profile = dataset_profile(spark, tmp_path, ["odd", "void"])
+    assert [(row.column_name, row.sample_value) for row in profile.collect()] == [
+        ("_c0", "0"),
+        ("a1", "1"),
+        ("a2", "2"),
+        ("it's `x`.y", "3"),
+    ]
+
+
 def test_any_stored_type_can_be_profiled(spark):
     table = spark.range(9, 11).selectExpr(
         "1e30BD + id AS amount", "date_from_unix_date(id) AS day", "timestamp_seconds(id) AS at", "id = 9 AS flag"

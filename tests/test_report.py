@@ -17,6 +17,11 @@ from vouchline.schema import EXPORTS, LEADS, REFERRAL_COLUMNS, REFERRALS
 from vouchline.session import temporary_settings
 from vouchline.sources.csv_files import scan_csv_raw, write_csv
 
+MERGE_JOINS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0",
+}
+
 # A rewarded referral that passes every rule, with the cells of all its tables side by side.
 SOUND = {
     "referral_at": "2024-05-10T03:00:00Z",
@@ -144,6 +149,13 @@ def test_ids_hold_when_the_files_are_dealt_differently_between_passes(spark, tmp
         assert list(map(tuple, report.collect())) == [(101 + number, str(number)) for number in range(9000)]
 
 
+def test_the_run_log_counts_rows_that_a_merge_join_never_asks_for(spark, tmp_path):
+    members = [{"user_id": key} for key in "abcdefgh"]
+    source = as_source(spark, exports(user_referrals=[{"referrer_id": "a"}], user_logs=members))
+    with temporary_settings(spark, MERGE_JOINS):
+        assert run_report(spark, source, str(tmp_path)).counts["current", "user_logs"] == len(members)
+
+
 def test_empty_lookups_lose_no_referral(spark, tmp_path):
     source = as_source(spark, exports(user_referrals=[{"referral_id": "a"}, {}]))
     run = run_report(spark, source, str(tmp_path))

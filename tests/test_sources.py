@@ -86,6 +86,19 @@ def test_a_large_file_is_split_unless_it_has_quoted_line_breaks(spark, tmp_path,
         assert in_file_order(table) == rows
 
 
+@pytest.mark.parametrize(
+    ("line", "fields", "is_split"),
+    [('5" nail,b', ('5" nail', "b"), True), ('5" nail,"b\nc"', ('5" nail', "b\nc"), False)],
+)
+def test_a_stray_quote_is_not_taken_for_a_line_break(spark, tmp_path, monkeypatch, line, fields, is_split):
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 1000)
+    (tmp_path / "large.csv").write_text("a,b\n" + f"{line}\n" * 2000)
+    with temporary_settings(spark, SMALL_SPLITS):
+        table = scan_csv_raw(spark, str(tmp_path / "large.csv"))
+        assert (table.rdd.getNumPartitions() > 1) == is_split
+        assert in_file_order(table) == [fields] * 2000
+
+
 def test_an_absent_export_is_named_or_skipped(spark, tmp_path, caplog):
     folder = write_csv_files({USERS: exports()[USERS]}, tmp_path)
     with pytest.raises(FileNotFoundError, match="lead_log.csv"):

@@ -27,8 +27,8 @@ def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]], fiel
     return spark.range(0, 1, 1, 1).select(F.inline(constant))
 
 
-def codegen_boundary(df: DataFrame) -> DataFrame:
-    """The same rows in the same tasks, with whole-stage code generation starting afresh above them.
+def unfused(df: DataFrame) -> DataFrame:
+    """The same rows in the same tasks, but what follows shares neither generated code nor partitioning with them.
 
     The JVM never compiles a method of over 8,000 bytes. A long chain of projections and broadcast joins
     passes that size and then runs several times slower than its two halves do.

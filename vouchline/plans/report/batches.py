@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vouchline.operators.frames import codegen_boundary
+from vouchline.operators.frames import unfused
 from vouchline.operators.key_filter import KeyFilter
 from vouchline.plans.report.enrichment import (
     GROWING_LOOKUPS,
@@ -48,4 +48,4 @@ class BatchValidator:
             linked = KeyFilter(referrals, *(LINKS[name].column for name in GROWING_LOOKUPS))
             tables = tables | {name: linked(tables[name], LINKS[name].key) for name in GROWING_LOOKUPS}
         enriched = enrich(referrals, tables, Skew(distribution, self._repeated_payments))
-        return validate(codegen_boundary(enriched), self.options)
+        return validate(unfused(enriched), self.options)

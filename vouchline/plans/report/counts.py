@@ -4,7 +4,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from vouchline.operators.frames import union_all
+from vouchline.operators.frames import unfused, union_all
 from vouchline.plans.report.validation import VERDICT, verdicts
 from vouchline.schema import LEADS, REFERRALS, REWARD_LOGS, USERS
 from vouchline.sources.exports import Exports, Source
@@ -54,7 +54,8 @@ class RunLog:
         self._watched: list[tuple[str, DataFrame, list[str], Observation]] = []
 
     def watch(self, stage: str, subject: str, rows: DataFrame) -> DataFrame:
-        return self._observe(stage, rows, [f"count(*) AS {subject}"])
+        # A merge join that is fed directly stops reading after its last match, and the count would stop too.
+        return unfused(self._observe(stage, rows, [f"count(*) AS {subject}"]))
 
     def watch_verdicts(self, rows: DataFrame) -> DataFrame:
         totals = [f"count_if({VERDICT}) AS valid", f"count_if(NOT {VERDICT}) AS invalid"]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from vouchline.functions.labels import title_case
 from vouchline.functions.times import coalesce_timezone, format_timestamp, in_known_zone, known_zone
 from vouchline.operators.distribution import measure
-from vouchline.operators.frames import codegen_boundary
+from vouchline.operators.frames import unfused
 from vouchline.operators.numbering import surrogate_key
 from vouchline.operators.reduction import drop_duplicate_rows
 from vouchline.plans.report import rules
@@ -131,7 +131,7 @@ class Validation:
 
     def rows(self) -> DataFrame:
         """One typed row per report row, with all that ``validate`` adds. Without ids, nothing is sorted."""
-        return validate(codegen_boundary(self.enriched), self.options)
+        return validate(unfused(self.enriched), self.options)
 
     def numbered(self, *columns: Column | str) -> DataFrame:
         """``columns`` of ``rows``, after the id that the report gives each."""

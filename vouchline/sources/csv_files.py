@@ -17,6 +17,9 @@ from vouchline.workspace import materialize
 WHOLE_FILE_BYTES = 32 * 2**20
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# A line whose last field opens a quote and does not close it. A quote in the middle of a field is plain text.
+_IN_QUOTES = '"(?:[^"]++|"")*+'
+_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_IN_QUOTES}"|(?!"))[^,]*+,)*+{_IN_QUOTES}\z'
 # Marks, in the column's metadata, positions that the scan made up.
 _SCANNED = "assigned_by_scan"
 # ``monotonically_increasing_id`` counts a task's rows in its low 33 bits.
@@ -38,7 +41,8 @@ def scan_csv_raw(spark: SparkSession, path: str, multiline: bool | None = None)
         raise FileNotFoundError(f"There is no CSV input at {path}")
     if multiline is None:
         multiline = _parse_whole_files(spark, path, sizes)
-    rows = _with_position(_read(spark, path, multiline, enforceSchema=False), sizes)
+    # Several files must all have the same header, or their columns would be mixed up without a word.
+    rows = _with_position(_read(spark, path, multiline, enforceSchema=len(sizes) == 1), sizes)
     return rows.withMetadata(ROW_POS, {_SCANNED: True})
 
 
@@ -83,8 +87,8 @@ def _read(
 def _parse_whole_files(spark: SparkSession, path: str, sizes: Mapping[str, int]) -> bool:
     if max(sizes.values(), default=0) <= WHOLE_FILE_BYTES:
         return True
-    quotes = "octet_length(value) - octet_length(replace(value, '\"', ''))"
-    return spark.read.text(literal_path(path)).where(f"({quotes}) % 2 = 1").count() > 0
+    line = F.col("value")
+    return spark.read.text(literal_path(path)).where(line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES)).count() > 0
 
 
 def _with_position(rows: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
