@@ -17,6 +17,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     }
     session = start_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -2,6 +2,7 @@
 
 import random
 from statistics import median_low
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -181,3 +182,9 @@ def test_intermediate_results_are_counted_and_kept_in_the_shared_folder(spark, s
     assert hot_rows == ROWS // 3
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
     assert scratch_folder(spark, "a") != scratch_folder(spark, "a")
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))

@@ -7,6 +7,7 @@ slice, and those few rows are broadcast back.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,26 @@ from vouchline.workspace import materialize_counted
 _GROUP = "_group_hash"
 
 
+class Measure(Protocol):
+    """A window function that can be put together from slices. Each method returns SQL."""
+
+    @property
+    def descending(self) -> bool:
+        """Whether its windows run against the order."""
+
+    def within_slice(self, window: str) -> str:
+        """Its value as far as the row's own slice can tell."""
+
+    def slice_summary(self, order: str) -> str:
+        """An aggregate of what other slices need to know about this one."""
+
+    def from_other_slices(self, summary: str, window: str) -> str:
+        """What a slice takes over, from a window with one summary per slice of the group."""
+
+    def combined(self, local: str, carried: str) -> str:
+        """Its final value; ``carried`` is null when there is nothing to take over."""
+
+
 @dataclass(frozen=True)
 class Cumulative:
     """``sum``, ``min`` or ``max`` of a SQL expression over this row and all before it, or all after it."""
@@ -76,9 +97,6 @@ class Neighbour:
         return f"named_struct('value', {self.value})"
 
 
-type Measure = Cumulative | Neighbour
-
-
 def running(function: str, value: str) -> Cumulative:
     return Cumulative(function, value)
 

@@ -14,7 +14,7 @@ from vouchline.functions.parsing import missing_to_null
 from vouchline.operators.cleaning import apply_types
 from vouchline.operators.reduction import latest_per_key
 from vouchline.plans.current import current_referrals
-from vouchline.plans.report.batches import BatchValidator
+from vouchline.plans.report.batches import BatchValidator, validate_few
 from vouchline.plans.report.validation import VERDICT, report_projection
 from vouchline.schema import EXPORTS, REFERRAL_COLUMNS, REFERRAL_UPDATES, REFERRALS, ROW_POS
 from vouchline.session import concurrently
@@ -123,7 +123,7 @@ def verdict_changes(spark: SparkSession, source: Source) -> DataFrame:
     )
     change = "concat(if(was_valid IS NULL, 'new_', 'became_'), if(is_valid, 'valid', 'invalid')) AS change"
     return (
-        BatchValidator(spark, source)(both_versions)
+        validate_few(spark, source, both_versions)
         .groupBy("referral_id", BATCH_NO, "changed_columns")
         .agg(
             F.expr(f"bool_and({VERDICT}) FILTER (WHERE NOT is_new) AS was_valid"),

@@ -9,14 +9,14 @@ from vouchline.operators.key_filter import KeyFilter
 from vouchline.plans.report.enrichment import (
     GROWING_LOOKUPS,
     Skew,
+    Tables,
     enrich,
-    measure_referrals,
-    measure_transactions,
+    find_repeated_payments,
     reduce_histories,
     typed_inputs,
 )
 from vouchline.plans.report.validation import DEFAULT, ReportOptions, validate
-from vouchline.schema import LINKS, TRANSACTIONS
+from vouchline.schema import LINKS, REFERRALS
 from vouchline.session import concurrently
 from vouchline.sources.exports import Exports, Source
 from vouchline.workspace import materialize_counted
@@ -32,7 +32,7 @@ class BatchValidator:
         self.options = options
         tables = reduce_histories(typed_inputs(Exports(spark, source, *LINKS)))
         preparations = [partial(materialize_counted, tables[name]) for name in GROWING_LOOKUPS]
-        preparations.append(partial(measure_transactions, tables[TRANSACTIONS]))
+        preparations.append(partial(find_repeated_payments, tables))
         *stored, self._repeated_payments = concurrently(spark, preparations)
         self._tables = tables | {name: table for name, (table, _) in zip(GROWING_LOOKUPS, stored)}
         self._lookup_rows = sum(rows for _, rows in stored)
@@ -42,10 +42,21 @@ class BatchValidator:
 
         A small batch shuffles only the lookup rows that it links to, so its cost follows its own size.
         """
-        distribution = measure_referrals(referrals)
-        tables = self._tables
-        if self._lookup_rows - len(GROWING_LOOKUPS) * distribution.rows >= MIN_SPARED_ROWS:
-            linked = KeyFilter(referrals, *(LINKS[name].column for name in GROWING_LOOKUPS))
-            tables = tables | {name: linked(tables[name], LINKS[name].key) for name in GROWING_LOOKUPS}
-        enriched = enrich(referrals, tables, Skew(distribution, self._repeated_payments))
-        return validate(unfused(enriched), self.options)
+        tables = self._tables | {REFERRALS: referrals}
+        skew = Skew.of(tables, self._repeated_payments)
+        if self._lookup_rows - len(GROWING_LOOKUPS) * skew.joined.rows >= MIN_SPARED_ROWS:
+            tables = _linked_rows(tables)
+        return validate(unfused(enrich(tables, skew)), self.options)
+
+
+def validate_few(spark: SparkSession, source: Source, referrals: DataFrame) -> DataFrame:
+    """Validate a single batch. With no other to share the work, only the histories it links to are reduced."""
+    tables = typed_inputs(Exports(spark, source, *LINKS)) | {REFERRALS: referrals}
+    linked, skew = concurrently(spark, (partial(_linked_rows, tables), partial(Skew.of, tables)))
+    return validate(unfused(enrich(reduce_histories(linked), skew)))
+
+
+def _linked_rows(tables: Tables) -> Tables:
+    """The same tables, less most of the lookup rows that none of the referrals links to."""
+    linked = KeyFilter(tables[REFERRALS], *(LINKS[name].column for name in GROWING_LOOKUPS))
+    return tables | {name: linked(tables[name], LINKS[name].key) for name in GROWING_LOOKUPS}

@@ -4,7 +4,7 @@ All joins are left joins, so no referral is lost. The three histories offer one
 three tables are taken as delivered, and a key that repeats in them multiplies the referral.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -63,28 +63,36 @@ type Tables = dict[str, DataFrame]
 
 @dataclass(frozen=True)
 class Skew:
-    """Where the joins would be lopsided: on the referrals' keys, and on repeated payments."""
+    """Where the joins would be lopsided."""
 
-    referrals: Distribution
-    transactions: HotKeys
+    # Transaction ids that many referrals cite, and those that many payments carry.
+    claimed_payments: HotKeys
+    repeated_payments: HotKeys
+    # The keys and the order of the referrals once they are joined with their payments.
+    joined: Distribution
 
     @classmethod
-    def of(cls, tables: Tables) -> "Skew":
-        """Measure the referrals among ``tables``, and the payments if they are there."""
+    def of(cls, tables: Tables, repeated_payments: HotKeys | None = None) -> "Skew":
+        """Measure ``tables``. Pass ``repeated_payments`` if they are known from an earlier batch."""
         referrals = tables[REFERRALS]
-        if TRANSACTIONS not in tables:
-            return cls(measure_referrals(referrals), HotKeys())
-        measurements = [partial(measure_referrals, referrals), partial(measure_transactions, tables[TRANSACTIONS])]
-        return cls(*concurrently(referrals.sparkSession, measurements))
+        if repeated_payments is None:
+            measurements = partial(measure_referrals, referrals), partial(find_repeated_payments, tables)
+            distribution, repeated_payments = concurrently(referrals.sparkSession, measurements)
+        else:
+            distribution = measure_referrals(referrals)
+        skew = cls(distribution.hot["transaction_id"], repeated_payments, distribution)
+        # A much repeated payment turns a single referral into a hot key for every later step.
+        return replace(skew, joined=measure_referrals(join_multiplying(tables, skew))) if repeated_payments else skew
 
 
 def measure_referrals(referrals: DataFrame) -> Distribution:
-    return measure(referrals, [LINKS[name].column for name in GROWING_LOOKUPS], [ROW_POS])
+    return measure(referrals, [LINKS[name].column for name in GROWING_LOOKUPS], _row_id(referrals))
 
 
-def measure_transactions(transactions: DataFrame) -> HotKeys:
-    identified = transactions.where("transaction_id IS NOT NULL")
-    return hot_keys(identified, "transaction_id")
+def find_repeated_payments(tables: Tables) -> HotKeys:
+    if TRANSACTIONS not in tables:
+        return HotKeys()
+    return hot_keys(tables[TRANSACTIONS].where("transaction_id IS NOT NULL"), "transaction_id")
 
 
 def typed_inputs(exports: Exports) -> Tables:
@@ -151,29 +159,32 @@ def join_lead(referrals: DataFrame, current_leads: DataFrame, hot: HotKeys | Non
 
 
 def _join_current(referrals: DataFrame, current: DataFrame, key: str, hot: HotKeys | None) -> DataFrame:
-    row_id = tuple(name for name in JOINED_ORDER if name in referrals.columns)
-    return lookup_join(referrals, current, key, hot=hot, row_id=row_id)
+    return lookup_join(referrals, current, key, hot=hot, row_id=_row_id(referrals))
 
 
-def join_multiplying(referrals: DataFrame, tables: Tables, skew: Skew) -> DataFrame:
-    """Those joins with ``tables`` that can multiply a referral, and so decide which rows the report has."""
-    joined = referrals
+def _row_id(referrals: DataFrame) -> tuple[str, ...]:
+    return tuple(name for name in JOINED_ORDER if name in referrals.columns)
+
+
+def join_multiplying(tables: Tables, skew: Skew) -> DataFrame:
+    """The referrals after those joins with ``tables`` that can multiply one, and so decide the report's rows."""
+    joined = tables[REFERRALS]
     if TRANSACTIONS in tables:
-        joined = join_transaction(joined, tables[TRANSACTIONS], skew.referrals.hot["transaction_id"], skew.transactions)
+        joined = join_transaction(joined, tables[TRANSACTIONS], skew.claimed_payments, skew.repeated_payments)
     for name, join in ((STATUSES, join_status), (REWARDS, join_reward)):
         if name in tables:
             joined = join(joined, tables[name])
     return joined
 
 
-def enrich(referrals: DataFrame, tables: Tables, skew: Skew) -> DataFrame:
-    """Typed referrals joined with each of ``tables``, whose histories are reduced."""
+def enrich(tables: Tables, skew: Skew) -> DataFrame:
+    """The referrals among typed ``tables`` joined with each of the others, whose histories are reduced."""
     # Payments grow with the referrals, so they are never broadcast. The shuffle also spreads the referrals of
     # a single unsplittable file over all cores.
     shuffled = {name: table.hint("merge") if name == TRANSACTIONS else table for name, table in tables.items()}
-    joined = join_multiplying(referrals, shuffled, skew)
+    joined = join_multiplying(shuffled, skew)
     # The referrer adds the widest columns, so it comes last and they are shuffled least.
     for name, join in ((REWARD_LOGS, join_referral_log), (LEADS, join_lead), (USERS, join_referrer)):
         if name in tables:
-            joined = join(joined, tables[name], skew.referrals.hot[LINKS[name].column])
+            joined = join(joined, tables[name], skew.joined.hot[LINKS[name].column])
     return joined

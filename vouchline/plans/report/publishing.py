@@ -70,10 +70,7 @@ def publish_by_month(report: DataFrame, path: str, month: str | None = None) ->
     check_replaceable(report.sparkSession, path)
     rows = report.withColumn(MONTH, F.expr(f"coalesce(left(referral_at, 7), '{UNKNOWN_PERIOD}')"))
     if month is None:
-        # Rebalancing gives small months one file each and splits large ones, such as the unknown month.
-        rows.hint("rebalance", MONTH).write.option("partitionOverwriteMode", "static").parquet(
-            path, mode="overwrite", partitionBy=MONTH
-        )
+        rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=MONTH)
     else:
         # Written straight into its folder, so that a month which has lost all its rows is emptied too.
         rows.where(F.col(MONTH) == month).drop(MONTH).write.parquet(f"{path}/{MONTH}={month}", mode="overwrite")

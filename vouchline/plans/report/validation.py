@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from vouchline.functions.labels import title_case
 from vouchline.functions.times import coalesce_timezone, format_timestamp, in_known_zone, known_zone
-from vouchline.operators.distribution import measure
 from vouchline.operators.frames import unfused
 from vouchline.operators.numbering import surrogate_key
 from vouchline.operators.reduction import drop_duplicate_rows
@@ -21,7 +20,7 @@ from vouchline.plans.report.enrichment import (
     reduce_histories,
     typed_inputs,
 )
-from vouchline.schema import EXPORTS, LEADS, REFERRALS
+from vouchline.schema import EXPORTS, LEADS
 from vouchline.sources.exports import Exports, Source
 
 REPORT_ID = "referral_details_id"
@@ -127,7 +126,7 @@ class Validation:
 
         tables = reduce_histories({name: watch("loaded", name, rows) for name, rows in self._inputs.items()})
         tables |= {name: watch("current", name, tables[name]) for name in HISTORIES if name in tables}
-        self.enriched = watch("joined", "rows", enrich(tables[REFERRALS], tables, self._skew))
+        self.enriched = watch("joined", "rows", enrich(tables, self._skew))
 
     def rows(self) -> DataFrame:
         """One typed row per report row, with all that ``validate`` adds. Without ids, nothing is sorted."""
@@ -146,11 +145,13 @@ class Validation:
         return surrogate_key(distinct, JOINED_ORDER, REPORT_ID, start=FIRST_REPORT_ID).drop(*JOINED_ORDER)
 
     def _numbered_rows(self) -> DataFrame:
-        outline = join_multiplying(self._inputs[REFERRALS], self._inputs, self._skew)
-        # A much repeated payment gives one referral more rows than a slice holds, so cut between those too.
-        cuts = measure(outline, order_by=JOINED_ORDER) if self._skew.transactions else self._skew.referrals
         numbered = surrogate_key(
-            self.enriched, JOINED_ORDER, REPORT_ID, start=FIRST_REPORT_ID, distribution=cuts, outline=outline
+            self.enriched,
+            JOINED_ORDER,
+            REPORT_ID,
+            start=FIRST_REPORT_ID,
+            distribution=self._skew.joined,
+            outline=join_multiplying(self._inputs, self._skew),
         )
         return validate(numbered, self.options)
 

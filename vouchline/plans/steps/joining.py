@@ -19,7 +19,7 @@ from vouchline.sources.exports import Exports, Source
 def joined_with(spark: SparkSession, source: Source, tables: list[str], *columns: Column | str) -> DataFrame:
     """The ``row_pos`` and ``columns`` of the referrals after joining only ``tables``."""
     inputs = typed_inputs(Exports(spark, source, REFERRALS, *tables))
-    return enrich(inputs[REFERRALS], reduce_histories(inputs), Skew.of(inputs)).select(ROW_POS, *columns)
+    return enrich(reduce_histories(inputs), Skew.of(inputs)).select(ROW_POS, *columns)
 
 
 def latest_users(spark: SparkSession, source: Source) -> DataFrame:
