@@ -37,7 +37,7 @@ def test_any_text_survives_writing_and_reading(spark, tmp_path):
 
 @pytest.mark.parametrize("write", [write_csv, replace_table])
 def test_only_an_earlier_output_is_replaced(spark, tmp_path, write):
-    output, notes = tmp_path / "output", tmp_path / "notes.txt"
+    output, notes = tmp_path / "output [1]", tmp_path / "notes.txt"
     write(spark.range(3), str(output))
     write(spark.range(2), str(output))
     notes.write_text("keep")

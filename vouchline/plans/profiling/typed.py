@@ -30,12 +30,14 @@ _BOUND_TYPES = {"number": "double", "time": "timestamp_ntz", "text": "string"}
 def profile_data_types(spark: SparkSession, source: Source, tables: Iterable[str] = EXPORTS) -> DataFrame:
     """Infer each raw column's type: ``data_type`` fits all its values, ``likely_type`` more than half."""
     cells = raw_cells(load_tables(spark, source, tables))
+    # Dates and instants have a dash after the year. Looking for it spares most cells their patterns.
+    tried_on = dict.fromkeys(_CANDIDATE_TYPES, "value") | {Kind.DATE: "dated", Kind.INSTANT: "dated"}
     counts = (
-        cells.padded(cells.rows.where("value IS NOT NULL"))
+        cells.padded(cells.rows.selectExpr("*", "if(substring(value, 5, 1) = '-', value, NULL) AS dated"))
         .groupBy(COLUMN)
         .agg(
             F.count("value").alias("value_count"),
-            *(F.count(PARSERS[kind]("value")).alias(f"{kind}_count") for kind in _CANDIDATE_TYPES),
+            *(F.count(PARSERS[kind](column)).alias(f"{kind}_count") for kind, column in tried_on.items()),
         )
     )
 

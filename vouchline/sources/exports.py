@@ -11,7 +11,7 @@ from vouchline.operators.cleaning import apply_types, normalize_nulls
 from vouchline.schema import EXPORTS, ROW_POS
 from vouchline.session import concurrently
 from vouchline.sources.csv_files import scan_csv_raw
-from vouchline.sources.filesystem import exists
+from vouchline.sources.filesystem import exists, literal_path
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +27,7 @@ def load_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
         return source[name]
     stem = f"{os.fspath(source).rstrip('/')}/{name}"
     if exists(spark, f"{stem}.parquet"):
-        return spark.read.parquet(f"{stem}.parquet")
+        return spark.read.parquet(literal_path(f"{stem}.parquet"))
     if exists(spark, f"{stem}.csv"):
         return scan_csv_raw(spark, f"{stem}.csv")
     raise FileNotFoundError(f"Neither {stem}.csv nor {stem}.parquet exists")

@@ -15,7 +15,7 @@ from vouchline.functions.columns import quote_name, quote_names
 from vouchline.operators.joins import null_safe_join
 from vouchline.operators.key_filter import KeyFilter
 from vouchline.operators.reduction import latest_per_key
-from vouchline.sources.filesystem import check_replaceable, is_complete, list_sizes, total_bytes
+from vouchline.sources.filesystem import check_replaceable, is_complete, list_sizes, literal_path, total_bytes
 from vouchline.workspace import scratch_folder
 
 # Below this size, shuffling a table costs less than the two jobs that would filter it.
@@ -31,7 +31,7 @@ def replace_table(df: DataFrame, path: str | None, label: str = "table") -> Data
     path = path or scratch_folder(spark, label)
     check_replaceable(spark, path)
     df.write.options(**_MARK_SUCCESS).parquet(path, mode="overwrite")
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(literal_path(path))
 
 
 class BatchTable:
