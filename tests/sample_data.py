@@ -86,10 +86,11 @@ def write_csv_files(tables: Tables, folder: Path) -> str:
 
 def deliver(inbox: Path, name: str, number: int, rows: pa.Table) -> None:
     """Put one file into an inbox, dated so that files are taken in the order of their numbers."""
-    path = inbox / name / f"delivery-{number}.parquet"
-    path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, path)
-    os.utime(path, (1_700_000_000 + number,) * 2)
+    hidden = inbox / name / f"_delivery-{number}.parquet"
+    hidden.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(rows, hidden)
+    os.utime(hidden, (1_700_000_000 + number,) * 2)
+    hidden.rename(hidden.with_name(hidden.name.removeprefix("_")))
 
 
 def cut(table: pa.Table, pieces: int) -> list[pa.Table]:

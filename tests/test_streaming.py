@@ -1,5 +1,7 @@
 """Each streaming job against the batch answer, with a restart, or a failure, part of the way through."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
@@ -78,6 +80,26 @@ def test_copies_are_dropped_after_a_restart(spark, awkward, tmp_path, target):
     assert_same_rows(quarantine.select(ROW_POS).distinct().collect(), unusable.collect())
 
 
+def test_a_polling_job_takes_files_as_they_come_until_it_is_stopped(spark, awkward, tmp_path, target):
+    first, second = cut(awkward_tables()[TRANSACTIONS], 2)
+    deliver(tmp_path, TRANSACTIONS, 0, first)
+    polling = Inbox(str(tmp_path), poll_interval="200 milliseconds", partitions=2)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_column_profile, spark, polling, target)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                deliver(tmp_path, TRANSACTIONS, 1, second)
+                while len(BatchTable(spark, f"{target}/profile").batches) < 2:
+                    query.processAllAvailable()
+            finally:
+                query.stop()
+        assert_matches_crosscheck(job.result(), "stream_column_profile", awkward)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_late_row_joins_two_storms(spark, tmp_path, target):
     def decisions(*clocks: str):
         rows = [{"user_referral_id": "r", "created_at": f"2025-01-01T{clock}Z"} for clock in clocks]
