@@ -1,7 +1,8 @@
 """Connected components by randomised contraction.
 
-In each pass every node merges into whichever of itself and its neighbours has the lowest hash. A fresh hash
-per pass removes a steady share of the nodes whatever the shape of the graph, long chains included.
+In each pass every node merges into whichever of itself and its neighbours has the lowest hash. Two passes with one
+hash swallow a hub and all its spokes. A fresh hash after that removes a steady share of the nodes whatever the shape of
+the graph, long chains included.
 """
 
 from collections.abc import Sequence
@@ -10,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchline.operators.distribution import measure
-from vouchline.operators.graphs.remainder import MAX_TASK_EDGES, label_remainder
 from vouchline.operators.joins import balanced_join, lookup_join
 from vouchline.workspace import materialize_counted, store_counted
 
 ENDS = ("tail", "head")
+_ORDERED_ENDS = "least(tail, head), greatest(tail, head)"
 
 
 def links_by_shared_value(holdings: DataFrame, node: str, value: Sequence[str]) -> DataFrame:
@@ -41,28 +42,30 @@ def at_both_ends(edges: DataFrame, nodes: DataFrame, column: str, rows: int | No
     return edges
 
 
-def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that ``edges`` (``tail``, ``head``) link to another with one node of its ``component``."""
-    edges, rows = materialize_counted(_simplified(edges, *ENDS))
-    mergers = []
-    while rows > max_task_edges:
-        leaders, nodes = store_counted(_lowest_neighbours(edges, seed=len(mergers)))
-        mergers.append((leaders, nodes))
-        contracted = at_both_ends(edges, leaders, "leader", rows)
-        edges, rows = store_counted(_simplified(contracted, "tail_leader", "head_leader"))
-
-    labels = label_remainder(edges, directed=False)
-    for leaders, nodes in reversed(mergers):
-        labelled = balanced_join(leaders, labels.withColumnRenamed("node", "leader"), "leader", "node", nodes)
-        # A leader that had no edge left stands for its whole component.
-        labels, _ = store_counted(labelled.selectExpr("node", "coalesce(component, leader) AS component"))
-    return labels
-
-
-def _simplified(edges: DataFrame, a: str, b: str) -> DataFrame:
-    """Each undirected edge once, and no loops."""
-    ends = edges.where(f"{a} <> {b}").selectExpr(f"least({a}, {b}) AS tail", f"greatest({a}, {b}) AS head")
-    return ends.distinct()
+    # One table holds the remaining edges and the labels, so a pass is one sample and one write. In a label row,
+    # ``head`` is a node of the input and ``tail`` is what it has merged into so far.
+    first_rows = f"stack(3, {_ORDERED_ENDS}, true, tail, tail, false, head, head, false) AS (tail, head, is_edge)"
+    state, rows, remaining = _stored(edges.where("tail <> head").selectExpr(first_rows))
+    passes = 0
+    while remaining:
+        leaders = _lowest_neighbours(state.where("is_edge"), seed=passes // 2)
+        merged = at_both_ends(state, leaders, "leader", rows).where("NOT is_edge OR tail_leader <> head_leader")
+        state, rows, remaining = _stored(
+            merged.selectExpr(
+                "if(is_edge, least(tail_leader, head_leader), coalesce(tail_leader, tail)) AS tail",
+                "if(is_edge, greatest(tail_leader, head_leader), head) AS head",
+                "is_edge",
+            )
+        )
+        passes += 1
+    return state.selectExpr("head AS node", "tail AS component")
+
+
+def _stored(state: DataFrame) -> tuple[DataFrame, int, int]:
+    """The distinct rows of ``state``, their number, and the number of edges among them."""
+    return store_counted(state.distinct(), "true", "is_edge")
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:

@@ -10,7 +10,8 @@ SUCCESS_MARKER = "_SUCCESS"
 _OUTPUT_ENTRIES = "{part-*,*=*,_*,.*.crc}"
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
@@ -21,7 +22,7 @@ def literal_path(path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.exists(location)
 
 
@@ -32,16 +33,16 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse an output path that holds anything but an earlier output, as Spark would replace all of it."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     if not filesystem.exists(location):
         return
-    _, own_entries = _resolve(spark, f"{literal_path(path)}/{_OUTPUT_ENTRIES}")
+    _, own_entries = resolve(spark, f"{literal_path(path)}/{_OUTPUT_ENTRIES}")
     if len(filesystem.listStatus(location)) > len(filesystem.globStatus(own_entries) or ()):
         raise FileExistsError(f"{path} holds files that are not an earlier output; choose another path")
 
 
 def total_bytes(spark: SparkSession, folder: str) -> int:
-    filesystem, location = _resolve(spark, folder)
+    filesystem, location = resolve(spark, folder)
     return filesystem.getContentSummary(location).getLength()
 
 
@@ -50,7 +51,7 @@ def list_sizes(spark: SparkSession, path: str) -> dict[str, int]:
 
     Names are in natural order, so ``part-99999`` precedes ``part-100000``.
     """
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     if not filesystem.exists(location):
         return {}
     sizes = {entry.getPath().getName(): entry.getLen() for entry in filesystem.listStatus(location)}

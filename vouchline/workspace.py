@@ -40,8 +40,8 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return stored, counter.get["rows"]
 
 
-def store_counted(df: DataFrame, counting: str = "true") -> tuple[DataFrame, int]:
-    """Write ``df`` as a Parquet table; return it with its number of rows that satisfy ``counting``.
+def store_counted(df: DataFrame, counting: str = "true", *also: str) -> tuple[DataFrame, *tuple[int, ...]]:
+    """Write ``df`` as a Parquet table; return it with its numbers of rows that satisfy ``counting`` and ``also``.
 
     This is slower to write than a checkpoint but faster to read, and Spark knows its true size. Loops need
     that: a checkpoint inherits the size estimate of its plan, which repeated self-joins inflate without bound.
@@ -49,5 +49,6 @@ def store_counted(df: DataFrame, counting: str = "true") -> tuple[DataFrame, int
     spark = df.sparkSession
     folder = scratch_folder(spark, "interim")
     counter = Observation()
-    df.observe(counter, F.expr(f"count_if({counting}) AS rows")).write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder), counter.get["rows"]
+    counts = {f"rows_{index}": F.count_if(F.expr(condition)) for index, condition in enumerate((counting, *also))}
+    df.observe(counter, *(count.alias(name) for name, count in counts.items())).write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder), *(counter.get[name] for name in counts)
