@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from vouchline.llm.documents import text_bytes, with_fields
 from vouchline.llm.execution import Store, interim_tables, map_slices, sliced_udf
-from vouchline.llm.text_arrays import GOLDEN, RollingHash, Texts, owner_at, owners, offsets_of
+from vouchline.llm.text_arrays import GOLDEN, RollingHash, Texts, offsets_of, owner_at, owners
 from vouchline.operators.frames import literal_rows
 from vouchline.sources.filesystem import literal_path
 
@@ -29,9 +29,9 @@ MAX_TRAINING_BYTES = 32 * 2**20
 MAX_FEATURES = 2_000
 
 STEM_BYTES = (4, 5, 6)
-# A feature is considered if its link to toxic documents would arise by chance once in a thousand times (G-test).
-_MIN_EVIDENCE = 10.83
-_STEPS, _STEP_SIZE, _PENALTY = 400, 0.3, 0.6
+# A feature is considered if its link to toxic documents would arise by chance once in a hundred times (G-test).
+_MIN_EVIDENCE = 6.63
+_STEPS, _STEP_SIZE, _PENALTY = 400, 0.3, 0.4
 _LOWEST_LOGIT, _FIRST_LOGIT = -14.0, -8.0
 
 _BYTES = np.arange(256, dtype=np.uint8)
@@ -230,7 +230,7 @@ def _fit(features: tuple[int, ...], bags: pa.Table) -> ToxicityModel:
         by_hazard = np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
         by_logit = by_hazard[bag_of] * _chance(logits)
         gradient = np.append(
-            np.bincount(places, by_logit[holders], len(features)) + _PENALTY * 4 / (1 + weights),
+            np.bincount(places, by_logit[holders], len(features)) + _PENALTY / (1 + weights),
             [by_logit.sum() + by_hazard @ plain * _chance(bias), by_hazard.sum() * _chance(leak)],
         )
         drift, spread = 0.9 * drift + 0.1 * gradient, 0.99 * spread + 0.01 * gradient**2
