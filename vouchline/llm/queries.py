@@ -24,6 +24,26 @@ from vouchline.workspace import scratch_folder
 PACKING_END_ID = 1
 TOKEN_FILE_END_ID = 2
 
+# ``repeated_words_report`` for DuckDB, by listing every window.
+REPEATED_WORDS_SQL = r"""
+WITH split AS (
+    SELECT row_number() OVER () AS row_no, doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+placed AS (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+windows AS (
+    SELECT *, CASE WHEN count(*) OVER ahead = 35 THEN string_agg(word, ' ') OVER ahead END AS phrase
+    FROM placed WINDOW ahead AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+),
+counted AS (SELECT row_no, place, word, count(phrase) OVER (PARTITION BY phrase) > 1 AS repeats FROM windows),
+judged AS (SELECT *, bool_or(repeats) OVER (PARTITION BY row_no ORDER BY place ROWS 34 PRECEDING) AS gone FROM counted),
+totals AS (
+    SELECT row_no, count(*) FILTER (gone) AS removed, string_agg(word, ' ' ORDER BY place) FILTER (NOT gone) AS kept
+    FROM judged GROUP BY row_no
+)
+SELECT doc_id, len(words) AS n_words, coalesce(removed, 0) AS n_removed, sha256(coalesce(kept, '')) AS kept_sha256
+FROM split LEFT JOIN totals USING (row_no)"""
+
 
 def repeated_words_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to runs of 35 or more that occur twice, and a digest of the rest."""
