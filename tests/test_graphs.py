@@ -1,4 +1,4 @@
-"""The graph algorithms against brute force. A tiny ``max_task_edges`` makes the distributed passes do the work."""
+"""The graph algorithms against brute force."""
 
 import random
 from collections import defaultdict
@@ -8,10 +8,10 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.sample_data import frame
+from vouchline.operators.graphs import components
 from vouchline.operators.graphs.circles import strong_components
 from vouchline.operators.graphs.components import connected_components, links_by_shared_value
 from vouchline.operators.graphs.forest import trace_forest
-from vouchline.operators.graphs.remainder import MAX_TASK_EDGES
 from vouchline.operators.graphs.smoothing import smooth_scores
 
 EDGES = "tail bigint, head bigint"
@@ -43,28 +43,42 @@ def groups_of(labels) -> set[frozenset]:
     return {frozenset(group) for group in groups.values() if len(group) > 1}
 
 
-@pytest.mark.parametrize("max_task_edges", [0, MAX_TASK_EDGES])
-def test_connected_components(spark, max_task_edges):
+def test_connected_components(spark):
     chance = random.Random(2)
     chain, star = list(pairwise(range(120))), [(200, leaf) for leaf in range(201, 240)]
     scattered = [(chance.randrange(300, 400), chance.randrange(300, 400)) for _ in range(50)]
     edges = [*chain, *star, *scattered, (1, 0), (500, 500)]
-    labels = connected_components(frame(spark, edges, EDGES), max_task_edges)
+    labels = connected_components(frame(spark, edges, EDGES))
     assert groups_of(labels) == mutually_reachable(edges + [edge[::-1] for edge in edges])
 
 
-@pytest.mark.parametrize("max_task_edges", [0, MAX_TASK_EDGES])
-def test_strong_components(spark, max_task_edges):
+def test_strong_components(spark):
     figure_of_eight = [*circle(100, 3), *circle(102, 4)]
     one_way_bridge, dead_end = list(pairwise([5, 200, 201, 100])), list(pairwise([7, 300, 301, 302]))
     chance = random.Random(4)
     tangle = [(chance.randrange(500, 540), chance.randrange(500, 540)) for _ in range(80)]
     arrows = [*circle(0, 40), (3, 20), (3, 20), *figure_of_eight, *one_way_bridge, *dead_end, *circle(400, 2), (9, 9)]
     arrows += tangle
-    labels = strong_components(frame(spark, arrows, EDGES), max_task_edges)
+    labels = strong_components(frame(spark, arrows, EDGES))
     assert groups_of(labels) == mutually_reachable(arrows)
 
 
+def test_a_long_chain_and_a_hub_are_labelled_in_few_passes(spark, monkeypatch):
+    writes, store = [], components.store_counted
+    monkeypatch.setattr(components, "store_counted", lambda *arguments: writes.append(1) or store(*arguments))
+    edges = [*pairwise(range(2000)), *((5000, leaf) for leaf in range(5001, 9000))]
+    labels = connected_components(frame(spark, edges, EDGES))
+    assert groups_of(labels) == {frozenset(range(2000)), frozenset(range(5000, 9000))}
+    assert len(writes) < 20
+
+
+def test_a_long_circle_is_found_beside_a_hub_of_mutual_arrows(spark):
+    spokes = [(5000, leaf) for leaf in range(5001, 6000)]
+    arrows = [*circle(0, 150), *spokes, *(spoke[::-1] for spoke in spokes[:499]), (7, 5000)]
+    labels = strong_components(frame(spark, arrows, EDGES))
+    assert groups_of(labels) == {frozenset(range(150)), frozenset(range(5000, 5500))}
+
+
 def test_holders_of_a_value_are_linked_without_all_pairs(spark):
     holdings = spark.range(2000).selectExpr("id AS member", "if(id < 1500, 0, id) AS phone")
     links = links_by_shared_value(holdings, "member", ["phone"])

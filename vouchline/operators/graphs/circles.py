@@ -9,76 +9,71 @@ two are the same, that node is its label. Arrows between nodes whose pairs diffe
 the graph falls apart.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchline.operators.distribution import hot_keys
 from vouchline.operators.frames import union_all
 from vouchline.operators.graphs.components import ENDS, at_both_ends
-from vouchline.operators.graphs.remainder import MAX_TASK_EDGES, label_remainder
 from vouchline.operators.joins import balanced_join, lookup_join
-from vouchline.workspace import materialize_counted, store_counted
+from vouchline.workspace import store_counted
 
 # The cheap steps have stalled when they leave more than this share of the arrows.
 _STALLED = 0.8
 
 
-def strong_components(arrows: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def strong_components(arrows: DataFrame) -> DataFrame:
     """Label each ``node`` on a circle of ``arrows`` (``tail``, ``head``) with one node of its ``component``.
 
     Nodes on no circle are absent, or alone in their component.
     """
-    arrows, rows = materialize_counted(arrows.select(*ENDS).where("tail <> head").distinct())
-    arrows, rows = store_counted(_trimmed(arrows, rows))
-    settled, bypasses = [], []
-    while rows > max_task_edges:
-        seed, before = len(bypasses), rows
-        bypassed, _ = store_counted(_chain_links(arrows, seed))
-        bypasses.append(bypassed)
-        arrows, rows = store_counted(_shortened(arrows, rows, bypassed))
-        arrows, rows = store_counted(_trimmed(arrows, rows))
-        if rows > max(max_task_edges, _STALLED * before):
+    arrows, rows = store_counted(arrows.select(*ENDS).where("tail <> head").distinct())
+    settled, bypasses = [arrows.selectExpr("tail AS node", "head AS component").limit(0)], []
+    seeds = count()
+    while rows:
+        seed, before = next(seeds), rows
+        passable, bypassed = store_counted(_passable_nodes(arrows, seed), counting="bypassed")
+        links = passable.where("bypassed").select("node", *ENDS)
+        if bypassed:
+            bypasses.append((links, bypassed))
+        kept = at_both_ends(arrows, passable, "bypassed", rows).where("NOT tail_bypassed AND NOT head_bypassed")
+        arrows, rows = store_counted(kept.select(*ENDS).union(links.select(*ENDS)).where("tail <> head").distinct())
+        if rows > _STALLED * before:
             reach = _lowest_in_reach(arrows, rows, seed)
             settled.append(reach.where("reach.up = reach.down").selectExpr("node", "reach.up AS component"))
             inside = at_both_ends(arrows, reach, "reach", rows).where("tail_reach = head_reach")
             arrows, rows = store_counted(inside.where("tail_reach.up <> tail_reach.down").select(*ENDS))
 
-    labels = union_all([*settled, label_remainder(arrows, directed=True)])
-    for bypassed in reversed(bypasses):
-        labels, _ = store_counted(labels)
-        # A bypassed node is on a circle exactly if its bypass is.
-        on_a_circle = at_both_ends(bypassed, labels, "component").where("tail_component = head_component")
-        labels = labels.unionByName(on_a_circle.selectExpr("node", "tail_component AS component"))
+    labels = union_all(settled)
+    for links, bypassed in reversed(bypasses):
+        # A bypassed node is on a circle exactly if both ends of its bypass are on the same one, or are the same node.
+        on_a_circle = (
+            at_both_ends(links, labels, "component", bypassed)
+            .where("tail_component = head_component OR tail = head")
+            .selectExpr("explode(array(node, tail)) AS node", "coalesce(tail_component, tail) AS component")
+        )
+        labels, _ = store_counted(labels.union(on_a_circle).distinct())
     return labels
 
 
-def _trimmed(arrows: DataFrame, rows: int) -> DataFrame:
-    sides = arrows.selectExpr("posexplode(array(tail, head)) AS (side, node)").groupBy("node")
-    passable = sides.agg(F.expr("min(side) < max(side) AS passable")).where("passable")
-    return at_both_ends(arrows, passable, "passable", rows).where("tail_passable AND head_passable").select(*ENDS)
-
+def _passable_nodes(arrows: DataFrame, seed: int) -> DataFrame:
+    """The nodes that arrows both enter and leave.
 
-def _chain_links(arrows: DataFrame, seed: int) -> DataFrame:
-    """About a third of the nodes that have one arrow in, from ``tail``, and one out, to another node ``head``.
-
-    Each has a lower hash than both its neighbours, so no two of them are next to each other.
+    Of those with just one arrow in, from ``tail``, and one out, to ``head``, about a third are ``bypassed``. Each has a
+    lower hash than both its neighbours, so no two of them are next to each other.
     """
+    is_lowest = f"xxhash64({seed}, node) < least(xxhash64({seed}, tail), xxhash64({seed}, head))"
     return (
         arrows.selectExpr("stack(2, head, tail, NULL, tail, NULL, head) AS (node, came_from, leads_to)")
         .groupBy("node")
         .agg(F.expr("count(*) AS arrows"), F.expr("min(came_from) AS tail"), F.expr("min(leads_to) AS head"))
-        .where("arrows = 2 AND tail <> head")
-        .where(f"xxhash64({seed}, node) < least(xxhash64({seed}, tail), xxhash64({seed}, head))")
-        .drop("arrows")
+        .where("tail IS NOT NULL AND head IS NOT NULL")
+        .selectExpr("node", *ENDS, f"arrows = 2 AND {is_lowest} AS bypassed")
     )
 
 
-def _shortened(arrows: DataFrame, rows: int, bypassed: DataFrame) -> DataFrame:
-    marked = at_both_ends(arrows, bypassed.selectExpr("node", "true AS gone"), "gone", rows)
-    kept = marked.where("tail_gone IS NULL AND head_gone IS NULL")
-    return kept.select(*ENDS).union(bypassed.select(*ENDS)).distinct()
-
-
 def _lowest_in_reach(arrows: DataFrame, rows: int, seed: int) -> DataFrame:
     """Per ``node``, ``reach.up`` and ``reach.down``: the lowest-ranked node upstream and downstream, or itself."""
     key = ("upstream", "node")
