@@ -105,9 +105,20 @@ def test_salted_join_spreads_a_hot_right_key(spark, skewed):
         assert_same_rows(joined.collect(), left.join(skewed, "key", "left").select(joined.columns).collect())
 
 
+@pytest.mark.parametrize("null_safe", [False, True])
+@pytest.mark.parametrize("matches", [0, 1, 3])
+def test_salted_join_is_exact_with_hot_keys_measured_on_another_table(spark, skewed, matches, null_safe):
+    left = frame(spark, [(1, "hot"), (2, "hot"), (3, None), (4, "4")], "id bigint, key string")
+    right = frame(spark, enumerate(["hot", None] * matches), "row_pos bigint, key string")
+    hot = hot_keys(skewed, "key")
+    joined = lookup_join(left, right, "key", hot=hot, row_id="id", right_hot=hot, null_safe=null_safe)
+    plain = left.join(right, left.key.eqNullSafe(right.key) if null_safe else left.key == right.key, "left")
+    assert_same_rows(joined.collect(), plain.drop(right.key).collect())
+
+
 @pytest.mark.parametrize(("limit", "kept"), [(2, ROWS // 3 + 8), (1, ROWS)])
-def test_key_filter_gives_up_beyond_its_bound(spark, skewed, limit, kept):
-    wanted = frame(spark, [("hot", "4")], "a string, b string")
+def test_key_filter_gives_up_beyond_its_bound_on_distinct_values(spark, skewed, limit, kept):
+    wanted = frame(spark, [("hot", "4"), ("4", "hot")] * 50, "a string, b string")
     assert KeyFilter(wanted, "a", "b", max_hashes=limit)(skewed, "key").count() == kept
 
 

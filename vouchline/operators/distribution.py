@@ -26,6 +26,8 @@ MIN_SAMPLE_ROWS = 1_000
 # when they are hashed to tasks.
 PARTS_PER_SLICE = 16
 MIN_PART_ROWS = 250
+# Spark's ``xxhash64`` leaves its seed as it is when it meets a null.
+_HASH_OF_NULL = 42
 
 # One column, or several that form a key together.
 type Key = str | tuple[str, ...]
@@ -51,6 +53,10 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.parts_by_hash)
 
+    def without_null(self) -> "HotKeys":
+        """For a key that was measured with nulls but is joined without them."""
+        return HotKeys({value: parts for value, parts in self.parts_by_hash.items() if value != _HASH_OF_NULL})
+
     def parts(self, key: Key) -> str:
         """SQL for the number of parts of each row's key: 1 unless it is hot."""
         if not self:

@@ -19,6 +19,7 @@ def lookup_join(
     right: DataFrame,
     on: Key,
     *,
+    also_on: tuple[str, ...] = (),
     hot: HotKeys | None = None,
     row_id: Key = ROW_POS,
     right_hot: HotKeys | None = None,
@@ -33,22 +34,25 @@ def lookup_join(
     The rows of a ``hot`` key of ``left`` are dealt into parts by ``row_id``, which must tell them apart, and
     their matches are copied to each part. ``right_hot`` and ``right_row_id`` do the same for ``right``.
     Adaptive execution covers neither case: it cannot split a join that reads an aggregate directly, nor the
-    right side of a left join.
+    right side of a left join. The columns ``also_on`` must match too, but play no part in telling hot keys.
     """
-    keys = key_columns(on)
+    keys = [*key_columns(on), *also_on]
     columns = [*left.columns, *(name for name in right.columns if name not in keys)]
     if hot:
         left, right = _deal(left, on, hot, row_id, _LEFT_PART), _copy(right, on, hot, _LEFT_PART)
         keys.append(_LEFT_PART)
     if right_hot:
         left = _copy(left, on, right_hot, _RIGHT_PART)
+        # A marker in the first part says that a hot key has rows somewhere, even if none was dealt to that part.
+        markers = right.where(f"{right_hot.parts(on)} > 1").selectExpr(*map(quote_name, keys)).distinct()
+        markers = markers.selectExpr("*", f"0 AS {_RIGHT_PART}", f"false AS {_MATCHED}")
         right = _deal(right, on, right_hot, right_row_id, _RIGHT_PART).withColumn(_MATCHED, F.lit(True))
+        right = right.unionByName(markers, allowMissingColumns=True)
         keys.append(_RIGHT_PART)
 
     joined = null_safe_join(left, right, tuple(keys), "left") if null_safe else left.join(right, keys, "left")
     if right_hot:
-        # Each part holds hundreds of a hot key's rows, so the first copy alone decides "no match".
-        joined = joined.where(f"{_MATCHED} OR {_RIGHT_PART} = 0")
+        joined = joined.where(f"coalesce({_MATCHED}, {_RIGHT_PART} = 0)")
     return joined.selectExpr(*map(quote_name, columns))
 
 

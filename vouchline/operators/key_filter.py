@@ -13,13 +13,14 @@ MAX_BROADCAST_HASHES = 2_000_000
 class KeyFilter:
     """Drops rows whose key is surely not among some values, ahead of a join or aggregation that is exact.
 
-    It may keep other rows: those whose hash collides, and all of them if the values are too many to broadcast.
+    It may keep other rows: those whose hash collides, and all if the distinct values are too many to broadcast.
     """
 
     def __init__(self, values: DataFrame, *columns: str, max_hashes: int = MAX_BROADCAST_HASHES):
         """Keep the keys that occur in any of ``columns`` of ``values``."""
         hashes = ", ".join(f"xxhash64({quote_name(name)})" for name in columns)
-        self._hashes, count = materialize_counted(values.selectExpr(f"explode(array({hashes})) AS _wanted_hash"))
+        wanted = values.selectExpr(f"explode(array({hashes})) AS _wanted_hash")
+        self._hashes, count = materialize_counted(wanted.distinct())
         self._is_small = count <= max_hashes
 
     def __call__(self, df: DataFrame, key: str) -> DataFrame:
