@@ -23,6 +23,15 @@ MIN_NARROWED_BYTES = 32 * 2**20
 
 _BATCH = "batch"
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Histories are sorted by this hash of their key. It has few enough values to be listed in a filter.
+_BUCKET = "_bucket"
+_BUCKETS = 2**16
+
+type Narrowing = Callable[[DataFrame], DataFrame]
+
+
+def _all_rows(stored: DataFrame) -> DataFrame:
+    return stored
 
 
 def replace_table(df: DataFrame, path: str | None, label: str = "table") -> DataFrame:
@@ -62,14 +71,14 @@ class BatchTable:
         """The rows that ``batches`` brought."""
         return self._scan(batches).drop(_BATCH)
 
-    def narrowing(self, rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    def narrowing(self, rows: DataFrame, key: str) -> Narrowing:
         """A filter for reads of this table that are about to be joined with a batch of ``rows`` on ``key``.
 
         Once the table is large, it drops rows of other keys at the scan, so that a small batch does not
         shuffle all that was ever stored.
         """
         if total_bytes(self.spark, self.path) < MIN_NARROWED_BYTES:
-            return lambda stored: stored
+            return _all_rows
         return partial(KeyFilter(rows, key), key=key)
 
     def _scan(self, batches: Sequence[int]) -> DataFrame:
@@ -81,6 +90,62 @@ class BatchTable:
         return reader.parquet(*(f"{self.path}/{_BATCH}={batch}" for batch in batches))
 
 
+class History(BatchTable):
+    """A growing table in which each batch looks up all the rows of its keys.
+
+    Files are sorted by a hash bucket of the key, so Parquet skips the stretches that have none of a batch's buckets.
+    Every ``fan_in`` batches are merged into one sorted run, every ``fan_in`` runs into a longer one, and so on. A row
+    is thus rewritten, and a lookup opens folders, a logarithmic number of times.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, fan_in: int = 8):
+        super().__init__(spark, path)
+        self.key = key
+        self._fan_in = fan_in
+
+    def append(self, batch: int, rows: DataFrame) -> None:
+        bucket = F.pmod(F.xxhash64(quote_name(self.key)), F.lit(_BUCKETS)).cast("int")
+        super().append(batch, rows.withColumn(_BUCKET, bucket).sortWithinPartitions(_BUCKET))
+        length = 1
+        while len(self.batches) % (length * self._fan_in) == 0:
+            length *= self._fan_in
+        first = len(self.batches) - length
+        if len(parts := self._folders(first, length)) > 1:
+            merged = self._read(parts).withColumn("_spread", F.xxhash64("*")).orderBy(_BUCKET, "_spread")
+            merged.drop("_spread").write.options(**_MARK_SUCCESS).parquet(self._run(first, length), mode="overwrite")
+
+    def read_batches(self, batches: Sequence[int]) -> DataFrame:
+        return super().read_batches(batches).drop(_BUCKET)
+
+    def rows_for(self, batch: int) -> DataFrame:
+        """All stored rows of the keys that ``batch`` brought, its own included, and perhaps rows of other keys."""
+        length = 1
+        while length < len(self.batches):
+            length *= self._fan_in
+        stored, arrived = self._read(self._folders(0, length)), self._scan([batch])
+        narrowing = self.narrowing(arrived, self.key)
+        if narrowing is not _all_rows:
+            buckets = [str(row[0]) for row in arrived.select(_BUCKET).distinct().collect()]
+            stored = stored.where(f"{_BUCKET} IN ({', '.join(buckets)})" if buckets else "false")
+        return narrowing(stored.drop(_BUCKET))
+
+    def _run(self, first: int, length: int) -> str:
+        return f"{self.path}/runs/{first}-{first + length - 1}"
+
+    def _folders(self, first: int, length: int) -> list[str]:
+        """The fewest complete folders that hold ``length`` of the batches, counted from the ``first``."""
+        if length == 1:
+            return [f"{self.path}/{_BATCH}={self.batches[first]}"]
+        if is_complete(self.spark, self._run(first, length)):
+            return [self._run(first, length)]
+        starts = range(first, min(first + length, len(self.batches)), length // self._fan_in)
+        return [folder for start in starts for folder in self._folders(start, length // self._fan_in)]
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        return reader.parquet(*folders)
+
+
 class KeyedTable(BatchTable):
     """A table in which a batch replaces all earlier rows of the keys that it holds.
 
@@ -113,12 +178,15 @@ class KeyedTable(BatchTable):
         stored = stored.selectExpr(*map(quote_name, self.keys), f"{rank} AS _stored_rank")
         return null_safe_join(latest, stored, self.keys, "left_anti", F.expr(f"_stored_rank >= {rank}"))
 
-    def read(self) -> DataFrame:
-        """The rows that no later batch has replaced."""
-        versions = self._versions()
+    def read(self, narrowing: Narrowing = _all_rows) -> DataFrame:
+        """The rows that no later batch has replaced.
+
+        ``narrowing`` is applied to every scan, ahead of any shuffle. It must keep all versions of a key, or none.
+        """
+        versions = narrowing(self._versions())
         later = self._since_snapshot() if self._snapshots.batches else self.batches[1:]
         if later:
-            replaced = self._scan(later).groupBy(*self.keys).agg(F.max(_BATCH).alias("_newest"))
+            replaced = narrowing(self._scan(later)).groupBy(*self.keys).agg(F.max(_BATCH).alias("_newest"))
             versions = null_safe_join(versions, replaced, self.keys, "left_anti", F.expr(f"{_BATCH} < _newest"))
         return versions.drop(_BATCH)
 

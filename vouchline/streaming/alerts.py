@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vouchline.functions.times import MICROS_PER_MINUTE, period_start
 from vouchline.schema import REFERRALS, REWARD_LOGS
-from vouchline.sources.tables import BatchTable, KeyedTable
+from vouchline.sources.tables import History, KeyedTable
 from vouchline.streaming.inbox import Inbox, for_each_batch, updating
 
 # A longer pause between two decisions on one referral starts a new session.
@@ -47,14 +47,13 @@ def stream_reward_retry_storms(spark: SparkSession, inbox: Inbox, target: str, m
     the referrals that a batch touched are rebuilt from those. A late row can thus join two sessions. Returns
     the table ``storms`` under ``target``.
     """
-    periods = BatchTable(spark, f"{target}/periods")
+    periods = History(spark, f"{target}/periods", "user_referral_id")
     storms = KeyedTable(spark, f"{target}/storms", ["user_referral_id"])
 
     def update_storms(rows: DataFrame, batch: int) -> None:
         periods.append(batch, _combined(rows, "period"))
-        arrived = periods.read_batches([batch])
-        stored = periods.read().transform(periods.narrowing(arrived, "user_referral_id"))
-        touched = stored.join(arrived, "user_referral_id", "semi")
+        arrived = periods.read_batches([batch]).select("user_referral_id").distinct()
+        touched = periods.rows_for(batch).join(arrived, "user_referral_id", "semi")
         storms.append(batch, _sessions(_combined(touched, "period")).where(f"log_rows >= {min_rows}"))
 
     logs = (

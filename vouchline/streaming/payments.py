@@ -5,17 +5,17 @@ from pyspark.sql import functions as F
 
 from vouchline.functions.labels import tidy
 from vouchline.functions.parsing import missing_to_null, parse_utc_timestamp
-from vouchline.functions.times import MICROS_PER_DAY, UNKNOWN_PERIOD, micros_between
+from vouchline.functions.times import MICROS_PER_DAY, UNKNOWN_PERIOD, micros_between, period_start
 from vouchline.operators.cells import COLUMN, Cells
 from vouchline.operators.cleaning import normalize_nulls
 from vouchline.operators.distribution import measure
-from vouchline.operators.frames import union_all
 from vouchline.operators.joins import lookup_join
 from vouchline.operators.profiles import statistics
 from vouchline.plans.report.rules import is_paid
 from vouchline.schema import REFERRALS, ROW_POS, TRANSACTIONS
-from vouchline.sources.tables import BatchTable, KeyedTable
+from vouchline.sources.tables import BatchTable, History, KeyedTable
 from vouchline.streaming.inbox import Inbox, appending_to, for_each_batch, updating
+from vouchline.workspace import materialize_counted
 
 
 def stream_dedup_transactions(spark: SparkSession, inbox: Inbox, target: str) -> DataFrame:
@@ -48,46 +48,57 @@ def stream_referral_payment_match(spark: SparkSession, inbox: Inbox, target: str
     and not in the state of a stream-stream join, where a hot id would be tied to one task for good. Each batch
     appends the pairs that its rows complete to ``pairs`` under ``target``, which is returned.
     """
-    arrivals, pairs = BatchTable(spark, f"{target}/arrivals"), BatchTable(spark, f"{target}/pairs")
+    arrivals, pairs = History(spark, f"{target}/arrivals", "transaction_id"), BatchTable(spark, f"{target}/pairs")
 
     def pair_batch(rows: DataFrame, batch: int) -> None:
         arrivals.append(batch, rows.withColumn("arrived_in", F.lit(batch)))
-        seen = arrivals.read().transform(arrivals.narrowing(arrivals.read_batches([batch]), "transaction_id"))
-        in_time = f"lag_micros > 0 AND lag_micros <= {max_days * MICROS_PER_DAY}"
-        pairs.append(batch, _completed_pairs(seen, batch).where(in_time))
+        pairs.append(batch, _completed_pairs(arrivals.rows_for(batch), batch, max_days * MICROS_PER_DAY))
 
     referrals = inbox.typed(spark, REFERRALS).selectExpr(
         "false AS is_payment", ROW_POS, "transaction_id", "referral_at AS at", "referral_id", "referrer_id"
     )
     paid = inbox.typed(spark, TRANSACTIONS).where(is_paid())
     payments = paid.selectExpr("true AS is_payment", ROW_POS, "transaction_id", "transaction_at AS at")
-    both = referrals.unionByName(payments, allowMissingColumns=True).where("transaction_id IS NOT NULL")
+    both = referrals.unionByName(payments, allowMissingColumns=True).dropna(subset=["transaction_id", "at"])
     inbox.run(spark, target, pairs=for_each_batch(both, pair_batch))
     return pairs.read()
 
 
-def _completed_pairs(seen: DataFrame, batch: int) -> DataFrame:
-    """The pairs of a referral and a payment among ``seen`` whose later half arrived in ``batch``."""
+def _completed_pairs(seen: DataFrame, batch: int, max_micros: int) -> DataFrame:
+    """The timely pairs of a referral and a payment among ``seen`` whose later half arrived in ``batch``.
+
+    Time is cut into periods of the longest lag. A referral meets only the payments of its own period and the next, and
+    an old referral only the new ones, so pairs that are far apart or already stored are never formed.
+    """
+    seen, rows = materialize_counted(seen.withColumn("period", period_start("at", max_micros)))
     sides = "if(is_payment, NULL, transaction_id) AS claimed", "if(is_payment, transaction_id, NULL) AS paid"
-    claimed, paid = measure(seen.selectExpr(*sides), ["claimed", "paid"]).hot.values()
-
-    def paired(referrals_arrived: str, payments_arrived: str) -> DataFrame:
-        referrals = seen.where(f"NOT is_payment AND arrived_in {referrals_arrived} {batch}")
-        payments = seen.where(f"is_payment AND arrived_in {payments_arrived} {batch}").selectExpr(
-            "transaction_id", f"{ROW_POS} AS transaction_pos", "at AS paid_at"
-        )
-        return lookup_join(
-            referrals, payments, "transaction_id", hot=claimed, right_hot=paid, right_row_id="transaction_pos"
-        )
-
-    return union_all([paired("<=", "="), paired("=", "<")]).select(
+    claimed, paid = measure(seen.selectExpr(*sides), ["claimed", "paid"], rows=rows).hot.values()
+
+    referrals = (
+        seen.where("NOT is_payment")
+        .withColumn("period", F.expr(f"explode(array(period, period + {max_micros}))"))
+        .withColumn("is_new", F.expr(f"explode(if(arrived_in = {batch}, array(true, false), array(true)))"))
+    )
+    payments = seen.where("is_payment").selectExpr(
+        "transaction_id", "period", f"arrived_in = {batch} AS is_new", f"{ROW_POS} AS transaction_pos", "at AS paid_at"
+    )
+    matched = lookup_join(
+        referrals,
+        payments,
+        "transaction_id",
+        also_on=("period", "is_new"),
+        hot=claimed.without_null(),
+        right_hot=paid.without_null(),
+        right_row_id="transaction_pos",
+    )
+    return matched.select(
         F.col(ROW_POS).alias("referral_pos"),
         "transaction_pos",
         "transaction_id",
         "referral_id",
         "referrer_id",
         micros_between("at", "paid_at").alias("lag_micros"),
-    )
+    ).where(f"lag_micros > 0 AND lag_micros <= {max_micros}")
 
 
 def stream_column_profile(spark: SparkSession, inbox: Inbox, target: str) -> DataFrame:

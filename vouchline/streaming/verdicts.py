@@ -51,7 +51,7 @@ def stream_verdict_revisions(spark: SparkSession, inbox: Inbox, source: Source,
         decisions = latest_referral_log(logs).selectExpr(
             "user_referral_id AS referral_id", f"struct({ROW_POS}, created_at, is_reward_granted) AS decision"
         )
-        stored = table.read().transform(table.narrowing(decisions, "referral_id"))
+        stored = table.read(table.narrowing(decisions, "referral_id"))
         revised = (
             lookup_join(stored, decisions, "referral_id", hot=hot, row_id=REPORT_ID)
             .where("decision IS NOT NULL")
