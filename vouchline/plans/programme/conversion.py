@@ -45,11 +45,15 @@ def conversion_cohorts(spark: SparkSession, source: Source) -> DataFrame:
         ["at", "is_referral", ROW_POS],
         paid_at=remaining("min", "if(is_referral, NULL, at)"),
     )
-    months_after = F.coalesce(month_number("paid_at") - month_number("at"), F.lit(0))
+    took = month_number("paid_at") - month_number("at")
     offsets = (
         timeline.where("is_referral")
-        .groupBy(month_of("at").alias("cohort_month"), months_after.alias("months_after"))
-        .agg(F.expr("count(*) AS referrals"), F.expr("count(paid_at) AS converted"))
+        .select(month_of("at").alias("cohort_month"), took.alias("took"))
+        # Every referral enters its cohort at offset 0, so that row exists even if nobody converts in the first month.
+        .selectExpr("cohort_month", "stack(2, 0, false, took, true) AS (months_after, converts)")
+        .where("months_after IS NOT NULL")
+        .groupBy("cohort_month", "months_after")
+        .agg(F.expr("count_if(NOT converts) AS referrals"), F.expr("count_if(converts) AS converted"))
     )
     size = "sum(referrals) OVER (PARTITION BY cohort_month)"
     so_far = "sum(converted) OVER (PARTITION BY cohort_month ORDER BY months_after)"

@@ -9,7 +9,9 @@ WITH followed AS (
     WHERE referral_at IS NOT NULL GROUP BY 1, 2
 ),
 offsets AS (
-    SELECT cohort_month, coalesce(took, 0)::INTEGER AS months_after, count(took) AS converted FROM followed GROUP BY ALL
+    SELECT cohort_month, 0 AS months_after, count(*) FILTER (took = 0) AS converted FROM followed GROUP BY 1
+    UNION ALL
+    SELECT cohort_month, took::INTEGER, count(*) FROM followed WHERE took > 0 GROUP BY ALL
 )
 SELECT cohort_month, months_after, cohort_size, converted,
     sum(converted) OVER (PARTITION BY cohort_month ORDER BY months_after) / cohort_size AS cumulative_rate
