@@ -28,6 +28,7 @@ from vouchline.schema import (
     ROW_POS,
     STATUSES,
     TRANSACTIONS,
+    USER_SAVES,
     USERS,
 )
 
@@ -188,6 +189,7 @@ def awkward_tables(seed: int = 7) -> Tables:
     return tables | _warehouse() | {
         REFERRAL_UPDATES: updates.add_column(1, "batch_no", batches),
         REFERRAL_LINES: _delivered_lines(dirt),
+        USER_SAVES: raw_table(["user_log_id", "saved_at"], dirt.rows(4500, lambda: _save(dirt))),
     }
 
 
@@ -230,6 +232,10 @@ def _user(dirt: _Dirt) -> dict:
     }
 
 
+def _save(dirt: _Dirt) -> dict:
+    return {"user_log_id": dirt.number(dirt.randrange(4000)), "saved_at": dirt.instant()}
+
+
 def _lead(dirt: _Dirt) -> dict:
     return {
         "id": dirt.number(dirt.randrange(4000)),

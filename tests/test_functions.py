@@ -130,6 +130,20 @@ def test_every_known_zone_converts_and_no_other_fails(spark):
     noon = F.expr("TIMESTAMP_NTZ '2025-01-01 12:00:00'")
     local = evaluate(spark, lambda zone: V.to_local_time(noon, zone), [*zone_names(), "Mars/Base", "+07:00", None])
     assert all(local[:-3]) and local[-3:] == [None] * 3
+    hours = {zone: time.hour for zone, time in zip(zone_names(), local)}
+    assert (hours["ROC"], hours["EST"], hours["Asia/Jakarta"]) == (20, 7, 19) and "PST" not in hours
+
+
+def test_a_declared_layout_is_a_strict_second_reading(spark):
+    days = {"9/2/2024": date(2024, 9, 2), "02/29/2024": date(2024, 2, 29), "2024-03-01": date(2024, 3, 1)}
+    days |= dict.fromkeys(["13/2/2024", "2/29/2023", "9/2/24", " 9/2/2024", "9/2/2024\n", "9/2/0000", "", None])
+    assert evaluate(spark, lambda text: V.parse_date(text, "M/d/yyyy"), list(days)) == list(days.values())
+    times = {"09/03/2025 02:30": datetime(2025, 3, 9, 2, 30), "2024-03-01": datetime(2024, 3, 1)}
+    times |= dict.fromkeys(["9/02/2024 09:30", "02/13/2024 09:30", "09/02/2024 24:00", "09/02/2024 09:30:00"])
+    read = evaluate(spark, lambda text: V.parse_utc_timestamp(text, "dd/MM/yyyy HH:mm"), list(times))
+    assert read == list(times.values())
+    with pytest.raises(ValueError, match="MMM"):
+        V.parse_date("text", "d MMM yyyy")
 
 
 def test_printed_times_cut_the_fraction(spark):

@@ -8,12 +8,16 @@ from vouchline.operators.joins import broadcast_if_small
 from vouchline.plans.fraud.scorecard import rule_failure_breakdown
 from vouchline.plans.history.rewards import current_reward_logs
 from vouchline.plans.profiling.dataset import dataset_profile
+from vouchline.plans.report import publishing
 from vouchline.plans.report.explanations import referral_rule_flags
 from vouchline.plans.report.publishing import referral_report
 from vouchline.schema import EXPORTS
 from vouchline.session import temporary_settings
+from vouchline.sources.csv_files import write_csv
+from vouchline.sources.tables import KeyedTable
 
 LARGEST_METHOD_THE_JVM_COMPILES = 8000
+NO_AUTOMATIC_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def explained(df, capsys, mode: str = "formatted") -> str:
@@ -29,13 +33,38 @@ def test_each_table_is_scanned_once_and_no_step_is_serial_or_in_python(spark, aw
 
 
 def test_only_the_two_fixed_lookups_are_forced_into_broadcasts(spark, awkward, capsys):
-    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, NO_AUTOMATIC_BROADCASTS):
         plan = explained(referral_report(spark, awkward), capsys, "simple")
         assert re.findall(r"BroadcastHashJoin \[(\w+)", plan) == ["referral_reward_id", "user_referral_status_id"]
         beyond_the_bound = spark.range(9).join(broadcast_if_small(spark.range(9), max_bytes=50), "id")
         assert "Broadcast" not in explained(beyond_the_bound, capsys)
 
 
+def test_the_run_log_adds_no_shuffle(spark, awkward, tmp_path, capsys, monkeypatch):
+    def shuffles(report) -> int:
+        # A cached part that has run is printed twice, first as it ran and then as it was first planned.
+        plan = re.sub(r"(?m)^(\W*)\+- == Initial Plan ==\n(?:\1 .*\n)*", "", explained(report, capsys, "simple"))
+        return len(re.findall(r"\bExchange ", plan))
+
+    written = []
+    monkeypatch.setattr(publishing, "write_csv", lambda df, path: written.append(shuffles(df)) or write_csv(df, path))
+    with temporary_settings(spark, NO_AUTOMATIC_BROADCASTS):
+        publishing.run_report(spark, awkward, str(tmp_path))
+        assert written == [shuffles(referral_report(spark, awkward))]
+
+
+@pytest.mark.usefixtures("as_if_tables_were_large")
+def test_a_batch_filters_every_scan_of_a_keyed_table_before_any_shuffle(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    for batch in range(2):
+        table.append(batch, spark.range(40).selectExpr("id", "id DIV 2 AS referral", f"{batch} AS version"))
+    with temporary_settings(spark, NO_AUTOMATIC_BROADCASTS):
+        touched = table.read(table.narrowing(spark.range(3, 4).toDF("referral"), "referral"))
+        steps = " ".join(re.findall(r"\bExchange|LeftSemi|FileScan", explained(touched, capsys, "simple")))
+    assert steps == "Exchange LeftSemi FileScan Exchange Exchange LeftSemi FileScan"
+    assert sorted(map(tuple, touched.collect())) == [(6, 3, 1), (7, 3, 1)]
+
+
 def test_only_the_columns_that_a_result_needs_are_read(spark, awkward, capsys):
     schemas = " ".join(re.findall("ReadSchema: .*", explained(referral_rule_flags(spark, awkward), capsys)))
     assert "referrer_id" in schemas

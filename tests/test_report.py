@@ -12,7 +12,7 @@ from vouchline import cli
 from vouchline.crosscheck import crosscheck_sql
 from vouchline.plans.nightly import profile_then_report
 from vouchline.plans.report.publishing import publish_by_month, referral_report, run_report, write_report_csv
-from vouchline.plans.report.validation import ReportOptions
+from vouchline.plans.report.validation import VERDICT, ReportOptions
 from vouchline.schema import EXPORTS, LEADS, REFERRAL_COLUMNS, REFERRALS
 from vouchline.session import temporary_settings
 from vouchline.sources.csv_files import scan_csv_raw, write_csv
@@ -61,6 +61,7 @@ TRUTH_TABLE = {
     "membership ends that day": ({"membership_expired_date": "2024-05-10"}, True, None),
     "membership ended": ({"membership_expired_date": "2024-05-09"}, False, None),
     "no expiry date": ({"membership_expired_date": None}, False, None),
+    "expiry date from a spreadsheet": ({"membership_expired_date": "9/2/2024"}, False, None),
     "deleted": ({"is_deleted": "true"}, False, None),
     "unreadable deletion flag": ({"is_deleted": "no"}, False, None),
     "no log": ({"user_referral_id": "another"}, False, None),
@@ -136,8 +137,37 @@ def test_csv_exports_become_an_ordered_csv_report_with_a_run_log(spark, awkward,
     assert ids == list(range(101, 101 + len(ids)))
     with connect(awkward) as database:
         counts = database.sql(crosscheck_sql("stage_row_counts")).fetchall()
-    assert run.counts == {(stage, subject): rows for stage, subject, rows in counts if subject != "extra_rows"}
+    assert run.counts == {(stage, subject): rows for stage, subject, rows in counts}
     assert f"joined rows: {len(ids)}" in caplog.text
+    assert f"joined extra_rows: {len(ids) - len(awkward_tables()[REFERRALS])}" in caplog.text
+
+
+def pending_referrals(folder: Path, endings: list[str]) -> str:
+    """Exports with a valid pending referral for each of ``endings`` but the first, which ends the header."""
+    write_csv_files(exports(user_referral_statuses=[{"id": "1", "description": "Menunggu"}]), folder)
+    lines = [",".join(REFERRAL_COLUMNS), *(f",r{number},,,,,,,,,1" for number in range(1, len(endings)))]
+    (folder / f"{REFERRALS}.csv").write_bytes("".join(map(str.__add__, lines, endings)).encode())
+    return str(folder)
+
+
+@pytest.mark.parametrize(("first", "second"), [("\r\n", "\n"), ("\n", "\r\n")])
+def test_a_change_of_line_ending_loses_no_referral(spark, tmp_path, first, second):
+    run = run_report(spark, pending_referrals(tmp_path / "in", [first] * 51 + [second] * 50), str(tmp_path / "out"))
+    assert run.counts["verdict", "valid"] == run.report.count() == 100
+
+
+def test_a_broken_export_ends_the_job_before_anything_is_published(spark, tmp_path, capsys):
+    source = pending_referrals(tmp_path / "in", ["\n", '\n"', "\n", '"\n', "\n"])
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["report", source, str(tmp_path / "out"), "--no-multiline"])
+    assert "user_referrals.csv: a quote is left open" in capsys.readouterr().err
+    assert not (tmp_path / "out").exists()
+
+
+def test_the_command_line_takes_layouts(spark, cases_folder, tmp_path):
+    cli.main(["report", cases_folder, str(tmp_path), "--layout", "user_logs", "membership_expired_date", "M/d/yyyy"])
+    verdicts = {row["referral_id"]: row[VERDICT] for row in read_parts(tmp_path / "referral_report.csv")}
+    assert verdicts["expiry date from a spreadsheet"] == verdicts["sound"] == "True"
 
 
 def test_ids_hold_when_the_files_are_dealt_differently_between_passes(spark, tmp_path):

@@ -3,21 +3,29 @@
 import csv
 import gzip
 import logging
+import random
+import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
-from tests.sample_data import NAMES, as_source, exports, frame, write_csv_files
+from tests.sample_data import NAMES, as_source, exports, frame, write_csv_files, write_parquet
+from vouchline.plans.quality.deliveries import checked_export_load
 from vouchline.schema import LEADS, ROW_POS, USERS
 from vouchline.session import temporary_settings
-from vouchline.sources import csv_files
-from vouchline.sources.csv_files import read_csv, scan_csv_raw, write_csv
+from vouchline.sources.csv_files import BrokenCsvError, read_csv, scan_csv_raw, write_csv
 from vouchline.sources.csv_lines import split_fields
 from vouchline.sources.exports import Exports, load_available_tables, load_tables
-from vouchline.sources.tables import BatchTable, KeyedTable, replace_table
+from vouchline.sources.tables import BatchTable, History, KeyedTable, replace_table
 
-SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "0"}
+SMALL_SPLITS = {
+    "spark.sql.files.maxPartitionBytes": "4096",
+    "spark.sql.files.openCostInBytes": "0",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 AWKWARD_TEXT = [*NAMES, '"', '\\"', ",", " ", "\t", "a\rb", "a\r\nb", "\n", "null", "x" * 30_000]
 VERSIONS = "row_pos bigint, key string, id bigint"
 
@@ -74,29 +82,103 @@ def test_row_order_holds_across_splits_and_files(spark, tmp_path):
         assert in_file_order(table.repartition(3)) == [(str(number),) for number in range(10_000)]
 
 
-@pytest.mark.parametrize("text", ["one line", "two\nlines"])
-def test_a_large_file_is_split_unless_it_has_quoted_line_breaks(spark, tmp_path, monkeypatch, text):
-    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 1000)
+@pytest.mark.parametrize("text", ["one line", "two\nlines", "many\n" * 3000], ids=["plain", "broken", "many splits"])
+def test_a_large_file_is_split_even_if_it_has_quoted_line_breaks(spark, tmp_path, text):
     rows = [(str(number), text if number == 1500 else 'say "hi"') for number in range(2000)]
     with open(tmp_path / "large.csv", "w", newline="") as file:
         csv.writer(file, lineterminator="\n").writerows([("n", "text"), *rows])
     with temporary_settings(spark, SMALL_SPLITS):
         table = scan_csv_raw(spark, str(tmp_path / "large.csv"))
-        assert (table.rdd.getNumPartitions() > 1) == (text == "one line")
+        assert table.select(F.spark_partition_id()).distinct().count() > 1
         assert in_file_order(table) == rows
 
 
-@pytest.mark.parametrize(
-    ("line", "fields", "is_split"),
-    [('5" nail,b', ('5" nail', "b"), True), ('5" nail,"b\nc"', ('5" nail', "b\nc"), False)],
-)
-def test_a_stray_quote_is_not_taken_for_a_line_break(spark, tmp_path, monkeypatch, line, fields, is_split):
-    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 1000)
+@pytest.mark.parametrize(("line", "fields"), [('5" nail,b', ('5" nail', "b")), ('5" nail,"b\nc"', ('5" nail', "b\nc"))])
+def test_a_stray_quote_is_not_taken_for_a_line_break(spark, tmp_path, line, fields):
     (tmp_path / "large.csv").write_text("a,b\n" + f"{line}\n" * 2000)
     with temporary_settings(spark, SMALL_SPLITS):
-        table = scan_csv_raw(spark, str(tmp_path / "large.csv"))
-        assert (table.rdd.getNumPartitions() > 1) == is_split
-        assert in_file_order(table) == [fields] * 2000
+        assert in_file_order(scan_csv_raw(spark, str(tmp_path / "large.csv"))) == [fields] * 2000
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize("last", ["plain", 'str"ay'])
+def test_line_endings_may_be_mixed_and_lines_of_spaces_are_skipped(spark, tmp_path, multiline, last):
+    content = f'\r\n  \na,b\r\n1,x\n   \r\n2,"y"\r\n\n , \na,b\n#3,""\r\n4\n5,{last}'
+    (tmp_path / "mixed.csv").write_bytes(content.encode())
+    rows = [("1", "x"), ("2", "y"), (" ", " "), ("a", "b"), ("#3", None), ("4", None), ("5", last)]
+    assert in_file_order(scan_csv_raw(spark, str(tmp_path / "mixed.csv"), multiline)) == rows
+
+
+@pytest.mark.parametrize(
+    ("line", "multiline", "problem"),
+    [
+        ('2,"y', True, "a quote is left open"),
+        ('2,"y\n3,z"', False, "a quote is left open"),
+        ("2,y,", True, "a record has more fields"),
+        ('2,"y\n",z\n"', True, "a record has more fields"),
+    ],
+)
+def test_a_broken_file_fails_by_name(spark, tmp_path, line, multiline, problem):
+    (tmp_path / "sound.csv").write_text("a,b\n1,x\n")
+    (tmp_path / "damaged.csv").write_text(f"a,b\n1,x\n{line}\n" + "4,w\n" * 1000)
+    with pytest.raises(BrokenCsvError, match=f"^[^;]*damaged.csv: {problem}[^;]*$"):
+        scan_csv_raw(spark, str(tmp_path), multiline)
+
+
+def test_parts_with_another_header_or_none_at_all_fail_by_name(spark, tmp_path):
+    for name, content in {"1.csv": "", "2.csv": "a,b\n1,2\n", "3.csv": "b,a\n2,1\n"}.items():
+        (tmp_path / name).write_text(content)
+    with pytest.raises(BrokenCsvError, match="3.csv: the header differs"):
+        scan_csv_raw(spark, str(tmp_path))
+    with pytest.raises(BrokenCsvError, match="1.csv: there is no header"):
+        scan_csv_raw(spark, str(tmp_path / "1.csv"))
+
+
+def read_by_character(content: str) -> tuple[str, list[list[str | None]]]:
+    """The outcome of a file and its records after the header, found one character at a time."""
+    records, record, raw, state = [], [""], "", "start"
+    for sign in re.findall("\r\n|.", content, re.DOTALL):
+        raw += sign
+        if sign == '"' and state != "bare":
+            record[-1] += sign * (state == "closed")
+            state = "closed" if state == "quoted" else "quoted"
+        elif state == "quoted" or sign not in (",", "\n", "\r\n"):
+            record[-1] += sign
+            state = "quoted" if state == "quoted" else "bare"
+        elif sign == ",":
+            record, state = [*record, ""], "start"
+        else:
+            records += [record] * bool(raw.removesuffix(sign).strip(" "))
+            record, raw, state = [""], "", "start"
+    if any(len(each) > len(records[0]) for each in records):
+        return "too_long", []
+    padded = [[field or None for field in each] + [None] * (len(records[0]) - len(each)) for each in records[1:]]
+    return ("open_quote", []) if state == "quoted" else ("loaded", padded)
+
+
+def test_each_file_of_any_content_is_loaded_whole_or_not_at_all(spark, tmp_path):
+    chance, contents = random.Random(5), {}
+    signs = ["a", "é", " ", "\\", ",", "\n", "\r\n", ',"",', ',"a,"""\n', '"', '"', "\t", "\r"]
+    (tmp_path / "in").mkdir()
+    for number in range(300):
+        body = "".join(chance.choices(signs[: chance.randint(8, len(signs))], k=chance.randrange(25)))
+        contents[f"{number}.csv"] = chance.choice(["", "a,b,c,d\n", 'a,"b",c,d,e\r\n']) + body + "\n"
+        (tmp_path / "in" / f"{number}.csv").write_bytes(contents[f"{number}.csv"].encode("utf-8-sig"))
+    expected = {name: read_by_character(content) for name, content in contents.items()}
+
+    outcomes = checked_export_load(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()
+    found = {row.file_name: (row.outcome, []) for row in outcomes}
+    for record in spark.read.parquet(str(tmp_path / "out")).orderBy(ROW_POS).collect():
+        found[record.file_name][1].append(record.fields)
+    assert found == expected
+    assert {row.outcome for row in outcomes if row.row_count is None} == {"too_long", "open_quote"}
+
+
+def test_a_table_in_two_formats_is_refused(spark, tmp_path):
+    tables = {USERS: exports()[USERS]}
+    write_csv_files(tables, tmp_path)
+    with pytest.raises(ValueError, match="user_logs.csv and .*user_logs.parquet"):
+        load_tables(spark, write_parquet(tables, tmp_path), [USERS])
 
 
 def test_an_absent_export_is_named_or_skipped(spark, tmp_path, caplog):
@@ -158,3 +240,20 @@ def test_a_keyed_table_keeps_each_keys_latest_row(spark, tmp_path, snapshot_ever
         table.append(batch, table.newer(frame(spark, rows, VERSIONS), ["id"]))
     assert_same_rows(table.read().collect(), [(1, "a", 5), (5, "b", 0), (6, None, 2), (11, "c", 3)])
     assert_same_rows(table.read_batches([4]).collect(), [(11, "c", 3)])
+
+
+@pytest.mark.usefixtures("as_if_tables_were_large")
+def test_a_history_is_merged_into_sorted_runs_and_filtered_at_the_scan(spark, tmp_path, capsys):
+    rows = [(100 * batch + key, f"k{key}", batch) for batch in range(7) for key in range(batch, 60, batch**2 + 1)]
+    for batch in (0, 1, 2, 3, 3, 4, 5, 6):
+        history = History(spark, str(tmp_path), "key", fan_in=2)
+        history.append(batch, frame(spark, [row for row in rows if row[2] == batch], VERSIONS))
+    found = history.rows_for(6)
+    assert_same_rows(found.collect(), [row for row in rows if row[1] in ("k6", "k43")])
+    assert_same_rows(history.read().collect(), rows)
+
+    assert {Path(file).parent.name for file in found.inputFiles()} == {"0-3", "4-5", "batch=6"}
+    buckets = [row["_bucket"] for row in pq.read_table(sorted(tmp_path.glob("runs/0-3/part-*"))).to_pylist()]
+    assert buckets == sorted(buckets)
+    found.explain("formatted")
+    assert "PushedFilters: [In(_bucket" in capsys.readouterr().out

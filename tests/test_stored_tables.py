@@ -6,13 +6,15 @@ import pytest
 
 from tests.comparison import assert_matches_crosscheck
 from tests.sample_data import as_source, awkward_tables, cut, exports
+from vouchline.operators.key_filter import KeyFilter
+from vouchline.plans.catalog import ANALYSES
 from vouchline.plans.incremental.leads import current_leads_upsert
 from vouchline.plans.incremental.profile import profile_incremental_merge
-from vouchline.plans.incremental.referrals import referrals_upsert, report_incremental_refresh, verdict_changes
+from vouchline.plans.incremental.referrals import referrals_upsert, report_incremental_refresh
 from vouchline.plans.quality.deliveries import referral_csv_ingest
 from vouchline.plans.quality.loading import typed_tables_load
 from vouchline.plans.report import batches
-from vouchline.schema import EXPORTS, LEADS, REFERRAL_LINES, REFERRAL_UPDATES, REFERRALS, USERS
+from vouchline.schema import LEADS, REFERRAL_LINES, REFERRAL_UPDATES, REFERRALS, USERS
 from vouchline.sources.exports import Exports, load_tables
 from vouchline.sources.tables import BatchTable
 
@@ -49,8 +51,11 @@ def test_referrals_without_an_id_are_quarantined(spark, awkward, tmp_path):
 
 
 def test_filtering_the_lookups_for_a_small_batch_changes_no_verdict(spark, awkward, monkeypatch):
+    filters = []
     monkeypatch.setattr(batches, "MIN_SPARED_ROWS", 0)
-    assert_matches_crosscheck(verdict_changes(spark, awkward), "verdict_changes", awkward)
+    monkeypatch.setattr(batches, "KeyFilter", lambda *arguments: filters.append(KeyFilter(*arguments)) or filters[-1])
+    assert_matches_crosscheck(report_incremental_refresh(spark, awkward), "report_incremental_refresh", awkward)
+    assert len(filters) >= 2
 
 
 @pytest.mark.parametrize("pieces", [1, 4])
@@ -73,12 +78,25 @@ def test_a_delivered_file_is_loaded_once(spark, awkward, tmp_path):
 def test_a_second_typed_load_replaces_the_first(spark, small, awkward, tmp_path):
     typed_tables_load(spark, small, str(tmp_path))
     typed_tables_load(spark, awkward, str(tmp_path))
-    stored = {name: spark.read.parquet(str(tmp_path / name)) for name in EXPORTS}
+    stored = load_tables(spark, tmp_path)
     assert all(table.count() == len(awkward_tables()[name]) for name, table in stored.items())
     typed_columns = {("id", "bigint"), ("membership_expired_date", "date"), ("is_deleted", "boolean")}
     assert typed_columns < set(stored[USERS].dtypes)
 
 
+def test_later_jobs_read_the_typed_tables(spark, awkward, tmp_path):
+    typed_tables_load(spark, awkward, str(tmp_path))
+    for name in ("referral_report", "pending_referral_ageing", "late_arrival_audit"):
+        assert_matches_crosscheck(ANALYSES[name](spark, tmp_path), name, awkward)
+    assert ANALYSES["unreadable_cells"](spark, tmp_path).where("expected_type <> 'zone'").isEmpty()
+
+
+@pytest.mark.parametrize("name", ["typed_tables_load", "deleted_member_erasure"])
+def test_copies_never_replace_the_exports(spark, awkward, name):
+    with pytest.raises(ValueError, match="holds the exports themselves"):
+        ANALYSES[name](spark, awkward, f"file://{awkward}/")
+
+
 def test_a_typed_load_writes_nothing_when_a_column_is_absent(spark, tmp_path):
     tables = exports()
     tables[REFERRALS] = tables[REFERRALS].drop_columns("referee_name")

@@ -12,9 +12,10 @@ from vouchline.plans.catalog import ANALYSES, TOPICS
 from vouchline.plans.nightly import PROFILE_OUTPUT, REPORT_OUTPUT, output_path, profile_then_report
 from vouchline.plans.profiling.dataset import run_profile
 from vouchline.plans.report.publishing import run_report
-from vouchline.plans.report.validation import STRICT, ReportOptions
+from vouchline.plans.report.validation import ReportOptions
 from vouchline.schema import EXPORTS
 from vouchline.session import start_session
+from vouchline.sources.exports import ExportFolder
 from vouchline.sources.tables import replace_table
 from vouchline.streaming import alerts, payments, verdicts
 from vouchline.streaming.inbox import Inbox
@@ -33,6 +34,7 @@ STREAMS = {
 }
 
 _SOURCE_HELP = "folder with one <table>.csv or <table>.parquet per export"
+_SWITCHES = {option.name: option.metadata["help"] for option in fields(ReportOptions) if option.type is bool}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -64,10 +66,17 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
     profile.add_argument("--tables", nargs="+", default=list(EXPORTS), help="tables to profile; the exports by default")
     for command in (nightly, report):
-        command.add_argument("--strict", action="store_true", help="switch on all of the following")
-        for option in fields(ReportOptions):
-            flag = f"--{option.name.replace('_', '-')}"
-            command.add_argument(flag, action="store_true", help=option.metadata["help"])
+        command.add_argument("--strict", action="store_true", help="switch on the next four options")
+        for name, effect in _SWITCHES.items():
+            command.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=effect)
+        command.add_argument(
+            "--layout",
+            action="append",
+            default=[],
+            nargs=3,
+            metavar=("TABLE", "COLUMN", "LAYOUT"),
+            help='also read this date or instant column in a layout such as M/d/yyyy or "dd/MM/yyyy HH:mm"',
+        )
 
     analyse = commands.add_parser("analyse", help="run one analysis")
     analyse.add_argument("name", choices=ANALYSES, metavar="name", help="as shown by the list command")
@@ -84,6 +93,14 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--poll", help='keep running and look for files this often, such as "1 minute"')
     stream.set_defaults(run=_stream)
+
+    for command in (nightly, report, profile, analyse, stream):
+        command.add_argument(
+            "--multiline",
+            action=argparse.BooleanOptionalAction,
+            default=True,
+            help="whether a quoted CSV field may span lines; if not, a quote left open on its line is an error",
+        )
     return parser
 
 
@@ -95,27 +112,33 @@ def _listing() -> str:
 
 
 def _options(args: argparse.Namespace) -> ReportOptions:
-    chosen = {option.name: getattr(args, option.name) for option in fields(ReportOptions)}
-    return STRICT if args.strict else ReportOptions(**chosen)
+    layouts = {}
+    for table, column, layout in args.layout:
+        layouts.setdefault(table, {})[column] = layout
+    return ReportOptions(**{name: args.strict or getattr(args, name) for name in _SWITCHES}, layouts=layouts)
+
+
+def _source(args: argparse.Namespace) -> ExportFolder:
+    return ExportFolder(args.source, args.multiline)
 
 
 def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
-    profile_then_report(spark, args.source, args.target, _options(args)).drop("header").show()
+    profile_then_report(spark, _source(args), args.target, _options(args)).drop("header").show()
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    run_report(spark, args.source, output_path(args.target, REPORT_OUTPUT), _options(args))
+    run_report(spark, _source(args), output_path(args.target, REPORT_OUTPUT), _options(args))
 
 
 def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
-    run_profile(spark, args.source, output_path(args.target, PROFILE_OUTPUT), args.tables)
+    run_profile(spark, _source(args), output_path(args.target, PROFILE_OUTPUT), args.tables)
 
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     analysis = ANALYSES[args.name]
     if args.target and "target" not in inspect.signature(analysis).parameters:
         raise ValueError(f"{args.name} stores nothing of its own; use --output to keep its result")
-    result = analysis(spark, args.source, **({"target": args.target} if args.target else {}))
+    result = analysis(spark, _source(args), **({"target": args.target} if args.target else {}))
     if args.output:
         replace_table(result, args.output)
     else:
@@ -128,4 +151,4 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if needs_source and not args.source:
         raise ValueError(f"{args.name} needs --source for the tables that do not stream")
     inbox = Inbox(args.inbox, args.files_per_batch, args.poll)
-    job(spark, inbox, target=args.target, **({"source": args.source} if needs_source else {}))
+    job(spark, inbox, target=args.target, **({"source": _source(args)} if needs_source else {}))

@@ -2,7 +2,8 @@
 
 Each statement is a ``.sql`` file beside the code that it checks, written plainly and with no thought for scale.
 It reads the raw tables as views of the same names, may use the common tables in ``plans/common_tables.sql``,
-and may abbreviate the expressions below as ``@name(column)``.
+and may abbreviate the expressions below as ``@name(column)``. ``@report_stages`` repeats the common tables,
+so that a statement can run them again on inputs of its own.
 """
 
 import re
@@ -27,6 +28,10 @@ ABBREVIATIONS = {
             THEN try_cast(rtrim($x, 'Z') AS TIMESTAMP)
         WHEN regexp_full_match($x, '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?[+-]\d\d:\d\d')
             THEN timezone('UTC', try_cast($x AS TIMESTAMPTZ)) END""",
+    "month_first": r"""CASE WHEN regexp_full_match($x, '\d\d?/\d\d?/\d{4}')
+        THEN try_strptime($x, '%m/%d/%Y')::DATE END""",
+    "day_first": r"""CASE WHEN regexp_full_match($x, '\d\d/\d\d/\d{4} \d\d:\d\d')
+        THEN try_strptime($x, '%d/%m/%Y %H:%M') END""",
     "known": "($x IN (SELECT name FROM pg_timezone_names()))",
     "strip": r"regexp_replace($x, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')",
     "title": r"""array_to_string(list_transform(regexp_extract_all($x, '\p{L}+|\P{L}+'),
@@ -44,10 +49,14 @@ SOURCE_COLUMNS_SQL = "source_columns(table_name, column_name, kind, place) AS (V
 
 def crosscheck_sql(name: str) -> str:
     """The complete DuckDB statement for the analysis ``name``."""
-    body = _statement_files()[name].read_text(encoding="utf-8")
+    body = _statement(name).replace("@report_stages", _statement("common_tables"))
     return _expand(f"WITH {_common_tables()}\nSELECT * FROM (\n{body})")
 
 
+def _statement(name: str) -> str:
+    return _statement_files()[name].read_text(encoding="utf-8")
+
+
 @cache
 def _statement_files() -> dict[str, Path]:
     return {path.stem: path for path in _PACKAGE.rglob("*.sql")}
@@ -68,7 +77,7 @@ def _common_tables() -> str:
         for place, (column, kind) in enumerate(kinds.items())
     )
     tables.append(SOURCE_COLUMNS_SQL.format(rows=", ".join(listed)))
-    tables.append(_statement_files()["common_tables"].read_text(encoding="utf-8"))
+    tables.append(_statement("common_tables"))
     return ",\n".join(tables)
 
 

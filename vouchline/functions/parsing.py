@@ -4,6 +4,7 @@ Every cast sits behind a pattern. Spark's own casts accept more than the exports
 ``10:15:00`` as a time today), and reject the rest by throwing an exception per row.
 """
 
+import re
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
@@ -24,6 +25,7 @@ _NUMERAL = r"\A *+[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})? *+\z"
 _DAY = r"(?!0000)\d{4}-[01]\d-[0-3]\d"
 _CLOCK = r"[T ][0-2]\d:[0-5]\d:[0-5]\d(?:\.\d++)?"
 _OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
+_LAYOUT_DIGITS = {"yyyy": r"(\d{4})"} | {unit * least: rf"(\d{{{least},2}})" for unit in "MdHms" for least in (1, 2)}
 
 
 def missing_to_null(text: ColumnOrName, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
@@ -49,23 +51,46 @@ def parse_numeric(text: ColumnOrName) -> Column:
     )
 
 
-def parse_date(text: ColumnOrName) -> Column:
-    """A real calendar day, written exactly ``yyyy-MM-dd``."""
+def parse_date(text: ColumnOrName, layout: str | None = None) -> Column:
+    """A real calendar day, written exactly ``yyyy-MM-dd`` or else in ``layout`` (see ``parse_in_layout``)."""
     text = as_column(text)
-    return F.when(text.rlike(rf"\A{_DAY}\z"), text.try_cast("date"))
+    day = F.when(text.rlike(rf"\A{_DAY}\z"), text.try_cast("date"))
+    return F.coalesce(day, parse_in_layout(text, layout).cast("date")) if layout else day
 
 
-def parse_utc_timestamp(text: ColumnOrName) -> Column:
-    """An ISO-8601 instant as its UTC wall-clock time, whatever the session's time zone.
+def parse_utc_timestamp(text: ColumnOrName, layout: str | None = None) -> Column:
+    """An ISO-8601 instant, or else one in ``layout``, as its UTC wall-clock time, whatever the session's time zone.
 
     A date alone is midnight, a time without an offset is UTC, and fractions are cut to microseconds.
     """
     text = as_column(text)
     wall_clock = F.regexp_replace(text, rf"{_OFFSET}\z", "").try_cast("timestamp_ntz")
     offset = F.substring(text, -6, 6).try_cast("interval hour to minute")
-    return F.when(text.rlike(rf"\A{_DAY}(?:{_CLOCK}Z?)?\z"), text.try_cast("timestamp_ntz")).when(
+    instant = F.when(text.rlike(rf"\A{_DAY}(?:{_CLOCK}Z?)?\z"), text.try_cast("timestamp_ntz")).when(
         text.rlike(rf"\A{_DAY}{_CLOCK}{_OFFSET}\z"), wall_clock - offset
     )
+    return F.coalesce(instant, parse_in_layout(text, layout)) if layout else instant
+
+
+def parse_in_layout(text: ColumnOrName, layout: str) -> Column:
+    """A real wall-clock time whose whole text fits a layout such as ``M/d/yyyy`` or ``dd/MM/yyyy HH:mm``.
+
+    ``yyyy`` is four digits. ``M``, ``d``, ``H``, ``m`` and ``s`` are one or two, and exactly two when doubled. Spark's
+    own patterns are not used, as they fail the job on text that older versions would have read.
+    """
+    pieces = [match[0] for match in re.finditer(r"([A-Za-z])\1*|[^A-Za-z]+", layout)]
+    tokens = [piece for piece in pieces if re.match("[A-Za-z]", piece)]
+    units = [token[0] for token in tokens]
+    if not (_LAYOUT_DIGITS.keys() >= set(tokens) and len(set(units)) == len(units) and set("yMd") <= set(units)):
+        raise ValueError(f"A layout has yyyy, M and d, may have H, m and s, and has no other letters: {layout!r}")
+    pattern = r"\A" + "".join(_LAYOUT_DIGITS.get(piece, re.escape(piece)) for piece in pieces) + r"\z"
+    text = as_column(text)
+    year, month, day, hour, minute, second = (
+        F.regexp_extract(text, pattern, units.index(unit) + 1).try_cast("int") if unit in units else F.lit(0)
+        for unit in "yMdHms"
+    )
+    fits = text.rlike(pattern) & (year > 0) & (second < 60)
+    return F.when(fits, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
 
 def nullable_int(value: ColumnOrName) -> Column:
@@ -78,7 +103,7 @@ def extract_int(text: ColumnOrName) -> Column:
     return nullable_int(F.regexp_substr(as_column(text), F.lit("[0-9]+")))
 
 
-PARSERS: dict[Kind, Callable[[ColumnOrName], Column]] = {
+PARSERS: dict[Kind, Callable[..., Column]] = {
     Kind.FLAG: parse_boolean,
     Kind.NUMBER: parse_numeric,
     Kind.DATE: parse_date,

@@ -4,10 +4,9 @@ Instants are held as ``timestamp_ntz`` in UTC. Nothing here passes through the s
 daylight-saving gaps would shift some of them by an hour.
 """
 
-import zoneinfo
 from functools import cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from vouchline.functions.columns import ColumnOrName, as_column, is_one_of
@@ -21,14 +20,16 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 UNKNOWN_PERIOD = "unknown"
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-# Entries of the time zone database that the JVM does not accept.
-_UNSUPPORTED_ZONES = {"Factory", "ROC", "localtime"}
+# Old IANA names that the JVM does not list. Spark resolves all of them but the first.
+_UNLISTED_ZONES = ("ROC", "EST", "HST", "MST")
 
 
 @cache
 def zone_names() -> tuple[str, ...]:
-    """The IANA time zone names."""
-    return tuple(sorted(zoneinfo.available_timezones() - _UNSUPPORTED_ZONES))
+    """The IANA time zone names, from the JVM, because that is what converts the times."""
+    listed = getattr(SparkSession.active()._jvm, "java.time.ZoneId").getAvailableZoneIds().toString()
+    names = (name for name in listed.strip("[]").split(", ") if not name.startswith("SystemV/"))
+    return tuple(sorted({*names, *_UNLISTED_ZONES}))
 
 
 def is_known_zone(zone: ColumnOrName) -> Column:
@@ -37,8 +38,8 @@ def is_known_zone(zone: ColumnOrName) -> Column:
 
 
 def known_zone(zone: ColumnOrName) -> Column:
-    """The zone if it is known, else null."""
-    return F.when(is_known_zone(zone), as_column(zone))
+    """The zone if it is known, under a name that Spark can convert to; else null."""
+    return F.when(as_column(zone) == "ROC", "Asia/Taipei").when(is_known_zone(zone), as_column(zone))
 
 
 def coalesce_timezone(*zones: ColumnOrName) -> Column:

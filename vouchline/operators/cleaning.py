@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from vouchline.functions.columns import quote_name, quote_text
 from vouchline.functions.parsing import MISSING_TOKENS, PARSERS
@@ -28,9 +28,16 @@ def normalize_nulls(
     return df.selectExpr(*(cleaned(quote_name(name)) if name in columns else quote_name(name) for name in df.columns))
 
 
-def apply_types(df: DataFrame, kinds: Mapping[str, Kind]) -> DataFrame:
-    """Read each text column as its kind. Missing and unreadable cells become null; no row is dropped."""
-    parsed = {name: PARSERS[kinds[name]](name) for name in df.columns if kinds.get(name) in PARSERS}
+def apply_types(df: DataFrame, kinds: Mapping[str, Kind], layouts: Mapping[str, str] | None = None) -> DataFrame:
+    """Read each text column as its kind. Missing and unreadable cells become null; no row is dropped.
+
+    ``layouts`` gives date and instant columns a second layout to try. Columns that are typed already stay as they are.
+    """
+
+    def read(name: str) -> Column:
+        return PARSERS[kinds[name]](name, layouts[name]) if layouts and name in layouts else PARSERS[kinds[name]](name)
+
+    parsed = {name: read(name) for name, dtype in df.dtypes if dtype == "string" and kinds.get(name) in PARSERS}
     return normalize_nulls(df.withColumns(parsed) if parsed else df)
 
 

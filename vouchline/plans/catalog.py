@@ -5,14 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from vouchline.plans.fraud import bursts, claims, grants, scorecard
-from vouchline.plans.history import leads, members, rewards
+from vouchline.plans.history import as_of, erasure, leads, members, rewards
 from vouchline.plans.incremental import profile, referrals
 from vouchline.plans.models import anomalies, predictions, segments
 from vouchline.plans.network import groups, sponsorship
 from vouchline.plans.profiling import approximate, dataset, relations, typed, values
 from vouchline.plans.programme import conversion, outcomes, reach
 from vouchline.plans.quality import deliveries, keys, loading, reconciliation, timing
-from vouchline.plans.report import counts, explanations, local_times, publishing
+from vouchline.plans.report import counts, explanations, local_times, publishing, variants
 from vouchline.plans.steps import joining, measuring, reading, ruling
 
 type Analysis = Callable[..., DataFrame]
@@ -22,6 +22,8 @@ TOPICS: dict[str, tuple[Analysis, ...]] = {
         publishing.referral_report,
         publishing.strict_referral_report,
         publishing.deduplicated_report,
+        variants.declared_layout_report,
+        variants.point_in_time_report,
         publishing.report_monthly_partitions,
         counts.stage_row_counts,
         explanations.enriched_referrals,
@@ -64,6 +66,8 @@ TOPICS: dict[str, tuple[Analysis, ...]] = {
     "Histories": (
         members.current_users,
         members.user_history_versions,
+        as_of.member_participation,
+        erasure.deleted_member_erasure,
         rewards.current_reward_logs,
         rewards.month_end_grant_state,
         leads.lead_status_transitions,

@@ -1,5 +1,6 @@
 """Referral files that clubs send in, whose headers and lines cannot be trusted."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,15 +8,18 @@ from pyspark.sql import functions as F
 
 from vouchline.functions.columns import quote_text
 from vouchline.operators.cleaning import normalize_nulls
+from vouchline.operators.frames import literal_rows
 from vouchline.operators.joins import balanced_join
 from vouchline.schema import REFERRAL_COLUMNS, REFERRAL_LINES, ROW_POS
 from vouchline.session import concurrently
-from vouchline.sources.csv_files import pin_positions
+from vouchline.sources.csv_files import FAULTS, CsvDelivery, pin_positions
 from vouchline.sources.csv_lines import BAD_QUOTES, EMPTY, OK, SHORT, TOO_LONG, file_headers, parse_lines
 from vouchline.sources.exports import Exports, Source
-from vouchline.sources.tables import BatchTable
+from vouchline.sources.tables import BatchTable, replace_table
 from vouchline.workspace import materialize, scratch_folder
 
+log = logging.getLogger(__name__)
+
 _EXPECTED = f"array({', '.join(map(quote_text, REFERRAL_COLUMNS))})"
 _IS_SOUND = f"outcome IN ('{OK}', '{SHORT}')"
 _IS_REJECTED = f"outcome IN ('{BAD_QUOTES}', '{TOO_LONG}')"
@@ -62,6 +66,42 @@ def _add_new_files(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def checked_export_load(
+    spark: SparkSession, folder: str, target: str | None = None, multiline: bool = True
+) -> DataFrame:
+    """Load each CSV file of a folder whole or not at all, and name every broken one with its fault.
+
+    The table at ``target`` is replaced by the records of the sound files: ``file_name``, ``row_pos``, the file's
+    ``header``, and as many ``fields``, the missing and absent ones null. Returns one row per file with its ``outcome``
+    and, if it was loaded, the totals of what is stored.
+    """
+    delivery = CsvDelivery(spark, folder, multiline)
+    for file in delivery.files:
+        if file.fault:
+            log.error("Rejected %s: %s", delivery.location(file.name), FAULTS[file.fault])
+    listing = [{"file_name": file.name, "header": file.header, "fault": file.fault} for file in delivery.files]
+    files = literal_rows(spark, listing, "file_name string, header array<string>, fault string")
+
+    sound = [file for file in delivery.files if not file.fault]
+    columns = [f"field_{index}" for index in range(max([1, *(len(file.header) for file in sound)]))]
+    rows = normalize_nulls(delivery.rows(sound, columns), columns=columns).withColumnRenamed("_file", "file_name")
+    fields = f"slice(array({', '.join(columns)}), 1, size(header)) AS fields"
+    records = rows.join(F.broadcast(files), "file_name").selectExpr("file_name", ROW_POS, "header", fields)
+
+    measures = {
+        "row_count": "count(*)",
+        "null_cells": "sum(size(fields) - size(array_compact(fields)))",
+        "text_length": "sum(length(array_join(fields, '')))",
+    }
+    stored = replace_table(records, target, "checked-exports").groupBy("file_name")
+    totals = stored.agg(*(F.expr(f"{measure} AS {name}") for name, measure in measures.items()))
+    return files.join(totals, "file_name", "left").selectExpr(
+        "file_name",
+        "coalesce(fault, 'loaded') AS outcome",
+        *(f"if(fault IS NULL, coalesce({name}, 0), NULL) AS {name}" for name in measures),
+    )
+
+
 def csv_delivery_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Check each delivered file's header against the expected one, and count its sound and malformed lines."""
     lines = _lines(spark, source)

@@ -31,12 +31,14 @@ def typed_tables_load(spark: SparkSession, source: Source, target: str | None =
 
     No row is dropped. Each table gains ``unreadable_count``, the number of the row's cells that held text
     but could not be read. A table that lacks an expected column fails the load before anything is written.
+    ``target`` then serves as the source of any job that reads the seven exports.
     """
     target = target or scratch_folder(spark, "typed-tables")
     exports = Exports(spark, source)
+    exports.check_apart(target)
     typed = {name: _typed_with_count(exports.text(name), kinds) for name, kinds in EXPORTS.items()}
-    stored = concurrently(spark, (partial(replace_table, table, f"{target}/{name}") for name, table in typed.items()))
-    return dict(zip(typed, stored))[REFERRALS]
+    writes = (partial(replace_table, table, f"{target}/{name}.parquet") for name, table in typed.items())
+    return dict(zip(typed, concurrently(spark, writes)))[REFERRALS]
 
 
 def _typed_with_count(text: DataFrame, kinds: dict[str, Kind]) -> DataFrame:

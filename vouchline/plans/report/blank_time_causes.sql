@@ -8,6 +8,7 @@ WITH times AS (
 )
 SELECT column_name,
     CASE WHEN instant IS NULL THEN 'no_instant' WHEN offered IS NOT NULL THEN 'unknown_zone'
-        WHEN referrer_id IS NULL THEN 'no_referrer' ELSE 'no_zone' END AS cause,
+        WHEN referrer_id IS NULL THEN 'no_referrer'
+        WHEN referrer_id IN (SELECT user_id FROM typed_user_logs) THEN 'no_zone' ELSE 'unknown_referrer' END AS cause,
     count(*) AS row_count, count(*) FILTER (NOT is_business_logic_valid) AS invalid_rows
 FROM times WHERE shown IS NULL GROUP BY ALL

@@ -1,6 +1,7 @@
 """The run log of the validation job: rows loaded, kept and joined, and the verdict totals."""
 
 from py4j.protocol import Py4JJavaError
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from vouchline.schema import LEADS, REFERRALS, REWARD_LOGS, USERS
 from vouchline.sources.exports import Exports, Source
 
 _HISTORY_KEYS = {USERS: "user_id", LEADS: "lead_id", REWARD_LOGS: "user_referral_id"}
+_STAGES = ("loaded", "current", "joined", "verdict")
 
 
 def validity_counts(validated: DataFrame) -> DataFrame:
@@ -44,7 +46,7 @@ def stage_row_counts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 class RunLog:
-    """Counts rows as they flow towards a write, which spares reading the inputs a second time.
+    """Counts rows as they flow towards a write, which spares reading the inputs a second time. Use it in a ``with``.
 
     A stage that Spark has to repeat after losing an executor may be counted twice. The verdict totals are
     taken at the write itself and are always exact, as is ``stage_row_counts``.
@@ -52,10 +54,24 @@ class RunLog:
 
     def __init__(self) -> None:
         self._watched: list[tuple[str, DataFrame, list[str], Observation]] = []
+        self._held: list[DataFrame] = []
+        self._counted: dict[tuple[str, str], int] = {}
+
+    def __enter__(self) -> "RunLog":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        for rows in self._held:
+            rows.unpersist()
 
     def watch(self, stage: str, subject: str, rows: DataFrame) -> DataFrame:
-        # A merge join that is fed directly stops reading after its last match, and the count would stop too.
-        return unfused(self._observe(stage, rows, [f"count(*) AS {subject}"]))
+        # A merge join that is fed directly stops reading after its last match, and a passing count would stop too.
+        if stage != "current":
+            return unfused(self._observe(stage, rows, [f"count(*) AS {subject}"]))
+        # A reduced history is already partitioned for its join. Caching keeps that, where unfusing would lose it.
+        self._held.append(rows.persist(StorageLevel.DISK_ONLY))
+        self._counted[stage, subject] = rows.count()
+        return rows
 
     def watch_verdicts(self, rows: DataFrame) -> DataFrame:
         totals = [f"count_if({VERDICT}) AS valid", f"count_if(NOT {VERDICT}) AS invalid"]
@@ -63,7 +79,7 @@ class RunLog:
 
     def counts(self) -> dict[tuple[str, str], int]:
         """Row counts by stage and subject. Call this after the write."""
-        counts = {}
+        counts = dict(self._counted)
         for stage, rows, measures, observation in self._watched:
             try:
                 observed = observation.get
@@ -71,7 +87,8 @@ class RunLog:
                 # Spark has dropped a join with an empty table from the plan, and this counter with it.
                 observed = rows.selectExpr(*measures).first().asDict()
             counts |= {(stage, subject): count for subject, count in observed.items()}
-        return counts
+        counts["joined", "extra_rows"] = counts["joined", "rows"] - counts["loaded", REFERRALS]
+        return dict(sorted(counts.items(), key=lambda entry: _STAGES.index(entry[0][0])))
 
     def _observe(self, stage: str, rows: DataFrame, measures: list[str]) -> DataFrame:
         observation = Observation()

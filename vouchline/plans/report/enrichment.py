@@ -57,6 +57,7 @@ REFERRER_NAMES = {
     "membership_expired_date": "referrer_membership_expired",
     "is_deleted": "referrer_is_deleted",
 }
+REFERRER_COLUMNS = REFERRER_NAMES | {ROW_POS: "user_log_pos"}
 
 type Tables = dict[str, DataFrame]
 
@@ -86,7 +87,7 @@ class Skew:
 
 
 def measure_referrals(referrals: DataFrame) -> Distribution:
-    return measure(referrals, [LINKS[name].column for name in GROWING_LOOKUPS], _row_id(referrals))
+    return measure(referrals, [ROW_POS, *(LINKS[name].column for name in GROWING_LOOKUPS)], _row_id(referrals))
 
 
 def find_repeated_payments(tables: Tables) -> HotKeys:
@@ -146,7 +147,8 @@ def join_referral_log(referrals: DataFrame, current_logs: DataFrame, hot: HotKey
 
 
 def join_referrer(referrals: DataFrame, current_users: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    return _join_current(referrals, select_rename(current_users, REFERRER_NAMES), "referrer_id", hot)
+    """``user_log_pos`` is the place of the member's row in the history, and null for an unknown referrer."""
+    return _join_current(referrals, select_rename(current_users, REFERRER_COLUMNS), "referrer_id", hot)
 
 
 def join_lead(referrals: DataFrame, current_leads: DataFrame, hot: HotKeys | None = None) -> DataFrame:

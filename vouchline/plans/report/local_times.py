@@ -25,13 +25,13 @@ def blank_time_causes(spark: SparkSession, source: Source) -> DataFrame:
     """Count why each of the report's four times is blank, which tells whose data to repair first.
 
     The cause is the first that applies: ``no_instant``, ``unknown_zone``, ``no_referrer`` to take a zone from,
-    or ``no_zone`` on record for the referrer.
+    an ``unknown_referrer`` whom the member history lacks, or ``no_zone`` on record for the referrer.
     """
     offered = dict.fromkeys(REPORT_TIMES, "zone_name") | {"transaction_at": "coalesce(timezone_transaction, zone_name)"}
     causes = (
         f"""CASE WHEN {time} IS NULL THEN 'no_instant' WHEN {usable_zone} IS NOT NULL THEN NULL
             WHEN {offered[time]} IS NOT NULL THEN 'unknown_zone' WHEN referrer_id IS NULL THEN 'no_referrer'
-            ELSE 'no_zone' END AS {time}"""
+            WHEN user_log_pos IS NULL THEN 'unknown_referrer' ELSE 'no_zone' END AS {time}"""
         for time, usable_zone in REPORT_TIMES.items()
     )
     return (

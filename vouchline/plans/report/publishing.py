@@ -43,13 +43,22 @@ def write_report_csv(report: DataFrame, path: str) -> None:
     write_csv(report.orderBy(REPORT_ID), path)
 
 
-def run_report(spark: SparkSession, source: Source, path: str, options: ReportOptions = DEFAULT) -> ReportRun:
-    """The validation job end to end: read the exports, replace the CSV report at ``path``, log the counts."""
-    run_log = RunLog()
-    report = Validation(spark, source, options, watch=run_log.watch).report()
-    # Numbering leaves the rows in id order, which saves the sort of ``write_report_csv``.
-    write_csv(run_log.watch_verdicts(report), path)
-    counts = run_log.counts()
+def run_report(
+    spark: SparkSession,
+    source: Source,
+    path: str,
+    options: ReportOptions = DEFAULT,
+    validation: type[Validation] = Validation,
+) -> ReportRun:
+    """The validation job end to end: read the exports, replace the CSV report at ``path``, log the counts.
+
+    An absent or broken export fails the job before anything is written.
+    """
+    with RunLog() as run_log:
+        report = validation(spark, source, options, watch=run_log.watch).report()
+        # Numbering leaves the rows in id order, which saves the sort of ``write_report_csv``.
+        write_csv(run_log.watch_verdicts(report), path)
+        counts = run_log.counts()
     for (stage, subject), rows in counts.items():
         log.info("%s %s: %d", stage, subject, rows)
     return ReportRun(read_csv(spark, path, report.schema), counts)

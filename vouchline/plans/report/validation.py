@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -21,7 +22,9 @@ from vouchline.plans.report.enrichment import (
     typed_inputs,
 )
 from vouchline.schema import EXPORTS, LEADS
-from vouchline.sources.exports import Exports, Source
+from vouchline.session import concurrently
+from vouchline.sources.exports import Exports, Layouts, Source
+from vouchline.workspace import materialize
 
 REPORT_ID = "referral_details_id"
 FIRST_REPORT_ID = 101
@@ -54,12 +57,13 @@ def _option(effect: str) -> bool:
 
 @dataclass(frozen=True)
 class ReportOptions:
-    """Stricter readings of the programme's terms. Each can change the report, so all are off by default."""
+    """Other readings of the terms and of the exports. Each can change the report, so all are off by default."""
 
     zone_fallback: bool = _option("without a zone of the referrer, borrow that of the payment or the lead")
     payment_after_referral: bool = _option("a rewarded referral's payment must follow it")
     fraud_patterns: bool = _option("a row that shows any of the five fraud patterns is invalid")
     drop_duplicates: bool = _option("rows that print alike collapse into the first")
+    layouts: Layouts | None = None
 
 
 DEFAULT = ReportOptions()
@@ -120,13 +124,13 @@ class Validation:
         ``watch(stage, subject, rows)`` may wrap each table as it is loaded and reduced, and the joined rows.
         """
         self.options = options
-        exports = Exports(spark, source, *(name for name in EXPORTS if with_leads or name != LEADS))
-        self._inputs = typed_inputs(exports)
-        self._skew = Skew.of(self._inputs)
+        names = [name for name in EXPORTS if with_leads or name != LEADS]
+        self._inputs = typed_inputs(Exports(spark, source, *names, layouts=options.layouts))
 
         tables = reduce_histories({name: watch("loaded", name, rows) for name, rows in self._inputs.items()})
-        tables |= {name: watch("current", name, tables[name]) for name in HISTORIES if name in tables}
-        self.enriched = watch("joined", "rows", enrich(tables, self._skew))
+        watches = {name: partial(watch, "current", name, tables[name]) for name in HISTORIES if name in tables}
+        self._skew, *current = concurrently(spark, [partial(Skew.of, self._inputs), *watches.values()])
+        self.enriched = watch("joined", "rows", enrich(tables | dict(zip(watches, current)), self._skew))
 
     def rows(self) -> DataFrame:
         """One typed row per report row, with all that ``validate`` adds. Without ids, nothing is sorted."""
@@ -141,19 +145,15 @@ class Validation:
         if not self.options.drop_duplicates:
             return report_projection(self._numbered_rows(), REPORT_ID)
         printed = report_projection(self.rows(), *JOINED_ORDER)
-        distinct = drop_duplicate_rows(printed, position=JOINED_ORDER, count_as=count_as)
-        return surrogate_key(distinct, JOINED_ORDER, REPORT_ID, start=FIRST_REPORT_ID).drop(*JOINED_ORDER)
+        distinct = materialize(drop_duplicate_rows(printed, position=JOINED_ORDER, count_as=count_as))
+        return self._with_ids(distinct).drop(*JOINED_ORDER)
 
     def _numbered_rows(self) -> DataFrame:
-        numbered = surrogate_key(
-            self.enriched,
-            JOINED_ORDER,
-            REPORT_ID,
-            start=FIRST_REPORT_ID,
-            distribution=self._skew.joined,
-            outline=join_multiplying(self._inputs, self._skew),
-        )
-        return validate(numbered, self.options)
+        return validate(self._with_ids(self.enriched, join_multiplying(self._inputs, self._skew)), self.options)
+
+    def _with_ids(self, rows: DataFrame, outline: DataFrame | None = None) -> DataFrame:
+        cuts = self._skew.joined
+        return surrogate_key(rows, JOINED_ORDER, REPORT_ID, start=FIRST_REPORT_ID, distribution=cuts, outline=outline)
 
 
 def verdicts(spark: SparkSession, source: Source) -> DataFrame:

@@ -37,6 +37,8 @@ REFERRALS = "user_referrals"
 REFERRAL_UPDATES = "user_referral_updates"
 # Unparsed lines of the referral files that clubs send in: ``file_name`` and ``line_text``.
 REFERRAL_LINES = "referral_csv_lines"
+# When each row of the member history was saved.
+USER_SAVES = "user_log_saves"
 
 # The seven exports and their source columns, in file order.
 EXPORTS: dict[str, dict[str, Kind]] = {
@@ -100,6 +102,12 @@ EXPORTS: dict[str, dict[str, Kind]] = {
     },
 }
 
+# The same for every table that has source columns.
+SOURCE_COLUMNS = EXPORTS | {
+    REFERRAL_UPDATES: EXPORTS[REFERRALS],
+    USER_SAVES: {"user_log_id": Kind.NUMBER, "saved_at": Kind.INSTANT},
+}
+
 REFERRAL_COLUMNS = list(EXPORTS[REFERRALS])
 
 LINKS = {

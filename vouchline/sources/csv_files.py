@@ -1,25 +1,30 @@
-"""CSV files in the common dialect: a header, commas, doubled quotes, and backslashes as plain text."""
+"""CSV files in the common dialect: a header, commas, doubled quotes, and backslashes as plain text.
 
-from collections.abc import Mapping
+A file is read by the rules of ``csv_records`` whatever its size, whole or not at all.
+"""
+
+from collections import Counter
+from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from vouchline.functions.columns import quote_name
-from vouchline.operators.frames import literal_rows
+from vouchline.functions.columns import quote_name, quote_text
+from vouchline.operators.frames import literal_rows, union_all
 from vouchline.schema import ROW_POS
-from vouchline.sources.filesystem import check_replaceable, list_sizes, literal_path
+from vouchline.sources.csv_records import assemble_records, field_count, fields, is_blank, is_plain
+from vouchline.sources.filesystem import check_replaceable, exists, is_folder, list_sizes, literal_path
 from vouchline.workspace import materialize
 
-# A file up to this size is one task's work anyway, so nothing is lost by parsing it in one piece.
-WHOLE_FILE_BYTES = 32 * 2**20
+# What can break a file, in the order in which it is reported.
+TOO_LONG = "too_long"
+OPEN_QUOTE = "open_quote"
+FAULTS = {TOO_LONG: "a record has more fields than the header", OPEN_QUOTE: "a quote is left open"}
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# A line whose last field opens a quote and does not close it. A quote in the middle of a field is plain text.
-_IN_QUOTES = '"(?:[^"]++|"")*+'
-_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_IN_QUOTES}"|(?!"))[^,]*+,)*+{_IN_QUOTES}\z'
 # Marks, in the column's metadata, positions that the scan made up.
 _SCANNED = "assigned_by_scan"
 # ``monotonically_increasing_id`` counts a task's rows in its low 33 bits.
@@ -30,26 +35,108 @@ _POSITIONS_PER_BYTE = 1024
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
 
-def scan_csv_raw(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
+class BrokenCsvError(ValueError):
+    """A CSV file cannot be read without losing or misplacing some of it."""
+
+
+@dataclass(frozen=True)
+class CsvFile:
+    """What one file was found to be. A file without any record has an empty ``header``."""
+
+    name: str
+    header: tuple[str, ...]
+    fault: str | None
+    is_plain: bool
+
+
+class CsvDelivery:
+    """A CSV file, or a folder of them, checked line by line.
+
+    Files with only plain lines are left to Spark's own reader. The others, with quoted line breaks for instance, have
+    their records assembled. Either way a file is split between tasks, and gives the same records.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, multiline: bool = True):
+        """Without ``multiline``, a quote that is still open at the end of its line is a fault."""
+        self.spark, self.path = spark, path
+        if not exists(spark, path):
+            raise FileNotFoundError(f"There is no CSV input at {path}")
+        self._sizes, self._is_folder = list_sizes(spark, path), is_folder(spark, path)
+
+        line = F.col("line")
+        lines = self._lines(list(self._sizes)).where(~is_blank(line))
+        found = _describe(lines, fields(F.min_by(line, ROW_POS)), field_count(line), F.bool_and(is_plain(line)))
+        if intricate := [name for name in self._sizes if name in found and not found[name].is_plain]:
+            self._assembled = assemble_records(self._lines(intricate), multiline)
+            found |= _describe(self._assembled, F.min_by("fields", ROW_POS), F.array_size("fields"), F.lit(False))
+        self.files = [found.get(name, CsvFile(name, (), None, True)) for name in self._sizes]
+
+    def location(self, name: str) -> str:
+        return f"{self.path}/{name}" if self._is_folder else self.path
+
+    def rows(self, files: Sequence[CsvFile], columns: Sequence[str]) -> DataFrame:
+        """``_file``, ``row_pos`` and the first fields, as ``columns``, of each record of ``files`` after the header."""
+        parts, schema = [], StructType([StructField(name, StringType()) for name in columns])
+        if plain := [file.name for file in files if file.is_plain]:
+            parts.append(self._placed(self.spark.read.csv(self._paths(plain), schema, **_DIALECT)))
+        if intricate := [file.name for file in files if not file.is_plain]:
+            records = self._assembled.where(F.col("file_name").isin(intricate))
+            # One row per file.
+            headers = F.broadcast(records.groupBy("file_name").agg(F.min(ROW_POS).alias(ROW_POS)))
+            cells = (f"nullif(get(fields, {index}), '') AS {quote_name(name)}" for index, name in enumerate(columns))
+            parts.append(records.join(headers, ROW_POS, "left_anti").selectExpr("file_name AS _file", ROW_POS, *cells))
+        return union_all(parts or [literal_rows(self.spark, [], f"_file string, {ROW_POS} bigint, {schema.toDDL()}")])
+
+    def _paths(self, names: Sequence[str]) -> list[str]:
+        return list(map(literal_path, [self.path] if len(names) == len(self._sizes) else map(self.location, names)))
+
+    def _lines(self, names: Sequence[str]) -> DataFrame:
+        return self._placed(self.spark.read.text(self._paths(names), lineSep="\n")).toDF("file_name", ROW_POS, "line")
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Order rows by file, by the split's place in the file, and by the order in which the task read them."""
+        columns = list(map(quote_name, rows.columns))
+        in_file = f"_metadata.file_block_start * {_POSITIONS_PER_BYTE} + monotonically_increasing_id() % {_TASK_ROWS}"
+        if len(self._sizes) == 1:
+            return rows.selectExpr(f"{quote_text(*self._sizes)} AS _file", f"{in_file} AS {ROW_POS}", *columns)
+
+        starts = accumulate((size * _POSITIONS_PER_BYTE + _TASK_ROWS for size in self._sizes.values()), initial=0)
+        listing = [{"_file": name, "_file_start": start} for name, start in zip(self._sizes, starts)]
+        # One row per file: smaller than the listing that Spark already holds in order to plan the scan.
+        files = F.broadcast(literal_rows(self.spark, listing, "_file string, _file_start bigint"))
+        return (
+            rows.selectExpr(f"{_FILE_NAME} AS _file", f"{in_file} AS _in_file", *columns)
+            .join(files, "_file", "left")
+            .selectExpr("_file", f"_file_start + _in_file AS {ROW_POS}", *columns)
+        )
+
+
+def scan_csv_raw(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """A CSV file, or a folder of part files, with every column as text and ``row_pos`` in file order.
 
-    Quoted line breaks stop a file from being split between tasks. Unless ``multiline`` says whether there
-    are any, large files are searched for them first.
+    Empty and absent fields are null. A broken file, or one whose header differs from the others', is an error that
+    names it. ``multiline`` is as for ``CsvDelivery``.
     """
-    sizes = list_sizes(spark, path)
-    if not sizes:
-        raise FileNotFoundError(f"There is no CSV input at {path}")
-    if multiline is None:
-        multiline = _parse_whole_files(spark, path, sizes)
-    # Several files must all have the same header, or their columns would be mixed up without a word.
-    rows = _with_position(_read(spark, path, multiline, enforceSchema=len(sizes) == 1), sizes)
+    delivery = CsvDelivery(spark, path, multiline)
+    if not delivery.files:
+        raise FileNotFoundError(f"There is no CSV file in {path}")
+    header = next((file.header for file in delivery.files if file.header), None)
+    problems = [
+        f"{delivery.location(file.name)}: {FAULTS.get(file.fault, 'the header differs from that of the first file')}"
+        for file in delivery.files
+        if file.fault or file.header not in ((), header)
+    ]
+    if problems or not header:
+        raise BrokenCsvError("; ".join(problems) or f"{path}: there is no header")
+    rows = delivery.rows(delivery.files, _column_names(header)).drop("_file")
     return rows.withMetadata(ROW_POS, {_SCANNED: True})
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read back what ``write_csv`` wrote, as text or typed by ``schema``. Only empty fields are null."""
+    schema = schema or spark.read.csv(literal_path(path), **_DIALECT).schema
     # Each part was written by one task, so one task may as well read it whole.
-    return _read(spark, path, multiline=True, schema=schema)
+    return spark.read.csv(literal_path(path), schema, multiLine=True, lineSep="\n", **_DIALECT)
 
 
 def pin_positions(table: DataFrame) -> DataFrame:
@@ -74,37 +161,22 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.selectExpr(*columns).write.csv(path, mode="overwrite", emptyValue="", **_DIALECT)
 
 
-def _read(
-    spark: SparkSession, path: str, multiline: bool, schema: StructType | None = None, **options: bool
-) -> DataFrame:
-    escaped = literal_path(path)
-    if schema is None and escaped != path:
-        # Looking for the header of whole files, Spark takes even an escaped path for a pattern.
-        schema = spark.read.csv(escaped, **_DIALECT).schema
-    return spark.read.csv(escaped, schema=schema, multiLine=multiline, **_DIALECT, **options)
-
-
-def _parse_whole_files(spark: SparkSession, path: str, sizes: Mapping[str, int]) -> bool:
-    if max(sizes.values(), default=0) <= WHOLE_FILE_BYTES:
-        return True
-    line = F.col("value")
-    return spark.read.text(literal_path(path)).where(line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES)).count() > 0
-
-
-def _with_position(rows: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
-    """Order rows by file, by the split's place in the file, and by the order in which the task read them."""
-    rows = rows.withColumnRenamed(ROW_POS, f"source_{ROW_POS}") if ROW_POS in rows.columns else rows
-    columns = list(map(quote_name, rows.columns))
-    in_file = f"_metadata.file_block_start * {_POSITIONS_PER_BYTE} + monotonically_increasing_id() % {_TASK_ROWS}"
-    if len(sizes) == 1:
-        return rows.selectExpr(f"{in_file} AS {ROW_POS}", *columns)
-
-    starts = accumulate((size * _POSITIONS_PER_BYTE + _TASK_ROWS for size in sizes.values()), initial=0)
-    listing = [{"_file": name, "_file_start": start} for name, start in zip(sizes, starts)]
-    # One row per file: smaller than the listing that Spark already holds in order to plan the scan.
-    files = F.broadcast(literal_rows(rows.sparkSession, listing, "_file string, _file_start bigint"))
-    return (
-        rows.selectExpr(f"{_FILE_NAME} AS _file", f"{in_file} AS _in_file", *columns)
-        .join(files, "_file", "left")
-        .selectExpr(f"_file_start + _in_file AS {ROW_POS}", *columns)
+def _describe(records: DataFrame, header: Column, width: Column, plain: Column) -> dict[str, CsvFile]:
+    """Sum up each file, given aggregates for its header and plainness. A record of null ``width`` is left open."""
+    summaries = (
+        records.withColumn("width", width)
+        .groupBy("file_name")
+        .agg(header, F.max("width"), F.bool_or(F.isnull("width")), plain)
     )
+    files = {}
+    for name, names, widest, is_open, all_plain in summaries.collect():
+        fault = TOO_LONG if names and widest > len(names) else OPEN_QUOTE if is_open else None
+        files[name] = CsvFile(name, tuple(names or ()), fault, all_plain)
+    return files
+
+
+def _column_names(header: Sequence[str]) -> list[str]:
+    """The header's names, with those that are empty, repeated or ours made usable."""
+    uses = Counter(name.lower() for name in header)
+    usable = (name if name and uses[name.lower()] == 1 else f"{name or '_c'}{i}" for i, name in enumerate(header))
+    return [f"source_{name}" if name in (ROW_POS, "_file") else name for name in usable]

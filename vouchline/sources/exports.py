@@ -3,33 +3,56 @@
 import logging
 import os
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vouchline.operators.cleaning import apply_types, normalize_nulls
-from vouchline.schema import EXPORTS, ROW_POS
+from vouchline.schema import EXPORTS, ROW_POS, SOURCE_COLUMNS, Kind
 from vouchline.session import concurrently
 from vouchline.sources.csv_files import scan_csv_raw
-from vouchline.sources.filesystem import exists, literal_path
+from vouchline.sources.filesystem import exists, is_same_path, literal_path
 
 log = logging.getLogger(__name__)
 
-# A folder that holds ``<table>.parquet`` or ``<table>.csv``, or raw tables by name.
-type Source = str | os.PathLike[str] | Mapping[str, DataFrame]
+
+@dataclass(frozen=True)
+class ExportFolder:
+    """A folder that holds ``<table>.parquet`` or ``<table>.csv``.
+
+    Where no field has a line break, turn off ``multiline``: two stray quotes then cannot merge the rows between them.
+    """
+
+    path: str
+    multiline: bool = True
+
+
+# Such a folder, its path alone, or raw tables by name.
+type Source = ExportFolder | str | os.PathLike[str] | Mapping[str, DataFrame]
+# For a table and a date or instant column, the layout in which to read what is not in the usual one.
+type Layouts = Mapping[str, Mapping[str, str]]
+
+
+def _as_folder(source: Source) -> ExportFolder:
+    return source if isinstance(source, ExportFolder) else ExportFolder(os.fspath(source))
 
 
 def load_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """One raw table. Parquet files and DataFrames bring their own ``row_pos``; CSV files are given one."""
+    """One table as stored. Parquet files and DataFrames bring their own ``row_pos``; CSV files are given one."""
     if isinstance(source, Mapping):
         if name not in source:
             raise FileNotFoundError(f"The table {name} was not supplied")
         return source[name]
-    stem = f"{os.fspath(source).rstrip('/')}/{name}"
-    if exists(spark, f"{stem}.parquet"):
+    folder = _as_folder(source)
+    stem = f"{folder.path.rstrip('/')}/{name}"
+    has_parquet, has_csv = exists(spark, f"{stem}.parquet"), exists(spark, f"{stem}.csv")
+    if has_parquet and has_csv:
+        raise ValueError(f"Both {stem}.csv and {stem}.parquet exist; keep only the current one")
+    if has_parquet:
         return spark.read.parquet(literal_path(f"{stem}.parquet"))
-    if exists(spark, f"{stem}.csv"):
-        return scan_csv_raw(spark, f"{stem}.csv")
+    if has_csv:
+        return scan_csv_raw(spark, f"{stem}.csv", folder.multiline)
     raise FileNotFoundError(f"Neither {stem}.csv nor {stem}.parquet exists")
 
 
@@ -62,19 +85,23 @@ def load_available_tables(
 class Exports:
     """Some of the programme's tables, as raw text, as cleaned text, or typed."""
 
-    def __init__(self, spark: SparkSession, source: Source, *names: str):
-        """Open ``names``, or all seven exports."""
+    def __init__(self, spark: SparkSession, source: Source, *names: str, layouts: Layouts | None = None):
+        """Open ``names``, or all seven exports. They may be raw, or typed as ``typed_tables_load`` stores them."""
         self.spark = spark
+        self._source = source
+        self.layouts = layouts or {}
+        for table, columns in self.layouts.items():
+            for column in columns:
+                if EXPORTS.get(table, {}).get(column) not in (Kind.DATE, Kind.INSTANT):
+                    raise ValueError(f"{table}.{column} is no date or instant column, so it takes no layout")
         self.tables = load_tables(spark, source, names or EXPORTS)
 
     def raw(self, name: str, *columns: str) -> DataFrame:
-        """``row_pos`` and ``columns``, or all the table's expected columns, as delivered."""
-        table = self.tables[name]
-        wanted = [ROW_POS, *(columns or EXPORTS[name])]
-        absent = [column for column in wanted if column not in table.columns]
-        if absent:
-            raise ValueError(f"The table {name} lacks the expected columns: {', '.join(absent)}")
-        return table.selectExpr(*dict.fromkeys(wanted))
+        """``row_pos`` and ``columns``, or all the table's expected columns, with source columns as text."""
+        table = self._stored(name, *columns)
+        kinds = SOURCE_COLUMNS.get(name, {})
+        typed = [column for column, dtype in table.dtypes if dtype != "string" and column in kinds]
+        return table.withColumns({column: table[column].cast("string") for column in typed}) if typed else table
 
     def text(self, name: str, *columns: str) -> DataFrame:
         """``raw``, with missing values as null."""
@@ -82,4 +109,17 @@ class Exports:
 
     def typed(self, name: str, *columns: str) -> DataFrame:
         """``text``, with numbers, flags, dates and instants read, and unreadable ones as null."""
-        return apply_types(self.raw(name, *columns), EXPORTS[name])
+        return apply_types(self._stored(name, *columns), SOURCE_COLUMNS[name], self.layouts.get(name))
+
+    def check_apart(self, target: str) -> None:
+        """Refuse a folder for copies of these tables if they are read from it."""
+        if not isinstance(self._source, Mapping) and is_same_path(self.spark, _as_folder(self._source).path, target):
+            raise ValueError(f"{target} holds the exports themselves; choose another folder")
+
+    def _stored(self, name: str, *columns: str) -> DataFrame:
+        table = self.tables[name]
+        wanted = [ROW_POS, *(columns or SOURCE_COLUMNS[name])]
+        absent = [column for column in wanted if column not in table.columns]
+        if absent:
+            raise ValueError(f"The table {name} lacks the expected columns: {', '.join(absent)}")
+        return table.selectExpr(*dict.fromkeys(wanted))

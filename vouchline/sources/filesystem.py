@@ -26,6 +26,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    filesystem, location = resolve(spark, path)
+    return filesystem.getFileStatus(location).isDirectory()
+
+
+def is_same_path(spark: SparkSession, path: str, other: str) -> bool:
+    first, second = (system.makeQualified(place) for system, place in (resolve(spark, path), resolve(spark, other)))
+    return first.equals(second)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether Spark finished writing the output in ``folder``."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
