@@ -2,13 +2,12 @@
 
 import random
 from collections import defaultdict
-from itertools import pairwise
+from itertools import count, pairwise
 
 import pytest
 
 from tests.comparison import assert_same_rows
 from tests.sample_data import frame
-from vouchline.operators.graphs import components
 from vouchline.operators.graphs.circles import strong_components
 from vouchline.operators.graphs.components import connected_components, links_by_shared_value
 from vouchline.operators.graphs.forest import trace_forest
@@ -63,13 +62,13 @@ def test_strong_components(spark):
     assert groups_of(labels) == mutually_reachable(arrows)
 
 
-def test_a_long_chain_and_a_hub_are_labelled_in_few_passes(spark, monkeypatch):
-    writes, store = [], components.store_counted
-    monkeypatch.setattr(components, "store_counted", lambda *arguments: writes.append(1) or store(*arguments))
+def test_a_long_chain_and_a_hub_are_labelled_in_few_passes_that_leave_one_table(spark, monkeypatch, tmp_path):
+    writes = count()
+    monkeypatch.setattr("vouchline.workspace.scratch_folder", lambda *_: f"{tmp_path}/{next(writes)}")
     edges = [*pairwise(range(2000)), *((5000, leaf) for leaf in range(5001, 9000))]
     labels = connected_components(frame(spark, edges, EDGES))
     assert groups_of(labels) == {frozenset(range(2000)), frozenset(range(5000, 9000))}
-    assert len(writes) < 20
+    assert next(writes) < 20 and len(list(tmp_path.iterdir())) == 1
 
 
 def test_a_long_circle_is_found_beside_a_hub_of_mutual_arrows(spark):

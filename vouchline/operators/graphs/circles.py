@@ -18,7 +18,7 @@ from vouchline.operators.distribution import hot_keys
 from vouchline.operators.frames import union_all
 from vouchline.operators.graphs.components import ENDS, at_both_ends
 from vouchline.operators.joins import balanced_join, lookup_join
-from vouchline.workspace import store_counted
+from vouchline.workspace import store_counted, store_in_place_of
 
 # The cheap steps have stalled when they leave more than this share of the arrows.
 _STALLED = 0.8
@@ -39,12 +39,13 @@ def strong_components(arrows: DataFrame) -> DataFrame:
         if bypassed:
             bypasses.append((links, bypassed))
         kept = at_both_ends(arrows, passable, "bypassed", rows).where("NOT tail_bypassed AND NOT head_bypassed")
-        arrows, rows = store_counted(kept.select(*ENDS).union(links.select(*ENDS)).where("tail <> head").distinct())
+        shortened = kept.select(*ENDS).union(links.select(*ENDS)).where("tail <> head")
+        arrows, rows = store_in_place_of(arrows, shortened.distinct())
         if rows > _STALLED * before:
             reach = _lowest_in_reach(arrows, rows, seed)
             settled.append(reach.where("reach.up = reach.down").selectExpr("node", "reach.up AS component"))
             inside = at_both_ends(arrows, reach, "reach", rows).where("tail_reach = head_reach")
-            arrows, rows = store_counted(inside.where("tail_reach.up <> tail_reach.down").select(*ENDS))
+            arrows, rows = store_in_place_of(arrows, inside.where("tail_reach.up <> tail_reach.down").select(*ENDS))
 
     labels = union_all(settled)
     for links, bypassed in reversed(bypasses):
@@ -98,7 +99,7 @@ def _lowest_in_reach(arrows: DataFrame, rows: int, seed: int) -> DataFrame:
         improved = candidates.groupBy(*key).agg(
             F.expr("min(lowest) AS lowest"), F.expr("min(lowest) < min(lowest) FILTER (WHERE held) AS changed")
         )
-        state, changed = store_counted(improved, counting="changed")
+        state, changed = store_in_place_of(state, improved, "changed")
 
     up, down = "max(lowest.node) FILTER (WHERE upstream)", "max(lowest.node) FILTER (WHERE NOT upstream)"
     return state.groupBy("node").agg(F.expr(f"struct({up} AS up, {down} AS down) AS reach"))

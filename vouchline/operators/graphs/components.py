@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vouchline.operators.distribution import measure
 from vouchline.operators.joins import balanced_join, lookup_join
-from vouchline.workspace import materialize_counted, store_counted
+from vouchline.workspace import materialize_counted, store_counted, store_in_place_of
 
 ENDS = ("tail", "head")
 _ORDERED_ENDS = "least(tail, head), greatest(tail, head)"
@@ -47,27 +47,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # One table holds the remaining edges and the labels, so a pass is one sample and one write. In a label row,
     # ``head`` is a node of the input and ``tail`` is what it has merged into so far.
     first_rows = f"stack(3, {_ORDERED_ENDS}, true, tail, tail, false, head, head, false) AS (tail, head, is_edge)"
-    state, rows, remaining = _stored(edges.where("tail <> head").selectExpr(first_rows))
+    first_state = edges.where("tail <> head").selectExpr(first_rows).distinct()
+    state, rows, remaining = store_counted(first_state, "true", "is_edge")
     passes = 0
     while remaining:
         leaders = _lowest_neighbours(state.where("is_edge"), seed=passes // 2)
-        merged = at_both_ends(state, leaders, "leader", rows).where("NOT is_edge OR tail_leader <> head_leader")
-        state, rows, remaining = _stored(
-            merged.selectExpr(
+        contracted = (
+            at_both_ends(state, leaders, "leader", rows)
+            .where("NOT is_edge OR tail_leader <> head_leader")
+            .selectExpr(
                 "if(is_edge, least(tail_leader, head_leader), coalesce(tail_leader, tail)) AS tail",
                 "if(is_edge, greatest(tail_leader, head_leader), head) AS head",
                 "is_edge",
             )
         )
+        state, rows, remaining = store_in_place_of(state, contracted.distinct(), "true", "is_edge")
         passes += 1
     return state.selectExpr("head AS node", "tail AS component")
 
 
-def _stored(state: DataFrame) -> tuple[DataFrame, int, int]:
-    """The distinct rows of ``state``, their number, and the number of edges among them."""
-    return store_counted(state.distinct(), "true", "is_edge")
-
-
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     ranked = ", ".join(f"struct(xxhash64({seed}, {end}) AS rank, {end} AS node)" for end in ENDS)
     offers = edges.selectExpr("explode(array(tail, head)) AS node", f"least({ranked}) AS offer")

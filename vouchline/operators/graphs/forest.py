@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchline.operators.joins import balanced_join
-from vouchline.workspace import materialize_counted, store_counted
+from vouchline.workspace import materialize_counted, store_in_place_of
 
 
 def trace_forest(parents: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def _climb(nodes: DataFrame) -> DataFrame:
         )
         hop *= 2
         # Without a rooted node at the greatest depth reached, no deeper one exists.
-        state, at_frontier = store_counted(doubled, counting=f"rooted AND depth = {hop - 1}")
+        state, at_frontier = store_in_place_of(state, doubled, f"rooted AND depth = {hop - 1}")
     return state.selectExpr(
         "node",
         "parent",

@@ -2,12 +2,18 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from vouchline.sources.filesystem import resolve
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that ``store_counted`` has made in this process.
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may go without one."""
@@ -51,4 +57,15 @@ def store_counted(df: DataFrame, counting: str = "true", *also: str) -> tuple[Da
     counter = Observation()
     counts = {f"rows_{index}": F.count_if(F.expr(condition)) for index, condition in enumerate((counting, *also))}
     df.observe(counter, *(count.alias(name) for name, count in counts.items())).write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder), *(counter.get[name] for name in counts)
+    stored = spark.read.schema(df.schema).parquet(folder)
+    _own_folders[stored] = folder
+    return stored, *(counter.get[name] for name in counts)
+
+
+def store_in_place_of(earlier: DataFrame, df: DataFrame, *counting: str) -> tuple[DataFrame, *tuple[int, ...]]:
+    """``store_counted`` for the next pass of a loop, which then removes the table that it had made for ``earlier``."""
+    stored = store_counted(df, *counting)
+    if folder := _own_folders.pop(earlier, None):
+        filesystem, location = resolve(df.sparkSession, folder)
+        filesystem.delete(location, True)
+    return stored
