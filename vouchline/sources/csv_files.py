@@ -163,14 +163,11 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def _describe(records: DataFrame, header: Column, width: Column, plain: Column) -> dict[str, CsvFile]:
     """Sum up each file, given aggregates for its header and plainness. A record of null ``width`` is left open."""
-    summaries = (
-        records.withColumn("width", width)
-        .groupBy("file_name")
-        .agg(header, F.max("width"), F.bool_or(F.isnull("width")), plain)
-    )
+    # A file has only a few distinct widths. Collecting them also lets Spark aggregate without sorting the lines.
+    summaries = records.groupBy("file_name").agg(header, F.collect_set(F.coalesce(width, F.lit(0))), plain)
     files = {}
-    for name, names, widest, is_open, all_plain in summaries.collect():
-        fault = TOO_LONG if names and widest > len(names) else OPEN_QUOTE if is_open else None
+    for name, names, widths, all_plain in summaries.collect():
+        fault = TOO_LONG if names and max(widths) > len(names) else OPEN_QUOTE if 0 in widths else None
         files[name] = CsvFile(name, tuple(names or ()), fault, all_plain)
     return files
 
