@@ -1,57 +1,8 @@
-"""Ties, boundaries and "always" clauses of the analyses, with the expected rows written by hand. All are made up."""
+"""Cohorts, ageing, grants, member histories and the report's variants. All people are made up."""
 
 from datetime import date
 
-import pytest
-
-from tests.comparison import assert_same_rows
-from tests.sample_data import as_source, raw_table
-from vouchline.plans.catalog import ANALYSES
-from vouchline.schema import SOURCE_COLUMNS
-
-LOOKUPS = {
-    "user_referral_statuses": """
-        id | description
-        1  | Menunggu
-        2  | Berhasil
-        3  | Tidak Berhasil""",
-    "referral_rewards": """
-        id | reward_value
-        0  | 0 days
-        1  | 10 days
-        2  | 3 days""",
-}
-MEMBERS = """
-    id | user_id | homeclub | timezone_homeclub | membership_expired_date | is_deleted
-    1  | ana     | North    | Asia/Jakarta      | 2030-01-01              | false
-    2  | bo      | North    |                   | 2030-01-01              | false
-    3  | cy      |          | Mars/Base         | 2030-01-01              | false"""
-PAYMENTS = """
-    transaction_id | transaction_status | transaction_type | transaction_at       | timezone_transaction
-    paid           | PAID               | NEW              | 2025-01-20T00:00:00Z | UTC
-    void           | VOID               | NEW              | 2025-01-20T00:00:00Z | UTC"""
-SHORT_NAMES = {"status": "user_referral_status_id", "reward": "referral_reward_id"}
-
-
-def grants(*referrals: str) -> str:
-    return "\n".join(["user_referral_id | is_reward_granted", *(f"{referral} | true" for referral in referrals)])
-
-
-@pytest.fixture
-def expect(spark):
-    """Checks ``columns`` (all by default) of an analysis on tables drawn as text. Tables left out are empty."""
-
-    def rows(drawing: str) -> list[dict]:
-        header, *lines = ([cell.strip() for cell in line.split("|")] for line in drawing.strip().split("\n"))
-        return [{SHORT_NAMES.get(name, name): cell for name, cell in zip(header, line)} for line in lines]
-
-    def check(analysis: str, expected: list[tuple], columns: str = "*", **drawings: str) -> None:
-        drawings = LOOKUPS | drawings
-        tables = {name: raw_table(kinds, rows(drawings.get(name, ""))) for name, kinds in SOURCE_COLUMNS.items()}
-        result = ANALYSES[analysis](spark, as_source(spark, tables))
-        assert_same_rows(result.select(*columns.split()).collect(), expected)
-
-    return check
+from tests.by_hand.tables import LOOKUPS, MEMBERS, PAYMENTS, grants
 
 
 def test_a_cohort_always_has_its_first_month(expect):
