@@ -24,7 +24,8 @@ LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying)([-_][^.]*)?(\.(txt|md|rst))?$"
 # A line or paragraph speaks of licensing if it holds one of these, in any case.
 CUES = ("licen", "rights", "copyright", "permission", "distribut", "public domain", "released under")
 
-_TERM = r"\p{N}+(?:\.\p{N}+)*|[\p{L}\p{N}]+"
+# A version number or a word.
+_TERM = r"\p{N}++(?:\.\p{N}++)*+|[\p{L}\p{N}]+"
 # One or more lines with no letter or digit, such as blank lines and bare comment marks.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
 
