@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vouchline.llm.text_arrays import Texts
 from vouchline.session import temporary_settings
 from vouchline.sources.filesystem import literal_path, resolve
 from vouchline.workspace import scratch_folder
@@ -110,6 +111,19 @@ def group_bounds(rows: pa.RecordBatch, keys: Iterable[str]) -> list[tuple[int, i
     return list(pairwise([0, *(np.flatnonzero(changes) + 1).tolist(), len(rows)]))
 
 
+def packets(addresses: np.ndarray, records: np.ndarray) -> list[pa.Array]:
+    """The distinct ``addresses``, and the ``records`` of each as one binary value, to be shuffled as one row."""
+    order = np.argsort(addresses)
+    distinct, firsts = np.unique(addresses[order], return_index=True)
+    packed = Texts(np.frombuffer(records[order].tobytes(), np.uint8), np.append(firsts, len(order)) * records.itemsize)
+    return [pa.array(distinct, pa.int64()), packed.to_arrow().cast(pa.binary())]
+
+
+def unpacked(packed: pa.Array, record_type: np.dtype) -> np.ndarray:
+    """The records of several ``packets``."""
+    return np.frombuffer(Texts.of(packed).data, record_type)
+
+
 def _slices(batches: Iterable[pa.RecordBatch], payload: str) -> Iterator[pa.RecordBatch]:
     return (batch[low:high] for batch in batches for low, high in slice_bounds(batch[payload]))
 

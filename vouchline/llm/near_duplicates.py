@@ -5,7 +5,7 @@ all that links connect. No step lists pairs of candidates, and none caps them:
 
 1. Equal texts become one *node*. Nodes that agree on a whole band of their signatures share a bucket.
 2. A crowded bucket is usually due to boilerplate. Its nodes are bucketed again by their rarest shingles, so many that
-   linked nodes are certain to share one (prefix filtering). Texts with only the boilerplate in common share none.
+   linked nodes are certain to share one (``prefix_filter``). Texts with only boilerplate in common share none.
 3. Each bucket has a leader, and all the buckets of a leader form a *group*. A task gets the texts of a group, computes
    exact similarities, and returns one link per node.
 4. A large group is cut into blocks, each with the leader. Only the nodes that then have no path to the leader go on
@@ -25,13 +25,14 @@ from pyspark.sql import functions as F
 
 from vouchline.llm.dart_minhash import band_keys, shingles, signatures
 from vouchline.llm.documents import KEY, key_columns, one_row_per_key, text_bytes
-from vouchline.llm.execution import Store, group_bounds, interim_tables, map_groups, map_slices, sliced_udf, store
+from vouchline.llm.execution import Store, group_bounds, interim_tables, map_groups, sliced_udf, store
+from vouchline.llm.prefix_filter import rarest_shingles
 from vouchline.llm.text_arrays import Texts, offsets_of, owners
 from vouchline.operators.graphs.components import connected_components
 from vouchline.operators.joins import balanced_join
 
 _TILE = ("leader", "block", "party")
-_MAX_BLOCK_NODES = 1024
+_MAX_BLOCK_NODES = 256
 # Keeps a similarity that equals the threshold from falling below it through rounding.
 _SLACK = 1e-9
 
@@ -49,7 +50,7 @@ class Similarity:
     bands: int = 32
     band_length: int = 4
     crowded_bucket: int = 64
-    block_shingles: int = 2**19
+    block_shingles: int = 2**18
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -98,7 +99,9 @@ def _links(docs: DataFrame, nodes: DataFrame, similarity: Similarity, interim: S
     wanted = wanted.select("node", "size", "crowded", *(f"first.{part}" for part in KEY))
     candidates = interim(texts.join(wanted, list(KEY)).drop(*KEY))
 
-    rare = _rarest_shingles(candidates.where("crowded"), similarity, interim)
+    rare = rarest_shingles(
+        candidates.where("crowded"), similarity.shingle_words, similarity.threshold - _SLACK, similarity.block_shingles
+    )
     buckets = interim(banded.where(~crowded).selectExpr("node", "bucket", "0D AS rank").unionByName(rare))
     leaders = buckets.groupBy("bucket").agg(F.expr("if(count(*) > 1, min(struct(rank, node)).node, NULL) AS leader"))
     led = balanced_join(buckets, leaders, "bucket", "node").where("leader IS NOT NULL").select("leader", "node")
@@ -140,25 +143,6 @@ def _with_blocks(members: DataFrame, counted: DataFrame, name: str) -> DataFrame
     return balanced_join(members, counted.groupBy("leader").agg(F.ceil(F.sum("load")).alias(name)), "leader", "node")
 
 
-def _rarest_shingles(crowd: DataFrame, similarity: Similarity, interim: Store) -> DataFrame:
-    """Buckets of single shingles in which all linked nodes of ``crowd`` meet. The most typical node ranks lowest.
-
-    A linked node has at most 1 - threshold of its shingles to itself, so one more than that many, taken in one global
-    order, include a shared one. The rarest come first, and those that no other node has need no bucket.
-    """
-    schema = "node long, size long, bucket long"
-    listed = interim(map_slices(crowd.select("node", "bytes"), "bytes", partial(_list_shingles, similarity), schema))
-    needed = f"int(size(shared) - ceil(size * {similarity.threshold - _SLACK}D) + 1)"
-    return (
-        _with_sharers(listed)
-        .groupBy("node", "size")
-        .agg(F.collect_list(F.struct("sharers", "bucket")).alias("shared"), F.sum("sharers").alias("support"))
-        .where(f"{needed} > 0")
-        .withColumn("bucket", F.expr(f"explode(slice(sort_array(shared).bucket, 1, {needed}))"))
-        .selectExpr("node", "bucket", "-support / size AS rank")
-    )
-
-
 def _sign(similarity: Similarity, texts: pa.Array) -> pa.Array:
     weighted = shingles(Texts.of(texts), similarity.shingle_words)
     keys = band_keys(signatures(weighted, similarity.bands * similarity.band_length), similarity.bands)
@@ -167,12 +151,6 @@ def _sign(similarity: Similarity, texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([sizes, bands], ["size", "bands"])
 
 
-def _list_shingles(similarity: Similarity, nodes: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    cells = shingles(Texts.of(nodes["bytes"]), similarity.shingle_words).cells()
-    sizes, buckets = cells.sizes()[cells.sets], cells.elements.view(np.int64)
-    yield pa.record_batch({"node": nodes["node"].take(cells.sets), "size": sizes, "bucket": buckets})
-
-
 def _connect_tiles(similarity: Similarity, seats: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Give each node the ``root`` of what it is connected to in its tile, which is the leader wherever it can be."""
     cells = shingles(Texts.of(seats["bytes"]), similarity.shingle_words).cells()
