@@ -42,16 +42,16 @@ def test_near_duplicate_report(spark, small, texts):
 
 
 def test_quality_report_keeps_just_the_good_documents_that_pass_the_base_rules(spark, medium):
-    judged = queries.quality_report(spark, medium).join(read_table(spark, medium, "labels"), "doc_id").collect()
-    assert all(row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words) for row in judged)
-    assert all(row.kept == (row.quality == 1 and not row.base_failed) for row in judged)
+    rated = queries.quality_report(spark, medium).join(read_table(spark, medium, "labels"), "doc_id").collect()
+    assert all(row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words) for row in rated)
+    assert all(row.kept == (row.quality == 1 and not row.base_failed) for row in rated)
 
 
 def test_toxicity_report_is_accurate_on_held_out_labels(spark, data_dir):
     folder = str(data_dir / "sf0.1")
-    judged = queries.toxicity_report(spark, folder).join(read_table(spark, folder, "labels"), "doc_id").collect()
-    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in judged)
-    outcomes = bag((row.toxic, row.predicted) for row in judged if row.held_out)
+    rated = queries.toxicity_report(spark, folder).join(read_table(spark, folder, "labels"), "doc_id").collect()
+    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rated)
+    outcomes = bag((row.toxic, row.predicted) for row in rated if row.held_out)
     assert outcomes[1, 1] > 3 * outcomes[1, 0] and outcomes[1, 1] > 6 * outcomes[0, 1]
 
 

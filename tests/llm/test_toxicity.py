@@ -33,7 +33,7 @@ def model(training):
     return train_toxicity(*training)
 
 
-def test_unseen_documents_are_judged_and_their_offending_sentences_located(spark, model):
+def test_unseen_documents_are_classified_and_their_offending_sentences_located(spark, model):
     rows = labelled(9, 200)
     for row in score_toxicity(documents(spark, [row[:2] for row in rows]), model).collect():
         offence = rows[row.doc_id][2]

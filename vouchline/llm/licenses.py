@@ -64,13 +64,13 @@ def scan_licenses(
 
         unknown = F.when(F.col("is_license_file"), _match(F.lit(UNKNOWN), F.lit(0.0)))
         stated = F.coalesce("own", unknown).withField("license_path", F.col("path"))
-        judged = store(listed.drop("passages").join(own, "row", "left").withColumn("own", stated))
-        inherited = store(_nearest_license_files(judged, interim(_ancestors(judged))))
+        rated = store(listed.drop("passages").join(own, "row", "left").withColumn("own", stated))
+        inherited = store(_nearest_license_files(rated, interim(_ancestors(rated))))
 
     origin = "CASE WHEN is_license_file THEN 'license_file' WHEN own IS NOT NULL THEN 'notice' "
     origin += "WHEN above IS NOT NULL THEN 'inherited' ELSE 'none' END AS origin"
     found = [f"coalesce(own, above).{field} AS {field}" for field in ("license", "similarity", "license_path")]
-    return balanced_join(judged, inherited, "folder", "row").selectExpr("doc_id", "path", *found, origin)
+    return balanced_join(rated, inherited, "folder", "row").selectExpr("doc_id", "path", *found, origin)
 
 
 def _passages(lowered: Column, is_license_file: Column) -> Column:
@@ -137,15 +137,15 @@ def _match(name: Column, similarity: Column) -> Column:
     return F.struct(rank.alias("rank"), name.alias("license"), similarity.alias("similarity"))
 
 
-def _ancestors(judged: DataFrame) -> DataFrame:
+def _ancestors(rated: DataFrame) -> DataFrame:
     """Each distinct ``folder`` with itself and every ``ancestor`` up to the root."""
     upwards = "transform(sequence(0, size(folder)), depth -> slice(folder, 1, depth))"
-    folders = judged.select("folder").where("folder IS NOT NULL").distinct()
+    folders = rated.select("folder").where("folder IS NOT NULL").distinct()
     return folders.selectExpr("folder", f"explode({upwards}) AS ancestor")
 
 
-def _nearest_license_files(judged: DataFrame, ancestors: DataFrame) -> DataFrame:
-    declared = judged.where("is_license_file").groupBy(F.col("folder").alias("ancestor")).agg(F.min("own").alias("own"))
+def _nearest_license_files(rated: DataFrame, ancestors: DataFrame) -> DataFrame:
+    declared = rated.where("is_license_file").groupBy(F.col("folder").alias("ancestor")).agg(F.min("own").alias("own"))
     return (
         balanced_join(ancestors, declared, "ancestor", "folder")
         .where("own IS NOT NULL")

@@ -55,7 +55,7 @@ def quality_ledger(docs: DataFrame, target: str | None = None) -> DataFrame:
     """Store and return one row per row of ``docs``: ``doc_id``, the measurements and ``failure_bits``.
 
     ``target`` must not exist yet; by default it is a new shared folder. A null or empty text measures 0 throughout and
-    has too few words. Each row is judged alone, so repeated rows and null ids get entries like any other. A value
+    has too few words. Each row is measured alone, so repeated rows and null ids get entries like any other. A value
     exactly on a threshold passes. Other columns are left out.
     """
     entry = let(_measurements(text()), lambda measured: measured.withField("failure_bits", _failure_bits(measured)))

@@ -36,10 +36,10 @@ windows AS (
     FROM placed WINDOW ahead AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
 ),
 counted AS (SELECT row_no, place, word, count(phrase) OVER (PARTITION BY phrase) > 1 AS repeats FROM windows),
-judged AS (SELECT *, bool_or(repeats) OVER (PARTITION BY row_no ORDER BY place ROWS 34 PRECEDING) AS gone FROM counted),
+marked AS (SELECT *, bool_or(repeats) OVER (PARTITION BY row_no ORDER BY place ROWS 34 PRECEDING) AS gone FROM counted),
 totals AS (
     SELECT row_no, count(*) FILTER (gone) AS removed, string_agg(word, ' ' ORDER BY place) FILTER (NOT gone) AS kept
-    FROM judged GROUP BY row_no
+    FROM marked GROUP BY row_no
 )
 SELECT doc_id, len(words) AS n_words, coalesce(removed, 0) AS n_removed, sha256(coalesce(kept, '')) AS kept_sha256
 FROM split LEFT JOIN totals USING (row_no)"""
@@ -59,10 +59,10 @@ def repeated_words_report(spark: SparkSession, folder: str) -> DataFrame:
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality ledger entry, with the verdicts of the base policy and of the policy for prose."""
     ledger = quality_rules.quality_ledger(read_table(spark, folder))
-    judged = quality_rules.apply_policy(ledger, quality_rules.PROSE_POLICY)
-    judged = judged.withColumn("base_failed", ~quality_rules.BASE_POLICY.keeps(F.col("failure_bits")))
+    rated = quality_rules.apply_policy(ledger, quality_rules.PROSE_POLICY)
+    rated = rated.withColumn("base_failed", ~quality_rules.BASE_POLICY.keeps(F.col("failure_bits")))
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
-    return judged.select(*first, *(name for name in judged.columns if name not in first))
+    return rated.select(*first, *(name for name in rated.columns if name not in first))
 
 
 def repeated_bytes_report(spark: SparkSession, folder: str) -> DataFrame:
