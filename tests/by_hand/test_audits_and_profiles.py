@@ -25,7 +25,7 @@ def test_repeated_keys_compare_numbers_by_value_and_the_rest_as_text(expect):
     )
 
 
-def test_each_join_is_judged_alone_and_histories_never_multiply(expect):
+def test_each_join_is_counted_alone_and_histories_never_multiply(expect):
     expect(
         "join_coverage",
         [

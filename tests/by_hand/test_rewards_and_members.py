@@ -243,7 +243,7 @@ MEMBER_HISTORY = {
 }
 
 
-def test_a_referral_is_judged_by_the_member_row_saved_by_its_instant(expect):
+def test_a_referral_is_validated_against_the_member_row_saved_by_its_instant(expect):
     expect(
         "point_in_time_report",
         [

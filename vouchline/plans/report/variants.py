@@ -44,7 +44,7 @@ def declared_layout_report(
 
 
 def point_in_time_report(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Write the report with each referral judged by the member row that held when it was made, not by today's.
+    """Write the report with each referral validated against the member row that held when it was made.
 
     ``user_log_pos`` is that row; without one the referrer counts as unknown. ``valid_today`` is the usual verdict.
     """
