@@ -26,11 +26,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchline.llm.documents import KEY, key_columns, let, text_bytes, with_results
-from vouchline.llm.execution import group_bounds, interim_tables, map_groups, map_slices, store
+from vouchline.llm.execution import group_bounds, interim_tables, map_groups, map_slices, packets, store, unpacked
 from vouchline.llm.text_arrays import RollingHash, Texts, Units, owner_at, ranges
 from vouchline.operators.joins import balanced_join
 
-SEGMENTS_PER_PART = 2048
+SEGMENTS_PER_PART = 512
 
 _SEGMENT = ("anchor", "digest")
 _PART = ("anchor", "part")
@@ -95,11 +95,12 @@ def with_repeated_spans(docs: DataFrame, matcher: Matcher, segments_per_part: in
             .select(between_parts.columns)
             .union(between_parts)
             .groupBy(*_SEGMENT)
-            .agg(F.collect_set(F.struct("low", "high")).alias("covers"))
+            .agg(F.expr("collect_set(struct(low AS start, high AS end)) AS covers"))
+            .withColumn("covers", _merged(F.col("covers")))
         )
         spans = store(
             _matching(places, covers, _SEGMENT, "covers")
-            .selectExpr(*KEY, "start", "inline(covers)")
+            .selectExpr(*KEY, "start", "inline(covers) AS (low, high)")
             .groupBy(*KEY)
             .agg(F.expr("collect_set(struct(start + low AS start, start + high AS end)) AS spans"))
             .select(*KEY, _merged(F.col("spans")).alias("removed_spans"))
@@ -206,11 +207,8 @@ def _match_segments(matcher: Matcher, segments: pa.RecordBatch) -> Iterator[pa.R
         own = own[~pd.Index(fingerprints[own]).duplicated()]
         rows, low, high = cover(own, own)
         records = np.rec.fromarrays([fingerprints[own], digests[rows], low, high], dtype=_WINDOW)
-        buckets = fingerprints[own].view(np.int64) % parts[begin]
-        order = np.argsort(buckets)
-        buckets, firsts = np.unique(buckets[order], return_index=True)
-        packets = [packet.tobytes() for packet in np.split(records[order], firsts[1:])]
-        yield _findings(np.full(len(buckets), anchors[begin]), bucket=buckets, windows=packets)
+        buckets, packed = packets(fingerprints[own].view(np.int64) % parts[begin], records)
+        yield _findings(np.full(len(buckets), anchors[begin]), bucket=buckets, windows=packed)
 
 
 def _findings(anchors: np.ndarray, **given) -> pa.RecordBatch:
@@ -219,10 +217,10 @@ def _findings(anchors: np.ndarray, **given) -> pa.RecordBatch:
     return pa.record_batch({"anchor": anchors} | blank | given)
 
 
-def _match_fingerprints(packets: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _match_fingerprints(announced: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The windows that more than one part of an anchor has announced."""
-    for begin, end in group_bounds(packets, ("anchor", "bucket")):
-        records = np.frombuffer(Texts.of(packets["windows"][begin:end]).data, _WINDOW)
+    for begin, end in group_bounds(announced, ("anchor", "bucket")):
+        records = unpacked(announced["windows"][begin:end], _WINDOW)
         records = records[pd.Index(records["fingerprint"]).duplicated(keep=False)]
-        anchors = np.full(len(records), packets["anchor"][begin].as_py())
+        anchors = np.full(len(records), announced["anchor"][begin].as_py())
         yield pa.record_batch({"anchor": anchors} | {name: records[name].copy() for name in ("digest", "low", "high")})
