@@ -57,9 +57,9 @@ def pack_pieces(
         return pa.table({"number": pool["number"], "sequence_id": pool["number"].take(openers), "offset": offsets})
 
     places = (
-        numbered.select("number", "row.length", F.pmod(F.xxhash64("number"), F.lit(pools)).alias("pool"))
+        numbered.select("number", "row.length", F.pmod(F.xxhash64("number"), F.lit(pools)).cast("int").alias("pool"))
         .where(F.col("length").between(1, capacity))
-        .repartition(pools, "pool")
+        .repartitionById(pools, "pool")
         .groupBy("pool")
         .applyInArrow(pack_pool, "number long, sequence_id long, offset long")
     )
