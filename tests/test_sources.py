@@ -125,13 +125,18 @@ def test_a_broken_file_fails_by_name(spark, tmp_path, line, multiline, problem):
         scan_csv_raw(spark, str(tmp_path), multiline)
 
 
-def test_parts_with_another_header_or_none_at_all_fail_by_name(spark, tmp_path):
+def test_a_part_with_another_header_fails_by_name_but_an_empty_one_does_not(spark, tmp_path):
     for name, content in {"1.csv": "", "2.csv": "a,b\n1,2\n", "3.csv": "b,a\n2,1\n"}.items():
         (tmp_path / name).write_text(content)
     with pytest.raises(BrokenCsvError, match="3.csv: the header differs"):
         scan_csv_raw(spark, str(tmp_path))
-    with pytest.raises(BrokenCsvError, match="1.csv: there is no header"):
-        scan_csv_raw(spark, str(tmp_path / "1.csv"))
+    assert scan_csv_raw(spark, str(tmp_path / "1.csv")).columns == [ROW_POS]
+
+
+def test_lines_that_end_in_a_carriage_return_alone_are_not_taken_for_one_header(spark, tmp_path):
+    (tmp_path / "old.csv").write_bytes(b"a,b\r1,2\r3,4\r")
+    with pytest.raises(BrokenCsvError, match="old.csv: its lines end in a carriage return"):
+        scan_csv_raw(spark, str(tmp_path))
 
 
 def read_by_character(content: str) -> tuple[str, list[list[str | None]]]:

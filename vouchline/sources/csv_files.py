@@ -10,7 +10,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from vouchline.functions.columns import quote_name, quote_text
 from vouchline.operators.frames import literal_rows, union_all
@@ -76,16 +76,17 @@ class CsvDelivery:
 
     def rows(self, files: Sequence[CsvFile], columns: Sequence[str]) -> DataFrame:
         """``_file``, ``row_pos`` and the first fields, as ``columns``, of each record of ``files`` after the header."""
-        parts, schema = [], StructType([StructField(name, StringType()) for name in columns])
-        if plain := [file.name for file in files if file.is_plain]:
-            parts.append(self._placed(self.spark.read.csv(self._paths(plain), schema, **_DIALECT)))
+        parts, text_columns = [], [f"{quote_name(name)} string" for name in columns]
+        if plain := [file.name for file in files if file.is_plain and file.header]:
+            parts.append(self._placed(self.spark.read.csv(self._paths(plain), ", ".join(text_columns), **_DIALECT)))
         if intricate := [file.name for file in files if not file.is_plain]:
             records = self._assembled.where(F.col("file_name").isin(intricate))
             # One row per file.
             headers = F.broadcast(records.groupBy("file_name").agg(F.min(ROW_POS).alias(ROW_POS)))
             cells = (f"nullif(get(fields, {index}), '') AS {quote_name(name)}" for index, name in enumerate(columns))
             parts.append(records.join(headers, ROW_POS, "left_anti").selectExpr("file_name AS _file", ROW_POS, *cells))
-        return union_all(parts or [literal_rows(self.spark, [], f"_file string, {ROW_POS} bigint, {schema.toDDL()}")])
+        layout = ", ".join(["_file string", f"{ROW_POS} bigint", *text_columns])
+        return union_all(parts or [literal_rows(self.spark, [], layout)])
 
     def _paths(self, names: Sequence[str]) -> list[str]:
         return list(map(literal_path, [self.path] if len(names) == len(self._sizes) else map(self.location, names)))
@@ -114,20 +115,16 @@ class CsvDelivery:
 def scan_csv_raw(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """A CSV file, or a folder of part files, with every column as text and ``row_pos`` in file order.
 
-    Empty and absent fields are null. A broken file, or one whose header differs from the others', is an error that
-    names it. ``multiline`` is as for ``CsvDelivery``.
+    Empty and absent fields are null, and an empty file has no columns. A broken file, or one whose header differs from
+    the others', is an error that names it. ``multiline`` is as for ``CsvDelivery``.
     """
     delivery = CsvDelivery(spark, path, multiline)
     if not delivery.files:
         raise FileNotFoundError(f"There is no CSV file in {path}")
-    header = next((file.header for file in delivery.files if file.header), None)
-    problems = [
-        f"{delivery.location(file.name)}: {FAULTS.get(file.fault, 'the header differs from that of the first file')}"
-        for file in delivery.files
-        if file.fault or file.header not in ((), header)
-    ]
-    if problems or not header:
-        raise BrokenCsvError("; ".join(problems) or f"{path}: there is no header")
+    header = next((file.header for file in delivery.files if file.header), ())
+    problems = [f"{delivery.location(file.name)}: {why}" for file in delivery.files if (why := _problem(file, header))]
+    if problems:
+        raise BrokenCsvError("; ".join(problems))
     rows = delivery.rows(delivery.files, _column_names(header)).drop("_file")
     return rows.withMetadata(ROW_POS, {_SCANNED: True})
 
@@ -172,6 +169,14 @@ def _describe(records: DataFrame, header: Column, width: Column, plain: Column)
     return files
 
 
+def _problem(file: CsvFile, header: tuple[str, ...]) -> str | None:
+    if any("\r" in name.replace("\r\n", "") for name in file.header):
+        return "its lines end in a carriage return alone"
+    if file.fault:
+        return FAULTS[file.fault]
+    return None if file.header in ((), header) else "the header differs from that of the first file"
+
+
 def _column_names(header: Sequence[str]) -> list[str]:
     """The header's names, with those that are empty, repeated or ours made usable."""
     uses = Counter(name.lower() for name in header)
