@@ -42,6 +42,9 @@ def corpus() -> list:
     texts += [original.replace(" ", "\t "), f"ä{passages[3]}é", f"Ĥ{passages[3]}è"]
     # Half a passage at the end of one text and half at the start of the next is no repeat.
     halves = writer.prose(25), writer.prose(25)
+    # A text long enough to be taken in stretches, and quotes that reach across the end of the first of them.
+    book = " ".join(writer.words(50_000))
+    texts += [book, " ".join(book.split()[32_760:32_810]), book.encode()[32_700:33_250].decode(errors="ignore")]
     return [*enumerate([*texts, *halves, "".join(halves)], 1), *odd_documents()]
 
 

@@ -14,7 +14,7 @@ Digests and fingerprints have 64 bits and are compared only under one 64-bit anc
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,7 +26,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchline.llm.documents import KEY, key_columns, let, text_bytes, with_results
-from vouchline.llm.execution import group_bounds, interim_tables, map_groups, map_slices, packets, store, unpacked
+from vouchline.llm.execution import (
+    SLICE_BYTES,
+    group_bounds,
+    interim_tables,
+    map_groups,
+    map_slices,
+    packets,
+    store,
+    unpacked,
+)
 from vouchline.llm.text_arrays import RollingHash, Texts, Units, owner_at, ranges
 from vouchline.operators.joins import balanced_join
 
@@ -38,6 +47,7 @@ _PLACES = "anchor long, digest long, id_key long, text_key long, start int, leng
 _COVERS = "anchor long, digest long, low int, high int"
 _FINDINGS = f"{_COVERS}, bucket long, windows binary"
 _WINDOW = np.dtype([("fingerprint", "u8"), ("digest", "i8"), ("low", "i4"), ("high", "i4")])
+_WINDOWS_PER_STRETCH = 2**15
 _PLACE_BITS = np.uint64(2**32 - 1)
 
 
@@ -56,6 +66,10 @@ class Matcher(ABC):
     def units(self, texts: Texts) -> Units:
         """What a window consists of."""
 
+    @abstractmethod
+    def unit_bounds(self, texts: Texts) -> tuple[Sequence[int], Sequence[int]]:
+        """Where the units start and end, in far less memory than ``units`` takes."""
+
     @abstractmethod
     def repeated(self, texts: Texts, units: Units) -> np.ndarray:
         """For each unit that starts a window, whether that window starts elsewhere too. Other units are ignored."""
@@ -155,8 +169,19 @@ def _merged(spans: Column) -> Column:
 
 
 def _list_segments(matcher: Matcher, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The last text of a slice may be of any length. If long, it is taken in stretches that hold each window once."""
+    last = Texts.of(docs["bytes"][-1:])
+    short = docs if len(last.data) <= SLICE_BYTES else docs[:-1]
+    yield from _segments(matcher, short, Texts.of(short["bytes"]), origin=0)
+    if len(short) < len(docs):
+        starts, ends = matcher.unit_bounds(last)
+        for first in range(0, len(starts), _WINDOWS_PER_STRETCH):
+            low, high = starts[first], ends[min(first + _WINDOWS_PER_STRETCH + matcher.window - 1, len(ends)) - 1]
+            yield from _segments(matcher, docs[-1:], Texts(last.data[low:high], np.array([0, high - low])), origin=low)
+
+
+def _segments(matcher: Matcher, docs: pa.RecordBatch, texts: Texts, origin: int) -> Iterator[pa.RecordBatch]:
     """A ``periodic`` segment holds its anchor more than once, and so may repeat within itself."""
-    texts = Texts.of(docs["bytes"])
     units = matcher.units(texts)
     windows, seeds, anchors = matcher.winnow(units)
     if not len(windows):
@@ -176,7 +201,7 @@ def _list_segments(matcher: Matcher, docs: pa.RecordBatch) -> Iterator[pa.Record
             "anchor": anchors[first].view(np.int64),
             "digest": np.array(digests, np.uint64).view(np.int64),
             **{name: docs[name].take(rows) for name in KEY},
-            "start": (starts - texts.offsets[rows]).astype(np.int32),
+            "start": (origin + starts - texts.offsets[rows]).astype(np.int32),
             "length": (ends - starts).astype(np.int32),
             "periodic": seeds[first] != seeds[last],
         }

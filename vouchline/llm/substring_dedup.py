@@ -41,6 +41,9 @@ class SeedAndExtend(Matcher):
     def units(self, texts: Texts) -> Units:
         return texts.words()
 
+    def unit_bounds(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        return texts.runs(texts.in_words())
+
     def repeated(self, texts: Texts, units: Units) -> np.ndarray:
         spellings = Texts(texts.data[texts.in_words()], offsets_of(units.ends - units.starts))
         word_ids = spellings.to_arrow().dictionary_encode().indices.to_numpy()

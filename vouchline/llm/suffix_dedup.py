@@ -55,6 +55,9 @@ class IntervalExpansion(Matcher):
     def units(self, texts: Texts) -> Units:
         return texts.bytes()
 
+    def unit_bounds(self, texts: Texts) -> tuple[range, range]:
+        return range(len(texts.data)), range(1, len(texts.data) + 1)
+
     def repeated(self, texts: Texts, units: Units) -> np.ndarray:
         symbols = np.insert(texts.data.astype(np.uint16) + _FIRST_BYTE, texts.offsets[1:], _SEPARATOR)
         symbols[-1] = _END
