@@ -80,7 +80,8 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
             .agg(F.min(seniority).alias("first"), F.count("*").alias("copies"), F.first("signed").alias("signed"))
             .selectExpr("first.number AS node", "content", "first", "copies", "signed.*")
         )
-        components = connected_components(_links(docs, nodes, similarity, interim))
+        candidates, members = _candidate_groups(docs, nodes, similarity, interim)
+        components = connected_components(_links(candidates, members, similarity, interim))
         labelled = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         labelled = interim(labelled.select("node", "content", "first", "copies", "component"))
 
@@ -90,8 +91,10 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return store(balanced_join(rows, by_content, "content", "number").selectExpr("doc_id", *verdicts, *KEY))
 
 
-def _links(docs: DataFrame, nodes: DataFrame, similarity: Similarity, interim: Store) -> DataFrame:
-    """Edges that connect just the nodes that links connect."""
+def _candidate_groups(
+    docs: DataFrame, nodes: DataFrame, similarity: Similarity, interim: Store
+) -> tuple[DataFrame, DataFrame]:
+    """The ``bytes`` of each node that shares a band, and each ``leader``'s nodes with their ``load`` in blocks."""
     banded = interim(_with_sharers(nodes.selectExpr("node", "explode(bands) AS bucket")))
     crowded = F.col("sharers") > similarity.crowded_bucket
     wanted = banded.groupBy("node").agg(F.max(crowded).alias("crowded")).join(nodes, "node")
@@ -105,8 +108,12 @@ def _links(docs: DataFrame, nodes: DataFrame, similarity: Similarity, interim: S
     buckets = interim(banded.where(~crowded).selectExpr("node", "bucket", "0D AS rank").unionByName(rare))
     leaders = buckets.groupBy("bucket").agg(F.expr("if(count(*) > 1, min(struct(rank, node)).node, NULL) AS leader"))
     led = balanced_join(buckets, leaders, "bucket", "node").where("leader IS NOT NULL").select("leader", "node")
-    load = F.greatest(F.col("size") / similarity.block_shingles, F.lit(1 / _MAX_BLOCK_NODES)).alias("load")
-    members = interim(led.join(candidates.select("node", load), "node").distinct())
+    load = f"least(greatest(size / {similarity.block_shingles}, 1 / {_MAX_BLOCK_NODES}), 1) AS load"
+    return candidates, interim(led.join(candidates.selectExpr("node", load), "node").distinct())
+
+
+def _links(candidates: DataFrame, members: DataFrame, similarity: Similarity, interim: Store) -> DataFrame:
+    """Edges that connect just those nodes of each group that links connect."""
 
     def connect(seats: DataFrame) -> DataFrame:
         seated = seats.join(candidates.select("node", "bytes"), "node")
