@@ -52,6 +52,13 @@ def test_every_kind_of_space_and_every_latin_character_splits_as_in_the_library(
         assert encoder(name).encode(text) == pack_ids(library_ids(name, text))
 
 
+def test_a_full_cache_stays_bounded_and_keeps_its_first_words(monkeypatch):
+    monkeypatch.setattr("vouchline.llm.tokenization.MAX_CACHED_WORDS", 40)
+    cramped, text = WordEncoder(library(WORD_BPE).to_str()), f"first {Writer(17).prose(500)}"
+    assert cramped.encode(text) == pack_ids(library_ids(WORD_BPE, text))
+    assert len(cramped) <= 40 and "first" in cramped
+
+
 def test_a_tokenizer_of_another_layout_takes_texts_whole_or_is_refused(spark, tmp_path):
     definition = json.loads(library(BYTE_BPE).to_str())
     definition["pre_tokenizer"]["add_prefix_space"] = True

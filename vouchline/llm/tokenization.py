@@ -130,7 +130,9 @@ class WordEncoder(dict):
             ids = pack_ids([token.id for token in self._merge(spelled)])
         if len(word) <= MAX_CACHED_WORD_LENGTH:
             if len(self) >= MAX_CACHED_WORDS:
-                self.clear()
+                # Common words come in early, so the newest are those least likely to be missed.
+                for _ in range(MAX_CACHED_WORDS // 4):
+                    self.popitem()
             self[word] = ids
         return ids
 
