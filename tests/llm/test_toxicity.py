@@ -1,5 +1,7 @@
 """Learning toxic sentences from document labels. The insults are nonsense words, made up for the test."""
 
+from dataclasses import replace
+
 import pytest
 
 from tests.llm.corpora import Writer, bag, documents, odd_documents
@@ -50,6 +52,28 @@ def test_scores_combine_as_a_noisy_or_and_carry_over_to_other_word_forms(spark,
     assert min(once.score, at_the_end.score) >= THRESHOLD
 
 
+def test_length_alone_makes_no_text_toxic(spark, model):
+    book = "Nothing happens here. " * 100_000
+    docs = documents(spark, [(1, book), (2, f"{book} What a zorgwit.")])
+    assert [row.doc_id for row in drop_toxic(docs, replace(model, bias=-8.0)).collect()] == [1]
+
+
+def test_an_insult_is_learnt_though_it_only_ever_came_with_another(spark):
+    rows = labelled(11, 200)
+    texts = [(doc_id, text if doc_id % 20 else f"{text}. You quimbat.") for doc_id, text, _ in rows]
+    labels = frame(spark, [(doc_id, int(bool(offence))) for doc_id, _, offence in rows], LABELS)
+    model = train_toxicity(documents(spark, texts), labels)
+    assert drop_toxic(documents(spark, [(1, "Such a quimbat.")]), model).isEmpty()
+
+
+def test_copies_and_a_text_too_large_for_the_sample_change_no_weight(spark, training, model):
+    docs, labels = training
+    copied = labelled(8, 400)[8][1]
+    more = [*((doc_id, copied) for doc_id in range(1000, 1300)), (2000, "la " * 2**19)]
+    more_labels = frame(spark, [(doc_id, 1) for doc_id, _ in more], LABELS)
+    assert train_toxicity(docs.union(documents(spark, more)), labels.union(more_labels), max_bytes=2**21) == model
+
+
 def test_odd_rows_are_scored_and_kept_unchanged(spark, model):
     docs = documents(spark, odd_documents())
     scores = [row.score for row in score_toxicity(docs, model).collect()]

@@ -2,10 +2,13 @@
 
 A logistic model scores each sentence by its words and their stems. A document is clean only if all its sentences are,
 so its score is the noisy-or ``1 - (1 - leak) * product(1 - sentence score)``. Fitting that to the document labels makes
-the model put the blame on as few features as it can, and the sentence scores then locate the offence.
+the model put the blame on few features, and the sentence scores then locate the offence.
+
+A *plain* sentence has no feature of the model. Its small score stands for offences that the model does not know. The
+joint share of a text's plain sentences has a ceiling, or length alone would make any book toxic.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -33,6 +36,10 @@ STEM_BYTES = (4, 5, 6)
 _MIN_EVIDENCE = 6.63
 _STEPS, _STEP_SIZE, _PENALTY = 400, 0.3, 0.4
 _LOWEST_LOGIT, _FIRST_LOGIT = -14.0, -8.0
+# Before any evidence, one feature in about 250 is offensive, and this share of the documents that have it are toxic.
+_OFFENSIVE_LOGIT, _OFFENSIVE_PURITY = -5.5, 0.95
+# However many plain sentences a text has, together they weigh no more than this many.
+_PLAIN_CEILING = 200
 
 _BYTES = np.arange(256, dtype=np.uint8)
 _IS_LETTER = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
@@ -72,8 +79,8 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model to ``labels`` (``doc_id``, ``toxic``), on whole texts chosen by hash within the two bounds.
 
-    Labels with a null id or value are ignored, conflicting ones count as toxic, and a repeated row counts once.
-    Without any toxic example the model finds nothing toxic.
+    Labels with a null id or value are ignored. Equal texts count once, and as toxic if their labels conflict. A text
+    that would take over half of ``max_bytes`` is not chosen. Without any toxic example the model finds nothing toxic.
     """
     with interim_tables(docs.sparkSession) as interim:
         sample, toxic, clean = _training_sample(docs, labels, max_documents, max_bytes, interim)
@@ -112,8 +119,13 @@ def _training_sample(
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_documents)
     )
-    texts = docs.select("doc_id", F.xxhash64("doc_id", text_bytes()).alias("rank"), text_bytes().alias("bytes"))
-    labelled = interim(texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["rank"]).drop("doc_id"))
+    texts = docs.select("doc_id", F.xxhash64(text_bytes()).alias("rank"), text_bytes().alias("bytes"))
+    labelled = interim(
+        texts.where(F.length("bytes") <= max_bytes // 2)
+        .join(F.broadcast(chosen), "doc_id")
+        .groupBy("rank", "bytes")
+        .agg(F.max("toxic").alias("toxic"))
+    )
     sizes = labelled.select("rank", "toxic", F.length("bytes").alias("size")).orderBy("rank").limit(max_documents)
     sizes = sizes.collect()
     sizes = sizes[: np.searchsorted(np.cumsum([row.size for row in sizes]), max_bytes, side="right")]
@@ -210,35 +222,62 @@ def _bags(model: ToxicityModel, sample: pa.RecordBatch) -> Iterator[pa.RecordBat
 
 
 def _fit(features: tuple[int, ...], bags: pa.Table) -> ToxicityModel:
-    """Maximise the noisy-or likelihood with Adam. Weights stay at 0 or above, and a log penalty keeps most at 0."""
-    toxic = bags["toxic"].to_numpy()
+    """Maximise the noisy-or likelihood twice, with weights of 0 or more, and give each feature its higher weight.
+
+    In the *sparse* fit a log penalty keeps most weights at 0, which favours the stems that many insults share. But one
+    offence explains a document, so it drops the insults that only occur beside another. The *broad* fit keeps those,
+    as it penalises a feature only as far as it may be harmless.
+    """
+    toxic, lengths = bags["toxic"].to_numpy(), bags["sentences"].to_numpy()
     rows = owners(pc.list_value_length(bags["hit_features"]).to_numpy())
     sentences, places = (pc.list_flatten(bags[name]).to_numpy() for name in ("hit_sentences", "hit_features"))
     marked, holders = np.unique(rows << 32 | sentences, return_inverse=True)
     bag_of = marked >> 32
-    plain = bags["sentences"].to_numpy() - np.bincount(bag_of, minlength=len(toxic))
+    plain = np.minimum(lengths - np.bincount(bag_of, minlength=len(toxic)), _PLAIN_CEILING)
 
-    # The weights, the bias and the leak. A weight starts higher the more purely its feature marks toxic documents.
-    purity = np.bincount(places, toxic[rows], len(features)) / (np.bincount(places, minlength=len(features)) + 4)
-    values = np.append(-_FIRST_LOGIT / 2 * purity**2, [_FIRST_LOGIT, _FIRST_LOGIT / 2])
-    floor = np.append(np.zeros(len(features)), [_LOWEST_LOGIT] * 2)
-    drift, spread = np.zeros_like(values), np.zeros_like(values)
-    for step in range(1, _STEPS + 1):
+    def gradient(penalty: np.ndarray | float, values: np.ndarray) -> np.ndarray:
         weights, (bias, leak) = values[:-2], values[-2:]
         logits = bias + np.bincount(holders, weights[places], len(marked))
         hazards = np.bincount(bag_of, _hazard(logits), len(toxic)) + plain * _hazard(bias) + _hazard(leak)
         by_hazard = np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
         by_logit = by_hazard[bag_of] * _chance(logits)
-        gradient = np.append(
-            np.bincount(places, by_logit[holders], len(features)) + _PENALTY / (1 + weights),
+        return np.append(
+            np.bincount(places, by_logit[holders], len(features)) + penalty / (1 + weights),
             [by_logit.sum() + by_hazard @ plain * _chance(bias), by_hazard.sum() * _chance(leak)],
         )
-        drift, spread = 0.9 * drift + 0.1 * gradient, 0.99 * spread + 0.01 * gradient**2
+
+    # The weights, the bias and the leak. A weight starts higher the more purely its feature marks toxic documents.
+    purity = np.bincount(places, toxic[rows], len(features)) / (np.bincount(places, minlength=len(features)) + 4)
+    start = np.append(-_FIRST_LOGIT / 2 * purity**2, [_FIRST_LOGIT, _FIRST_LOGIT / 2])
+    floor = np.append(np.zeros(len(features)), [_LOWEST_LOGIT] * 2)
+    harmless = _harmless_chances(toxic, lengths, rows, places, len(features))
+    sparse, broad = (_descend(partial(gradient, penalty), start, floor) for penalty in (_PENALTY, _PENALTY * harmless))
+
+    # Scaled to the bias of the broad fit, the sparse weights still blame the same sentences.
+    weights = np.maximum(broad[:-2], sparse[:-2] * broad[-2] / min(sparse[-2], -1.0))
+    used = np.flatnonzero(weights)
+    return ToxicityModel(tuple(features[i] for i in used), tuple(weights[used].tolist()), *broad[-2:].tolist())
+
+
+def _descend(gradient: Callable[[np.ndarray], np.ndarray], values: np.ndarray, floor: np.ndarray) -> np.ndarray:
+    """Adam with a falling step size, never going below ``floor``."""
+    drift, spread = np.zeros_like(values), np.zeros_like(values)
+    for step in range(1, _STEPS + 1):
+        slope = gradient(values)
+        drift, spread = 0.9 * drift + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         move = drift / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
         values = np.maximum(values - _STEP_SIZE * (1 - step / _STEPS) * move, floor)
+    return values
+
 
-    used = np.flatnonzero(values[:-2])
-    return ToxicityModel(tuple(features[i] for i in used), tuple(values[used].tolist()), *values[-2:].tolist())
+def _harmless_chances(
+    toxic: np.ndarray, lengths: np.ndarray, rows: np.ndarray, places: np.ndarray, features: int
+) -> np.ndarray:
+    """For each feature, the chance that it is harmless, in which case documents have it in proportion to length."""
+    rows, places = np.divmod(np.unique(rows << 32 | places), 1 << 32)
+    toxic_share = (lengths[toxic].sum() + 1) / (lengths.sum() + 2)
+    odds = np.where(toxic, _OFFENSIVE_PURITY / toxic_share, (1 - _OFFENSIVE_PURITY) / (1 - toxic_share))
+    return _chance(-_OFFENSIVE_LOGIT - np.bincount(places, np.log(odds)[rows], features))
 
 
 def _hazard(logits: np.ndarray) -> np.ndarray:
@@ -254,7 +293,11 @@ def _score(model: ToxicityModel, sentence_threshold: float, column: pa.Array) ->
     sentences = _Sentences.of(column)
     holders, places = sentences.hits(model)
     logits = model.bias + np.bincount(holders, np.array(model.weights)[places], len(sentences.starts))
-    hazards = np.bincount(owners(sentences.counts), _hazard(logits), len(column)) + _hazard(model.leak)
+    marked = np.unique(holders)
+    rows = owners(sentences.counts)[marked]
+    plain = np.minimum(sentences.counts - np.bincount(rows, minlength=len(column)), _PLAIN_CEILING)
+    background = plain * _hazard(model.bias) + _hazard(model.leak)
+    hazards = np.bincount(rows, _hazard(logits[marked]), len(column)) + background
 
     chances = _chance(logits)
     listed = np.flatnonzero(chances >= sentence_threshold)
