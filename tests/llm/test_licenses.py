@@ -16,6 +16,7 @@ from vouchline.llm.licenses import UNKNOWN, scan_licenses
 
 FILES = "doc_id bigint, path string, text string"
 PROSE = Writer(6).prose(200)
+ONE_LINE = " ".join(PROSE.split())
 BSD = f"All rights reserved.\n\n{HEADERS['BSD-3-Clause']}"
 
 
@@ -33,6 +34,7 @@ TREE = [
     ("a/less.py", commented(HEADERS["LGPL-3.0"]), "LGPL-3.0", "notice", "a/less.py"),
     ("a/tag.c", "// SPDX-License-Identifier: MPL-2.0\nint x;", "MPL-2.0", "notice", "a/tag.c"),
     ("a/long.txt", f"{PROSE * 300}\nLICENSED under CC BY-NC 4.0", "CC-BY-NC-4.0", "notice", "a/long.txt"),
+    ("a/page", f"{ONE_LINE}. Released under CC BY 4.0. {ONE_LINE}", "CC-BY-4.0", "notice", "a/page"),
     ("a/v/COPYING", BSD, "BSD-3-Clause", "license_file", "a/v/COPYING"),
     ("a/v/w/deep.c", "", "BSD-3-Clause", "inherited", "a/v/COPYING"),
     ("a/own/LICENCE.md", "Ask us first.", UNKNOWN, "license_file", "a/own/LICENCE.md"),

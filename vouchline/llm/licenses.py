@@ -1,6 +1,6 @@
 """Finding the licence of each file of a tree, from its own notice or from the licence file nearest above it.
 
-A *passage* is a line or a paragraph that speaks of licensing, anywhere in a text, or the whole of a licence file. Each
+A *passage* is a sentence, line or paragraph that speaks of licensing, anywhere in a text, or a whole licence file. Each
 distinct passage becomes a sparse TF-IDF vector of words and word pairs, and is joined to the templates on its terms to
 give cosines. Term weights come from the templates, so a file's result does not depend on the rest of the corpus.
 """
@@ -21,13 +21,14 @@ MIN_SIMILARITY = 0.7
 UNKNOWN = "NOASSERTION"
 
 LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying)([-_][^.]*)?(\.(txt|md|rst))?$"
-# A line or paragraph speaks of licensing if it holds one of these, in any case.
+# A passage speaks of licensing if it holds one of these, in any case.
 CUES = ("licen", "rights", "copyright", "permission", "distribut", "public domain", "released under")
 
 # A version number or a word.
 _TERM = r"\p{N}++(?:\.\p{N}++)*+|[\p{L}\p{N}]+"
 # One or more lines with no letter or digit, such as blank lines and bare comment marks.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
+_SENTENCE_BREAK = r"[.!?]\s+"
 
 
 def scan_licenses(
@@ -78,7 +79,7 @@ def _passages(lowered: Column, is_license_file: Column) -> Column:
         return F.exists(F.lit(list(CUES)), lambda cue: passage.contains(cue))
 
     def of_text(content: Column) -> Column:
-        parts = F.concat(F.split(content, "\n"), F.split(content, _PARAGRAPH_BREAK))
+        parts = F.concat(*(F.split(content, boundary) for boundary in (_SENTENCE_BREAK, "\n", _PARAGRAPH_BREAK)))
         cued = F.when(has_cue(content), F.filter(parts, has_cue)).otherwise(F.array())
         return F.array_distinct(F.array_compact(F.array_append(cued, F.when(is_license_file, content))))
 
