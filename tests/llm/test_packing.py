@@ -62,6 +62,17 @@ def test_every_token_gets_one_place_in_nearly_the_fewest_sequences(spark, pieces
     assert len(sequences) <= fewest + math.ceil(len(found) / pieces_per_pool)
 
 
+def test_pools_that_share_a_task_are_packed_as_if_each_had_its_own(spark, monkeypatch, capsys):
+    pieces = spark.range(0, 700, numPartitions=1).selectExpr("id", "1 + pmod(xxhash64(id), 10) AS length")
+    apart = pack_pieces(pieces, 10, pieces_per_pool=100).collect()
+    monkeypatch.setattr("vouchline.llm.packing.MAX_TASKS", 2)
+    shared = pack_pieces(pieces, 10, pieces_per_pool=100)
+    shared.explain()
+    exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line and "pool" in line]
+    assert len(exchanges) == 1 and ", 2)" in exchanges[0]
+    assert bag(shared.collect()) == bag(apart)
+
+
 def test_unpackable_rows_get_no_place_and_other_columns_pass_through(spark):
     pieces = frame(spark, [(None,), (0,), (11,), (10,), (5,), (5,)], "length bigint")
     pieces = pieces.withColumns(dict.fromkeys(["number", "row", "pool", "offset"], F.lit("extra")))

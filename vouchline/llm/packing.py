@@ -19,6 +19,8 @@ from vouchline.llm.tokenization import ID_BYTES, encode_texts, share_tokenizer
 SEQUENCE_LENGTH = 4096
 # Pools are packed independently. Each wastes about one sequence, which at this size is a few in ten thousand.
 PIECES_PER_POOL = 20_000
+# Beyond this many pools, each task packs several in turn, which keeps the shuffle's number of blocks in bounds.
+MAX_TASKS = 2**15
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -59,7 +61,7 @@ def pack_pieces(
     places = (
         numbered.select("number", "row.length", F.pmod(F.xxhash64("number"), F.lit(pools)).cast("int").alias("pool"))
         .where(F.col("length").between(1, capacity))
-        .repartitionById(pools, "pool")
+        .repartitionById(min(pools, MAX_TASKS), "pool")
         .groupBy("pool")
         .applyInArrow(pack_pool, "number long, sequence_id long, offset long")
     )
