@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vouchline.llm.text_arrays import Texts
 from vouchline.session import temporary_settings
-from vouchline.sources.filesystem import literal_path, resolve
+from vouchline.sources.filesystem import exists, is_complete, literal_path, resolve
 from vouchline.workspace import scratch_folder
 
 # Array code needs some dozens of bytes per byte of text, and is fastest while those fit the processor's cache.
@@ -40,6 +40,19 @@ def store(df: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(literal_path(folder))
 
 
+def store_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table that an earlier run finished under ``folder``, or else the result of ``compute``, stored there.
+
+    Each attempt has a folder of its own, so the remains of an interrupted one are neither read nor removed.
+    """
+    for attempt in count(1):
+        path = f"{folder}/attempt-{attempt}"
+        if is_complete(spark, path):
+            return spark.read.parquet(literal_path(path))
+        if not exists(spark, path):
+            return store(compute(), path)
+
+
 @contextmanager
 def interim_tables(spark: SparkSession) -> Iterator[Store]:
     """A ``store`` for tables that only the block reads. They go to a new folder, which is removed afterwards."""
