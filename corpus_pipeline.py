@@ -5,16 +5,19 @@ they were given, extra ones included. Null and empty texts are scored like any o
 of repeated rows one stays; a null ``doc_id`` is carried along; and an empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchline.llm.documents import read_table
-from vouchline.llm.execution import store
+from vouchline.llm.execution import store_once
 from vouchline.llm.near_duplicates import drop_near_duplicates
 from vouchline.llm.quality_rules import keep_passing
 from vouchline.llm.queries import packing_plan, toxicity_model
 from vouchline.llm.suffix_dedup import remove_repeated_bytes
 from vouchline.llm.toxicity import drop_toxic
+from vouchline.workspace import scratch_folder
 
 # Fifty short words with their spaces, so that any longer passage is caught while a shared line or two is not.
 MIN_PASSAGE_BYTES = 200
@@ -59,9 +62,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table of a folder, storing each result as Parquet for the next to read."""
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` table of a folder, storing each result as Parquet for the next to read.
+
+    The results go under ``<target>/<stage name>``, by default in a new shared folder. Given the ``target`` of an
+    interrupted run, the pipeline goes on after the last stage that it finished, so a changed corpus needs a new one.
+    """
+    target = target or scratch_folder(spark, "pipeline")
     docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = store_once(spark, f"{target}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
