@@ -48,6 +48,26 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, folder):
     assert sum(row.length for row in pieces) == sum(len(library_ids(WORD_BPE, row.text)) + 1 for row in trimmed)
 
 
+def test_an_interrupted_run_goes_on_after_its_last_finished_stage(spark, folder, tmp_path, monkeypatch):
+    def interrupt(*_):
+        raise RuntimeError("stopped on purpose")
+
+    junk, passages = corpus_pipeline.without_junk, corpus_pipeline.without_repeated_passages
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", junk), ("second", interrupt)])
+    with pytest.raises(RuntimeError, match="stopped on purpose"):
+        corpus_pipeline.run(spark, folder, str(tmp_path))
+    # A deliberately broken part file, made up to stand for a write that was cut short.
+    remains = tmp_path / "second" / "attempt-1" / "part-00000.parquet"
+    remains.parent.mkdir(parents=True)
+    remains.write_bytes(b"PAR1")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", interrupt), ("second", passages)])
+    resumed = corpus_pipeline.run(spark, folder, str(tmp_path))
+    sound = spark.read.parquet(str(tmp_path / "first" / "attempt-1"))
+    assert bag(resumed.collect()) == bag(passages(spark, sound, folder).collect())
+    assert resumed.count() > len(CLEAN) and remains.exists()
+
+
 def test_an_empty_corpus_runs_through(spark, folder, tmp_path):
     for name in ("documents", "labels"):
         spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
