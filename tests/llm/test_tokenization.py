@@ -59,6 +59,15 @@ def test_a_full_cache_stays_bounded_and_keeps_its_first_words(monkeypatch):
     assert len(cramped) <= 40 and "first" in cramped
 
 
+@pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
+def test_a_filling_cache_keeps_new_words_but_not_their_variants(monkeypatch, name):
+    monkeypatch.setattr("vouchline.llm.tokenization.VARIANTS_CACHED_UNTIL", 10)
+    filling = WordEncoder(library(name).to_str())
+    for text in ("early,", Writer(18).prose(50), "late,", "late,", "Late!"):
+        assert filling.encode(text) == pack_ids(library_ids(name, text))
+    assert {"early,", "late"} <= filling.keys() and not {"late,", "Late!"} & filling.keys()
+
+
 def test_a_tokenizer_of_another_layout_takes_texts_whole_or_is_refused(spark, tmp_path):
     definition = json.loads(library(BYTE_BPE).to_str())
     definition["pre_tokenizer"]["add_prefix_space"] = True

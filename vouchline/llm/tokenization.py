@@ -24,7 +24,10 @@ WORD_BPE = "word_bpe_49k.json"
 BYTE_BPE = "byte_bpe_50k.json"
 ID_BYTES = 4
 
-MAX_CACHED_WORDS = 600_000
+# Bounds a worker's cache to some 60 MB.
+MAX_CACHED_WORDS = 340_000
+# A capitalised or punctuated word is quickly put together from its parts, so only the first, common ones are kept.
+VARIANTS_CACHED_UNTIL = 200_000
 MAX_CACHED_WORD_LENGTH = 40
 
 # Byte-level BPE writes a visible Latin-1 byte as itself, and the others as the code points from 256 up.
@@ -125,6 +128,8 @@ class WordEncoder(dict):
             ids = pack_ids(self.tokenizer.encode(word, add_special_tokens=False).ids)
         elif (letters := plain[1].lower() if self.drops_spaces else plain[1]) != word:
             ids = self[letters] + self[plain[2]]
+            if len(self) >= VARIANTS_CACHED_UNTIL:
+                return ids
         else:
             spelled = word.encode().decode("latin-1").translate(BYTE_SPELLINGS)
             ids = pack_ids([token.id for token in self._merge(spelled)])
