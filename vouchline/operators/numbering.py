@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchline.functions.columns import quote_name, quote_names
-from vouchline.operators.distribution import SLICE, Distribution, measure, with_slice
+from vouchline.operators.distribution import SLICE, Distribution, into_slices, measure, with_slice
 from vouchline.workspace import materialize_counted
 
 
@@ -21,6 +21,7 @@ def surrogate_key(
     weight: str | None = None,
     distribution: Distribution | None = None,
     outline: DataFrame | None = None,
+    in_slices: bool = False,
 ) -> DataFrame:
     """Number the rows from ``start`` in the order of ``order_by``, which must be unique, as a first column.
 
@@ -30,6 +31,7 @@ def surrogate_key(
     With ``weight``, each row uses up that many numbers and is given the first. ``distribution`` supplies
     cuts on a prefix of ``order_by``; without it ``df`` is materialized and measured. ``outline`` is a
     cheaper plan with the same rows as ``df``, such as ``df`` before its one-to-one joins, to count instead.
+    ``in_slices`` says that ``into_slices`` has dealt ``df`` by ``distribution`` already, which saves the shuffle.
     """
     if distribution is None:
         df, rows = materialize_counted(df)
@@ -43,5 +45,5 @@ def surrogate_key(
 
     window = f"(PARTITION BY {SLICE} ORDER BY {quote_names(order_by)} ROWS UNBOUNDED PRECEDING)"
     number = offset + F.expr(f"sum({width}) OVER {window} - {width}")
-    sliced = with_slice(df, distribution).repartitionById(distribution.slices, SLICE)
+    sliced = df if in_slices else into_slices(df, distribution)
     return sliced.select(number.alias(name), "*").drop(SLICE)

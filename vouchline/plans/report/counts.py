@@ -65,6 +65,9 @@ class RunLog:
             rows.unpersist()
 
     def watch(self, stage: str, subject: str, rows: DataFrame) -> DataFrame:
+        # Joined rows are always read to their end, and numbering needs them in the partitions that they are in.
+        if stage == "joined":
+            return self._observe(stage, rows, [f"count(*) AS {subject}"])
         # A merge join that is fed directly stops reading after its last match, and a passing count would stop too.
         if stage != "current":
             return unfused(self._observe(stage, rows, [f"count(*) AS {subject}"]))

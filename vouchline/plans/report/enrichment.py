@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 
 from vouchline.functions.parsing import extract_int
 from vouchline.operators.cleaning import select_rename
-from vouchline.operators.distribution import Distribution, HotKeys, hot_keys, measure
-from vouchline.operators.joins import broadcast_if_small, lookup_join
+from vouchline.operators.distribution import Distribution, HotKeys, hot_keys, into_slices, measure
+from vouchline.operators.frames import unfused
+from vouchline.operators.joins import broadcast_if_small, join_in_slices, lookup_join
 from vouchline.plans.current import latest_lead, latest_referral_log, latest_user
 from vouchline.schema import (
     LEADS,
@@ -27,8 +28,9 @@ from vouchline.schema import (
     USERS,
 )
 from vouchline.session import concurrently
-from vouchline.sources.csv_files import pin_positions
+from vouchline.sources.csv_files import is_scanned, pin_positions
 from vouchline.sources.exports import Exports
+from vouchline.workspace import materialize
 
 # Identifies a joined row, and is the order of the report.
 JOINED_ORDER = (ROW_POS, "status_pos", "reward_pos", "transaction_pos")
@@ -180,7 +182,10 @@ def join_multiplying(tables: Tables, skew: Skew) -> DataFrame:
 
 
 def enrich(tables: Tables, skew: Skew) -> DataFrame:
-    """The referrals among typed ``tables`` joined with each of the others, whose histories are reduced."""
+    """The referrals among typed ``tables`` joined with each of the others, whose histories are reduced.
+
+    Every column that the result keeps is shuffled once per join, so prefer ``gather`` where it keeps many.
+    """
     # Payments grow with the referrals, so they are never broadcast. The shuffle also spreads the referrals of
     # a single unsplittable file over all cores.
     shuffled = {name: table.hint("merge") if name == TRANSACTIONS else table for name, table in tables.items()}
@@ -190,3 +195,36 @@ def enrich(tables: Tables, skew: Skew) -> DataFrame:
         if name in tables:
             joined = join(joined, tables[name], skew.joined.hot[LINKS[name].column])
     return joined
+
+
+def gather(tables: Tables, skew: Skew, unwatched: Tables | None = None) -> DataFrame:
+    """The rows of ``enrich`` as ``into_slices`` deals them by ``skew.joined``, with each referral shuffled once.
+
+    Only a referral's position and one key travel to each growing lookup. What they find there is sent to the
+    referral's slice. If ``tables`` count the rows that pass, the keys are read from their ``unwatched`` originals.
+    """
+    # A much repeated payment spreads a referral over many slices, so its position names no single place.
+    links = None if skew.repeated_payments else _links((unwatched or tables)[REFERRALS])
+    if links is None:
+        return into_slices(enrich(tables, skew), skew.joined)
+
+    fixed = {name: table for name, table in tables.items() if name not in GROWING_LOOKUPS}
+    joined = into_slices(unfused(join_multiplying(fixed, skew)), skew.joined)
+    joins = {TRANSACTIONS: join_transaction, REWARD_LOGS: join_referral_log, LEADS: join_lead, USERS: join_referrer}
+    for name, join in joins.items():
+        if name in tables:
+            key = LINKS[name].column
+            lookup = tables[name].hint("merge") if name == TRANSACTIONS else tables[name]
+            asked = links.select(ROW_POS, key).where(f"{key} IS NOT NULL")
+            found = join(asked, lookup, skew.joined.hot[key].without_null()).drop(key)
+            joined = join_in_slices(joined, found.dropna("all", subset=found.drop(ROW_POS).columns), skew.joined)
+    return joined
+
+
+def _links(referrals: DataFrame) -> DataFrame | None:
+    """Each referral's position and keys, stored for the pass per lookup; None unless positions tell them apart."""
+    links = referrals.select(ROW_POS, *(LINKS[name].column for name in GROWING_LOOKUPS))
+    if not is_scanned(referrals):
+        # Scanned referrals were stored when their positions were pinned.
+        links = materialize(links)
+    return links if links.selectExpr(f"count(DISTINCT {ROW_POS}) = count(*)").first()[0] else None

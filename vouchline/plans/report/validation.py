@@ -2,12 +2,13 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from vouchline.functions.labels import title_case
 from vouchline.functions.times import coalesce_timezone, format_timestamp, in_known_zone, known_zone
+from vouchline.operators.distribution import SLICE
 from vouchline.operators.frames import unfused
 from vouchline.operators.numbering import surrogate_key
 from vouchline.operators.reduction import drop_duplicate_rows
@@ -17,6 +18,7 @@ from vouchline.plans.report.enrichment import (
     JOINED_ORDER,
     Skew,
     enrich,
+    gather,
     join_multiplying,
     reduce_histories,
     typed_inputs,
@@ -130,30 +132,44 @@ class Validation:
         tables = reduce_histories({name: watch("loaded", name, rows) for name, rows in self._inputs.items()})
         watches = {name: partial(watch, "current", name, tables[name]) for name in HISTORIES if name in tables}
         self._skew, *current = concurrently(spark, [partial(Skew.of, self._inputs), *watches.values()])
-        self.enriched = watch("joined", "rows", enrich(tables | dict(zip(watches, current)), self._skew))
+        self._tables, self._watch = tables | dict(zip(watches, current)), watch
 
-    def rows(self) -> DataFrame:
-        """One typed row per report row, with all that ``validate`` adds. Without ids, nothing is sorted."""
-        return validate(unfused(self.enriched), self.options)
+    @cached_property
+    def enriched(self) -> DataFrame:
+        """The joined rows, for results that keep few of their columns."""
+        return self._watch("joined", "rows", enrich(self._tables, self._skew))
 
-    def numbered(self, *columns: Column | str) -> DataFrame:
+    @cached_property
+    def gathered(self) -> DataFrame:
+        """The same rows in the slices of the report's order, for results that keep many of their columns."""
+        return self._watch("joined", "rows", gather(self._tables, self._skew, self._inputs))
+
+    def rows(self, wide: bool = False) -> DataFrame:
+        """One typed row per report row, with all that ``validate`` adds, in no set order.
+
+        ``wide`` takes them from ``gathered``, which has more stages and shuffles fewer bytes.
+        """
+        return validate(unfused(self.gathered.drop(SLICE) if wide else self.enriched), self.options)
+
+    def numbered(self, *columns: Column | str, wide: bool = False) -> DataFrame:
         """``columns`` of ``rows``, after the id that the report gives each."""
-        return self._numbered_rows().select(REPORT_ID, *columns)
+        return self._numbered_rows(wide).select(REPORT_ID, *columns)
 
     def report(self, count_as: str | None = None) -> DataFrame:
         """The numbered report, in id order. ``count_as`` adds how many duplicates each row stands for."""
         if not self.options.drop_duplicates:
-            return report_projection(self._numbered_rows(), REPORT_ID)
-        printed = report_projection(self.rows(), *JOINED_ORDER)
+            return report_projection(self._numbered_rows(wide=True), REPORT_ID)
+        printed = report_projection(self.rows(wide=True), *JOINED_ORDER)
         distinct = materialize(drop_duplicate_rows(printed, position=JOINED_ORDER, count_as=count_as))
         return self._with_ids(distinct).drop(*JOINED_ORDER)
 
-    def _numbered_rows(self) -> DataFrame:
-        return validate(self._with_ids(self.enriched, join_multiplying(self._inputs, self._skew)), self.options)
+    def _numbered_rows(self, wide: bool = False) -> DataFrame:
+        joined, outline = self.gathered if wide else self.enriched, join_multiplying(self._inputs, self._skew)
+        return validate(self._with_ids(joined, outline, in_slices=wide), self.options)
 
-    def _with_ids(self, rows: DataFrame, outline: DataFrame | None = None) -> DataFrame:
-        cuts = self._skew.joined
-        return surrogate_key(rows, JOINED_ORDER, REPORT_ID, start=FIRST_REPORT_ID, distribution=cuts, outline=outline)
+    def _with_ids(self, rows: DataFrame, outline: DataFrame | None = None, in_slices: bool = False) -> DataFrame:
+        number = partial(surrogate_key, start=FIRST_REPORT_ID, distribution=self._skew.joined)
+        return number(rows, JOINED_ORDER, REPORT_ID, outline=outline, in_slices=in_slices)
 
 
 def verdicts(spark: SparkSession, source: Source) -> DataFrame:

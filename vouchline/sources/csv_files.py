@@ -25,6 +25,7 @@ OPEN_QUOTE = "open_quote"
 FAULTS = {TOO_LONG: "a record has more fields than the header", OPEN_QUOTE: "a quote is left open"}
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 # Marks, in the column's metadata, positions that the scan made up.
 _SCANNED = "assigned_by_scan"
 # ``monotonically_increasing_id`` counts a task's rows in its low 33 bits.
@@ -136,26 +137,33 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return spark.read.csv(literal_path(path), schema, multiLine=True, lineSep="\n", **_DIALECT)
 
 
+def is_scanned(table: DataFrame) -> bool:
+    """Whether a scan of CSV files gave the table its positions."""
+    return _SCANNED in table.schema[ROW_POS].metadata
+
+
 def pin_positions(table: DataFrame) -> DataFrame:
     """Store a table that was scanned from CSV, for jobs that compare its positions between passes.
 
     The order of scanned positions is fixed, but their values depend on how the files are dealt to tasks, and
     that changes when executors come or go. Storing also spares parsing the text again in every pass.
     """
-    return materialize(table) if _SCANNED in table.schema[ROW_POS].metadata else table
+    return materialize(table) if is_scanned(table) else table
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, gzip: bool = False) -> None:
     """Replace the folder ``path`` with one file per partition, each under a header.
 
     Nulls are empty and booleans read ``True`` or ``False``. The files, in name order, keep the row order.
+    With ``gzip`` they are compressed. A reader cannot split such a file, so keep the partitions small.
     """
     columns = [
         f"initcap(string({quote_name(name)})) AS {quote_name(name)}" if dtype == "boolean" else quote_name(name)
         for name, dtype in df.dtypes
     ]
     check_replaceable(df.sparkSession, path)
-    df.selectExpr(*columns).write.csv(path, mode="overwrite", emptyValue="", **_DIALECT)
+    writer = df.selectExpr(*columns).write.options(**(_GZIP if gzip else {}))
+    writer.csv(path, mode="overwrite", emptyValue="", **_DIALECT)
 
 
 def _describe(records: DataFrame, header: Column, width: Column, plain: Column) -> dict[str, CsvFile]:
