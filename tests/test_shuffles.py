@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from vouchline.plans.nightly import profile_then_report
+from vouchline.plans.report import variants
 from vouchline.session import temporary_settings
 
 
@@ -39,3 +40,7 @@ def carrying(shuffled: list[set[str]], *columns: str) -> int:
 
 def test_the_nightly_job_shuffles_whole_referrals_once(spark, awkward, tmp_path, shuffles):
     assert carrying(shuffles(profile_then_report(spark, awkward, str(tmp_path))), "referee_name") == 1
+
+
+def test_the_usual_verdict_joins_the_layout_report_without_shuffling_it(spark, awkward, shuffles):
+    assert carrying(shuffles(variants.declared_layout_report(spark, awkward)), "referee_name") == 1
