@@ -5,8 +5,11 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tests.comparison import assert_matches_crosscheck
+from tests.sample_data import as_source, exports
 from vouchline.plans.nightly import profile_then_report
-from vouchline.plans.report import variants
+from vouchline.plans.report import publishing, variants
+from vouchline.schema import REFERRALS, TRANSACTIONS
 from vouchline.session import temporary_settings
 
 
@@ -44,3 +47,24 @@ def test_the_nightly_job_shuffles_whole_referrals_once(spark, awkward, tmp_path,
 
 def test_the_usual_verdict_joins_the_layout_report_without_shuffling_it(spark, awkward, shuffles):
     assert carrying(shuffles(variants.declared_layout_report(spark, awkward)), "referee_name") == 1
+
+
+def test_the_report_is_joined_and_numbered_in_one_shuffle_of_whole_referrals(spark, awkward, shuffles):
+    report = publishing.referral_report(spark, awkward)
+    assert carrying(shuffles(report), "referee_name") == 1
+    assert_matches_crosscheck(report, "referral_report", awkward)
+
+
+def test_referrals_that_share_a_position_keep_their_own_referrers(spark):
+    members = [{"user_id": key, "name": key.upper()} for key in "ab"]
+    source = as_source(spark, exports(user_referrals=[{"referrer_id": key} for key in "ab"], user_logs=members))
+    source[REFERRALS] = source[REFERRALS].selectExpr("7L AS row_pos", "* EXCEPT (row_pos)")
+    report = publishing.referral_report(spark, source).select("referrer_id", "referrer_name")
+    assert sorted(map(tuple, report.collect())) == [("a", "A"), ("b", "B")]
+
+
+def test_the_run_log_counts_payments_when_no_referral_cites_one(spark, tmp_path):
+    payments = [{"transaction_id": key} for key in "abc"]
+    source = as_source(spark, exports(user_referrals=[{"referral_id": "a"}], paid_transactions=payments))
+    counts = publishing.run_report(spark, source, str(tmp_path)).counts
+    assert (counts["loaded", TRANSACTIONS], counts["loaded", REFERRALS], counts["joined", "rows"]) == (3, 1, 1)

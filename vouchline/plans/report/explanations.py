@@ -24,7 +24,7 @@ _ENRICHED_COLUMNS = (
 
 def enriched_referrals(spark: SparkSession, source: Source) -> DataFrame:
     """Give the wide typed fact behind the report, with UTC instants, zones and labels as delivered."""
-    return Validation(spark, source).enriched.selectExpr(*_ENRICHED_COLUMNS)
+    return Validation(spark, source).gathered.selectExpr(*_ENRICHED_COLUMNS)
 
 
 def referral_rule_flags(spark: SparkSession, source: Source) -> DataFrame:

@@ -110,4 +110,4 @@ def numbered_referrals(spark: SparkSession, source: Source) -> DataFrame:
 
 def unnumbered_report(spark: SparkSession, source: Source) -> DataFrame:
     """Show the report's rows with the referral's ``row_pos`` in place of the id, which needs no sort."""
-    return report_projection(Validation(spark, source).rows(), ROW_POS)
+    return report_projection(Validation(spark, source).rows(wide=True), ROW_POS)
