@@ -9,8 +9,10 @@ from tests.comparison import assert_matches_crosscheck
 from tests.sample_data import as_source, exports
 from vouchline.plans.nightly import profile_then_report
 from vouchline.plans.report import publishing, variants
+from vouchline.plans.report.batches import BatchValidator
 from vouchline.schema import REFERRALS, TRANSACTIONS
 from vouchline.session import temporary_settings
+from vouchline.sources.exports import Exports
 
 
 @pytest.fixture
@@ -68,3 +70,8 @@ def test_the_run_log_counts_payments_when_no_referral_cites_one(spark, tmp_path)
     source = as_source(spark, exports(user_referrals=[{"referral_id": "a"}], paid_transactions=payments))
     counts = publishing.run_report(spark, source, str(tmp_path)).counts
     assert (counts["loaded", TRANSACTIONS], counts["loaded", REFERRALS], counts["joined", "rows"]) == (3, 1, 1)
+
+
+def test_a_batch_of_referrals_is_shuffled_once(spark, awkward, shuffles):
+    batch = Exports(spark, awkward, REFERRALS).typed(REFERRALS)
+    assert carrying(shuffles(BatchValidator(spark, awkward)(batch)), "referee_name") == 1

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vouchline.operators.distribution import SLICE
 from vouchline.operators.frames import unfused
 from vouchline.operators.key_filter import KeyFilter
 from vouchline.plans.report.enrichment import (
@@ -12,6 +13,7 @@ from vouchline.plans.report.enrichment import (
     Tables,
     enrich,
     find_repeated_payments,
+    gather,
     reduce_histories,
     typed_inputs,
 )
@@ -46,7 +48,7 @@ class BatchValidator:
         skew = Skew.of(tables, self._repeated_payments)
         if self._lookup_rows - len(GROWING_LOOKUPS) * skew.joined.rows >= MIN_SPARED_ROWS:
             tables = _linked_rows(tables)
-        return validate(unfused(enrich(tables, skew)), self.options)
+        return validate(unfused(gather(tables, skew).drop(SLICE)), self.options)
 
 
 def validate_few(spark: SparkSession, source: Source, referrals: DataFrame) -> DataFrame:
