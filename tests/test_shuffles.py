@@ -75,3 +75,8 @@ def test_the_run_log_counts_payments_when_no_referral_cites_one(spark, tmp_path)
 def test_a_batch_of_referrals_is_shuffled_once(spark, awkward, shuffles):
     batch = Exports(spark, awkward, REFERRALS).typed(REFERRALS)
     assert carrying(shuffles(BatchValidator(spark, awkward)(batch)), "referee_name") == 1
+
+
+def test_writing_the_report_adds_only_the_shuffle_of_its_sort(spark, awkward, tmp_path, shuffles):
+    publishing.write_report_csv(publishing.referral_report(spark, awkward), str(tmp_path))
+    assert carrying(shuffles(spark.range(0)), "referee_name") == 2
