@@ -80,3 +80,7 @@ def test_a_batch_of_referrals_is_shuffled_once(spark, awkward, shuffles):
 def test_writing_the_report_adds_only_the_shuffle_of_its_sort(spark, awkward, tmp_path, shuffles):
     publishing.write_report_csv(publishing.referral_report(spark, awkward), str(tmp_path))
     assert carrying(shuffles(spark.range(0)), "referee_name") == 2
+
+
+def test_earlier_member_rows_are_sent_to_their_referrals(spark, awkward, shuffles):
+    assert carrying(shuffles(variants.point_in_time_report(spark, awkward)), "referee_name") == 1
