@@ -7,12 +7,14 @@ from pyspark.sql import DataFrameWriter
 
 from tests.comparison import assert_matches_crosscheck
 from tests.sample_data import as_source, exports
+from vouchline.operators.key_filter import split_by_keys
 from vouchline.plans.nightly import profile_then_report
 from vouchline.plans.report import publishing, variants
 from vouchline.plans.report.batches import BatchValidator
 from vouchline.schema import REFERRALS, TRANSACTIONS
 from vouchline.session import temporary_settings
 from vouchline.sources.exports import Exports
+from vouchline.sources.tables import KeyedTable
 
 
 @pytest.fixture
@@ -84,3 +86,22 @@ def test_writing_the_report_adds_only_the_shuffle_of_its_sort(spark, awkward, tm
 
 def test_earlier_member_rows_are_sent_to_their_referrals(spark, awkward, shuffles):
     assert carrying(shuffles(variants.point_in_time_report(spark, awkward)), "referee_name") == 1
+
+
+@pytest.mark.usefixtures("as_if_tables_were_large")
+def test_reading_a_keyed_table_shuffles_only_rows_that_a_later_batch_may_replace(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    for batch, rows in enumerate((40, 3)):
+        table.append(batch, spark.range(rows).selectExpr("nullif(id, 0) AS id", f"{batch} AS version"))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        table.read().explain()
+    assert re.search(r"\bExchange .*\n.*BroadcastHashJoin .*LeftSemi", capsys.readouterr().out)
+    assert sorted((row.id or 0, row.version) for row in table.read().collect()) == [(n, int(n < 3)) for n in range(40)]
+
+
+def test_a_crowded_bitmap_loses_no_row_and_misses_no_key(spark, monkeypatch):
+    monkeypatch.setattr("vouchline.operators.key_filter.BITMAP_WORDS", 2)
+    parts = split_by_keys(spark.range(900), spark.range(90), ["id"])
+    maybe, surely_not = ([row.id for row in part.collect()] for part in parts)
+    assert sorted(maybe + surely_not) == list(range(900))
+    assert min(surely_not) >= 90

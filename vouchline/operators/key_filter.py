@@ -1,13 +1,17 @@
 """Cutting a large table down to a few keys without shuffling it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vouchline.functions.columns import quote_name
+from vouchline.functions.columns import quote_name, quote_names
 from vouchline.workspace import materialize_counted
 
 # Hashes take eight bytes however long the keys are, so this bounds the broadcast.
 MAX_BROADCAST_HASHES = 2_000_000
+# Words of 64 bits in a bitmap of keys, which bounds its broadcast however many keys there are.
+BITMAP_WORDS = 2**20
 
 
 class KeyFilter:
@@ -27,3 +31,16 @@ class KeyFilter:
         if not self._is_small:
             return df
         return df.join(F.broadcast(self._hashes), F.expr(f"xxhash64({quote_name(key)}) = _wanted_hash"), "semi")
+
+
+def split_by_keys(df: DataFrame, values: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``df`` whose ``keys`` may occur in ``values``, and those whose keys surely do not.
+
+    Nulls equal nulls, and the keys must have the same types on both sides. ``df`` is scanned for each part and never
+    shuffled. Each key of ``values`` sets one bit of a bitmap, so the first part takes in more strangers as it fills.
+    """
+    hashed = f"xxhash64({quote_names(keys)})"
+    word, bit = f"pmod(shiftright({hashed}, 6), {BITMAP_WORDS})", f"shiftleft(1L, int({hashed} & 63))"
+    bitmap = F.broadcast(values.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits")))
+    is_set = F.expr(f"{word} = _word AND (_bits & {bit}) <> 0")
+    return df.join(bitmap, is_set, "left_semi"), df.join(bitmap, is_set, "left_anti")

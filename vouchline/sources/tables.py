@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from vouchline.functions.columns import quote_name, quote_names
 from vouchline.operators.joins import null_safe_join
-from vouchline.operators.key_filter import KeyFilter
+from vouchline.operators.key_filter import KeyFilter, split_by_keys
 from vouchline.operators.reduction import latest_per_key
 from vouchline.sources.filesystem import check_replaceable, is_complete, list_sizes, literal_path, total_bytes
 from vouchline.workspace import scratch_folder
@@ -185,10 +185,19 @@ class KeyedTable(BatchTable):
         """
         versions = narrowing(self._versions())
         later = self._since_snapshot() if self._snapshots.batches else self.batches[1:]
-        if later:
-            replaced = narrowing(self._scan(later)).groupBy(*self.keys).agg(F.max(_BATCH).alias("_newest"))
-            versions = null_safe_join(versions, replaced, self.keys, "left_anti", F.expr(f"{_BATCH} < _newest"))
-        return versions.drop(_BATCH)
+        if not later:
+            return versions.drop(_BATCH)
+        changes = narrowing(self._scan(later))
+        replaced = changes.groupBy(*self.keys).agg(F.max(_BATCH).alias("_newest"))
+
+        def current(rows: DataFrame) -> DataFrame:
+            return null_safe_join(rows, replaced, self.keys, "left_anti", F.expr(f"{_BATCH} < _newest"))
+
+        if narrowing is not _all_rows or total_bytes(self.spark, self.path) < MIN_NARROWED_BYTES:
+            return current(versions).drop(_BATCH)
+        # Rows whose key no later batch holds are current as they are, and stay out of the shuffle.
+        contested, untouched = split_by_keys(versions, changes, self.keys)
+        return untouched.unionByName(current(contested)).drop(_BATCH)
 
     def _since_snapshot(self) -> list[int]:
         snapshots = self._snapshots.batches
