@@ -105,3 +105,7 @@ def test_a_crowded_bitmap_loses_no_row_and_misses_no_key(spark, monkeypatch):
     maybe, surely_not = ([row.id for row in part.collect()] for part in parts)
     assert sorted(maybe + surely_not) == list(range(900))
     assert min(surely_not) >= 90
+
+
+def test_duplicates_are_joined_collapsed_and_numbered_in_a_shuffle_each(spark, awkward, shuffles):
+    assert carrying(shuffles(publishing.deduplicated_report(spark, awkward)), "referee_name") == 3
