@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from tests.comparison import assert_matches_crosscheck
 from tests.sample_data import as_source, exports
 from vouchline.operators.key_filter import split_by_keys
+from vouchline.plans.models.predictions import invalid_referral_model
 from vouchline.plans.nightly import profile_then_report
 from vouchline.plans.report import publishing, variants
 from vouchline.plans.report.batches import BatchValidator
@@ -109,3 +110,9 @@ def test_a_crowded_bitmap_loses_no_row_and_misses_no_key(spark, monkeypatch):
 
 def test_duplicates_are_joined_collapsed_and_numbered_in_a_shuffle_each(spark, awkward, shuffles):
     assert carrying(shuffles(publishing.deduplicated_report(spark, awkward)), "referee_name") == 3
+
+
+def test_a_model_shuffles_neither_referrals_per_lookup_nor_examples_with_records(spark, awkward, shuffles):
+    shuffled = shuffles(invalid_referral_model(spark, awkward))
+    assert carrying(shuffled, "referee_phone", "referral_source") == 1
+    assert carrying(shuffled, "referrer_id_records", "label") == 0

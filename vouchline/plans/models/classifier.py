@@ -97,17 +97,22 @@ def _track_record(examples: DataFrame, key: str, rate: float) -> DataFrame:
 
 def _vectors(rows: DataFrame, features: Features, track_records: Mapping[str, DataFrame]) -> DataFrame:
     hot = measure(rows, features.keys).hot
-    numbers = {}
+    numbers = []
     for key, record in track_records.items():
         named = record.withColumnRenamed("records", f"{key}_records")
         rows = lookup_join(rows, named, key, hot=hot[key], row_id=features.row_id)
         seen = f"coalesce({key}_records[fold].rows, 0)"
         # Both are scaled to about the size of a trait, so that one penalty suits all weights.
-        numbers[f"{key}_lift"] = F.expr(f"4 * coalesce({key}_records[fold].lift, 0)")
-        numbers[f"{key}_familiarity"] = F.expr(f"{seen} / ({seen} + {_PRIOR_ROWS})")
+        own = {
+            f"{key}_lift": F.expr(f"4 * coalesce({key}_records[fold].lift, 0)"),
+            f"{key}_familiarity": F.expr(f"{seen} / ({seen} + {_PRIOR_ROWS})"),
+        }
+        # Taken at once, so that the next join shuffles two numbers and not the records of all folds.
+        rows = rows.withColumns(own).drop(f"{key}_records")
+        numbers += own
     categories = {f"{name}_category": F.expr(f"coalesce(string({name}), '')") for name in features.traits}
     hasher = FeatureHasher(numFeatures=_FEATURE_SLOTS, inputCols=[*categories, *numbers], outputCol="features")
-    return hasher.transform(rows.withColumns(categories | numbers))
+    return hasher.transform(rows.withColumns(categories))
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
