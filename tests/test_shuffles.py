@@ -10,6 +10,7 @@ from tests.sample_data import as_source, exports
 from vouchline.operators.key_filter import split_by_keys
 from vouchline.plans.models.predictions import invalid_referral_model
 from vouchline.plans.nightly import profile_then_report
+from vouchline.plans.profiling.values import report_profile
 from vouchline.plans.report import publishing, variants
 from vouchline.plans.report.batches import BatchValidator
 from vouchline.schema import REFERRALS, TRANSACTIONS
@@ -116,3 +117,7 @@ def test_a_model_shuffles_neither_referrals_per_lookup_nor_examples_with_records
     shuffled = shuffles(invalid_referral_model(spark, awkward))
     assert carrying(shuffled, "referee_phone", "referral_source") == 1
     assert carrying(shuffled, "referrer_id_records", "label") == 0
+
+
+def test_profiling_the_report_shuffles_whole_referrals_once(spark, awkward, shuffles):
+    assert carrying(shuffles(report_profile(spark, awkward)), "referee_name") == 1
