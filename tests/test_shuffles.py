@@ -4,15 +4,18 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_crosscheck
 from tests.sample_data import as_source, exports
+from tests.test_report import read_parts
 from vouchline.operators.key_filter import split_by_keys
 from vouchline.plans.models.predictions import invalid_referral_model
 from vouchline.plans.nightly import profile_then_report
 from vouchline.plans.profiling.values import report_profile
 from vouchline.plans.report import publishing, variants
 from vouchline.plans.report.batches import BatchValidator
+from vouchline.plans.report.validation import REPORT_ID
 from vouchline.schema import REFERRALS, TRANSACTIONS
 from vouchline.session import temporary_settings
 from vouchline.sources.exports import Exports
@@ -83,7 +86,25 @@ def test_a_batch_of_referrals_is_shuffled_once(spark, awkward, shuffles):
 
 def test_writing_the_report_adds_only_the_shuffle_of_its_sort(spark, awkward, tmp_path, shuffles):
     publishing.write_report_csv(publishing.referral_report(spark, awkward), str(tmp_path))
-    assert carrying(shuffles(spark.range(0)), "referee_name") == 2
+    assert carrying(shuffles(spark.range(0)), "referee_name") == 1
+
+
+@pytest.mark.parametrize(
+    ("ids", "sorts"),
+    [
+        ([7, 8, 9, 10, 11, 12], 0),
+        ([10, 11, 12, 7, 8, 9], 1),
+        ([7, 9, 8, 10, 11, 12], 1),
+        ([7, 8, 9, 8, 9, 10], 1),
+        ([7, 8, 9, 10, 11, None], 1),
+    ],
+)
+def test_report_rows_are_sorted_only_if_their_files_are_out_of_order(spark, tmp_path, shuffles, ids, sorts):
+    number = F.array(*map(F.lit, ids))[F.col("id").cast("int")]
+    rows = spark.range(0, 6, 1, 2).select(number.alias(REPORT_ID), F.lit('made\n"up",').alias("referee_name"))
+    publishing.write_report_csv(rows, str(tmp_path))
+    assert carrying(shuffles(spark.range(0)), REPORT_ID) == sorts
+    assert [int(record[REPORT_ID] or 0) for record in read_parts(tmp_path)] == sorted(each or 0 for each in ids)
 
 
 def test_earlier_member_rows_are_sent_to_their_referrals(spark, awkward, shuffles):

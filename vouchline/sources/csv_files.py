@@ -6,7 +6,8 @@ A file is read by the rules of ``csv_records`` whatever its size, whole or not a
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,6 +138,24 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return spark.read.csv(literal_path(path), schema, multiLine=True, lineSep="\n", **_DIALECT)
 
 
+def may_read_from(df: DataFrame, path: str) -> bool:
+    """Whether ``df`` reads a file that has the name of one at ``path``."""
+    names = list_sizes(df.sparkSession, path)
+    return bool(names) and any(unquote(file.rpartition("/")[2]) in names for file in df.inputFiles())
+
+
+def counts_up(written: DataFrame, column: str) -> bool:
+    """Whether a ``column`` from ``read_csv`` rises by one within each file, and rises from each file to the next."""
+    number = f"try_cast({quote_name(column)} AS bigint) AS number"
+    rows = written.selectExpr("_metadata.file_name AS file_name", number, "monotonically_increasing_id() AS place")
+    # One task reads a whole file, so numbers that count up keep one distance from their places.
+    distance = "try_subtract(number, place)"
+    is_steady = F.expr(f"count({distance}) = count(*) AND min({distance}) = max({distance}) AS is_steady")
+    bounds = F.expr("min(number) AS low"), F.expr("max(number) AS high")
+    files = sorted(rows.groupBy("file_name").agg(is_steady, *bounds).collect())
+    return all(file.is_steady for file in files) and all(a.high < b.low for a, b in pairwise(files))
+
+
 def is_scanned(table: DataFrame) -> bool:
     """Whether a scan of CSV files gave the table its positions."""
     return _SCANNED in table.schema[ROW_POS].metadata
