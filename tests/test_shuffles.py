@@ -1,6 +1,7 @@
 """How often jobs shuffle their wide rows once no table is small enough to broadcast. All people are made up."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -13,7 +14,7 @@ from vouchline.operators.key_filter import split_by_keys
 from vouchline.plans.models.predictions import invalid_referral_model
 from vouchline.plans.nightly import profile_then_report
 from vouchline.plans.profiling.values import report_profile
-from vouchline.plans.report import publishing, variants
+from vouchline.plans.report import publishing, validation, variants
 from vouchline.plans.report.batches import BatchValidator
 from vouchline.plans.report.validation import REPORT_ID
 from vouchline.schema import REFERRALS, TRANSACTIONS
@@ -134,6 +135,31 @@ def test_duplicates_are_joined_collapsed_and_numbered_in_a_shuffle_each(spark, a
     assert carrying(shuffles(publishing.deduplicated_report(spark, awkward)), "referee_name") == 3
 
 
+def resent_referrals(spark) -> dict:
+    """Of 200 referrals, the first comes again alike, the second comes again changed, and the third is paid twice."""
+    referrals = [{"referral_id": str(n), "referral_source": "Lead", "transaction_id": f"t{n}"} for n in range(200)]
+    referrals += [referrals[0] | {"referral_source": "LEAD"}, referrals[1] | {"referral_source": "Poster"}]
+    payments = [{"transaction_id": f"t{n}"} for n in [*range(200), 2]]
+    return as_source(spark, exports(user_referrals=referrals, paid_transactions=payments))
+
+
+def test_only_possible_duplicates_are_compared_whole(spark, monkeypatch):
+    collapse = Mock(wraps=validation.drop_duplicate_rows)
+    monkeypatch.setattr(validation, "drop_duplicate_rows", collapse)
+    report = publishing.deduplicated_report(spark, resent_referrals(spark)).select(REPORT_ID, "referral_id", "copies")
+    expected = [(101 + n, str(n), 2 if n in (0, 2) else 1) for n in range(200)]
+    assert list(map(tuple, report.collect())) == [*expected, (301, "1", 1)]
+    assert [call.args[0].count() for call in collapse.call_args_list] == [6]
+
+
+def test_duplicates_that_share_a_position_still_collapse(spark):
+    source = as_source(spark, exports(user_referrals=[{"referral_id": key} for key in "aab"]))
+    source[REFERRALS] = source[REFERRALS].selectExpr("7L AS row_pos", "* EXCEPT (row_pos)")
+    report = publishing.deduplicated_report(spark, source).collect()
+    assert sorted((row.referral_id, row.copies) for row in report) == [("a", 2), ("b", 1)]
+    assert [row[REPORT_ID] for row in report] == [101, 102]
+
+
 def test_a_model_shuffles_neither_referrals_per_lookup_nor_examples_with_records(spark, awkward, shuffles):
     shuffled = shuffles(invalid_referral_model(spark, awkward))
     assert carrying(shuffled, "referee_phone", "referral_source") == 1

@@ -14,6 +14,7 @@ from vouchline.operators.cleaning import select_rename
 from vouchline.operators.distribution import Distribution, HotKeys, hot_keys, into_slices, measure
 from vouchline.operators.frames import unfused
 from vouchline.operators.joins import broadcast_if_small, join_in_slices, lookup_join
+from vouchline.operators.key_filter import split_by_keys
 from vouchline.plans.current import latest_lead, latest_referral_log, latest_user
 from vouchline.schema import (
     LEADS,
@@ -118,6 +119,15 @@ def reduce_histories(tables: Tables) -> Tables:
     return {name: HISTORIES[name](table) if name in HISTORIES else table for name, table in tables.items()}
 
 
+def narrowed_to(referrals: DataFrame, tables: Tables) -> Tables:
+    """``tables`` with other ``referrals``, and without most rows of the growing lookups that these do not lead to."""
+    narrowed = tables | {REFERRALS: referrals}
+    for name in tables.keys() & GROWING_LOOKUPS:
+        column, key = LINKS[name]
+        narrowed[name], _ = split_by_keys(tables[name], referrals.selectExpr(f"{column} AS {key}"), [key])
+    return narrowed
+
+
 def join_status(referrals: DataFrame, statuses: DataFrame) -> DataFrame:
     names = {"id": "user_referral_status_id", ROW_POS: "status_pos", "description": "referral_status"}
     return lookup_join(referrals, select_rename(statuses, names), "user_referral_status_id")

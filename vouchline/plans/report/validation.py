@@ -5,11 +5,13 @@ from dataclasses import dataclass, field
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vouchline.functions.labels import title_case
 from vouchline.functions.times import coalesce_timezone, format_timestamp, in_known_zone, known_zone
-from vouchline.operators.distribution import SLICE
+from vouchline.operators.distribution import SLICE, into_slices
 from vouchline.operators.frames import unfused
+from vouchline.operators.key_filter import split_by_keys
 from vouchline.operators.numbering import surrogate_key
 from vouchline.operators.reduction import drop_duplicate_rows
 from vouchline.plans.report import rules
@@ -20,10 +22,11 @@ from vouchline.plans.report.enrichment import (
     enrich,
     gather,
     join_multiplying,
+    narrowed_to,
     reduce_histories,
     typed_inputs,
 )
-from vouchline.schema import EXPORTS, LEADS
+from vouchline.schema import EXPORTS, LEADS, REFERRALS
 from vouchline.session import concurrently
 from vouchline.sources.exports import Exports, Layouts, Source
 from vouchline.workspace import materialize
@@ -51,6 +54,13 @@ REPORT_TIMES = {
     "reward_granted_at": "referral_zone",
     "transaction_at": "transaction_zone",
 }
+# Printed as the referral has them, so rows that print alike agree in these before any join.
+_VERBATIM = ("referral_id", "referrer_id", "referee_id", "referee_name", "referee_phone", "transaction_id")
+
+_LIKENESS = "_likeness"
+_PLACE = "_place"
+_COPIES = "_copies"
+_WEIGHT = "_weight"
 
 
 def _option(effect: str) -> bool:
@@ -105,6 +115,11 @@ def report_projection(validated: DataFrame, *also: str) -> DataFrame:
     return validated.select(*also, *(printed.get(name, name) for name in REPORT_COLUMNS))
 
 
+def _placed(rows: DataFrame) -> DataFrame:
+    """Add ``_PLACE``, which sorts as the report does and, unlike the positions in it, is never a null key."""
+    return rows.withColumn(_PLACE, F.struct(*JOINED_ORDER, F.xxhash64(*_VERBATIM).alias(_LIKENESS)))
+
+
 def _unwatched(stage: str, subject: str, rows: DataFrame) -> DataFrame:
     return rows
 
@@ -159,17 +174,52 @@ class Validation:
         """The numbered report, in id order. ``count_as`` adds how many duplicates each row stands for."""
         if not self.options.drop_duplicates:
             return report_projection(self._numbered_rows(wide=True), REPORT_ID)
+        candidates = self._possible_duplicates()
+        if candidates.selectExpr(f"count(DISTINCT {_PLACE}) = count(*)").first()[0]:
+            printed = report_projection(self._numbered_firsts(candidates), REPORT_ID, _COPIES)
+            return printed.select(REPORT_ID, *REPORT_COLUMNS, *([F.col(_COPIES).alias(count_as)] if count_as else []))
+        # Repeated positions cannot say which row stays, so all rows are compared whole.
         printed = report_projection(self.rows(wide=True), *JOINED_ORDER)
         distinct = materialize(drop_duplicate_rows(printed, position=JOINED_ORDER, count_as=count_as))
         return self._with_ids(distinct).drop(*JOINED_ORDER)
 
+    @cached_property
+    def _outline(self) -> DataFrame:
+        referrals = self._inputs[REFERRALS].withColumn(_LIKENESS, F.xxhash64(*_VERBATIM))
+        return join_multiplying(self._inputs | {REFERRALS: referrals}, self._skew)
+
+    def _possible_duplicates(self) -> DataFrame:
+        """Printed rows, with their places, that include all which print like another. Hashes only rule rows out."""
+        repeated = self._outline.groupBy(_LIKENESS).count().where("count > 1")
+        referrals = self._inputs[REFERRALS].withColumn(_LIKENESS, F.xxhash64(*_VERBATIM))
+        alike, _ = split_by_keys(referrals, repeated, [_LIKENESS])
+        tables = reduce_histories(narrowed_to(materialize(alike.drop(_LIKENESS)), self._inputs))
+        validated = validate(unfused(gather(tables, self._skew)), self.options)
+        return _placed(materialize(report_projection(validated, *JOINED_ORDER)))
+
+    def _numbered_firsts(self, candidates: DataFrame) -> DataFrame:
+        """``_numbered_rows`` with ``_COPIES``, less the later copies among ``candidates``.
+
+        Only the candidates are compared whole. Their counts are sent to the slices in which the rows already lie.
+        """
+        firsts = drop_duplicate_rows(candidates.drop(_PLACE), position=JOINED_ORDER, count_as=_COPIES)
+        counts = candidates.select(_PLACE).join(_placed(firsts).select(_PLACE, _COPIES), _PLACE, "left")
+        counts = materialize(counts.fillna({_COPIES: 0}).where(f"{_COPIES} <> 1")).select("*", f"{_PLACE}.*")
+
+        sent = into_slices(counts, self._skew.joined).select(SLICE, _PLACE, _COPIES)
+        counted = _placed(self.gathered).join(sent, [SLICE, _PLACE], "left").fillna({_COPIES: 1})
+        kept = counted.where(f"{_COPIES} > 0").withColumn(_WEIGHT, F.lit(1))
+        # Each dropped row gives back the number that the outline counts for it.
+        dropped = counts.where(f"{_COPIES} = 0").selectExpr(*JOINED_ORDER, f"-1 AS {_WEIGHT}")
+        outline = self._outline.selectExpr(*JOINED_ORDER, f"1 AS {_WEIGHT}").unionByName(dropped)
+        return validate(self._with_ids(kept, (_PLACE,), weight=_WEIGHT, outline=outline, in_slices=True), self.options)
+
     def _numbered_rows(self, wide: bool = False) -> DataFrame:
-        joined, outline = self.gathered if wide else self.enriched, join_multiplying(self._inputs, self._skew)
-        return validate(self._with_ids(joined, outline, in_slices=wide), self.options)
+        joined = self.gathered if wide else self.enriched
+        return validate(self._with_ids(joined, outline=self._outline, in_slices=wide), self.options)
 
-    def _with_ids(self, rows: DataFrame, outline: DataFrame | None = None, in_slices: bool = False) -> DataFrame:
-        number = partial(surrogate_key, start=FIRST_REPORT_ID, distribution=self._skew.joined)
-        return number(rows, JOINED_ORDER, REPORT_ID, outline=outline, in_slices=in_slices)
+    def _with_ids(self, rows: DataFrame, order_by: tuple[str, ...] = JOINED_ORDER, **how) -> DataFrame:
+        return surrogate_key(rows, order_by, REPORT_ID, start=FIRST_REPORT_ID, distribution=self._skew.joined, **how)
 
 
 def verdicts(spark: SparkSession, source: Source) -> DataFrame:
