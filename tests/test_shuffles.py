@@ -14,7 +14,7 @@ from vouchline.operators.key_filter import split_by_keys
 from vouchline.plans.models.predictions import invalid_referral_model
 from vouchline.plans.nightly import profile_then_report
 from vouchline.plans.profiling.values import report_profile
-from vouchline.plans.report import publishing, validation, variants
+from vouchline.plans.report import enrichment, publishing, validation, variants
 from vouchline.plans.report.batches import BatchValidator
 from vouchline.plans.report.validation import REPORT_ID
 from vouchline.schema import REFERRALS, TRANSACTIONS
@@ -168,3 +168,12 @@ def test_a_model_shuffles_neither_referrals_per_lookup_nor_examples_with_records
 
 def test_profiling_the_report_shuffles_whole_referrals_once(spark, awkward, shuffles):
     assert carrying(shuffles(report_profile(spark, awkward)), "referee_name") == 1
+
+
+def test_counting_the_profiled_rows_joins_only_payments_that_repeat(spark, monkeypatch):
+    join = Mock(wraps=enrichment.join_transaction)
+    monkeypatch.setattr(enrichment, "join_transaction", join)
+    profile = report_profile(spark, resent_referrals(spark)).where(F.col("column_name") == REPORT_ID)
+    assert list(map(tuple, profile.collect())) == [(False, REPORT_ID, 203, 0, 203, "101", "303", "101")]
+    sides = [(call.args[0].count(), call.args[1].count()) for call in join.call_args_list]
+    assert sorted(sides) == [(1, 2), (202, 201)]

@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vouchline.functions.parsing import extract_int
 from vouchline.operators.cleaning import select_rename
@@ -191,6 +192,25 @@ def join_multiplying(tables: Tables, skew: Skew) -> DataFrame:
     return joined
 
 
+def joined_outline(tables: Tables, skew: Skew) -> DataFrame:
+    """A row for each row of ``join_multiplying``, in the same slice, to count. Most lack their payment.
+
+    Only a payment id that repeats can multiply a referral, so the others are neither shuffled nor joined.
+    """
+    # With a much repeated payment, a row's slice depends on the position of its payment too.
+    if skew.repeated_payments:
+        return join_multiplying(tables, skew)
+    key = "_payment_hash"
+    referrals = tables[REFERRALS].withColumn(key, F.xxhash64("transaction_id"))
+    payments = tables[TRANSACTIONS].where("transaction_id IS NOT NULL").withColumn(key, F.xxhash64("transaction_id"))
+    repeated = materialize(payments.groupBy(key).count().where("count > 1"))
+    citing, single = split_by_keys(referrals, repeated, [key])
+    cited, _ = split_by_keys(payments, repeated, [key])
+    paid = join_transaction(citing, cited.drop(key), skew.claimed_payments)
+    fixed = {name: table for name, table in tables.items() if name not in GROWING_LOOKUPS}
+    return join_multiplying(fixed | {REFERRALS: paid.unionByName(single, allowMissingColumns=True).drop(key)}, skew)
+
+
 def enrich(tables: Tables, skew: Skew) -> DataFrame:
     """The referrals among typed ``tables`` joined with each of the others, whose histories are reduced.
 

@@ -21,7 +21,7 @@ from vouchline.plans.report.enrichment import (
     Skew,
     enrich,
     gather,
-    join_multiplying,
+    joined_outline,
     narrowed_to,
     reduce_histories,
     typed_inputs,
@@ -186,7 +186,7 @@ class Validation:
     @cached_property
     def _outline(self) -> DataFrame:
         referrals = self._inputs[REFERRALS].withColumn(_LIKENESS, F.xxhash64(*_VERBATIM))
-        return join_multiplying(self._inputs | {REFERRALS: referrals}, self._skew)
+        return joined_outline(self._inputs | {REFERRALS: referrals}, self._skew)
 
     def _possible_duplicates(self) -> DataFrame:
         """Printed rows, with their places, that include all which print like another. Hashes only rule rows out."""
